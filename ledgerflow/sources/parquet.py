@@ -1,0 +1,59 @@
+"""Reading a data folder, in which each table is a Parquet file or folder called `<table>.parquet`."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerflow.model.entities import ENTITIES, Entity, Frames
+from ledgerflow.model.tables import Table
+from ledgerflow.session import for_each
+
+
+class MissingColumnsError(ValueError):
+    """An input lacks a column that its table declares."""
+
+
+def table_path(data_dir: str, table: Table) -> str:
+    return f"{data_dir}/{table.name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
+def require_columns(found: Iterable[str], table: Table, origin: str) -> None:
+    present = {name.lower() for name in found}
+    missing = [name for name in table.columns if name not in present]
+    if missing:
+        raise MissingColumnsError(f"{table.name} at {origin} lacks the declared columns: {', '.join(missing)}")
+
+
+def read_checked(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Like `read_table`, but fail on a missing column, which Parquet would otherwise read as nulls."""
+    path = table_path(data_dir, table)
+    require_columns(spark.read.parquet(path).columns, table, path)
+    return read_table(spark, data_dir, table)
+
+
+def read_sources(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> Frames:
+    """The accounting tables. Another system writes them, so their columns are checked."""
+    return dict(for_each(spark, lambda entity: (entity, read_checked(spark, data_dir, entity.source)), entities))
+
+
+def read_feeds(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> Frames:
+    """The stored change feeds. Another system writes them, so their columns are checked."""
+    return dict(for_each(spark, lambda entity: (entity, read_checked(spark, data_dir, entity.feed)), entities))
+
+
+def read_staging(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> Frames:
+    return {entity: read_table(spark, data_dir, entity.staged) for entity in entities}
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
