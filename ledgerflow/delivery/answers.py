@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_text import parse_object
-from ledgerflow.model.entities import INVOICES, Entity
+from ledgerflow.model.entities import INVOICES
 from ledgerflow.operators.frames import with_computed_once
-from ledgerflow.operators.keyed import having_key, with_key_flag
+from ledgerflow.operators.keyed import with_key_flag
 
 # The statuses by which the receiver accepts a row. The last one holds for invoices only.
 CREATED = "created"
@@ -26,20 +26,14 @@ _ANSWER_FIELDS = """
 
 def with_answers(log: DataFrame) -> DataFrame:
     """Replace `body` by `succeeded`, `imported`, `updated` and `processed`; a failure has 0, 0 and no items."""
-    delivered = F.col("http_status").between(200, 299)
-    answer = F.when(delivered, parse_object(F.col("body"), _ANSWER_FIELDS))
-    succeeded = F.col("answer.success").eqNullSafe(True)
-
-    def member(name: str, default: Column) -> Column:
-        return F.coalesce(F.when(succeeded, F.col(f"answer.data.{name}")), default)
-
-    members = {
-        "succeeded": succeeded,
-        "imported": member("imported", F.lit(0)),
-        "updated": member("updated", F.lit(0)),
-        "processed": member("processed", F.array()),
-    }
-    return with_computed_once(log, "answer", answer).withColumns(members).drop("answer", "body")
+    answer = F.when(F.expr("http_status BETWEEN 200 AND 299"), parse_object(F.col("body"), _ANSWER_FIELDS))
+    return with_computed_once(log, "answer", answer).selectExpr(
+        "* EXCEPT (answer, body)",
+        "answer.success IS TRUE AS succeeded",
+        "coalesce(CASE WHEN answer.success THEN answer.data.imported END, 0) AS imported",
+        "coalesce(CASE WHEN answer.success THEN answer.data.updated END, 0) AS updated",
+        "coalesce(CASE WHEN answer.success THEN answer.data.processed END, array()) AS processed",
+    )
 
 
 def accepts(status: Column) -> Column:
@@ -89,12 +83,6 @@ def acceptances(log: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(staged: DataFrame, entity: Entity, accepted: DataFrame) -> DataFrame:
-    """The staged rows that acceptances settle: every row of an accepted key, every due date of its invoice."""
-    return having_key(staged, accepted.where(F.col("entity") == entity.posted_as), entity.posted_key, "sage_id")
-
-
-def with_accepted_flag(staged: DataFrame, entity: Entity, accepted: DataFrame) -> DataFrame:
-    """Add the column `accepted`: whether the row is one of `accepted_rows`."""
-    keys = accepted.where(F.col("entity") == entity.posted_as)
-    return with_key_flag(staged, "accepted", keys, entity.posted_key, "sage_id")
+def with_accepted_flag(rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Add `accepted` to rows that have `posted_as` and `sage_id`: whether that key is among the acceptances."""
+    return with_key_flag(rows, "accepted", accepted, ["posted_as", "sage_id"], ["entity", "sage_id"])

@@ -22,16 +22,11 @@ def payload(entity: Entity) -> Column:
 
 
 def as_messages(outgoing: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Outgoing rows, reduced to what posting needs: `entity`, `id`, `sage_id`, `flagged` and `payload`."""
-    flagged = F.col("flagged") if entity is INVOICES else F.lit(False)
-    return outgoing.select(
-        F.lit(entity.name).alias("entity"),
-        "id",
-        "sage_id",
-        flagged.alias("flagged"),
-        payload(entity).alias("payload"),
-        *keep,
-    )
+    """Outgoing rows, reduced to their `payload` and to what the request log records about them."""
+    if entity is not INVOICES:
+        outgoing = outgoing.withColumns({"due_date_ids": F.array().cast("array<bigint>"), "flagged": F.lit(False)})
+    labelled = outgoing.withColumns({"entity": F.lit(entity.name), "payload": payload(entity)})
+    return labelled.select("entity", "id", "sage_id", "due_date_ids", "flagged", "payload", *keep)
 
 
 def request_bodies(staging: Frames, entity: Entity, size: int = BATCH_SIZE) -> DataFrame:

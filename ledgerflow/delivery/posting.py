@@ -11,7 +11,6 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerflow.delivery.receivers import SYNC_ROUTE, Receiver
@@ -23,15 +22,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LOG_ROWS_PER_BATCH = 100
 
 
-def post_messages(messages: DataFrame, receiver: Receiver, batch_size: int, last_request_id: int = 0) -> DataFrame:
-    """Post each partition's messages in order, at most `batch_size` a request, and return the log rows.
+def post_messages(messages: DataFrame, receiver: Receiver, batch_size: int, connections: int | None = None) -> DataFrame:
+    """Post each partition's messages in order, at most `batch_size` a request, and return a row per request.
 
-    A failed request becomes a log row like any other. Every action on the result posts again, so
-    write it once and work from what was written.
+    A failed request becomes a row like any other. Every action on the result posts again, so write it
+    once and work from what was written.
     """
-    schema = REQUEST_LOG.empty(messages.sparkSession).drop("request_id").schema
-    log = messages.mapInArrow(partial(_post_partition, receiver, batch_size, to_arrow_schema(schema)), schema)
-    return log.select((F.monotonically_increasing_id() + last_request_id + 1).alias("request_id"), "*")
+    schema = REQUEST_LOG.empty(messages.sparkSession).drop("request_id", "logged_in_version").schema
+    senders = messages.coalesce(connections) if connections else messages
+    return senders.mapInArrow(partial(_post_partition, receiver, batch_size, to_arrow_schema(schema)), schema)
 
 
 def _post_partition(
@@ -64,5 +63,6 @@ def _post_request(receiver: Receiver, entity: str, messages: tuple[dict, ...]) -
         "body": answer,
         "error_text": error_text,
         "sent_ids": [message["id"] for message in messages],
+        "due_date_ids": [due_date_id for message in messages for due_date_id in message["due_date_ids"]],
         "flagged_keys": [message["sage_id"] for message in messages if message["flagged"]],
     }

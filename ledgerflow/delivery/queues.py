@@ -4,15 +4,15 @@ Customers go in the order they were staged. Invoices go newest first, and only w
 and at least one of its due dates are pending.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.flags import is_pending
 from ledgerflow.functions.money import misses_total
 from ledgerflow.model.entities import CUSTOMERS, DUE_DATES, INVOICES, POSTED_ENTITIES, Entity, Frames
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.keyed import having_key, lookup
-from ledgerflow.operators.ordered import Order, numbered
+from ledgerflow.operators.keyed import Order, first_per_key, having_key
+from ledgerflow.operators.ordered import numbered
 from ledgerflow.session import for_each
 
 BATCH_SIZE = 50
@@ -37,29 +37,34 @@ def reachable_rows(staging: Frames, entity: Entity, cycles: int, size: int = BAT
     Keys come up in the order of their first rows, at most `size` new ones a cycle. A key's rows leave
     the queue together, so no batch ever gets past the first `size` of them.
     """
-    place_in_key = F.row_number().over(Window.partitionBy("sage_id").orderBy(*queue_order(entity)))
-    leading = queued_rows(staging, entity).withColumn("place_in_key", place_in_key).where(F.col("place_in_key") <= size)
-    first_keys = leading.where("place_in_key = 1").orderBy(*queue_order(entity)).limit(cycles * size)
-    return having_key(leading, first_keys, "sage_id").drop("place_in_key")
+    order = queue_order(entity)
+    first_keys = first_per_key(queued_rows(staging, entity), "sage_id", order).orderBy(*order).limit(cycles * size)
+    return first_per_key(having_key(staging[entity].where(is_pending()), first_keys, "sage_id"), "sage_id", order, size)
 
 
 def with_due_dates(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
-    """Nest due dates under their invoices, dropping invoices that have none.
+    """Nest `due_dates` and their `due_date_ids` under each invoice row, dropping invoices that have none.
 
     `flagged` says that they miss the invoice's total. The receiver takes an invoice as one document,
     so its due dates must meet in one array; those of any other invoice are dropped before that.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("due_date", "sage_ecriture_id", "id", "amount")))
-    shown = F.transform(
-        in_order, lambda due: F.struct(due.due_date.cast("string").alias("due_date"), due.amount.alias("amount"))
-    )
+    headers = invoices.selectExpr("id", "sage_id", "struct(*) AS invoice")
+    lines = due_dates.selectExpr("invoice_sage_id AS sage_id", "struct(due_date, sage_ecriture_id, id, amount) AS line")
     nested = (
-        having_key(due_dates, invoices, "invoice_sage_id", "sage_id")
-        .groupBy(F.col("invoice_sage_id").alias("sage_id"))
-        .agg(shown.alias("due_dates"), F.sum("amount").alias("due_total"))
+        headers.join(lines, "sage_id")
+        .groupBy("id")
+        .agg(
+            F.any_value("invoice").alias("invoice"),
+            F.sort_array(F.collect_list("line")).alias("lines"),
+            F.sum("line.amount").alias("due_total"),
+        )
+    )
+    return nested.select(
+        "invoice.*",
+        F.expr("transform(lines, line -> struct(string(line.due_date) AS due_date, line.amount AS amount)) AS due_dates"),
+        F.col("lines.id").alias("due_date_ids"),
+        misses_total(F.col("invoice.total_amount") - F.col("due_total")).alias("flagged"),
     )
-    flagged = misses_total(F.col("total_amount") - F.col("due_total"))
-    return lookup(invoices, nested, "sage_id", "inner").withColumn("flagged", flagged).drop("due_total")
 
 
 def as_outgoing(rows: DataFrame, staging: Frames, entity: Entity) -> DataFrame:
@@ -101,4 +106,4 @@ def backlog_schedule(staging: Frames, size: int = BATCH_SIZE, cycle_seconds: int
             F.lit(entity.name).alias("entity"), "id", "sage_id", "batch_no", "place", wait.alias("wait_seconds")
         )
 
-    return union_all(for_each(staging[CUSTOMERS].sparkSession, schedule, POSTED_ENTITIES))
+    return union_all(for_each(staging[CUSTOMERS].sparkSession, schedule, POSTED_ENTITIES).values())

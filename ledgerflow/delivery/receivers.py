@@ -32,6 +32,9 @@ class Answer(NamedTuple):
 class Receiver(Protocol):
     """Anything that takes requests. It may see a row more than once, so it must store rows by key."""
 
+    def probe(self) -> None:
+        """Raise `ReceiverUnavailableError` unless the receiver is ready."""
+
     def post(self, route: str, body: str) -> Answer:
         """Send one JSON array. Raise if no answer comes."""
 
@@ -63,7 +66,6 @@ class HttpsReceiver:
             raise ValueError("The receiver's address must start with https://, since requests carry a secret key")
 
     def probe(self) -> None:
-        """Raise unless the service is reachable and takes the key."""
         try:
             answer = self._request("GET", PING_ROUTE)
             ready = 200 <= answer.status < 300 and json.loads(answer.body)["success"] is True
@@ -96,6 +98,9 @@ class RehearsalReceiver:
 
     STATUS_BY_ENDING = {"0": "error", "1": "partially_updated", "2": None}
 
+    def probe(self) -> None:
+        """The stand-in is always ready."""
+
     def post(self, route: str, body: str) -> Answer:
         keys = [row["sage_id"] for row in json.loads(body)]
         statuses = [self.STATUS_BY_ENDING.get(key[-1:], "created") for key in keys]

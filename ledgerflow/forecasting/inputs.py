@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.model.entities import CUSTOMERS, DUE_DATES
 from ledgerflow.operators.keyed import lookup
-from ledgerflow.staging.repairs import current_rows
+from ledgerflow.staging.overview import current_rows
 
 
 def rated_due_dates(customers: DataFrame, due_dates: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerflow.functions.money import total
 from ledgerflow.functions.settlement import is_late
 from ledgerflow.model.entities import DUE_DATES
 from ledgerflow.sources.scratch import materialize
-from ledgerflow.staging.repairs import current_rows
+from ledgerflow.staging.overview import current_rows
 
 
 def segment_customers(due_dates: DataFrame, *, due_before: date, segments: int = 5, seed: int = 1) -> DataFrame:

@@ -7,11 +7,11 @@ from ledgerflow.model.tables import TIME
 
 
 def is_synced() -> Column:
-    return F.col("synced").eqNullSafe(True)
+    return F.expr("synced IS TRUE")
 
 
 def is_pending() -> Column:
-    return ~is_synced()
+    return F.expr("synced IS NOT TRUE")
 
 
 def as_pending(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ posting is run again, so delivery is at least once.
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerflow.delivery.answers import acceptances, with_answers
@@ -20,13 +22,15 @@ from ledgerflow.delivery.queues import BATCH_SIZE, as_outgoing, backlog, next_ba
 from ledgerflow.delivery.receivers import Receiver
 from ledgerflow.functions.times import utc_now
 from ledgerflow.jobs.settle import record_requests, settle
-from ledgerflow.jobs.state import UNSETTLED_REQUESTS, highest, highest_note, staging_of
+from ledgerflow.jobs.state import UNSETTLED_REQUESTS, highest, staging_of
 from ledgerflow.model.entities import POSTED_ENTITIES, Entity, Frames
 from ledgerflow.model.tables import REQUEST_LOG
 from ledgerflow.operators.frames import union_all
+from ledgerflow.operators.keyed import first_per_key
 from ledgerflow.operators.ordered import numbered
 from ledgerflow.reports.status import sync_statistics
 from ledgerflow.session import for_each, side_by_side
+from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -51,16 +55,18 @@ class Delivery:
 
 
 class Outcome(NamedTuple):
-    """What came of some requests. `imported` and `updated` are the receiver's own counts."""
+    """What came of one entity's requests. `imported` and `updated` are the receiver's own counts."""
 
-    requests: int
-    failed: int
-    imported: int
-    updated: int
-    flagged: int
+    requests: int = 0
+    failed: int = 0
+    imported: int = 0
+    updated: int = 0
+    flagged: int = 0
 
 
 class CycleReport(NamedTuple):
+    """Staging's statistics before and after a cycle, and the outcome by entity name."""
+
     before: Row
     outcomes: dict[str, Outcome]
     after: Row
@@ -71,30 +77,29 @@ def run_cycle(store: Store, delivery: Delivery, now: datetime | None = None) ->
 
     Invoices go out even if the customers failed. Whatever is not accepted stays pending for the next cycle.
     """
-    now = now or utc_now()
     settle(store)
     staging = staging_of(store.latest())
 
-    def post(entity: Entity) -> Outcome:
+    def messages(entity: Entity) -> DataFrame:
         rows = backlog(staging, entity) if delivery.whole_backlog else next_batch(staging, entity, delivery.batch_size)
-        return _post(store, as_messages(rows, entity), delivery, now, entity.name)
+        return as_messages(rows, entity)
 
     before, outcomes = side_by_side(
         store.spark,
         lambda: _report_statistics("before", staging),
-        lambda: {entity.name: post(entity) for entity in POSTED_ENTITIES},
+        lambda: _post_and_settle(store, delivery, now, [partial(messages, entity) for entity in POSTED_ENTITIES]),
     )
-    settle(store)
     return CycleReport(before, outcomes, _report_statistics("after", staging_of(store.latest())))
 
 
-def run_cycles(store: Store, delivery: Delivery, cycles: int, now: datetime | None = None) -> None:
+def run_cycles(store: Store, delivery: Delivery, cycles: int, now: datetime | None = None) -> dict[str, Outcome]:
     """Run one-batch cycles back to back, posting just what that many calls of `run_cycle` would.
 
     The cycles can only get so far down each queue. That stretch is read once, each cycle takes from it
     what the log does not show as accepted, and staging is settled once at the end.
     """
-    now = now or utc_now()
+    if delivery.whole_backlog:
+        raise ValueError("Back-to-back cycles post one batch each; the whole backlog takes a single run_cycle")
     settle(store)
     staging = staging_of(store.latest())
 
@@ -103,40 +108,55 @@ def run_cycles(store: Store, delivery: Delivery, cycles: int, now: datetime | No
         in_order, _ = numbered(outgoing, "place", queue_order(entity))
         return as_messages(in_order, entity, keep=("place",))
 
-    reachable = union_all(for_each(store.spark, reachable_messages, POSTED_ENTITIES))
-    turn = F.row_number().over(Window.partitionBy("entity").orderBy("place"))
-    for cycle in range(1, cycles + 1):
-        accepted = acceptances(store.latest().read(UNSETTLED_REQUESTS))
-        waiting = reachable.join(accepted, ["entity", "sage_id"], "left_anti")
-        # One task posts the cycle's two requests, customers before invoices.
-        batches = waiting.coalesce(1).withColumn("turn", turn).where(F.col("turn") <= delivery.batch_size)
-        _post(store, batches.sortWithinPartitions("entity", "place"), delivery, now, f"cycle {cycle}")
-    settle(store)
-
+    reachable = materialize(union_all(for_each(store.spark, reachable_messages, POSTED_ENTITIES).values()))
 
-def _post(store: Store, messages: DataFrame, delivery: Delivery, now: datetime, label: str) -> Outcome:
-    if delivery.connections:
-        messages = messages.coalesce(delivery.connections)
-    with store.transaction() as tx:
-        last_request_id = highest(tx, REQUEST_LOG, "request_id")
-        requests = post_messages(messages, delivery.receiver, delivery.batch_size, last_request_id)
-        logged = record_requests(tx, requests, now, delivery.delete_after_sync)
-        newest_id, *counts = _tally(logged)
-        tx.notes[highest_note(REQUEST_LOG, "request_id")] = last_request_id if newest_id is None else newest_id
-    outcome = Outcome(*(count or 0 for count in counts))
-    logger.log(logging.WARNING if outcome.failed else logging.INFO, "Posted %s: %s", label, outcome)
-    if outcome.flagged:
-        logger.warning(
-            "%d invoices were sent with due dates that miss their total; see flagged_keys in the request log",
-            outcome.flagged,
+    def next_messages() -> DataFrame:
+        accepted = acceptances(store.latest().read(UNSETTLED_REQUESTS))
+        # The stretch is bounded, so one task can pick both batches and post the customers before the invoices.
+        waiting = reachable.join(accepted, ["entity", "sage_id"], "left_anti").coalesce(1)
+        return first_per_key(waiting, "entity", ["place"], delivery.batch_size).sortWithinPartitions("entity", "place")
+
+    return _post_and_settle(store, delivery, now, [next_messages] * cycles)
+
+
+def _post_and_settle(
+    store: Store, delivery: Delivery, now: datetime | None, steps: Sequence[Callable[[], DataFrame]]
+) -> dict[str, Outcome]:
+    """Post the messages of each step in turn, committing its requests to the log, and then apply the answers."""
+    last_request_id = highest(store.latest(), REQUEST_LOG, "request_id")
+    for number, messages_of_step in enumerate(steps, start=1):
+        requests = post_messages(messages_of_step(), delivery.receiver, delivery.batch_size, delivery.connections)
+        # The steps' ids interleave, so none has to know how many requests another makes.
+        request_id = F.monotonically_increasing_id() * len(steps) + (last_request_id + number)
+        with store.transaction() as tx:
+            record_requests(tx, requests.withColumn("request_id", request_id), now or utc_now(), delivery.delete_after_sync)
+    posted = store.latest().read(UNSETTLED_REQUESTS)
+    outcomes, _ = side_by_side(store.spark, lambda: _report_outcomes(posted), lambda: settle(store))
+    return outcomes
+
+
+def _report_outcomes(requests: DataFrame) -> dict[str, Outcome]:
+    totals = (
+        with_answers(requests)
+        .groupBy("entity")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(~F.col("succeeded")).alias("failed"),
+            F.sum("imported").alias("imported"),
+            F.sum("updated").alias("updated"),
+            F.sum(F.array_size("flagged_keys")).alias("flagged"),
         )
-    return outcome
-
-
-def _tally(requests: DataFrame) -> Row:
-    """The highest request id, followed by the fields of an `Outcome`."""
-    counts = [F.count("*"), F.count_if(~F.col("succeeded")), F.sum("imported"), F.sum("updated")]
-    return with_answers(requests).agg(F.max("request_id"), *counts, F.sum(F.array_size("flagged_keys"))).first()
+    )
+    outcomes = {entity.name: Outcome() for entity in POSTED_ENTITIES}
+    outcomes.update({name: Outcome(*counts) for name, *counts in totals.collect()})
+    for name, outcome in outcomes.items():
+        logger.log(logging.WARNING if outcome.failed else logging.INFO, "Posted %s: %s", name, outcome)
+        if outcome.flagged:
+            logger.warning(
+                "%d invoices were sent with due dates that miss their total; see flagged_keys in the request log",
+                outcome.flagged,
+            )
+    return outcomes
 
 
 def _report_statistics(when: str, staging: Frames) -> Row:

@@ -9,9 +9,9 @@ from ledgerflow.delivery.payloads import preview_invoices
 from ledgerflow.jobs.settle import editing
 from ledgerflow.jobs.state import (
     applied_changes_table,
-    highest_note,
     insert_rows,
     keep_report,
+    note_last_id,
     refused_changes_table,
     refused_rows_table,
     staging_of,
@@ -45,11 +45,12 @@ def backfill(store: Store, sources: Frames, rules: Rules = DEFAULT_RULES) -> Bac
         added = load_new_rows(tx, sources, rules)
         staging = staging_of(tx)
         reports = {
-            "backfill_summary": backfill_summary(staging, added),
-            "backfill_reconciliation_sample": newest_reconciled(staging[INVOICES], staging[DUE_DATES], rules.currency),
-            "backfill_payload_preview": preview_invoices(staging[INVOICES], staging[DUE_DATES]),
+            "summary": backfill_summary(staging, added),
+            "reconciliation_sample": newest_reconciled(staging[INVOICES], staging[DUE_DATES], rules.currency),
+            "payload_preview": preview_invoices(staging[INVOICES], staging[DUE_DATES]),
         }
-        return BackfillReport(*for_each(tx.spark, lambda name: keep_report(tx, name, reports[name]), reports))
+        kept = for_each(tx.spark, lambda name: keep_report(tx, f"backfill_{name}", reports[name]), reports)
+        return BackfillReport(**kept)
 
 
 def create_staging(tx: Transaction) -> None:
@@ -59,7 +60,7 @@ def create_staging(tx: Transaction) -> None:
         tx.replace(entity.staged, entity.staged.empty(tx.spark))
         tx.clear(applied_changes_table(entity))
         tx.clear(refused_changes_table(entity))
-        tx.notes[highest_note(entity.staged, "id")] = 0
+        note_last_id(tx, entity, 0)
 
     for_each(tx.spark, create, ENTITIES)
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from ledgerflow.jobs.settle import editing
 from ledgerflow.jobs.state import applied_changes_table, insert_rows, refused_changes_table
 from ledgerflow.model.entities import DEFAULT_RULES, Entity, Frames, Rules
+from ledgerflow.operators.keyed import lacking_key
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store, Transaction
 from ledgerflow.staging.admission import screen_changes
-from ledgerflow.staging.changes import unstaged_changes, updated_rows, winning_changes
+from ledgerflow.staging.changes import updated_rows, winning_changes
 
 
 def merge(store: Store, feeds: Frames, rules: Rules = DEFAULT_RULES) -> None:
@@ -30,14 +31,18 @@ def merge_changes(tx: Transaction, feeds: Frames, rules: Rules = DEFAULT_RULES)
 
 
 def _upsert(tx: Transaction, entity: Entity, changes: DataFrame) -> None:
-    applied = applied_changes_table(entity)
-    winners = materialize(winning_changes(changes, tx.read(applied), entity.staged_key))
+    """Staging is scanned once, for the ids of the changed keys. All else is in proportion to the changes."""
+    key, applied = entity.staged_key, applied_changes_table(entity)
+    winners, matched = side_by_side(
+        tx.spark,
+        lambda: materialize(winning_changes(changes, tx.read_matching(applied, changes, key), key)),
+        lambda: materialize(tx.read_matching(entity.staged, changes, key).select("id", key)),
+    )
     if winners.isEmpty():
         return
-    staged = tx.read(entity.staged)
     side_by_side(
         tx.spark,
-        lambda: insert_rows(tx, entity, unstaged_changes(staged, winners, entity), order=["first_seq"]),
-        lambda: tx.upsert(entity.staged, updated_rows(staged, winners, entity)),
+        lambda: insert_rows(tx, entity, lacking_key(winners, matched, key), order=["first_seq"]),
+        lambda: tx.upsert(entity.staged, updated_rows(matched, winners, entity)),
         lambda: tx.upsert(applied, winners),
     )

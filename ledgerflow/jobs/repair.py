@@ -31,7 +31,7 @@ def collapse_repeated_keys(store: Store) -> DataFrame:
                 *("kept_id", "dropped_ids", "conflicting", "synced", "sync_date"),
             )
 
-        return keep_report(tx, "collapsed_keys", union_all(for_each(tx.spark, collapse, ENTITIES)))
+        return keep_report(tx, "collapsed_keys", union_all(for_each(tx.spark, collapse, ENTITIES).values()))
 
 
 def requeue_stuck(store: Store) -> DataFrame:

@@ -5,8 +5,9 @@ from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerflow.delivery.answers import acceptances, accepted_rows
+from ledgerflow.delivery.answers import acceptances
 from ledgerflow.functions.flags import as_synced
 from ledgerflow.functions.times import moment
 from ledgerflow.jobs.state import UNSETTLED_REQUESTS
@@ -23,11 +24,15 @@ _ORIGIN_NOTE = "request log imported from"
 
 
 def apply_answers(tx: Transaction, log: DataFrame, now: datetime, delete_after_sync: bool = False) -> DataFrame:
-    """Settle every row that some request in `log` accepted. Returns the accepted `entity` and `sage_id`."""
-    accepted = materialize(acceptances(log).select("entity", "sage_id").distinct())
+    """Settle every staged row of each key that `log` shows as accepted, and all due dates of such invoices.
+
+    Returns those keys as `entity` and `sage_id`.
+    """
+    accepted = materialize(acceptances(log).select("entity", "sage_id"))
 
     def settle_table(entity: Entity) -> None:
-        rows = accepted_rows(tx.read(entity.staged), entity, accepted)
+        keys = accepted.where(F.col("entity") == entity.posted_as)
+        rows = tx.read_matching(entity.staged, keys, entity.posted_key, "sage_id")
         if delete_after_sync:
             tx.delete(entity.staged, rows)
         else:
@@ -37,12 +42,11 @@ def apply_answers(tx: Transaction, log: DataFrame, now: datetime, delete_after_s
     return accepted
 
 
-def record_requests(tx: Transaction, log: DataFrame, now: datetime, delete_after_sync: bool) -> DataFrame:
-    """Add requests to the log as unsettled, with how they are to be settled, and return them as written."""
-    path = tx.append(REQUEST_LOG, log)
-    tx.adopt(UNSETTLED_REQUESTS, path)
+def record_requests(tx: Transaction, log: DataFrame, now: datetime, delete_after_sync: bool) -> None:
+    """Add requests to the log as unsettled, and note how they are to be settled."""
+    folder = tx.append(REQUEST_LOG, log.withColumn("logged_in_version", F.lit(tx.version)))
+    tx.adopt(UNSETTLED_REQUESTS, folder)
     tx.notes.update({_STAMP_NOTE: now.isoformat(), _DELETE_NOTE: delete_after_sync})
-    return tx.spark.read.schema(REQUEST_LOG.ddl).parquet(path)
 
 
 def import_requests(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.model.entities import ENTITIES, Entity, Frames
 from ledgerflow.model.tables import REQUEST_LOG, Table
-from ledgerflow.operators.ordered import Order
-from ledgerflow.sources.parquet import table_path
+from ledgerflow.operators.keyed import Order
+from ledgerflow.sources.data_folder import table_path
+from ledgerflow.sources.folders import Folder
 from ledgerflow.sources.store import Snapshot, Store, Transaction
 from ledgerflow.staging.admission import PROBLEMS_TYPE, as_new_rows
 
@@ -39,34 +40,43 @@ def staging_of(snapshot: Snapshot, entities: Iterable[Entity] = ENTITIES) -> Fra
 
 def adopt_staging(store: Store, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> None:
     """Let a store start from the staging tables in a data folder, unless it has those tables already."""
-    latest = store.latest()
+    latest, origin = store.latest(), Store(store.spark, data_dir).latest()
     absent = [entity.staged for entity in entities if not latest.has(entity.staged)]
-    if absent:
-        with store.transaction() as tx:
-            for table in absent:
-                tx.adopt(table, table_path(data_dir, table))
+    if not absent:
+        return
+    with store.transaction() as tx:
+        for table in absent:
+            if origin.has(table):
+                tx.branch(table, origin)
+            elif files := Folder(store.spark, table_path(data_dir, table)).full_path_if_exists():
+                tx.adopt(table, files)
 
 
 def highest(snapshot: Snapshot, table: Table, column: str) -> int:
-    """The highest number given out in a column, 0 if none. Jobs note it, so the table is scanned only once."""
-    noted = snapshot.notes.get(highest_note(table, column))
-    if noted is not None:
-        return noted
-    return snapshot.read_with_superseded(table).agg(F.max(column)).first()[0] or 0 if snapshot.has(table) else 0
+    """The highest number in a column, also of rows deleted since; 0 if there is none."""
+    if not snapshot.has(table):
+        return 0
+    return snapshot.read_with_superseded(table).agg(F.max(column)).first()[0] or 0
 
 
-def highest_note(table: Table, column: str) -> str:
-    return f"highest {table.name}.{column}"
+def last_id(snapshot: Snapshot, entity: Entity) -> int:
+    """The last id given to a staged row. It is noted on every insert, so the table is scanned only once."""
+    noted = snapshot.notes.get(f"last id of {entity.name}")
+    return highest(snapshot, entity.staged, "id") if noted is None else noted
+
+
+def note_last_id(tx: Transaction, entity: Entity, value: int) -> None:
+    tx.notes[f"last id of {entity.name}"] = value
 
 
 def insert_rows(tx: Transaction, entity: Entity, rows: DataFrame, order: Order = ()) -> int:
     """Stage mapped rows as pending, under ids that follow all earlier ones. Returns how many there were."""
-    last_id = highest(tx, entity.staged, "id")
-    new_rows, new_last_id = as_new_rows(rows, last_id, order)
-    if new_last_id > last_id:
+    before = last_id(tx, entity)
+    new_rows, after = as_new_rows(rows, before, order)
+    if after > before:
         tx.append(entity.staged, new_rows)
-    tx.notes[highest_note(entity.staged, "id")] = new_last_id
-    return new_last_id - last_id
+    note_last_id(tx, entity, after)
+    return after - before
 
 
 def keep_report(tx: Transaction, name: str, report: DataFrame) -> DataFrame:

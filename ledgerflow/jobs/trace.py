@@ -1,64 +1,85 @@
-"""What a delivery did to each staged row, read from the versions of the store before and after it."""
+"""What a delivery did, read from the versions of the store before and after it."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.delivery.answers import acceptances, with_accepted_flag
+from ledgerflow.delivery.answers import acceptances, accepted_keys, with_accepted_flag, with_answers
 from ledgerflow.functions.flags import is_pending
+from ledgerflow.jobs.deliver import Delivery, run_cycle
 from ledgerflow.jobs.settle import settle
-from ledgerflow.jobs.state import highest
-from ledgerflow.model.entities import DUE_DATES, Entity
+from ledgerflow.jobs.state import staging_of
+from ledgerflow.model.entities import DUE_DATES, ENTITIES
 from ledgerflow.model.tables import REQUEST_LOG
+from ledgerflow.operators.frames import union_labelled
 from ledgerflow.operators.keyed import with_key_flag
 from ledgerflow.sources.store import Snapshot, Store
+from ledgerflow.staging.overview import all_rows
 
 
-@dataclass
+@dataclass(frozen=True)
 class DeliveryTrace:
+    """The `rows` that these methods take are staged rows in the shape of `all_rows`."""
+
     before: Snapshot
     after: Snapshot
 
-    @cached_property
     def requests(self) -> DataFrame:
         """The part of the log that was written in between."""
-        log = self.after.read(REQUEST_LOG)
-        if not self.before.has(REQUEST_LOG):
-            return log
-        return log.where(F.col("request_id") > highest(self.before, REQUEST_LOG, "request_id"))
-
-    @cached_property
-    def accepted(self) -> DataFrame:
-        return acceptances(self.requests)
-
-    def rows(self, entity: Entity) -> DataFrame:
-        """Each row staged before: whether it `was_pending`, was `posted`, `accepted` and `kept`, and its flags now."""
-        rows = self.before.read(entity.staged).select("id", entity.posted_key, is_pending().alias("was_pending"))
-        requests = self.requests.where((F.col("entity") == entity.posted_as) & F.col("sent_ids").isNotNull())
-        if entity is DUE_DATES:
-            # A due date travels inside its invoice, and only while it is pending.
-            keys = requests.select(F.explode("sent_keys").alias(entity.posted_key))
-            rows = with_key_flag(rows, "posted", keys, entity.posted_key)
-            rows = rows.withColumn("posted", F.col("posted") & F.col("was_pending"))
-        else:
-            rows = with_key_flag(rows, "posted", requests.select(F.explode("sent_ids").alias("id")), "id")
-        flags = self.after.read(entity.staged).select("id", "synced", "sync_date", F.lit(True).alias("kept"))
-        return with_accepted_flag(rows, entity, self.accepted).join(flags, "id", "left").fillna({"kept": False})
+        return self.after.read(REQUEST_LOG).where(F.col("logged_in_version") > self.before.version)
+
+    def outcomes(self) -> DataFrame:
+        """One row per request: what it carried, how it ended, and how many keys it got accepted."""
+        return with_answers(self.requests()).select(
+            *("request_id", "entity", "http_status", "error_text", "succeeded"),
+            F.array_size("sent_keys").alias("rows_sent"),
+            F.array_size(accepted_keys()).alias("keys_accepted"),
+        )
+
+    def with_posted(self, rows: DataFrame) -> DataFrame:
+        """Add `posted`: whether the row was in one of the requests."""
+        requests = self.requests()
+        outer = requests.select("entity", F.explode("sent_ids").alias("id"))
+        nested = requests.select(F.lit(DUE_DATES.name), F.explode("due_date_ids"))
+        return with_key_flag(rows, "posted", outer.union(nested), ["entity", "id"])
+
+    def with_accepted(self, rows: DataFrame) -> DataFrame:
+        """Add `accepted`: whether one of the answers settled the row."""
+        return with_accepted_flag(rows, acceptances(self.requests()))
+
+    def deletions(self) -> DataFrame:
+        """After one cycle in delete mode: per table, the rows before, posted, deleted and left."""
+        earlier = self.with_accepted(self.with_posted(all_rows(staging_of(self.before))))
+        tables = self.after.spark.range(1).select(F.explode(F.lit([entity.name for entity in ENTITIES])).alias("entity"))
+        rows = union_labelled("time", {"before": earlier, "after": all_rows(staging_of(self.after)), "always": tables})
+        is_left = F.col("time") == "after"
+        return rows.groupBy("entity").agg(
+            F.count_if(F.col("time") == "before").alias("rows_before"),
+            F.count_if("posted").alias("rows_posted"),
+            F.sort_array(F.collect_list(F.when(F.col("accepted"), F.col("id")))).alias("deleted_ids"),
+            F.count_if(is_left).alias("rows_after"),
+            F.count_if(is_left & is_pending()).alias("pending_after"),
+        )
 
     def attempts(self) -> DataFrame:
-        """After one-batch cycles: each posted row's `first_cycle` and `attempts`, and whether it was `accepted`."""
-        # Such a cycle makes one request per entity, so this window holds as many rows as there were cycles.
-        cycle = F.row_number().over(Window.partitionBy("entity").orderBy("request_id"))
+        """After `run_cycles`, which logs each cycle in a version of its own: how each posted row fared."""
+        cycle = (F.col("logged_in_version") - self.before.version).cast("int").alias("cycle")
         posted = (
-            self.requests.withColumn("cycle", cycle)
-            .select("entity", "cycle", F.inline(F.arrays_zip("sent_ids", "sent_keys")).alias("id", "sage_id"))
+            self.requests()
+            .select("entity", cycle, F.inline(F.arrays_zip("sent_ids", "sent_keys")).alias("id", "sage_id"))
             .groupBy("entity", "id", "sage_id")
             .agg(F.min("cycle").alias("first_cycle"), F.count("*").cast("int").alias("attempts"))
         )
-        return with_key_flag(posted, "accepted", self.accepted, ["entity", "sage_id"])
+        return self.with_accepted(posted.withColumn("posted_as", F.col("entity"))).drop("posted_as")
+
+
+def deliver_to_service(store: Store, delivery: Delivery, now: datetime | None = None) -> DataFrame:
+    """Probe the receiver, run one cycle if it is ready, and return what came of each request."""
+    delivery.receiver.probe()
+    return tracing(store, lambda: run_cycle(store, delivery, now)).outcomes()
 
 
 def tracing(store: Store, deliver: Callable[[], object]) -> DeliveryTrace:

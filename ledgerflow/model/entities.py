@@ -67,6 +67,7 @@ class Entity:
     staged: Table
     source_key: str
     staged_key: str
+    parent_key: str | None
     source_amount: str
     staged_amount: str
     # The entity whose requests carry these rows, and the staged column that its answers name.
@@ -184,6 +185,7 @@ CUSTOMERS = Entity(
     staged=tables.STAGED_CUSTOMERS,
     source_key="ct_num",
     staged_key="sage_id",
+    parent_key=None,
     source_amount="ct_encours",
     staged_amount="credit_limit",
     posted_as="customers",
@@ -206,6 +208,7 @@ INVOICES = Entity(
     staged=tables.STAGED_INVOICES,
     source_key="do_piece",
     staged_key="sage_id",
+    parent_key="customer_sage_id",
     source_amount="do_totalttc",
     staged_amount="total_amount",
     posted_as="invoices",
@@ -222,6 +225,7 @@ DUE_DATES = Entity(
     staged=tables.STAGED_DUE_DATES,
     source_key="ec_no",
     staged_key="sage_ecriture_id",
+    parent_key="invoice_sage_id",
     source_amount="ec_montant",
     staged_amount="amount",
     posted_as="invoices",

@@ -156,5 +156,22 @@ RESPONSES = Table(
     },
 )
 
-# Our own log also keeps the staging ids that went out, and the invoices whose amounts did not add up.
-REQUEST_LOG = Table("request_log", {**RESPONSES.columns, "sent_ids": "array<bigint>", "flagged_keys": "array<string>"})
+INPUT_TABLES = (
+    *(ACCOUNTS, DOCUMENTS, ENTRIES),
+    *(ACCOUNT_CHANGES, DOCUMENT_CHANGES, ENTRY_CHANGES),
+    *(STAGED_CUSTOMERS, STAGED_INVOICES, STAGED_DUE_DATES),
+    RESPONSES,
+)
+
+# A store's own log is that same table with further columns: the staging ids that went out, the invoices
+# whose amounts did not add up, and the version of the store that recorded the request.
+REQUEST_LOG = Table(
+    RESPONSES.name,
+    {
+        **RESPONSES.columns,
+        "sent_ids": "array<bigint>",
+        "due_date_ids": "array<bigint>",
+        "flagged_keys": "array<string>",
+        "logged_in_version": "bigint",
+    },
+)

@@ -7,25 +7,37 @@ hot partitions are split by adaptive execution. No broadcast is forced; Spark ch
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 type Keys = str | Sequence[str]
+type Order = Sequence[Column | str]
 
 
 def names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def latest_per_key(rows: DataFrame, key: Keys, order: str, **aggregates: Column) -> DataFrame:
-    """Keep each key's row with the highest `order`, and add any further `aggregates` over its rows.
+def first_per_key(rows: DataFrame, key: Keys, order: Order, count: int = 1) -> DataFrame:
+    """Keep each key's first `count` rows in the given order.
 
-    `order` must not be null, and rows of one key that tie on it must be copies. Each column is reduced
-    on its own, which lets the optimiser leave unused ones out of the scan.
+    Spark applies a limit of up to 1,000 rows a key before the shuffle as well, so only that many rows
+    of a hot key leave each input partition.
     """
-    key = names(key)
-    values = [F.expr(f"max_by(`{name}`, `{order}`) AS `{name}`") for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*values, *(value.alias(name) for name, value in aggregates.items()))
+    rank = F.row_number().over(Window.partitionBy(*names(key)).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(f"_rank <= {count}").drop("_rank")
+
+
+def latest_per_key(rows: DataFrame, key: Keys, order: str) -> DataFrame:
+    """Keep each key's row with the highest `order`. Rows of one key that tie on it must be copies."""
+    return first_per_key(rows, key, [F.desc(order)])
+
+
+def latest_with(rows: DataFrame, key: Keys, order: str, **aggregates: Column) -> DataFrame:
+    """Like `latest_per_key`, with further `aggregates` over all the rows of the key."""
+    columns = {"_latest": F.max_by(F.struct(*rows.columns), order), **aggregates}
+    grouped = rows.groupBy(*names(key)).agg(*(value.alias(name) for name, value in columns.items()))
+    return grouped.select("_latest.*", *aggregates)
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Keys, how: str = "left") -> DataFrame:

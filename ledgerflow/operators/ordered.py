@@ -14,11 +14,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.keyed import Keys, names
+from ledgerflow.operators.keyed import Keys, Order, names
 from ledgerflow.sources.scratch import materialize
 
-type Order = Sequence[Column | str]
-
 _SLICE = "_slice"
 _POSITION = "_position"
 # monotonically_increasing_id keeps a row's number within its partition in the lower 33 bits.
@@ -31,10 +29,8 @@ def numbered(rows: DataFrame, name: str, order: Order = (), after: int = 0) -> t
     Without an `order` any row may get any number, and nothing is shuffled.
     """
     sliced = materialize(_in_slices(rows, order))
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=after))
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})[{_SLICE}]")
-    return sliced.withColumn(name, start + F.col(_POSITION) + 1).drop(_SLICE, _POSITION), starts[-1]
+    starts = list(accumulate(_slice_sizes(sliced), initial=after))
+    return sliced.withColumn(name, _of_slice(starts) + F.col(_POSITION) + 1).drop(_SLICE, _POSITION), starts[-1]
 
 
 @dataclass(frozen=True)
@@ -94,8 +90,14 @@ def scan(rows: DataFrame, by: Keys, order: Order, **measures: Measure) -> DataFr
         for name, measure in measures.items()
     }
     sliced = materialize(_in_slices(rows, [*by, *order]).withColumns(within))
-    gathered = F.broadcast(_gather_across_slices(sliced, by, measures))
-    whole = {name: measure.combine(F.col(f"_gathered.{name}"), F.col(name)) for name, measure in measures.items()}
+    sizes = _slice_sizes(sliced)
+    if len(sizes) == 1:
+        return sliced.drop(_SLICE, _POSITION)
+    gathered = F.broadcast(_gather_across_slices(sliced, sizes, by, measures))
+    whole = {
+        name: measure.combine(F.col(f"_gathered.{name}"), F.col(name)).cast(sliced.schema[name].dataType)
+        for name, measure in measures.items()
+    }
     return (
         sliced.join(gathered, F.struct(_SLICE, *by) == F.col("_part"), "left")
         .withColumns(whole)
@@ -124,17 +126,25 @@ def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return rows.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position})
 
 
-def _gather_across_slices(sliced: DataFrame, by: list[str], measures: dict[str, Measure]) -> DataFrame:
+def _slice_sizes(sliced: DataFrame) -> list[int]:
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    return [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
+
+
+def _of_slice(values: Sequence[int]) -> Column:
+    """The one of `values` that stands at the number of the row's slice."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[{_SLICE}]")
+
+
+def _gather_across_slices(sliced: DataFrame, sizes: list[int], by: list[str], measures: dict[str, Measure]) -> DataFrame:
     """What the groups at the two ends of each slice inherit from other slices: at most two rows a slice."""
-    handed = [measure.hand_on(F.col(name)).alias(name) for name, measure in measures.items()]
-    first = F.min_by(F.struct(F.lit(True).alias("_is_first"), *by, *handed), _POSITION)
-    last = F.max_by(F.struct(F.lit(False).alias("_is_first"), *by, *handed), _POSITION)
-    ends = sliced.groupBy(_SLICE).agg(F.array(first, last).alias("ends")).select(_SLICE, F.inline("ends"))
+    is_first, is_last = F.col(_POSITION) == 0, F.col(_POSITION) == _of_slice(sizes) - 1
+    ends = sliced.where(is_first | is_last)
 
     def gathered(name: str, measure: Measure) -> Column:
         slices = Window.partitionBy(*by).orderBy(_direction(_SLICE, measure))
-        at_final_row = F.when(F.col("_is_first") == measure.backwards, F.col(name))
-        return measure.gather(at_final_row).over(slices.rangeBetween(Window.unboundedPreceding, -1)).alias(name)
+        handed = F.when(is_first if measure.backwards else is_last, measure.hand_on(F.col(name)))
+        return measure.gather(handed).over(slices.rangeBetween(Window.unboundedPreceding, -1)).alias(name)
 
     return (
         ends.select(_SLICE, *by, *(gathered(name, measure) for name, measure in measures.items()))

@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.times import MICROS_PER_SECOND, floor_to, micros
+from ledgerflow.functions.times import MICROS_PER_SECOND, floor_to, micros, moment
+from ledgerflow.model.tables import TIME
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.keyed import Keys, lookup, names
 from ledgerflow.operators.ordered import running_min, scan
 
 
+def earliest(rows: DataFrame, name: str) -> Column:
+    """The lowest time in a column, as a literal. Filtering a long history by it skips the older files unread."""
+    time = rows.agg(F.min(name)).first()[0]
+    return F.lit(None).cast(TIME) if time is None else moment(time)
+
+
 def with_next_event(
     rows: DataFrame, events: DataFrame, by: Keys, *, at: str, row_id: str, event_at: str, event_id: str
 ) -> DataFrame:

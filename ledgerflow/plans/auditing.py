@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.delivery.answers import acceptances, acknowledgements
+from ledgerflow.delivery.queues import BATCH_SIZE
 from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, POSTED_ENTITIES, Rules
 from ledgerflow.model.tables import (
     ACCOUNT_CHANGES,
@@ -18,7 +19,7 @@ from ledgerflow.model.tables import (
 )
 from ledgerflow.plans.common import FIRST_DAY, LAST_DAY, MID_MONTH
 from ledgerflow.reports import estimates, history, requests, timeliness
-from ledgerflow.sources.parquet import read_feeds, read_table, read_tables, write_table
+from ledgerflow.sources.data_folder import read_feeds, read_staging, read_table, read_tables, write_table
 from ledgerflow.sources.scratch import new_folder
 from ledgerflow.staging.changes import outbound_changes
 
@@ -43,6 +44,11 @@ def retry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.attempts_by_key(read_table(spark, data_dir, RESPONSES))
 
 
+def queue_blockers(spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The queued rows that the receiver last refused, and how many places of each batch they would take up."""
+    return requests.refused_in_queue(read_staging(spark, data_dir), read_table(spark, data_dir, RESPONSES), batch_size)
+
+
 def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which requests failed one after another, and when delivery recovered."""
     return requests.outages(read_table(spark, data_dir, RESPONSES))
@@ -107,6 +113,11 @@ def needless_changes(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAU
     return history.invoice_change_effects(*read_tables(spark, data_dir, DOCUMENT_CHANGES, STAGED_INVOICES), rules)
 
 
+def ledger_change_effects(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per day, how many ledger changes add a due date, alter what is sent, alter only what is not, or nothing."""
+    return history.entry_change_effects(*read_tables(spark, data_dir, ENTRY_CHANGES, STAGED_DUE_DATES), rules)
+
+
 def overtaken_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that arrived after a newer one of the same row, and would undo it if the last arrival won."""
     return history.out_of_order_changes(read_feeds(spark, data_dir))

@@ -4,10 +4,12 @@ from ledgerflow.plans.common_sql import (
     ANSWERS,
     CURRENT_ROWS,
     CUSTOMER_COLUMNS,
+    DUE_DATE_COLUMNS,
     IS_DUE_DATE,
     IS_SALES_INVOICE,
     OUTBOUND_CHANGES,
 )
+from ledgerflow.plans.delivering_sql import CHUNK_BACKLOG
 
 PARSE_ACKS = f"WITH {ANSWERS} SELECT request_id, item_no, entity, sage_id, status, was_sent, accepted FROM items"
 
@@ -48,6 +50,12 @@ SELECT entity, sage_id, count(*) AS attempts, count(accepted_at) AS acceptances,
 FROM attempts GROUP BY entity, sage_id
 """
 
+QUEUE_BLOCKERS = f"""
+SELECT entity, id, sage_id, batch_no, place, open_refusals,
+       row_number() OVER (PARTITION BY entity ORDER BY batch_no, place) AS blocked_places
+FROM ({CHUNK_BACKLOG}) JOIN ({RETRY_HISTORY}) USING (entity, sage_id) WHERE open_refusals > 0
+"""
+
 OUTAGE_PERIODS = f"""
 WITH {ANSWERS}, timeline AS (
     SELECT *, count(*) FILTER (succeeded) OVER so_far AS run, lead(sent_at) OVER so_far AS next_at
@@ -154,6 +162,25 @@ SELECT changed_at::DATE AS change_day, count(*) FILTER (inserted) AS inserts,
 FROM effects GROUP BY ALL
 """
 
+LEDGER_CHANGE_EFFECTS = f"""
+WITH {CURRENT_ROWS}, timeline AS (
+    SELECT DISTINCT change_seq, changed_at, {DUE_DATE_COLUMNS}
+    FROM entry_changes WHERE {IS_DUE_DATE} AND ec_no IS NOT NULL AND ec_piece IS NOT NULL
+    UNION ALL
+    SELECT NULL, NULL, * EXCLUDE (id, synced, sync_date) FROM current_due_dates
+), effects AS (
+    SELECT changed_at, row(invoice_sage_id, due_date, amount) AS sent,
+           row(customer_sage_id, status_regle, montant_regle, date_regle, reference) AS unsent,
+           CASE WHEN row_number() OVER entry = 1 THEN 'insert'
+                WHEN sent IS DISTINCT FROM lag(sent) OVER entry THEN 'sent_fields'
+                WHEN unsent IS DISTINCT FROM lag(unsent) OVER entry THEN 'unsent_fields'
+                ELSE 'nothing' END AS effect
+    FROM timeline WINDOW entry AS (PARTITION BY sage_ecriture_id ORDER BY change_seq NULLS FIRST)
+)
+SELECT changed_at::DATE AS change_day, effect, count(*) AS changes
+FROM effects WHERE changed_at IS NOT NULL GROUP BY ALL
+"""
+
 OVERTAKEN_CHANGES = """
 WITH arrivals AS (
     SELECT 'accounts' AS feed_name, change_seq, ct_num AS business_key, arrived_at FROM account_changes

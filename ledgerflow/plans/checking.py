@@ -2,12 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.model.entities import DEFAULT_RULES, Entity, Rules
-from ledgerflow.model.tables import ACCOUNTS, DOCUMENTS, STAGED_CUSTOMERS, STAGED_DUE_DATES, STAGED_INVOICES
+from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, POSTED_ENTITIES, Entity, Rules
+from ledgerflow.model.tables import (
+    ACCOUNTS,
+    DOCUMENTS,
+    ENTRIES,
+    INPUT_TABLES,
+    RESPONSES,
+    STAGED_CUSTOMERS,
+    STAGED_DUE_DATES,
+    STAGED_INVOICES,
+)
 from ledgerflow.reports import links, quality, reconciliation, status
 from ledgerflow.session import for_each
-from ledgerflow.sources.parquet import read_sources, read_staging, read_tables, table_path, write_table
+from ledgerflow.sources.data_folder import (
+    read_feeds,
+    read_sources,
+    read_staging,
+    read_table,
+    read_tables,
+    table_path,
+    write_table,
+)
 from ledgerflow.sources.scratch import new_folder
+from ledgerflow.staging.admission import screen_changes
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows of each input table: a first check that a data folder is complete and readable."""
+    return status.count_rows({table.name: read_table(spark, data_dir, table) for table in INPUT_TABLES})
 
 
 def sync_stats(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -51,11 +74,28 @@ def validate_sources(
     sources = read_sources(spark, data_dir)
     folder = output_dir or new_folder(spark, "refused-rows")
 
-    def write_refused(entity: Entity) -> tuple[Entity, DataFrame]:
-        refused = quality.refusable_rows(sources[entity], entity, rules)
-        return entity, write_table(refused, table_path(folder, entity.source))
+    def write_refused(entity: Entity) -> DataFrame:
+        return write_table(quality.refusable_rows(sources[entity], entity, rules), table_path(folder, entity.source))
+
+    return quality.list_problems(for_each(spark, write_refused, sources))
+
+
+def validate_changes(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The in-scope changes that capture would quarantine, as one row per change and offending value."""
+    feeds = read_feeds(spark, data_dir)
+    refused = {entity: screen_changes(changes, entity, rules).refused for entity, changes in feeds.items()}
+    return quality.list_problems(refused, keep=("change_seq",))
 
-    return quality.list_problems(dict(for_each(spark, write_refused, sources)))
+
+def captured_outside_backfill(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The customers and invoices that only change capture stages, and that a rebuild would therefore drop."""
+    return quality.capture_only_keys(read_feeds(spark, data_dir, POSTED_ENTITIES), rules)
+
+
+def backfill_resends(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The delivered keys that a backfill would send again, as it does with everything removed in delete mode."""
+    sources, staging = read_sources(spark, data_dir, POSTED_ENTITIES), read_staging(spark, data_dir, POSTED_ENTITIES)
+    return quality.delivered_but_unstaged(sources, staging, read_table(spark, data_dir, RESPONSES), rules)
 
 
 def load_funnel(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -70,7 +110,12 @@ def control_totals(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT
 
 def customer_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged customers whose fields no longer match accounting, with the names of those fields."""
-    return quality.drifted_customers(*read_tables(spark, data_dir, ACCOUNTS, STAGED_CUSTOMERS))
+    return quality.drifted_fields(*read_tables(spark, data_dir, ACCOUNTS, STAGED_CUSTOMERS), CUSTOMERS)
+
+
+def due_date_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged due dates whose fields no longer match the ledger, such as those settled since they were loaded."""
+    return quality.drifted_fields(*read_tables(spark, data_dir, ENTRIES, STAGED_DUE_DATES), DUE_DATES)
 
 
 def invoice_drift(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

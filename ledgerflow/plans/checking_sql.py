@@ -1,14 +1,23 @@
 """What the plans in `checking` return, as DuckDB SQL."""
 
+from ledgerflow.model.tables import INPUT_TABLES
 from ledgerflow.plans.common_sql import (
+    ANSWERS,
+    COUNTED_CHANGES,
     CURRENT_ROWS,
     CUSTOMER_COLUMNS,
+    DUE_DATE_COLUMNS,
     IS_DUE_DATE,
     IS_LOADED_INVOICE,
     IS_SALES_INVOICE,
+    LOADABLE_ROWS,
     STAGED,
 )
 
+ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{table.name}' AS table_name, count(*) AS total FROM {table.name}" for table in INPUT_TABLES
+)
+
 SYNC_STATS = f"""
 WITH {STAGED}, counts AS (
     SELECT count(*) FILTER (entity = 'customers') AS total_clients,
@@ -78,30 +87,64 @@ FROM stg_invoices i LEFT JOIN stg_due_dates d ON invoice_sage_id = sage_id
 WINDOW lines AS (PARTITION BY i.id ORDER BY due_date, sage_ecriture_id, d.id)
 """
 
-VALIDATE_SOURCES = f"""
+
+def _problems(accounts: str, documents: str, entries: str, change_seq: str) -> str:
+    return f"""
 WITH checks AS (
-    SELECT 'customers' AS entity, ct_num AS business_key,
+    SELECT 'customers' AS entity, {change_seq} AS change_seq, ct_num AS business_key,
            unnest(['ct_num', 'ct_telephone', 'ct_intitule', 'ct_contact', 'ct_email']) AS column_name,
            unnest([ct_num, ct_telephone, ct_intitule, ct_contact, ct_email]) AS value,
            unnest([50, 50, 255, 255, 255]) AS width
-    FROM src_accounts WHERE ct_num LIKE '411%'
+    FROM {accounts} WHERE ct_num LIKE '411%'
     UNION ALL
-    SELECT 'invoices', do_piece, unnest(['do_piece', 'do_tiers', 'do_ref', 'cbcreateur', 'do_date', 'do_totalttc']),
+    SELECT 'invoices', {change_seq}, do_piece,
+           unnest(['do_piece', 'do_tiers', 'do_ref', 'cbcreateur', 'do_date', 'do_totalttc']),
            unnest([do_piece, do_tiers, do_ref, cbcreateur, do_date::VARCHAR, do_totalttc::VARCHAR]),
            unnest([50, 50, 100, 100, NULL, NULL])
-    FROM src_documents WHERE {IS_SALES_INVOICE}
+    FROM {documents} WHERE {IS_SALES_INVOICE}
     UNION ALL
-    SELECT 'due_dates', ec_no::VARCHAR, unnest(['ct_num', 'ec_reference', 'ec_no', 'ec_piece']),
+    SELECT 'due_dates', {change_seq}, ec_no::VARCHAR, unnest(['ct_num', 'ec_reference', 'ec_no', 'ec_piece']),
            unnest([ct_num, ec_reference, ec_no::VARCHAR, ec_piece]), unnest([50, 100, NULL, NULL])
-    FROM src_entries WHERE {IS_DUE_DATE}
+    FROM {entries} WHERE {IS_DUE_DATE}
 )
-SELECT entity, business_key, column_name, if(value IS NULL, 'missing', 'too_long') AS problem,
+SELECT entity, change_seq, business_key, column_name, if(value IS NULL, 'missing', 'too_long') AS problem,
        length(value)::INT AS value_length
 FROM checks
 WHERE length(value) > width
    OR (value IS NULL AND column_name IN ('do_piece', 'do_date', 'do_totalttc', 'ec_no', 'ec_piece'))
 """
 
+
+VALIDATE_SOURCES = f"""
+SELECT * EXCLUDE (change_seq) FROM ({_problems("src_accounts", "src_documents", "src_entries", "NULL")})
+"""
+
+VALIDATE_CHANGES = f"""
+SELECT DISTINCT * FROM ({_problems("account_changes", "document_changes", "entry_changes", "change_seq")})
+"""
+
+CAPTURED_OUTSIDE_BACKFILL = f"""
+WITH {COUNTED_CHANGES}, judged AS (
+    SELECT 'customers' AS entity, sage_id, change_seq, if(company_name IS NULL, 'no_name', NULL) AS reason,
+           credit_limit AS amount
+    FROM changed_customers
+    UNION ALL
+    SELECT 'invoices', sage_id, change_seq,
+           CASE WHEN year(invoice_date) < 2020 THEN 'too_old' WHEN total_amount <= 0 THEN 'not_positive' END,
+           total_amount
+    FROM changed_invoices
+)
+SELECT * FROM judged QUALIFY change_seq = max(change_seq) OVER (PARTITION BY entity, sage_id) AND reason IS NOT NULL
+"""
+
+BACKFILL_RESENDS = f"""
+WITH {LOADABLE_ROWS}, {STAGED}, {ANSWERS}, reloaded AS (
+    SELECT entity, sage_id, count(*) AS source_rows FROM rebuilt ANTI JOIN staged USING (entity, sage_id) GROUP BY ALL
+)
+SELECT entity, sage_id, source_rows, max(sent_at) AS last_accepted_at
+FROM reloaded JOIN acceptances USING (entity, sage_id) GROUP BY ALL
+"""
+
 LOAD_FUNNEL = """
 WITH outcomes AS (
     SELECT 'customers' AS entity, ct_encours AS value,
@@ -151,15 +194,29 @@ SELECT coalesce(month, year, 'all') AS period,
 FROM (SELECT *, strftime(day, '%Y') AS year, strftime(day, '%Y-%m') AS month FROM sides) GROUP BY ROLLUP (year, month)
 """
 
-_DRIFT_FIELDS = "address company_name contact_name credit_limit email is_active notes payment_delay phone risk_level"
-_DRIFT_TESTS = ", ".join(f"if(bool_and(s.{f} IS DISTINCT FROM a.{f}), ['{f}'], [])" for f in _DRIFT_FIELDS.split())
 
-CUSTOMER_FIELD_DRIFT = f"""
-SELECT id, sage_id, synced, flatten([{_DRIFT_TESTS}]) AS drifted_fields
-FROM stg_customers s JOIN (SELECT {CUSTOMER_COLUMNS} FROM src_accounts) a USING (sage_id)
-GROUP BY id, sage_id, synced HAVING len(drifted_fields) > 0
+def _field_drift(staged: str, expected: str, key: str, fields: str) -> str:
+    tests = ", ".join(f"if(bool_and(s.{name} IS DISTINCT FROM e.{name}), ['{name}'], [])" for name in fields.split())
+    return f"""
+SELECT id, {key}, synced, flatten([{tests}]) AS drifted_fields
+FROM {staged} s JOIN ({expected}) e USING ({key}) GROUP BY id, {key}, synced HAVING len(drifted_fields) > 0
 """
 
+
+CUSTOMER_FIELD_DRIFT = _field_drift(
+    "stg_customers",
+    f"SELECT {CUSTOMER_COLUMNS} FROM src_accounts",
+    "sage_id",
+    "address company_name contact_name credit_limit email is_active notes payment_delay phone risk_level",
+)
+
+DUE_DATE_FIELD_DRIFT = _field_drift(
+    "stg_due_dates",
+    f"SELECT {DUE_DATE_COLUMNS} FROM src_entries",
+    "sage_ecriture_id",
+    "amount customer_sage_id date_regle due_date invoice_sage_id montant_regle reference status_regle",
+)
+
 INVOICE_DRIFT = f"""
 WITH source AS (
     SELECT do_piece AS sage_id, count(*) AS source_rows,

@@ -12,7 +12,7 @@ from ledgerflow.model.entities import DEFAULT_RULES, Rules
 from ledgerflow.model.tables import DOCUMENTS, ENTRIES, STAGED_CUSTOMERS, STAGED_DUE_DATES, STAGED_INVOICES
 from ledgerflow.plans.common import FIRST_DAY
 from ledgerflow.reports import estimates, receivables
-from ledgerflow.sources.parquet import read_table, read_tables
+from ledgerflow.sources.data_folder import read_table, read_tables
 
 
 def receivables_ageing(spark: SparkSession, data_dir: str, *, as_of: date = FIRST_DAY) -> DataFrame:

@@ -1,16 +1,16 @@
 """What the plans share: their default calendar, and opening a store for a data folder."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.delivery.receivers import Receiver, RehearsalReceiver
-from ledgerflow.jobs.state import adopt_staging
+from ledgerflow.jobs.state import adopt_staging, staging_of
 from ledgerflow.model.entities import ENTITIES, Entity
-from ledgerflow.operators.frames import union_labelled
 from ledgerflow.sources.scratch import new_folder
-from ledgerflow.sources.store import Store
+from ledgerflow.sources.store import Snapshot, Store
+from ledgerflow.staging.overview import all_rows
 
 # The month that the plans look at unless told otherwise: snapshots at its start, feeds and log throughout.
 FIRST_DAY = date(2025, 9, 1)
@@ -33,6 +33,6 @@ def chosen_receiver(receiver: Receiver | None, store_dir: str | None) -> Receive
     return receiver or RehearsalReceiver()
 
 
-def per_entity(rows_of: Callable[[Entity], DataFrame], entities: Iterable[Entity] = ENTITIES) -> DataFrame:
-    """Each entity's rows in one table, under a first column `entity`."""
-    return union_labelled("entity", {entity.name: rows_of(entity) for entity in entities})
+def staged_rows(snapshot: Snapshot, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
+    """The staged rows of one version of a store, in the shape of `all_rows`."""
+    return all_rows(staging_of(snapshot, entities))

@@ -18,10 +18,10 @@ from ledgerflow.jobs.deliver import Delivery, run_cycle, run_cycles
 from ledgerflow.jobs.end_to_end import load_capture_deliver
 from ledgerflow.jobs.settle import apply_answers, editing, import_requests
 from ledgerflow.jobs.trace import DeliveryTrace, tracing
-from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, INVOICES, POSTED_ENTITIES, Entity, Rules
+from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, INVOICES, POSTED_ENTITIES, Rules
 from ledgerflow.model.tables import RESPONSES
-from ledgerflow.plans.common import MONTH_END, chosen_receiver, open_store, per_entity
-from ledgerflow.sources.parquet import read_checked, read_feeds, read_sources, read_staging
+from ledgerflow.plans.common import MONTH_END, chosen_receiver, open_store, staged_rows
+from ledgerflow.sources.data_folder import read_checked, read_feeds, read_sources, read_staging
 
 
 def next_customer_batch(spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -31,7 +31,8 @@ def next_customer_batch(spark: SparkSession, data_dir: str, *, batch_size: int =
 
 def next_invoice_batch(spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The invoices that the next cycle will post, with their pending due dates and whether those add up."""
-    return queues.next_batch(read_staging(spark, data_dir, [INVOICES, DUE_DATES]), INVOICES, batch_size)
+    staging = read_staging(spark, data_dir, [INVOICES, DUE_DATES])
+    return queues.next_batch(staging, INVOICES, batch_size).drop("due_date_ids")
 
 
 def chunk_backlog(
@@ -52,6 +53,11 @@ def invoice_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.as_messages(ready, INVOICES).select("id", "sage_id", "payload")
 
 
+def invoice_request_bodies(spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The JSON request bodies for all invoices that are ready to be posted, newest first."""
+    return payloads.request_bodies(read_staging(spark, data_dir, [INVOICES, DUE_DATES]), INVOICES, batch_size)
+
+
 def payload_preview(spark: SparkSession, data_dir: str, *, size: int = 2) -> DataFrame:
     """The newest invoices in the receiver's format, with all their due dates as JSON."""
     staging = read_staging(spark, data_dir, [INVOICES, DUE_DATES])
@@ -70,11 +76,8 @@ def sync_cycle(
     """Post one batch of customers and one of invoices, and mark the accepted. Returns the rows posted or marked."""
     delivery = Delivery(chosen_receiver(receiver, store_dir), batch_size)
     trace = _deliver(spark, data_dir, store_dir, delivery, now)
-    return per_entity(
-        lambda entity: trace.rows(entity)
-        .where("posted OR accepted")
-        .select("id", F.col(entity.posted_key).alias("sage_id"), "posted", "synced", "sync_date")
-    )
+    rows = trace.with_accepted(trace.with_posted(staged_rows(trace.after)))
+    return rows.where("posted OR accepted").select("entity", "id", "sage_id", "posted", "synced", "sync_date")
 
 
 def sync_cycle_delete_mode(
@@ -87,16 +90,7 @@ def sync_cycle_delete_mode(
 ) -> DataFrame:
     """Post one batch of each kind and delete the accepted rows. Returns each table's counts and deleted ids."""
     delivery = Delivery(chosen_receiver(receiver, store_dir), batch_size, delete_after_sync=True)
-    trace = _deliver(spark, data_dir, store_dir, delivery, None)
-    return per_entity(
-        lambda entity: trace.rows(entity).agg(
-            F.count("*").alias("rows_before"),
-            F.count_if("posted").alias("rows_posted"),
-            F.sort_array(F.collect_list(F.when(~F.col("kept"), F.col("id")))).alias("deleted_ids"),
-            F.count_if("kept").alias("rows_after"),
-            F.count_if(F.col("kept") & is_pending()).alias("pending_after"),
-        )
-    )
+    return _deliver(spark, data_dir, store_dir, delivery, None).deletions()
 
 
 def deliver_backlog(
@@ -111,7 +105,7 @@ def deliver_backlog(
     """Post everything that is pending and mark the accepted. Returns each staged row's flags afterwards."""
     delivery = Delivery(chosen_receiver(receiver, store_dir), batch_size, whole_backlog=True)
     trace = _deliver(spark, data_dir, store_dir, delivery, now)
-    return per_entity(lambda entity: trace.rows(entity).select("id", "posted", "synced", "sync_date"))
+    return trace.with_posted(staged_rows(trace.after)).select("entity", "id", "posted", "synced", "sync_date")
 
 
 def repeated_cycles(
@@ -159,10 +153,8 @@ def delivery_resume(
         .when(F.col("accepted"), "recovered")
         .otherwise("waiting")
     )
-    return per_entity(
-        lambda entity: trace.rows(entity).where("was_pending").select("id", "sage_id", outcome.alias("outcome")),
-        POSTED_ENTITIES,
-    )
+    pending = staged_rows(trace.before, POSTED_ENTITIES).where(is_pending())
+    return trace.with_accepted(trace.with_posted(pending)).select("entity", "id", "sage_id", outcome.alias("outcome"))
 
 
 def end_to_end_sync(
@@ -188,13 +180,8 @@ def mark_synced(
     store = open_store(spark, data_dir, store_dir)
     with editing(store) as tx:
         accepted = apply_answers(tx, read_checked(spark, data_dir, RESPONSES), now)
-    marked = store.latest()
-
-    def flags(entity: Entity) -> DataFrame:
-        rows = with_accepted_flag(marked.read(entity.staged), entity, accepted)
-        return rows.select("id", F.col("accepted").alias("marked"), "synced", "sync_date")
-
-    return per_entity(flags)
+    rows = with_accepted_flag(staged_rows(store.latest()), accepted)
+    return rows.select("entity", "id", F.col("accepted").alias("marked"), "synced", "sync_date")
 
 
 def purge_synced(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -202,10 +189,7 @@ def purge_synced(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     store = open_store(spark, data_dir, store_dir)
     with editing(store) as tx:
         apply_answers(tx, read_checked(spark, data_dir, RESPONSES), MONTH_END, delete_after_sync=True)
-    purged = store.latest()
-    return per_entity(
-        lambda entity: purged.read(entity.staged).select("id", F.col(entity.posted_key).alias("sage_id"), "synced")
-    )
+    return staged_rows(store.latest()).select("entity", "id", "sage_id", "synced")
 
 
 def _deliver(

@@ -95,6 +95,11 @@ FROM batched GROUP BY batch_no
 
 INVOICE_PAYLOADS = f"WITH {_QUEUES} SELECT id, sage_id, {_INVOICE_JSON} AS payload FROM ready_invoices"
 
+INVOICE_REQUEST_BODIES = f"""
+SELECT batch_no, count(*)::INT AS row_count, '[' || string_agg(payload, ',' ORDER BY place) || ']' AS body
+FROM ({INVOICE_PAYLOADS}) JOIN ({CHUNK_BACKLOG}) USING (id) WHERE entity = 'invoices' GROUP BY batch_no
+"""
+
 PAYLOAD_PREVIEW = f"""
 WITH nested AS (SELECT invoice_sage_id, {_DUE_DATES_JSON} AS due_dates_json FROM stg_due_dates d GROUP BY ALL)
 SELECT i.* EXCLUDE (id, synced, sync_date) REPLACE (invoice_date::VARCHAR AS invoice_date), due_dates_json

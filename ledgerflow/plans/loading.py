@@ -7,10 +7,10 @@ from ledgerflow.jobs import repair
 from ledgerflow.jobs.load import backfill, load_new_rows, rebuild
 from ledgerflow.jobs.merge import merge
 from ledgerflow.jobs.settle import editing
-from ledgerflow.jobs.state import highest
+from ledgerflow.jobs.state import last_id
 from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, INVOICES, Entity, Rules
-from ledgerflow.plans.common import open_store, per_entity
-from ledgerflow.sources.parquet import read_checked, read_feeds, read_sources
+from ledgerflow.plans.common import open_store, staged_rows
+from ledgerflow.sources.data_folder import read_checked, read_feeds, read_sources
 
 
 def rebuild_staging(
@@ -19,16 +19,7 @@ def rebuild_staging(
     """Set staging up afresh from the accounting tables. Returns each loaded row's key, parent and amount."""
     store = open_store(spark, data_dir, store_dir, adopt=())
     rebuild(store, read_sources(spark, data_dir), rules)
-    parents = {CUSTOMERS: F.lit(None), INVOICES: F.col("customer_sage_id"), DUE_DATES: F.col("invoice_sage_id")}
-    loaded = store.latest()
-    return per_entity(
-        lambda entity: loaded.read(entity.staged).select(
-            F.col(entity.staged_key).cast("string").alias("business_key"),
-            parents[entity].cast("string").alias("parent_key"),
-            F.col(entity.staged_amount).alias("amount"),
-            "synced",
-        )
-    )
+    return staged_rows(store.latest()).select("entity", "business_key", "parent_key", "amount", "synced")
 
 
 def backfill_staging(
@@ -103,7 +94,7 @@ def _backfill_table(spark: SparkSession, data_dir: str, entity: Entity, store_di
     with editing(store) as tx:
         added = load_new_rows(tx, read_sources(spark, data_dir, [entity]), rules)[entity]
     loaded = store.latest()
-    return loaded.read(entity.staged).where(F.col("id") > highest(loaded, entity.staged, "id") - added)
+    return loaded.read(entity.staged).where(F.col("id") > last_id(loaded, entity) - added)
 
 
 def _merge_table(spark: SparkSession, data_dir: str, entity: Entity, store_dir: str | None, rules: Rules) -> DataFrame:

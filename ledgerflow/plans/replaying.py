@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.delivery.receivers import RehearsalReceiver
 from ledgerflow.jobs.deliver import Delivery
-from ledgerflow.jobs.state import highest
-from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, ENTITIES, INVOICES, Entity, Rules
-from ledgerflow.plans.common import MID_MONTH, MONTH_END, open_store, per_entity
+from ledgerflow.jobs.state import last_id
+from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, ENTITIES, INVOICES, Rules
+from ledgerflow.plans.common import MID_MONTH, MONTH_END, open_store, staged_rows
 from ledgerflow.session import for_each
 from ledgerflow.sources.scratch import new_folder
 from ledgerflow.sources.store import Snapshot
@@ -26,7 +26,7 @@ def capture_changes(
     store = open_store(spark, data_dir, store_dir)
     before = store.latest()
     replay(spark, data_dir, capture.FEEDS, partial(capture.start_capture, store, rules=rules), waves)
-    return _staged_rows(before, store.latest())
+    return _with_old_ids(before, store.latest())
 
 
 def continuous_sync(
@@ -45,7 +45,7 @@ def continuous_sync(
     delivery = Delivery(RehearsalReceiver(), whole_backlog=True)
     for subscription, now in zip(arriving_waves(spark, data_dir, capture.FEEDS, turns[:-1]), turns, strict=True):
         capture.sync_once(store, subscription, delivery, rules, now)
-    return _staged_rows(before, store.latest())
+    return _with_old_ids(before, store.latest())
 
 
 def stream_ingest_changes(
@@ -93,17 +93,9 @@ def stream_undelivered_changes(
     return store.latest().read(alerts.ALERTS)
 
 
-def _staged_rows(before: Snapshot, after: Snapshot) -> DataFrame:
+def _with_old_ids(before: Snapshot, after: Snapshot) -> DataFrame:
     """The rows staged afterwards. `old_id` is null for those inserted in between."""
-    last_old_ids = dict(for_each(before.spark, lambda entity: (entity, highest(before, entity.staged, "id")), ENTITIES))
-
-    def rows(entity: Entity) -> DataFrame:
-        return after.read(entity.staged).select(
-            F.col(entity.staged_key).cast("string").alias("business_key"),
-            F.when(F.col("id") <= last_old_ids[entity], F.col("id")).alias("old_id"),
-            F.col(entity.staged_amount).alias("amount"),
-            "synced",
-            "sync_date",
-        )
-
-    return per_entity(rows)
+    last_old_ids = for_each(before.spark, partial(last_id, before), ENTITIES)
+    old_ids = (F.expr(f"if(entity = '{entity.name}' AND id <= {last}, id, NULL)") for entity, last in last_old_ids.items())
+    old_id = F.coalesce(*old_ids).alias("old_id")
+    return staged_rows(after).select("entity", "business_key", old_id, "amount", "synced", "sync_date")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from ledgerflow.delivery.receivers import TIMEOUT_SECONDS
 from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, Rules
 from ledgerflow.operators.periods import by_period
+from ledgerflow.sources.scratch import materialize
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 _LOG2_BUCKETS = 14
 # Quantiles are off by at most 1/2000 of the rows.
 _QUANTILE_ACCURACY = 2000
-# Frequent-item sketches are merged in this many groups first, so that no task merges one per input split.
+# Frequent-item sketches are merged in this many groups, so that no task merges one per input split.
 _MERGE_GROUPS = 256
 
 
@@ -55,19 +56,22 @@ def request_latency(log: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) ->
 def heavy_accounts(entries: DataFrame, share: float = 0.002) -> DataFrame:
     """Every account with more than `share` of the ledger's rows, and none with less than half of that.
 
-    A frequent-items sketch with m counters is off by at most 3.5/m of the rows. It gets enough of them
-    to stay within a quarter of `share`, and the line is drawn midway between the two limits.
+    Each group of input splits yields its leading accounts from a frequent-items sketch, and those are
+    added up. A sketch with m counters misses at most 7/m of its rows for any account, and a list of k
+    leaders at most 1/k. Both are held to a quarter of `share`, and the line is drawn between the limits.
     """
-    counters, line = ceil(4 * 3.5 / share), 0.75 * share
-    partial_sketches = (
+    error = share / 4
+    leaders = F.expr(f"approx_top_k(ct_num, {ceil(1 / error)}, {ceil(7 / error)})")
+    groups = materialize(
         entries.where("ct_num IS NOT NULL")
         .select("ct_num", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(ct_num, {counters})").alias("sketch"), F.count("*").alias("seen"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("seen"))
     )
-    merged = partial_sketches.agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {ceil(2 / share)})").alias("leaders"),
-        F.sum("seen").alias("total_rows"),
+    total_rows = groups.agg(F.sum("seen")).first()[0] or 0
+    return (
+        groups.select(F.inline("leaders").alias("ct_num", "estimate"))
+        .groupBy("ct_num")
+        .agg(F.sum("estimate").alias("entry_rows"), F.lit(total_rows).cast("bigint").alias("total_rows"))
+        .where(F.col("entry_rows") > total_rows * (share - error))
     )
-    leaders = merged.select(F.inline("leaders").alias("ct_num", "entry_rows"), "total_rows")
-    return leaders.where(F.col("entry_rows") > F.col("total_rows") * line)

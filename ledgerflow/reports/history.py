@@ -13,6 +13,7 @@ from ledgerflow.operators.ordered import following, previous, running_count, run
 
 TRACKED_CUSTOMER_FIELDS = ("company_name", "credit_limit", "risk_level", "is_active")
 SENT_INVOICE_FIELDS = ("customer_sage_id", "invoice_date", "total_amount", "reference", "created_by")
+SENT_DUE_DATE_FIELDS = ("invoice_sage_id", "due_date", "amount")
 FEED_NAMES = {CUSTOMERS: "accounts", INVOICES: "documents", DUE_DATES: "entries"}
 
 
@@ -64,6 +65,20 @@ def invoice_change_effects(document_changes: DataFrame, invoices: DataFrame, rul
     )
 
 
+def entry_change_effects(entry_changes: DataFrame, due_dates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each day's ledger changes by what they alter. Of a due date, only its invoice, day and amount are sent."""
+    fields = tuple(name for name in DUE_DATES.business_columns if name != DUE_DATES.staged_key)
+    effect = (
+        F.when(F.col("prior").isNull(), "insert")
+        .when(F.expr(" OR ".join(f"{name} <> prior.{name}" for name in SENT_DUE_DATE_FIELDS)), "sent_fields")
+        .when(F.expr("image <> prior"), "unsent_fields")
+        .otherwise("nothing")
+    )
+    changes = _with_prior_image(entry_changes, due_dates, DUE_DATES, fields, rules)
+    by_day = changes.groupBy(F.to_date("changed_at").alias("change_day"), effect.alias("effect"))
+    return by_day.agg(F.count("*").alias("changes"))
+
+
 def out_of_order_changes(feeds: Frames) -> DataFrame:
     """The changes that arrived after a newer change of the same row, and when the first of those arrived."""
 

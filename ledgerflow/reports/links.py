@@ -9,7 +9,7 @@ from ledgerflow.model.entities import CUSTOMERS, INVOICES
 from ledgerflow.operators.graph import connected_components, trace_to_roots
 from ledgerflow.operators.keyed import having_key, lookup
 from ledgerflow.operators.ordered import previous, scan
-from ledgerflow.staging.repairs import current_rows
+from ledgerflow.staging.overview import current_rows
 
 DOUBLE_BILLING_DAYS = 7
 LEAST_PHONE_DIGITS = 8

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.delivery.answers import acceptances
 from ledgerflow.functions.flags import is_synced
 from ledgerflow.functions.money import total, total_if
 from ledgerflow.model.entities import (
@@ -10,6 +11,7 @@ from ledgerflow.model.entities import (
     DEFAULT_RULES,
     DUE_DATES,
     INVOICES,
+    POSTED_ENTITIES,
     Entity,
     Frames,
     Rules,
@@ -18,22 +20,22 @@ from ledgerflow.model.entities import (
 )
 from ledgerflow.model.tables import TOTAL
 from ledgerflow.operators.frames import union_labelled
-from ledgerflow.operators.keyed import having_key, lacking_key, with_key_flag
+from ledgerflow.operators.keyed import having_key, lacking_key, latest_per_key, with_key_flag
 from ledgerflow.operators.periods import by_period
-from ledgerflow.staging.admission import screen
-
-COMPARED_CUSTOMER_FIELDS = (
-    "company_name",
-    "contact_name",
-    "email",
-    "phone",
-    "address",
-    "payment_delay",
-    "credit_limit",
-    "risk_level",
-    "notes",
-    "is_active",
-)
+from ledgerflow.sources.scratch import materialize
+from ledgerflow.staging.admission import screen, screen_backfill
+
+# The staged columns that are taken from accounting, other than the key and constants.
+COMPARED_FIELDS = {
+    CUSTOMERS: (
+        *("company_name", "contact_name", "email", "phone", "address"),
+        *("payment_delay", "credit_limit", "risk_level", "notes", "is_active"),
+    ),
+    DUE_DATES: (
+        *("invoice_sage_id", "customer_sage_id", "due_date", "amount"),
+        *("status_regle", "montant_regle", "date_regle", "reference"),
+    ),
+}
 
 
 def refusable_rows(source: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -41,12 +43,12 @@ def refusable_rows(source: DataFrame, entity: Entity, rules: Rules = DEFAULT_RUL
     return screen(source.where(entity.in_capture_scope(rules)), entity, rules).refused
 
 
-def list_problems(refused: Frames) -> DataFrame:
+def list_problems(refused: Frames, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per refused row and offending column."""
 
     def listed(entity: Entity) -> DataFrame:
         key = F.col(entity.source_key).cast("string").alias("business_key")
-        return refused[entity].select(key, F.inline("problems"))
+        return refused[entity].select(*keep, key, F.inline("problems"))
 
     return union_labelled("entity", {entity.name: listed(entity) for entity in refused})
 
@@ -76,6 +78,30 @@ def backfill_funnel(sources: Frames, staging: Frames, rules: Rules = DEFAULT_RUL
     return union_labelled("entity", {entity.name: funnel(entity) for entity in sources})
 
 
+def capture_only_keys(feeds: Frames, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Keys whose newest change gets staged although a backfill would leave it out, with the rule it fails."""
+
+    def listed(entity: Entity) -> DataFrame:
+        changes = feeds[entity].where(entity.in_capture_scope(rules))
+        judged = changes.withColumn("reason", _first_failure(entity.scope_tests(rules)))
+        admitted = screen(judged, entity, rules, keep=("change_seq", "reason")).admitted
+        newest = latest_per_key(admitted, entity.staged_key, "change_seq").where("reason IS NOT NULL")
+        return newest.select(entity.staged_key, "change_seq", "reason", F.col(entity.staged_amount).alias("amount"))
+
+    return union_labelled("entity", {entity.name: listed(entity) for entity in POSTED_ENTITIES})
+
+
+def delivered_but_unstaged(sources: Frames, staging: Frames, log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Keys that the receiver has accepted and that a backfill would stage, and so send, again."""
+    loadable = {
+        entity.name: screen_backfill(sources[entity], staging[entity], entity, rules).admitted.select("sage_id")
+        for entity in POSTED_ENTITIES
+    }
+    keys = union_labelled("entity", loadable).groupBy("entity", "sage_id").agg(F.count("*").alias("source_rows"))
+    delivered = acceptances(log).groupBy("entity", "sage_id").agg(F.max("sent_at").alias("last_accepted_at"))
+    return keys.join(delivered, ["entity", "sage_id"])
+
+
 def invoice_control_totals(documents: DataFrame, invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Invoice counts and amounts in accounting, in staging and delivered, by month, by year and overall."""
     sides = _source_and_staged(INVOICES.to_staged(documents.where(INVOICES.in_backfill_scope(rules)), rules), invoices)
@@ -91,24 +117,23 @@ def invoice_control_totals(documents: DataFrame, invoices: DataFrame, rules: Rul
     return by_period(monthly).agg(*figures).withColumn("gap", gap.cast(TOTAL))
 
 
-def drifted_customers(accounts: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Staged customers with the fields whose value none of their accounting rows gives.
+def drifted_fields(source: DataFrame, staged: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Staged customers or due dates, with the fields whose value none of their accounting rows gives.
 
     Rows that equal an accounting row as a whole are cleared first; only the rest are taken apart by field.
     """
+    key, compared = entity.staged_key, COMPARED_FIELDS[entity]
     # Values are compared inside structs, where a null equals a null.
-    image = F.struct(*COMPARED_CUSTOMER_FIELDS)
-    fields = F.array(
-        *(F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value")) for name in COMPARED_CUSTOMER_FIELDS)
-    )
-    expected = CUSTOMERS.to_staged(accounts, rules)
-    with_source = having_key(customers, expected, "sage_id")
-    suspects = lacking_key(with_source.withColumn("image", image), expected.withColumn("image", image), ["sage_id", "image"])
-    offered = having_key(expected, suspects, "sage_id").select("sage_id", F.explode(fields).alias("field"))
-    held = suspects.select("id", "sage_id", "synced", F.explode(fields).alias("field"))
+    image = F.struct(*compared)
+    fields = F.array(*(F.expr(f"struct('{name}' AS name, string({name}) AS value)") for name in compared))
+    expected = entity.to_staged(source, rules)
+    unequal = lacking_key(staged.withColumn("image", image), expected.withColumn("image", image), [key, "image"])
+    suspects = materialize(having_key(unequal.drop("image"), expected, key))
+    offered = having_key(expected, suspects, key).select(key, F.explode(fields).alias("field"))
+    held = suspects.select("id", key, "synced", F.explode(fields).alias("field"))
     return (
-        lacking_key(held, offered, ["sage_id", "field"])
-        .groupBy("id", "sage_id", "synced")
+        lacking_key(held, offered, [key, "field"])
+        .groupBy("id", key, "synced")
         .agg(F.sort_array(F.collect_list("field.name")).alias("drifted_fields"))
     )
 

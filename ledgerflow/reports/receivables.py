@@ -18,9 +18,8 @@ from ledgerflow.model.entities import (
     Rules,
 )
 from ledgerflow.model.tables import MONEY, TOTAL
-from ledgerflow.operators.keyed import lookup
 from ledgerflow.operators.ordered import running_count, running_sum, scan
-from ledgerflow.staging.repairs import current_rows
+from ledgerflow.staging.overview import current_rows
 
 AGE_BANDS = {
     "not_due": "age <= 0",
@@ -54,10 +53,14 @@ def ageing(due_dates: DataFrame, as_of: date) -> DataFrame:
 def customers_over_limits(customers: DataFrame, due_dates: DataFrame, as_of: date) -> DataFrame:
     """Customers who owe more than a positive credit limit, or owe something for longer than they are allowed."""
     terms = current_rows(customers, CUSTOMERS).select("sage_id", "risk_level", "credit_limit", "max_days_overdue")
-    items = open_items(due_dates, as_of).select(F.col("customer_sage_id").alias("sage_id"), "open_amount", "age")
+    owed_by_age = (
+        open_items(due_dates, as_of)
+        .groupBy(F.col("customer_sage_id").alias("sage_id"), "age")
+        .agg(total("open_amount").alias("open_amount"))
+    )
     too_old = F.col("age") > F.coalesce("max_days_overdue", F.lit(MAX_DAYS_OVERDUE))
     return (
-        lookup(items, terms, "sage_id", "inner")
+        owed_by_age.join(terms, "sage_id")
         .groupBy("sage_id", "risk_level", "credit_limit")
         .agg(total("open_amount").alias("open_total"), total_if(too_old, "open_amount").alias("overdue_total"))
         .withColumn("over_limit", F.expr("(credit_limit > 0 AND open_total > credit_limit) IS TRUE"))

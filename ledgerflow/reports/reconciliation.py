@@ -10,6 +10,7 @@ from ledgerflow.model.tables import TOTAL
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.keyed import having_key, lacking_key, lookup
 from ledgerflow.operators.ordered import running_count, running_sum, scan
+from ledgerflow.sources.scratch import materialize
 
 # The wording of the printed sample.
 SAMPLE_TITLE = "FACTURES AVEC ÉCHÉANCES"
@@ -44,9 +45,11 @@ def reconcile(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
 def newest_reconciled(
     invoices: DataFrame, due_dates: DataFrame, currency: str = DEFAULT_RULES.currency, size: int = 5
 ) -> DataFrame:
-    """The newest rows of `reconcile`, formatted for reading. Only their due dates are summed."""
+    """The newest rows of `reconcile`, formatted for reading. Only the last few days' invoices are shuffled."""
     newest_first = [F.desc("date_facture"), "facture", "client", "montant_facture"]
-    newest = _distinct_invoices(invoices).orderBy(*newest_first).limit(size)
+    newest_days = invoices.select("invoice_date").distinct().orderBy(F.desc("invoice_date")).limit(size)
+    recent = invoices.join(F.broadcast(newest_days), "invoice_date", "left_semi")
+    newest = materialize(_distinct_invoices(recent).orderBy(*newest_first).limit(size))
     reconciled = _against_due_dates(newest, having_key(due_dates, newest, "invoice_sage_id", "facture"))
     difference = F.concat(F.lit(DIFFERENCE_TEXT), whole_amount_text(F.col("ecart")))
     return (

@@ -13,12 +13,13 @@ from ledgerflow.delivery.answers import (
     with_answers,
     with_foreign_keys,
 )
+from ledgerflow.delivery.queues import BATCH_SIZE, backlog_schedule
 from ledgerflow.functions.flags import is_synced
-from ledgerflow.model.entities import CUSTOMERS, INVOICES, Entity
+from ledgerflow.model.entities import CUSTOMERS, INVOICES, Entity, Frames
 from ledgerflow.operators.keyed import lookup
-from ledgerflow.operators.ordered import running_min, scan
+from ledgerflow.operators.ordered import running_count, running_min, scan
 from ledgerflow.sources.scratch import materialize
-from ledgerflow.staging.repairs import current_rows
+from ledgerflow.staging.overview import current_rows
 
 REFUSALS_BEFORE_REVIEW = 3
 
@@ -90,6 +91,17 @@ def attempts_by_key(log: DataFrame, refusals_before_review: int = REFUSALS_BEFOR
     )
 
 
+def refused_in_queue(staging: Frames, log: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Queued rows whose key the receiver has refused since it last accepted it, with their place in the queue.
+
+    A refused row keeps its place. `blocked_places` counts such rows up to this one; once that reaches
+    the batch size, and if they keep being refused, no row behind is ever posted.
+    """
+    refused = attempts_by_key(log).where("open_refusals > 0").select("entity", "sage_id", "open_refusals")
+    blockers = lookup(backlog_schedule(staging, batch_size), refused, ["entity", "sage_id"], "inner")
+    return scan(blockers.drop("wait_seconds"), "entity", ["batch_no", "place"], blocked_places=running_count())
+
+
 def outages(log: DataFrame, least_failures: int = 2) -> DataFrame:
     """Each entity's runs of consecutive failed requests. A run is all the failures that share their next success."""
     requests = with_answers(log).select(

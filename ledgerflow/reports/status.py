@@ -10,7 +10,7 @@ from ledgerflow.functions.money import french_amount_text, total, total_if, with
 from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, ENTITIES, INVOICES, Entity, Frames
 from ledgerflow.operators.frames import union_labelled
 from ledgerflow.operators.keyed import lookup, with_key_flag
-from ledgerflow.staging.repairs import current_rows
+from ledgerflow.staging.overview import current_rows
 
 # The one-row summaries are read in French: each entity's noun, and the ending that agrees with it.
 FRENCH_WORDS = {CUSTOMERS: ("clients", "es"), INVOICES: ("factures", "ees"), DUE_DATES: ("echeances", "ees")}
@@ -59,6 +59,11 @@ def table_statistics(staging: Frames) -> DataFrame:
     return union_labelled("entity", {entity.name: statistics(entity) for entity in staging})
 
 
+def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each named table's `total` number of rows."""
+    return union_labelled("table_name", {name: rows.agg(F.count("*").alias("total")) for name, rows in tables.items()})
+
+
 def customer_backlog(staging: Frames) -> DataFrame:
     """Each customer's pending invoices, the part of them that can be posted now, and the customer's own state."""
     pending_due_dates = staging[DUE_DATES].where(is_pending())

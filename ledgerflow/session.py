@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One cycle of the service compiles more than the default 100 classes, and the next needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,6 +39,7 @@ def side_by_side[R](spark: SparkSession, *steps: Callable[[], R]) -> list[R]:
     return [future.result() for future in futures]
 
 
-def for_each[T, R](spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Apply `step` to a handful of items, such as the three staging tables, side by side."""
-    return side_by_side(spark, *(partial(step, item) for item in items))
+def for_each[T, R](spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> dict[T, R]:
+    """Apply `step` side by side to a handful of items, such as the three entities, and map each to its result."""
+    steps = {item: partial(step, item) for item in items}
+    return dict(zip(steps, side_by_side(spark, *steps.values()), strict=True))

@@ -1,4 +1,8 @@
-"""Reading a data folder, in which each table is a Parquet file or folder called `<table>.parquet`."""
+"""Reading a data folder, in which each table is a Parquet file or folder called `<table>.parquet`.
+
+A data folder may hold a store as well. The tables that the store has are then read from its latest
+version, so reports see live staging and the live request log without an export.
+"""
 
 from collections.abc import Iterable
 
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.model.entities import ENTITIES, Entity, Frames
 from ledgerflow.model.tables import Table
 from ledgerflow.session import for_each
+from ledgerflow.sources.store import Store
 
 
 class MissingColumnsError(ValueError):
@@ -18,13 +23,21 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    stored = Store(spark, data_dir).latest()
+    return stored.read(table) if stored.has(table) else spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_checked(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read files that another system wrote. Fail on a missing column, which would otherwise read as nulls."""
+    path = table_path(data_dir, table)
+    require_columns(spark.read.parquet(path).columns, table, path)
+    return spark.read.schema(table.ddl).parquet(path)
+
+
 def require_columns(found: Iterable[str], table: Table, origin: str) -> None:
     present = {name.lower() for name in found}
     missing = [name for name in table.columns if name not in present]
@@ -32,21 +45,12 @@ def require_columns(found: Iterable[str], table: Table, origin: str) -> None:
         raise MissingColumnsError(f"{table.name} at {origin} lacks the declared columns: {', '.join(missing)}")
 
 
-def read_checked(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Like `read_table`, but fail on a missing column, which Parquet would otherwise read as nulls."""
-    path = table_path(data_dir, table)
-    require_columns(spark.read.parquet(path).columns, table, path)
-    return read_table(spark, data_dir, table)
-
-
 def read_sources(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> Frames:
-    """The accounting tables. Another system writes them, so their columns are checked."""
-    return dict(for_each(spark, lambda entity: (entity, read_checked(spark, data_dir, entity.source)), entities))
+    return for_each(spark, lambda entity: read_checked(spark, data_dir, entity.source), entities)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> Frames:
-    """The stored change feeds. Another system writes them, so their columns are checked."""
-    return dict(for_each(spark, lambda entity: (entity, read_checked(spark, data_dir, entity.feed)), entities))
+    return for_each(spark, lambda entity: read_checked(spark, data_dir, entity.feed), entities)
 
 
 def read_staging(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> Frames:

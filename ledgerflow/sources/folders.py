@@ -19,6 +19,11 @@ class Folder:
         files, path = self._resolve(name)
         return files.exists(path)
 
+    def full_path_if_exists(self) -> str | None:
+        """The path with its scheme, which means the same from any working directory."""
+        files, path = self._resolve("")
+        return files.makeQualified(path).toString() if files.exists(path) else None
+
     def create(self) -> None:
         files, path = self._resolve("")
         files.mkdirs(path)

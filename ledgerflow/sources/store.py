@@ -12,7 +12,7 @@ removed, and a store has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.model.tables import Table
-from ledgerflow.operators.keyed import latest_per_key
+from ledgerflow.operators.keyed import Keys, having_key, latest_per_key
 from ledgerflow.sources.folders import Folder
 
 # A table that gets spread over more folders than this is rewritten in one piece.
@@ -47,18 +47,29 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was never written is empty."""
-        rows = self._scan(table, self.folders.get(table.name, []))
+        return self._patched(table, lambda rows: rows)
+
+    def read_matching(self, table: Table, other: DataFrame, on: Keys, other_on: Keys | None = None) -> DataFrame:
+        """The rows whose columns `on` occur in `other`. Only these take part in the join with the patches."""
+        return self._patched(table, lambda rows: having_key(rows, other, on, other_on))
+
+    def read_with_superseded(self, table: Table) -> DataFrame:
+        """Every stored row, also those changed or deleted since. This needs no join."""
+        return self._scan(table, self.paths(table))
+
+    def read_folder(self, table: Table, folder: str) -> DataFrame:
+        """The rows of one `append`."""
+        return self._scan(table, [folder])
+
+    def _patched(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = narrow(self._scan(table, self.folders.get(table.name, [])))
         patches = self.patches.get(table.name, [])
         if not patches:
             return rows
         patched = self.spark.read.schema(f"{table.ddl}, patch_no int, deleted boolean").parquet(*patches)
         untouched = rows.join(patched.select(*table.key), list(table.key), "left_anti")
         newest = latest_per_key(patched, table.key, "patch_no") if len(patches) > 1 else patched
-        return newest.where("NOT deleted").select(*table.columns).unionByName(untouched)
-
-    def read_with_superseded(self, table: Table) -> DataFrame:
-        """Every stored row, also those changed or deleted since. This needs no join."""
-        return self._scan(table, self.paths(table))
+        return narrow(newest.where("NOT deleted").drop("patch_no", "deleted")).unionByName(untouched)
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
@@ -77,6 +88,11 @@ class Transaction(Snapshot):
         """Add the rows of existing Parquet files, which are neither copied nor changed and must stay in place."""
         self.folders.setdefault(table.name, []).append(path)
 
+    def branch(self, table: Table, origin: Snapshot) -> None:
+        """Let the table start as it stands in another store, whose files are shared and not changed."""
+        self.folders[table.name] = list(origin.folders.get(table.name, []))
+        self.patches[table.name] = list(origin.patches.get(table.name, []))
+
     def clear(self, table: Table) -> None:
         self.folders[table.name], self.patches[table.name] = [], []
 

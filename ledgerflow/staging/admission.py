@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.flags import as_pending
 from ledgerflow.model.entities import DEFAULT_RULES, Entity, Rules
-from ledgerflow.operators.keyed import having_key, lacking_key
-from ledgerflow.operators.ordered import Order, numbered
+from ledgerflow.operators.keyed import Order, having_key, lacking_key
+from ledgerflow.operators.ordered import numbered
 
 PROBLEMS_TYPE = "array<struct<column_name: string, problem: string, value_length: int>>"
 

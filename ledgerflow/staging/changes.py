@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.flags import as_pending
 from ledgerflow.model.entities import DEFAULT_RULES, POSTED_ENTITIES, Entity, Frames, Rules
 from ledgerflow.operators.frames import union_labelled
-from ledgerflow.operators.keyed import having_key, lacking_key, latest_per_key, lookup
+from ledgerflow.operators.keyed import latest_with, lookup
 
 
 def winning_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
@@ -14,8 +14,8 @@ def winning_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFra
 
     `first_seq` is the key's lowest `change_seq` here, which decides its place among new rows.
     """
-    latest = latest_per_key(changes, key, "change_seq", first_seq=F.min("change_seq"))
-    reached = having_key(applied, changes, key).select(key, F.col("change_seq").alias("applied_seq"))
+    latest = latest_with(changes, key, "change_seq", first_seq=F.min("change_seq"))
+    reached = applied.withColumnRenamed("change_seq", "applied_seq")
     return lookup(latest, reached, key).where("applied_seq IS NULL OR change_seq > applied_seq").drop("applied_seq")
 
 
@@ -24,11 +24,6 @@ def updated_rows(staged: DataFrame, winners: DataFrame, entity: Entity) -> DataF
     return as_pending(lookup(staged.select("id", entity.staged_key), winners, entity.staged_key, "inner"))
 
 
-def unstaged_changes(staged: DataFrame, winners: DataFrame, entity: Entity) -> DataFrame:
-    """The changes to insert. Staging is narrowed to the changed keys first, so few changes never shuffle it."""
-    return lacking_key(winners, having_key(staged, winners, entity.staged_key), entity.staged_key)
-
-
 def outbound_changes(feeds: Frames, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The customer and invoice changes that the receiver has to learn of, each once.
 

@@ -7,12 +7,7 @@ from ledgerflow.functions.flags import is_pending, is_synced
 from ledgerflow.functions.money import total_if
 from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, Entity, Rules
 from ledgerflow.operators.frames import union_labelled
-from ledgerflow.operators.keyed import latest_per_key, lookup
-
-
-def current_rows(staged: DataFrame, entity: Entity) -> DataFrame:
-    """One row per business key: the one staged last."""
-    return latest_per_key(staged, entity.staged_key, "id")
+from ledgerflow.operators.keyed import latest_with, lookup
 
 
 def repeated_rows(staged: DataFrame, entity: Entity) -> DataFrame:
@@ -28,7 +23,7 @@ def surviving_rows(repeated: DataFrame, entity: Entity) -> DataFrame:
     delivered and all agree.
     """
     image = F.struct(*entity.business_columns)
-    kept = latest_per_key(
+    kept = latest_with(
         repeated, entity.staged_key, "id", conflicting=F.min(image) != F.max(image), all_synced=F.every(is_synced())
     )
     delivered = F.col("all_synced") & ~F.col("conflicting")

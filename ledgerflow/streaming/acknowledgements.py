@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.delivery.answers import acceptances
 from ledgerflow.functions.flags import as_synced
+from ledgerflow.jobs.state import staging_of
 from ledgerflow.model.entities import ENTITIES, Entity
 from ledgerflow.model.tables import RESPONSES, TIME, Table
-from ledgerflow.operators.frames import union_labelled
-from ledgerflow.operators.keyed import having_key, lookup
+from ledgerflow.operators.keyed import lookup
 from ledgerflow.session import for_each, side_by_side
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Snapshot, Store, Transaction
+from ledgerflow.staging.overview import all_rows
 from ledgerflow.streaming.feeds import Batch, Subscription, apply_batches
 
 FEEDS = (RESPONSES,)
@@ -31,29 +32,25 @@ def start_marking(store: Store, subscription: Subscription) -> StreamingQuery:
 
 def marked_rows(snapshot: Snapshot) -> DataFrame:
     """Each staged row that has been marked, with its stamp and the number of requests that accepted it."""
-    tallies = snapshot.read(ACCEPTED_KEYS)
-    marked = {entity.name: _with_tally(snapshot.read(entity.staged), entity, tallies) for entity in ENTITIES}
-    return union_labelled("entity", {name: rows.select("id", "sync_date", "acceptances") for name, rows in marked.items()})
+    tallies = snapshot.read(ACCEPTED_KEYS).withColumnRenamed("entity", "posted_as")
+    marked = lookup(all_rows(staging_of(snapshot)), tallies, ["posted_as", "sage_id"], "inner")
+    return marked.select("entity", "id", "sync_date", "acceptances")
 
 
 def _mark_accepted(tx: Transaction, batch: Batch) -> None:
-    single = acceptances(batch[RESPONSES]).withColumns({"last_accepted_at": F.col("sent_at"), "acceptances": F.lit(1)})
-    arrived = materialize(_tally(single))
-    tallies = materialize(_tally(arrived.unionByName(having_key(tx.read(ACCEPTED_KEYS), arrived, ACCEPTED_KEYS.key))))
+    arrived = materialize(
+        acceptances(batch[RESPONSES]).selectExpr("entity", "sage_id", "sent_at AS last_accepted_at", "1 AS acceptances")
+    )
+    tallies = materialize(
+        arrived.unionByName(tx.read_matching(ACCEPTED_KEYS, arrived, ACCEPTED_KEYS.key))
+        .groupBy(*ACCEPTED_KEYS.key)
+        .agg(F.max("last_accepted_at").alias("last_accepted_at"), F.sum("acceptances").alias("acceptances"))
+    )
 
     def mark(entity: Entity) -> None:
-        accepted = _with_tally(tx.read(entity.staged), entity, tallies)
+        key = entity.posted_key
+        stamps = tallies.where(F.col("entity") == entity.posted_as).select(F.col("sage_id").alias(key), "last_accepted_at")
+        accepted = lookup(tx.read_matching(entity.staged, stamps, key), stamps, key, "inner")
         tx.upsert(entity.staged, as_synced(accepted, F.col("last_accepted_at")))
 
     side_by_side(tx.spark, lambda: for_each(tx.spark, mark, ENTITIES), lambda: tx.upsert(ACCEPTED_KEYS, tallies))
-
-
-def _tally(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ACCEPTED_KEYS.key).agg(
-        F.max("last_accepted_at").alias("last_accepted_at"), F.sum("acceptances").alias("acceptances")
-    )
-
-
-def _with_tally(staged: DataFrame, entity: Entity, tallies: DataFrame) -> DataFrame:
-    own = tallies.where(F.col("entity") == entity.posted_as).drop("entity")
-    return lookup(staged, own.withColumnRenamed("sage_id", entity.posted_key), entity.posted_key, "inner")

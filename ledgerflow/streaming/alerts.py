@@ -4,6 +4,7 @@ A change waits until the request log has passed its deadline, and becomes an ale
 fell in its period. The log may be late too, so an alert is withdrawn if such an acceptance turns up.
 """
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,7 @@ from ledgerflow.functions.times import MICROS_PER_SECOND, micros
 from ledgerflow.model.entities import DEFAULT_RULES, POSTED_ENTITIES, Rules
 from ledgerflow.model.tables import RESPONSES, TIME, Table
 from ledgerflow.operators.frames import union_labelled
-from ledgerflow.operators.keyed import having_key
-from ledgerflow.operators.temporal import with_event_flag
+from ledgerflow.operators.temporal import earliest, with_event_flag
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store, Transaction
@@ -50,21 +50,22 @@ def close_alerting(store: Store) -> None:
 
 
 def _decide(tx: Transaction, batch: Batch, rules: Rules, patience_seconds: int) -> None:
-    clock, folder = side_by_side(
+    clock, newly_accepted = side_by_side(
         tx.spark,
         lambda: _advance_clock(tx, batch[RESPONSES]),
-        lambda: tx.append(_ACCEPTANCE_TIMES, acceptances(batch[RESPONSES])),
+        lambda: tx.read_folder(_ACCEPTANCE_TIMES, tx.append(_ACCEPTANCE_TIMES, acceptances(batch[RESPONSES]))),
     )
-    newly_accepted = tx.spark.read.schema(_ACCEPTANCE_TIMES.ddl).parquet(folder)
     states = {
         "new": outbound_changes({entity: batch[entity.feed] for entity in POSTED_ENTITIES}, rules),
         "waiting": tx.read(_WAITING),
-        "alerted": having_key(tx.read(ALERTS), newly_accepted, _KEY),
+        "alerted": tx.read_matching(ALERTS, newly_accepted, _KEY).where(
+            F.col("changed_at") >= earliest(newly_accepted, "sent_at") - timedelta(seconds=patience_seconds)
+        ),
     }
     changes = materialize(
         union_labelled("state", states).groupBy(*_CHANGE).agg(F.some(F.col("state") == "alerted").alias("alerted"))
     )
-    times = having_key(tx.read(_ACCEPTANCE_TIMES), changes, _KEY)
+    times = tx.read(_ACCEPTANCE_TIMES).where(F.col("sent_at") >= earliest(changes, "changed_at"))
     judged = with_event_flag(changes, "accepted", times, _KEY, at="changed_at", event_at="sent_at", seconds=patience_seconds)
     expired = (micros("changed_at") + patience_seconds * MICROS_PER_SECOND < F.lit(clock)).eqNullSafe(True)
     judged = materialize(judged.withColumn("expired", expired))

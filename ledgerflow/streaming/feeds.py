@@ -12,7 +12,7 @@ from ledgerflow.jobs.settle import editing
 from ledgerflow.model.tables import Table
 from ledgerflow.operators.frames import union_labelled
 from ledgerflow.sources.folders import Folder
-from ledgerflow.sources.parquet import table_path
+from ledgerflow.sources.data_folder import table_path
 from ledgerflow.sources.scratch import materialize, scratch_scope
 from ledgerflow.sources.store import Store, Transaction
 

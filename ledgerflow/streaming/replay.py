@@ -13,7 +13,7 @@ from ledgerflow.functions.times import moment
 from ledgerflow.model.tables import RESPONSES, Table
 from ledgerflow.operators.frames import union_all
 from ledgerflow.session import for_each
-from ledgerflow.sources.parquet import read_table, table_path
+from ledgerflow.sources.data_folder import read_table, table_path
 from ledgerflow.sources.scratch import new_folder
 from ledgerflow.streaming.feeds import Subscription
 

@@ -7,10 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerflow.model.entities import ENTITIES
-from ledgerflow.model.tables import RESPONSES
-
-INPUT_TABLES = [*(table for entity in ENTITIES for table in (entity.source, entity.feed, entity.staged)), RESPONSES]
+from ledgerflow.model.tables import INPUT_TABLES
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
