@@ -11,8 +11,6 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
-
 from ledgerflow.delivery.queues import BATCH_SIZE, CYCLE_SECONDS
 from ledgerflow.delivery.receivers import API_KEY_VARIABLE, HttpsReceiver, ReceiverUnavailableError
 from ledgerflow.jobs import load, repair
@@ -45,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         args.command(args)
     except argparse.ArgumentTypeError as error:
         parser.error(str(error))
-    except (MissingColumnsError, ReceiverUnavailableError, RowCountError) as error:
+    except (FileNotFoundError, MissingColumnsError, ReceiverUnavailableError, RowCountError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -74,56 +72,66 @@ def _extract(args: argparse.Namespace) -> None:
 
 def _rebuild(args: argparse.Namespace) -> None:
     """Replace staging by a fresh load from the accounting tables."""
-    store = _store(build_session(), args)
+    store = _store(args)
     load.rebuild(store, read_sources(store.spark, args.data_dir), _rules(args))
     table_statistics(staging_of(store.latest())).show()
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Add the accounting rows that are not staged yet."""
-    store = _store(build_session(), args)
+    store = _staged_store(args)
     for report in load.backfill(store, read_sources(store.spark, args.data_dir), _rules(args)):
         report.show(truncate=80)
 
 
 def _capture(args: argparse.Namespace) -> None:
     """Merge the changes that have arrived into staging; with --interval, keep doing so."""
-    start_capture(_store(build_session(), args), _subscription(args), _rules(args)).awaitTermination()
+    start_capture(_staged_store(args), _subscription(args, "capture"), _rules(args)).awaitTermination()
 
 
 def _deliver(args: argparse.Namespace) -> None:
     """Run one delivery cycle."""
     delivery = _delivery(args)
-    deliver_to_service(_store(build_session(), args), delivery, args.now).show(truncate=60)
+    deliver_to_service(_staged_store(args), delivery, args.now).show(truncate=60)
 
 
 def _sync(args: argparse.Namespace) -> None:
     """Run the service, which captures and then delivers at every interval."""
     delivery = _delivery(args)
     delivery.receiver.probe()
-    store = _store(build_session(), args)
+    store = _staged_store(args)
     if args.once:
-        sync_once(store, _subscription(args), delivery, _rules(args))
+        sync_once(store, _subscription(args, "capture"), delivery, _rules(args))
     else:
-        start_sync(store, _subscription(args), delivery, _rules(args)).awaitTermination()
+        start_sync(store, _subscription(args, "service"), delivery, _rules(args)).awaitTermination()
 
 
 def _bootstrap(args: argparse.Namespace) -> None:
     """Rebuild staging, catch up on the stored feeds and deliver. Run it again to continue after a stop."""
     delivery = _delivery(args)
     delivery.receiver.probe()
-    store = _store(build_session(), args)
+    store = _store(args)
     sources, feeds = read_sources(store.spark, args.data_dir), read_feeds(store.spark, args.data_dir)
     load_capture_deliver(store, sources, feeds, delivery, run_name=args.run_name, rules=_rules(args)).show()
 
 
 def _compact(args: argparse.Namespace) -> None:
     """Fold the changes that have piled up in the store into its tables."""
-    repair.compact(_store(build_session(), args))
+    repair.compact(_store(args))
+
+
+def _unused(args: argparse.Namespace) -> None:
+    """Print the store's folders that its recent versions no longer need. Removing them is left to you."""
+    for folder in _store(args).unused_folders(args.keep_versions):
+        print(folder)
+
+
+def _store(args: argparse.Namespace) -> Store:
+    return Store(build_session(), args.store or args.data_dir)
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
-    store = Store(spark, args.store or args.data_dir)
+def _staged_store(args: argparse.Namespace) -> Store:
+    store = _store(args)
     adopt_staging(store, args.data_dir)
     return store
 
@@ -132,9 +140,9 @@ def _rules(args: argparse.Namespace) -> Rules:
     return Rules(args.account_prefix, args.cutoff, args.currency)
 
 
-def _subscription(args: argparse.Namespace) -> Subscription:
-    progress = args.progress or f"{args.store or args.data_dir}/progress/{args.command_name}"
-    return Subscription(args.data_dir, progress, args.interval, args.max_files_per_batch)
+def _subscription(args: argparse.Namespace, query: str) -> Subscription:
+    progress = args.progress or f"{args.store or args.data_dir}/progress"
+    return Subscription(args.data_dir, f"{progress}/{query}", args.interval, args.max_files_per_batch)
 
 
 def _delivery(args: argparse.Namespace) -> Delivery:
@@ -170,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--progress", help="where the stream saves its progress (default: in the store's folder)")
     stream.add_argument("--interval", type=float, help=f"seconds between batches (for sync: {CYCLE_SECONDS})")
     stream.add_argument("--max-files-per-batch", type=int)
-    delivery.add_argument("--url", required=True, help=f"the receiver's address; its key is read from {API_KEY_VARIABLE}")
+    delivery.add_argument("--url", required=True, help=f"the receiver's address (key: {API_KEY_VARIABLE})")
     delivery.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="rows per request")
     delivery.add_argument("--whole-backlog", action="store_true", help="post all pending rows, not one batch")
     delivery.add_argument("--delete-after-sync", action="store_true", help="remove accepted rows from staging")
@@ -202,4 +210,5 @@ def _parser() -> argparse.ArgumentParser:
     bootstrapping = add("bootstrap", _bootstrap, data, store, rules, delivery)
     bootstrapping.add_argument("--run-name", default="initial", help="give a new name to start over")
     add("compact", _compact, data, store)
+    add("unused", _unused, data, store).add_argument("--keep-versions", type=int, default=100)
     return parser

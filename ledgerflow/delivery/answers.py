@@ -53,7 +53,8 @@ def accepted_keys() -> Column:
 
 def with_foreign_keys(answers: DataFrame) -> DataFrame:
     """Add `foreign_keys`, the few keys that an answer names although its request did not carry them."""
-    return with_computed_once(answers, "foreign_keys", F.array_compact(F.array_except("processed.sage_id", "sent_keys")))
+    foreign_keys = F.array_compact(F.array_except("processed.sage_id", "sent_keys"))
+    return with_computed_once(answers, "foreign_keys", foreign_keys)
 
 
 def was_sent(key: Column) -> Column:

@@ -5,11 +5,11 @@ import time
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,23 +22,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LOG_ROWS_PER_BATCH = 100
 
 
-def post_messages(messages: DataFrame, receiver: Receiver, batch_size: int, connections: int | None = None) -> DataFrame:
-    """Post each partition's messages in order, at most `batch_size` a request, and return a row per request.
+def post_messages(messages: DataFrame, receiver: Receiver, batch_size: int, connections: int) -> DataFrame:
+    """Post each partition's messages in order, at most `batch_size` a request, from at most `connections` tasks.
 
-    A failed request becomes a row like any other. Every action on the result posts again, so write it
-    once and work from what was written.
+    Returns a row per request, failed or not, with a `request_id` that is unique within this result.
+    Every action on the result posts again, so write it once and work from what was written.
     """
-    schema = REQUEST_LOG.empty(messages.sparkSession).drop("request_id", "logged_in_version").schema
-    senders = messages.coalesce(connections) if connections else messages
-    return senders.mapInArrow(partial(_post_partition, receiver, batch_size, to_arrow_schema(schema)), schema)
+    schema = REQUEST_LOG.empty(messages.sparkSession).drop("logged_in_version").schema
+    post = partial(_post_partition, receiver, batch_size, connections, to_arrow_schema(schema))
+    return messages.coalesce(connections).mapInArrow(post, schema)
 
 
 def _post_partition(
-    receiver: Receiver, batch_size: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    receiver: Receiver, batch_size: int, connections: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    request_ids = count(TaskContext.get().partitionId(), connections)
     messages = (message for batch in batches for message in batch.to_pylist())
     log = (
-        _post_request(receiver, entity, request)
+        {"request_id": next(request_ids), **_post_request(receiver, entity, request)}
         for entity, queue in groupby(messages, itemgetter("entity"))
         for request in batched(queue, batch_size)
     )

@@ -61,7 +61,7 @@ def with_due_dates(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
     )
     return nested.select(
         "invoice.*",
-        F.expr("transform(lines, line -> struct(string(line.due_date) AS due_date, line.amount AS amount)) AS due_dates"),
+        F.expr("transform(lines, due -> struct(string(due.due_date) AS due_date, due.amount AS amount)) AS due_dates"),
         F.col("lines.id").alias("due_date_ids"),
         misses_total(F.col("invoice.total_amount") - F.col("due_total")).alias("flagged"),
     )

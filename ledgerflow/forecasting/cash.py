@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.forecasting.inputs import rated_due_dates
 from ledgerflow.functions.money import total
 from ledgerflow.functions.settlement import paid_amount
-from ledgerflow.operators.frames import union_all
+from ledgerflow.operators.frames import listed_rows, union_all
 from ledgerflow.operators.keyed import having_key
 from ledgerflow.sources.scratch import materialize
 
@@ -38,12 +38,15 @@ def forecast_collections(
         .agg(F.sum("amount").alias("amount"), F.sum(paid_amount()).alias("paid"))
     )
     # The model gets no more than could be known on the day: later payments are blanked out.
-    known = cohorts.where("amount > 0").withColumns(
-        {name: F.when(F.col("paid_week") < 0, F.col(name)) for name in ("paid_week", "paid")}
+    is_past = F.col("paid_week") < 0
+    known = (
+        cohorts.groupBy("risk_level", "due_week", F.when(is_past, F.col("paid_week")).alias("paid_week"))
+        .agg(F.sum("amount").alias("amount"), F.sum(F.when(is_past, F.col("paid"))).alias("paid"))
+        .where("amount > 0")
     )
     still_open = cohorts.where("paid_week IS NULL OR paid_week >= 0")
     figures = [
-        cohorts.sparkSession.range(weeks, numPartitions=1).select(F.col("id").cast("int").alias("week")),
+        listed_rows(cohorts.sparkSession, "week", list(range(weeks))),
         still_open.select(F.col("due_week").alias("week"), F.col("amount").alias("scheduled")),
         still_open.select(F.col("paid_week").alias("week"), F.col("paid").alias("actual")),
         _expected_payments(known.where("paid_week IS NULL"), _life_table(known), weeks),
@@ -81,5 +84,6 @@ def _expected_payments(unpaid: DataFrame, life_table: DataFrame, weeks: int) ->
     ahead = unpaid.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
     rated = ahead.withColumn("age", F.col("week") - F.col("due_week")).join(life_table, ["risk_level", "age"])
     earlier = Window.partitionBy("risk_level", "due_week").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    still_unpaid = F.coalesce(F.product(F.greatest(1 - F.coalesce("closed", F.lit(0.0)), F.lit(0.0))).over(earlier), F.lit(1.0))
+    stays_open = F.greatest(1 - F.coalesce("closed", F.lit(0.0)), F.lit(0.0))
+    still_unpaid = F.coalesce(F.product(stays_open).over(earlier), F.lit(1.0))
     return rated.select("week", (F.col("amount").cast("double") * still_unpaid * F.col("collected")).alias("forecast"))

@@ -28,7 +28,8 @@ def predict_delays(customers: DataFrame, due_dates: DataFrame, *, train_before:
         .where(is_settled() & (F.abs(days_late()) <= PLAUSIBLE_DAYS))
         .select("sage_ecriture_id", "customer_sage_id", "risk_level", "date_regle", days_late().alias("days_late"))
     )
-    training, scored = settled.where(F.col("date_regle") < train_before), settled.where(F.col("date_regle") >= train_before)
+    trains = F.col("date_regle") < train_before
+    training, scored = settled.where(trains), settled.where(~trains)
     estimate = F.lit(_medians(training).first().median or 0.0)
     for group in ("risk_level", "customer_sage_id"):
         medians = _medians(training, group).select(group, F.struct("median", "payments").alias(f"{group}_record"))

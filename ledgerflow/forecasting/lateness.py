@@ -32,7 +32,9 @@ def score_lateness(
         rated_due_dates(customers, due_dates)
         .where(trains | F.col("due_date").between(score_from, score_until))
         .select(
-            *("sage_ecriture_id", "customer_sage_id", "risk_level"),
+            "sage_ecriture_id",
+            "customer_sage_id",
+            "risk_level",
             F.log1p(F.abs("amount")).alias("size"),
             is_late().alias("is_late"),
             F.when(trains, F.pmod(F.xxhash64("sage_ecriture_id"), _FOLDS).cast("int")).alias("fold"),

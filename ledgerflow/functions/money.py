@@ -11,7 +11,7 @@ from ledgerflow.model.tables import TOTAL
 DELIVERY_TOLERANCE = Decimal("0.01")
 RECONCILIATION_TOLERANCE = Decimal("1")
 
-NARROW_NO_BREAK_SPACE = " "
+NARROW_NO_BREAK_SPACE = "\N{NARROW NO-BREAK SPACE}"
 
 
 def or_zero(amount: Column | str) -> Column:

@@ -46,12 +46,12 @@ class Delivery:
     whole_backlog: bool = False
     # Remove accepted rows from staging, rather than marking them as synced.
     delete_after_sync: bool = False
-    # The most requests under way at once. Without a limit, every executor core posts.
-    connections: int | None = None
+    # The most requests under way at once. The default lets every core of a large cluster post.
+    connections: int = 100_000
 
     def __post_init__(self):
-        if self.batch_size < 1:
-            raise ValueError("batch_size must be at least 1")
+        if min(self.batch_size, self.connections) < 1:
+            raise ValueError("batch_size and connections must be at least 1")
 
 
 class Outcome(NamedTuple):
@@ -127,9 +127,10 @@ def _post_and_settle(
     for number, messages_of_step in enumerate(steps, start=1):
         requests = post_messages(messages_of_step(), delivery.receiver, delivery.batch_size, delivery.connections)
         # The steps' ids interleave, so none has to know how many requests another makes.
-        request_id = F.monotonically_increasing_id() * len(steps) + (last_request_id + number)
+        request_id = F.col("request_id") * len(steps) + (last_request_id + number)
         with store.transaction() as tx:
-            record_requests(tx, requests.withColumn("request_id", request_id), now or utc_now(), delivery.delete_after_sync)
+            log = requests.withColumn("request_id", request_id)
+            record_requests(tx, log, now or utc_now(), delivery.delete_after_sync)
     posted = store.latest().read(UNSETTLED_REQUESTS)
     outcomes, _ = side_by_side(store.spark, lambda: _report_outcomes(posted), lambda: settle(store))
     return outcomes

@@ -67,7 +67,7 @@ def create_staging(tx: Transaction) -> None:
 
 def load_new_rows(tx: Transaction, sources: Frames, rules: Rules = DEFAULT_RULES) -> dict[Entity, int]:
     """Stage the unstaged rows of each given source, quarantine the refused ones, and count what was added."""
-    screened = {entity: screen_backfill(rows, tx.read(entity.staged), entity, rules) for entity, rows in sources.items()}
+    screened = {entity: screen_backfill(sources[entity], tx.read(entity.staged), entity, rules) for entity in sources}
     added = dict.fromkeys(ENTITIES, 0)
 
     def load(*entities: Entity) -> None:

@@ -28,7 +28,11 @@ def collapse_repeated_keys(store: Store) -> DataFrame:
             return kept.join(dropped_ids, "kept_id").select(
                 F.lit(entity.name).alias("entity"),
                 F.col(entity.staged_key).cast("string").alias("business_key"),
-                *("kept_id", "dropped_ids", "conflicting", "synced", "sync_date"),
+                "kept_id",
+                "dropped_ids",
+                "conflicting",
+                "synced",
+                "sync_date",
             )
 
         return keep_report(tx, "collapsed_keys", union_all(for_each(tx.spark, collapse, ENTITIES).values()))
@@ -37,7 +41,8 @@ def collapse_repeated_keys(store: Store) -> DataFrame:
 def requeue_stuck(store: Store) -> DataFrame:
     """Make invoices pending together with all their due dates wherever their flags disagree."""
     with editing(store) as tx:
-        stuck = keep_report(tx, "requeued_invoices", stuck_families(tx.read(INVOICES.staged), tx.read(DUE_DATES.staged)))
+        families = stuck_families(tx.read(INVOICES.staged), tx.read(DUE_DATES.staged))
+        stuck = keep_report(tx, "requeued_invoices", families)
 
         def reset(entity: Entity) -> None:
             synced = tx.read(entity.staged).where(is_synced())
@@ -59,4 +64,5 @@ def compact(store: Store) -> None:
     """Fold the patches of staging and its side tables in, which makes reading them a plain scan again."""
     with editing(store) as tx:
         for entity in ENTITIES:
-            for_each(tx.spark, tx.compact, (entity.staged, applied_changes_table(entity), refused_changes_table(entity)))
+            tables = (entity.staged, applied_changes_table(entity), refused_changes_table(entity))
+            for_each(tx.spark, tx.compact, tables)

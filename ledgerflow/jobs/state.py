@@ -46,10 +46,13 @@ def adopt_staging(store: Store, data_dir: str, entities: Iterable[Entity] = ENTI
         return
     with store.transaction() as tx:
         for table in absent:
+            files = Folder(store.spark, table_path(data_dir, table))
             if origin.has(table):
                 tx.branch(table, origin)
-            elif files := Folder(store.spark, table_path(data_dir, table)).full_path_if_exists():
-                tx.adopt(table, files)
+            elif files.exists():
+                tx.adopt(table, files.full_path())
+            else:
+                raise FileNotFoundError(f"{data_dir} holds no {table.name}; staging is set up by a rebuild")
 
 
 def highest(snapshot: Snapshot, table: Table, column: str) -> int:

@@ -14,7 +14,7 @@ from ledgerflow.jobs.settle import settle
 from ledgerflow.jobs.state import staging_of
 from ledgerflow.model.entities import DUE_DATES, ENTITIES
 from ledgerflow.model.tables import REQUEST_LOG
-from ledgerflow.operators.frames import union_labelled
+from ledgerflow.operators.frames import listed_rows, union_labelled
 from ledgerflow.operators.keyed import with_key_flag
 from ledgerflow.sources.store import Snapshot, Store
 from ledgerflow.staging.overview import all_rows
@@ -34,7 +34,11 @@ class DeliveryTrace:
     def outcomes(self) -> DataFrame:
         """One row per request: what it carried, how it ended, and how many keys it got accepted."""
         return with_answers(self.requests()).select(
-            *("request_id", "entity", "http_status", "error_text", "succeeded"),
+            "request_id",
+            "entity",
+            "http_status",
+            "error_text",
+            "succeeded",
             F.array_size("sent_keys").alias("rows_sent"),
             F.array_size(accepted_keys()).alias("keys_accepted"),
         )
@@ -53,7 +57,7 @@ class DeliveryTrace:
     def deletions(self) -> DataFrame:
         """After one cycle in delete mode: per table, the rows before, posted, deleted and left."""
         earlier = self.with_accepted(self.with_posted(all_rows(staging_of(self.before))))
-        tables = self.after.spark.range(1).select(F.explode(F.lit([entity.name for entity in ENTITIES])).alias("entity"))
+        tables = listed_rows(self.after.spark, "entity", [entity.name for entity in ENTITIES])
         rows = union_labelled("time", {"before": earlier, "after": all_rows(staging_of(self.after)), "always": tables})
         is_left = F.col("time") == "after"
         return rows.groupBy("entity").agg(

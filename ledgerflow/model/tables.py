@@ -157,9 +157,15 @@ RESPONSES = Table(
 )
 
 INPUT_TABLES = (
-    *(ACCOUNTS, DOCUMENTS, ENTRIES),
-    *(ACCOUNT_CHANGES, DOCUMENT_CHANGES, ENTRY_CHANGES),
-    *(STAGED_CUSTOMERS, STAGED_INVOICES, STAGED_DUE_DATES),
+    ACCOUNTS,
+    DOCUMENTS,
+    ENTRIES,
+    ACCOUNT_CHANGES,
+    DOCUMENT_CHANGES,
+    ENTRY_CHANGES,
+    STAGED_CUSTOMERS,
+    STAGED_INVOICES,
+    STAGED_DUE_DATES,
     RESPONSES,
 )
 

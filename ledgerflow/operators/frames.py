@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,11 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def listed_rows(spark: SparkSession, name: str, values: list) -> DataFrame:
+    """A row for each value. In a union before an aggregate, these make groups exist that have no data."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(values)).alias(name))
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column so that it is evaluated once per row.
 

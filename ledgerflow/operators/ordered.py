@@ -89,7 +89,9 @@ def scan(rows: DataFrame, by: Keys, order: Order, **measures: Measure) -> DataFr
         name: measure.within(Window.partitionBy(_SLICE, *by).orderBy(_direction(_POSITION, measure)))
         for name, measure in measures.items()
     }
-    sliced = materialize(_in_slices(rows, [*by, *order]).withColumns(within))
+    # The windows need their rows shuffled by slice. Hashing would pile several slices up in one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = materialize(_in_slices(rows, [*by, *order]).repartitionById(tasks, _SLICE).withColumns(within))
     sizes = _slice_sizes(sliced)
     if len(sizes) == 1:
         return sliced.drop(_SLICE, _POSITION)
@@ -136,7 +138,9 @@ def _of_slice(values: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})[{_SLICE}]")
 
 
-def _gather_across_slices(sliced: DataFrame, sizes: list[int], by: list[str], measures: dict[str, Measure]) -> DataFrame:
+def _gather_across_slices(
+    sliced: DataFrame, sizes: list[int], by: list[str], measures: dict[str, Measure]
+) -> DataFrame:
     """What the groups at the two ends of each slice inherit from other slices: at most two rows a slice."""
     is_first, is_last = F.col(_POSITION) == 0, F.col(_POSITION) == _of_slice(sizes) - 1
     ends = sliced.where(is_first | is_last)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.frames import union_all
+from ledgerflow.operators.frames import listed_rows, union_all
 
 WHOLE_PERIOD = "all"
 
@@ -15,5 +15,5 @@ def by_period(monthly: DataFrame) -> GroupedData:
     'all', so that this group exists even when there is no data.
     """
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit(WHOLE_PERIOD))
-    whole = monthly.sparkSession.range(1, numPartitions=1).select(F.lit(WHOLE_PERIOD).alias("period"))
+    whole = listed_rows(monthly.sparkSession, "period", [WHOLE_PERIOD])
     return union_all([monthly.withColumn("period", F.explode(periods)), whole]).groupBy("period")

@@ -68,7 +68,9 @@ FROM timeline WHERE NOT succeeded GROUP BY entity, run HAVING count(*) >= 2
 """
 
 INVOICES_AHEAD_OF_CUSTOMER = f"""
-WITH {ANSWERS}, {CURRENT_ROWS}, firsts AS (SELECT entity, sage_id, min(sent_at) AS first_at FROM acceptances GROUP BY ALL)
+WITH {ANSWERS}, {CURRENT_ROWS}, firsts AS (
+    SELECT entity, sage_id, min(sent_at) AS first_at FROM acceptances GROUP BY ALL
+)
 SELECT i.sage_id, customer_sage_id, own.first_at AS invoice_accepted_at, theirs.first_at AS customer_accepted_at,
        customer_sage_id IN (SELECT sage_id FROM stg_customers) AS customer_staged
 FROM current_invoices i

@@ -124,7 +124,7 @@ SELECT DISTINCT * FROM ({_problems("account_changes", "document_changes", "entry
 """
 
 CAPTURED_OUTSIDE_BACKFILL = f"""
-WITH {COUNTED_CHANGES}, judged AS (
+WITH {COUNTED_CHANGES}, checked AS (
     SELECT 'customers' AS entity, sage_id, change_seq, if(company_name IS NULL, 'no_name', NULL) AS reason,
            credit_limit AS amount
     FROM changed_customers
@@ -134,7 +134,7 @@ WITH {COUNTED_CHANGES}, judged AS (
            total_amount
     FROM changed_invoices
 )
-SELECT * FROM judged QUALIFY change_seq = max(change_seq) OVER (PARTITION BY entity, sage_id) AND reason IS NOT NULL
+SELECT * FROM checked QUALIFY change_seq = max(change_seq) OVER (PARTITION BY entity, sage_id) AND reason IS NOT NULL
 """
 
 BACKFILL_RESENDS = f"""
@@ -289,5 +289,6 @@ WITH RECURSIVE parents AS (
     UNION ALL
     SELECT p.do_piece, root_piece, depth + 1 FROM descent d JOIN parents p ON p.parent_piece = d.do_piece
 )
-SELECT do_piece, parent_piece, root_piece, depth, depth IS NULL AS circular FROM parents LEFT JOIN descent USING (do_piece)
+SELECT do_piece, parent_piece, root_piece, depth, depth IS NULL AS circular
+FROM parents LEFT JOIN descent USING (do_piece)
 """

@@ -68,7 +68,9 @@ def late_payment_model(
 ) -> DataFrame:
     """The probability that each due date of the scoring period passes the overdue limit, and whether it did."""
     customers, due_dates = read_tables(spark, data_dir, STAGED_CUSTOMERS, STAGED_DUE_DATES)
-    return score_lateness(customers, due_dates, train_before=train_before, score_from=score_from, score_until=score_until)
+    return score_lateness(
+        customers, due_dates, train_before=train_before, score_from=score_from, score_until=score_until
+    )
 
 
 def payment_delay_model(spark: SparkSession, data_dir: str, *, train_before: date = date(2025, 1, 1)) -> DataFrame:

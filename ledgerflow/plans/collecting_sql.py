@@ -57,7 +57,8 @@ FROM lines WINDOW so_far AS (PARTITION BY customer_sage_id ORDER BY line_date, k
 
 MONTH_END_RECEIVABLES = f"""
 WITH {CURRENT_ROWS}, month_ends AS (
-    SELECT last_day(month) AS month_end FROM generate_series(DATE '2020-01-01', DATE '2025-08-01', INTERVAL 1 MONTH) t(month)
+    SELECT last_day(month) AS month_end
+    FROM generate_series(DATE '2020-01-01', DATE '2025-08-01', INTERVAL 1 MONTH) t(month)
 ), owing AS (
     SELECT month_end, customer_sage_id,
            amount - if(coalesce(date_regle, due_date) <= month_end, coalesce(montant_regle, 0), 0) AS owed

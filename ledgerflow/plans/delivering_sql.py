@@ -71,7 +71,8 @@ SELECT * EXCLUDE (synced, sync_date) FROM stg_customers WHERE synced IS NOT TRUE
 NEXT_INVOICE_BATCH = f"""
 WITH {_QUEUES}, nested AS (
     SELECT invoice_sage_id, sum(amount) AS due_total,
-           list({{'due_date': due_date::VARCHAR, 'amount': amount}} ORDER BY due_date, sage_ecriture_id, id) AS due_dates
+           list({{'due_date': due_date::VARCHAR, 'amount': amount}} ORDER BY due_date, sage_ecriture_id, id)
+               AS due_dates
     FROM pending_due_dates GROUP BY ALL
 )
 SELECT i.* EXCLUDE (synced, sync_date), due_dates, abs(total_amount - due_total) > 0.01 AS flagged

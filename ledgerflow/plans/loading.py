@@ -89,7 +89,9 @@ def retire_stale_due_dates(
     return repair.retire_stale(store, read_checked(spark, data_dir, DUE_DATES.source), rules)
 
 
-def _backfill_table(spark: SparkSession, data_dir: str, entity: Entity, store_dir: str | None, rules: Rules) -> DataFrame:
+def _backfill_table(
+    spark: SparkSession, data_dir: str, entity: Entity, store_dir: str | None, rules: Rules
+) -> DataFrame:
     store = open_store(spark, data_dir, store_dir, adopt=(INVOICES, DUE_DATES) if entity is DUE_DATES else (entity,))
     with editing(store) as tx:
         added = load_new_rows(tx, read_sources(spark, data_dir, [entity]), rules)[entity]

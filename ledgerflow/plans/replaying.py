@@ -20,7 +20,12 @@ from ledgerflow.streaming.replay import WAVES, arriving_waves, replay
 
 
 def capture_changes(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, rules: Rules = DEFAULT_RULES, waves: int = WAVES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    waves: int = WAVES,
 ) -> DataFrame:
     """Stream the three change feeds into staging. Returns each staged row's key, earlier id, amount and flags."""
     store = open_store(spark, data_dir, store_dir)
@@ -72,7 +77,8 @@ def stream_reconciliation(
 ) -> DataFrame:
     """Keep invoices reconciled while their documents and due dates change. Returns the changed ones' verdicts."""
     store = open_store(spark, data_dir, None, adopt=(INVOICES, DUE_DATES))
-    replay(spark, data_dir, reconciliation.FEEDS, partial(reconciliation.start_reconciliation, store, rules=rules), waves)
+    job = partial(reconciliation.start_reconciliation, store, rules=rules)
+    replay(spark, data_dir, reconciliation.FEEDS, job, waves)
     return reconciliation.changed_invoices(store.latest())
 
 
@@ -96,6 +102,9 @@ def stream_undelivered_changes(
 def _with_old_ids(before: Snapshot, after: Snapshot) -> DataFrame:
     """The rows staged afterwards. `old_id` is null for those inserted in between."""
     last_old_ids = for_each(before.spark, partial(last_id, before), ENTITIES)
-    old_ids = (F.expr(f"if(entity = '{entity.name}' AND id <= {last}, id, NULL)") for entity, last in last_old_ids.items())
+    old_ids = (
+        F.when((F.col("entity") == entity.name) & (F.col("id") <= last_old_id), F.col("id"))
+        for entity, last_old_id in last_old_ids.items()
+    )
     old_id = F.coalesce(*old_ids).alias("old_id")
     return staged_rows(after).select("entity", "business_key", old_id, "amount", "synced", "sync_date")

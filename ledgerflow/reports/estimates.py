@@ -31,7 +31,11 @@ def active_customers(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     monthly = (
         entries.where(DUE_DATES.in_backfill_scope(rules))
         .groupBy(F.trunc("ec_echeance", "month").alias("month"))
-        .agg(F.count("*").alias("entry_rows"), sketch("ct_num").alias("customers"), sketch("ec_piece").alias("invoices"))
+        .agg(
+            F.count("*").alias("entry_rows"),
+            sketch("ct_num").alias("customers"),
+            sketch("ec_piece").alias("invoices"),
+        )
     )
     entry_rows = F.coalesce(F.sum("entry_rows"), F.lit(0)).alias("entry_rows")
     return by_period(monthly).agg(entry_rows, estimate("customers"), estimate("invoices"))

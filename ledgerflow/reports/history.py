@@ -34,7 +34,7 @@ def customer_versions(account_changes: DataFrame, rules: Rules = DEFAULT_RULES)
 
 
 def source_as_of(snapshot: DataFrame, changes: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:
-    """An accounting table just before `as_of`: its snapshot, with each changed key's rows replaced by its last image."""
+    """An accounting table just before `as_of`: each key that had changed by then has only its last image."""
     key = entity.source_key
     made = changes.where(F.col(key).isNotNull() & (F.col("changed_at") < moment(as_of)))
     images = latest_per_key(made, key, "change_seq")
@@ -84,10 +84,13 @@ def out_of_order_changes(feeds: Frames) -> DataFrame:
 
     def arrivals(entity: Entity) -> DataFrame:
         key = F.col(entity.source_key)
-        return feeds[entity].where(key.isNotNull()).select("change_seq", key.cast("string").alias("business_key"), "arrived_at")
+        keyed = feeds[entity].where(key.isNotNull())
+        return keyed.select("change_seq", key.cast("string").alias("business_key"), "arrived_at")
 
     changes = union_labelled("feed_name", {FEED_NAMES[entity]: arrivals(entity) for entity in feeds}).distinct()
-    newest_first = scan(changes, ["feed_name", "business_key"], [F.desc("change_seq")], overtaken_at=running_min("arrived_at"))
+    newest_first = scan(
+        changes, ["feed_name", "business_key"], [F.desc("change_seq")], overtaken_at=running_min("arrived_at")
+    )
     return newest_first.where("overtaken_at < arrived_at")
 
 
@@ -108,5 +111,6 @@ def _with_prior_image(
     key = entity.staged_key
     changes = _counted_changes(feed, entity, fields, rules)
     starting_points = having_key(staged, feed, key, entity.source_key).select(key, "id", *fields)
-    timeline = scan(union_all([changes, starting_points]), key, [F.asc_nulls_first("change_seq"), "id"], prior=previous(*fields))
+    order = [F.asc_nulls_first("change_seq"), "id"]
+    timeline = scan(union_all([changes, starting_points]), key, order, prior=previous(*fields))
     return timeline.where("change_seq IS NOT NULL").withColumn("image", F.struct(*fields))

@@ -23,7 +23,9 @@ def suspected_double_bills(invoices: DataFrame, within_days: int = DOUBLE_BILLIN
     sales = sales.select("sage_id", "customer_sage_id", "total_amount", "invoice_date", "reference")
     earlier = previous("sage_id", "invoice_date", "reference")
     pairs = scan(sales, ["customer_sage_id", "total_amount"], ["invoice_date", "sage_id"], earlier=earlier).select(
-        *("sage_id", "customer_sage_id", "total_amount"),
+        "sage_id",
+        "customer_sage_id",
+        "total_amount",
         F.col("earlier.sage_id").alias("earlier_sage_id"),
         F.datediff("invoice_date", "earlier.invoice_date").alias("days_apart"),
         F.expr("(reference = earlier.reference AND reference <> '') IS TRUE").alias("same_reference"),

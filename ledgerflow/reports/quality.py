@@ -28,12 +28,26 @@ from ledgerflow.staging.admission import screen, screen_backfill
 # The staged columns that are taken from accounting, other than the key and constants.
 COMPARED_FIELDS = {
     CUSTOMERS: (
-        *("company_name", "contact_name", "email", "phone", "address"),
-        *("payment_delay", "credit_limit", "risk_level", "notes", "is_active"),
+        "company_name",
+        "contact_name",
+        "email",
+        "phone",
+        "address",
+        "payment_delay",
+        "credit_limit",
+        "risk_level",
+        "notes",
+        "is_active",
     ),
     DUE_DATES: (
-        *("invoice_sage_id", "customer_sage_id", "due_date", "amount"),
-        *("status_regle", "montant_regle", "date_regle", "reference"),
+        "invoice_sage_id",
+        "customer_sage_id",
+        "due_date",
+        "amount",
+        "status_regle",
+        "montant_regle",
+        "date_regle",
+        "reference",
     ),
 }
 
@@ -83,8 +97,8 @@ def capture_only_keys(feeds: Frames, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     def listed(entity: Entity) -> DataFrame:
         changes = feeds[entity].where(entity.in_capture_scope(rules))
-        judged = changes.withColumn("reason", _first_failure(entity.scope_tests(rules)))
-        admitted = screen(judged, entity, rules, keep=("change_seq", "reason")).admitted
+        checked = changes.withColumn("reason", _first_failure(entity.scope_tests(rules)))
+        admitted = screen(checked, entity, rules, keep=("change_seq", "reason")).admitted
         newest = latest_per_key(admitted, entity.staged_key, "change_seq").where("reason IS NOT NULL")
         return newest.select(entity.staged_key, "change_seq", "reason", F.col(entity.staged_amount).alias("amount"))
 
@@ -120,17 +134,16 @@ def invoice_control_totals(documents: DataFrame, invoices: DataFrame, rules: Rul
 def drifted_fields(source: DataFrame, staged: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Staged customers or due dates, with the fields whose value none of their accounting rows gives.
 
-    Rows that equal an accounting row as a whole are cleared first; only the rest are taken apart by field.
+    Keys whose staged rows each equal an accounting row are cleared first; only the rest are taken apart by field.
     """
     key, compared = entity.staged_key, COMPARED_FIELDS[entity]
+    expected = entity.to_staged(source, rules)
+    images = _source_and_staged(expected, staged).groupBy(key, *compared).agg(F.expr("some(side = 'source') AS known"))
+    suspects = materialize(images.groupBy(key).agg(F.expr("some(known) AND some(NOT known) AS mixed")).where("mixed"))
     # Values are compared inside structs, where a null equals a null.
-    image = F.struct(*compared)
     fields = F.array(*(F.expr(f"struct('{name}' AS name, string({name}) AS value)") for name in compared))
-    expected = entity.to_staged(source, rules)
-    unequal = lacking_key(staged.withColumn("image", image), expected.withColumn("image", image), [key, "image"])
-    suspects = materialize(having_key(unequal.drop("image"), expected, key))
     offered = having_key(expected, suspects, key).select(key, F.explode(fields).alias("field"))
-    held = suspects.select("id", key, "synced", F.explode(fields).alias("field"))
+    held = having_key(staged, suspects, key).select("id", key, "synced", F.explode(fields).alias("field"))
     return (
         lacking_key(held, offered, [key, "field"])
         .groupBy("id", key, "synced")
@@ -141,7 +154,8 @@ def drifted_fields(source: DataFrame, staged: DataFrame, entity: Entity, rules:
 def drifted_invoices(documents: DataFrame, invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Invoice numbers that are 'missing' from staging, or staged but 'deleted', 'out_of_scope' or 'stale'."""
     numbered = documents.where("do_piece IS NOT NULL").withColumn("in_scope", INVOICES.in_backfill_scope(rules))
-    sides = _source_and_staged(INVOICES.to_staged(numbered, rules, keep=("in_scope",)), invoices.fillna({"reference": ""}))
+    expected = INVOICES.to_staged(numbered, rules, keep=("in_scope",))
+    sides = _source_and_staged(expected, invoices.fillna({"reference": ""}))
     versions = sides.groupBy("sage_id", "customer_sage_id", "invoice_date", "total_amount", "reference").agg(
         F.count_if(F.col("side") == "source").alias("source_rows"),
         F.count_if(F.col("side") == "staged").alias("staged_rows"),
@@ -161,7 +175,8 @@ def drifted_invoices(documents: DataFrame, invoices: DataFrame, rules: Rules = D
         .when(~F.col("in_scope"), "out_of_scope")
         .otherwise("stale")
     )
-    return numbers.where("differs").select("sage_id", finding.alias("finding"), "source_rows", "staged_rows", "delivered")
+    drifted = numbers.where("differs")
+    return drifted.select("sage_id", finding.alias("finding"), "source_rows", "staged_rows", "delivered")
 
 
 def broken_links(staging: Frames) -> DataFrame:
@@ -193,5 +208,5 @@ def _first_failure(tests: list[ScopeTest]) -> Column:
     return F.coalesce(*(F.when(~test.passes.eqNullSafe(True), test.failure) for test in tests))
 
 
-def _source_and_staged(mapped_documents: DataFrame, invoices: DataFrame) -> DataFrame:
-    return union_labelled("side", {"source": mapped_documents, "staged": invoices})
+def _source_and_staged(mapped_source: DataFrame, staged: DataFrame) -> DataFrame:
+    return union_labelled("side", {"source": mapped_source, "staged": staged})

@@ -70,7 +70,8 @@ def customers_over_limits(customers: DataFrame, due_dates: DataFrame, as_of: dat
 
 def settlement_profile(due_dates: DataFrame) -> DataFrame:
     """How late each customer settles. The exact median comes from a count per day, which the calendar bounds."""
-    settled = current_rows(due_dates, DUE_DATES).where(is_settled() & (F.col("amount") > 0) & (F.col("date_regle") > NO_DATE))
+    has_payment = is_settled() & (F.col("amount") > 0) & (F.col("date_regle") > NO_DATE)
+    settled = current_rows(due_dates, DUE_DATES).where(has_payment)
     histogram = settled.groupBy("customer_sage_id", days_late().alias("days")).agg(
         F.count("*").alias("items"), F.sum("amount").alias("amount")
     )
@@ -110,7 +111,8 @@ def overdue_at_month_ends(customers: DataFrame, due_dates: DataFrame, first_mont
     customer once a month, each of their spans claims only the months that their earlier spans do not.
     """
     spans = _overdue_spans(due_dates, first_month, last_month)
-    earlier = Window.partitionBy("customer_sage_id").orderBy("since", "until").rowsBetween(Window.unboundedPreceding, -1)
+    by_start = Window.partitionBy("customer_sage_id").orderBy("since", "until")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("claims_from", F.greatest("since", F.max("until").over(earlier)))
     risks = current_rows(customers, CUSTOMERS).select(F.col("sage_id").alias("customer_sage_id"), "risk_level")
     by_risk = (
@@ -154,7 +156,8 @@ def billing_ranking(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     years = ranked.groupBy("billing_year").agg(F.sum("net_amount").alias("whole"))
     share = F.try_divide(F.col("so_far").cast("double"), F.col("whole").cast("double"))
     # One row per calendar year is small enough to broadcast at any scale.
-    return ranked.join(F.broadcast(years), "billing_year").select(*billed.columns, "place", share.alias("cumulative_share"))
+    with_whole = ranked.join(F.broadcast(years), "billing_year")
+    return with_whole.select(*billed.columns, "place", share.alias("cumulative_share"))
 
 
 def _overdue_spans(due_dates: DataFrame, first_month: date, last_month: date) -> DataFrame:

@@ -70,9 +70,13 @@ def newest_reconciled(
 
 def numbered_lines(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
     """Each invoice row with its numbered due dates and what remains after each; line 0 if it has none."""
-    headers = invoices.select(F.col("id").alias("invoice_id"), "sage_id", "customer_sage_id", "invoice_date", "total_amount")
+    headers = invoices.selectExpr("id AS invoice_id", "sage_id", "customer_sage_id", "invoice_date", "total_amount")
     instalments = due_dates.select(
-        F.col("invoice_sage_id").alias("sage_id"), F.col("id").alias("due_date_id"), "sage_ecriture_id", "due_date", "amount"
+        F.col("invoice_sage_id").alias("sage_id"),
+        F.col("id").alias("due_date_id"),
+        "sage_ecriture_id",
+        "due_date",
+        "amount",
     )
     lines = scan(
         instalments,
@@ -86,7 +90,13 @@ def numbered_lines(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
     return flat.select(
         "invoice_id",
         F.coalesce("line_no", F.lit(0)).cast("int").alias("line_no"),
-        *("sage_id", "customer_sage_id", "invoice_date", "total_amount", "due_date_id", "due_date", "amount"),
+        "sage_id",
+        "customer_sage_id",
+        "invoice_date",
+        "total_amount",
+        "due_date_id",
+        "due_date",
+        "amount",
         (F.col("total_amount") - or_zero("covered")).cast(TOTAL).alias("remaining"),
     )
 
@@ -107,7 +117,10 @@ def _against_due_dates(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
     due_total = (F.col("due_total") * F.col("copies")).cast(TOTAL)
     gap = (F.col("montant_facture") - due_total).cast(TOTAL)
     return lookup(invoices, sums, "facture").select(
-        *("facture", "client", "date_facture", "montant_facture"),
+        "facture",
+        "client",
+        "date_facture",
+        "montant_facture",
         F.coalesce(F.col("due_count") * F.col("copies"), F.lit(0)).alias("nb_echeances"),
         due_total.alias("total_echeances"),
         gap.alias("ecart"),

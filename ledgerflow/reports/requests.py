@@ -44,7 +44,8 @@ def anomalous_answers(log: DataFrame) -> DataFrame:
     """Successful answers that leave keys out, name foreign ones, repeat some, or miscount their own items."""
     listed = F.col("processed.sage_id")
     in_order = F.sort_array(F.array_compact(listed))
-    repeats = F.zip_with(in_order, F.slice(in_order, 2, F.array_size(listed)), lambda key, after: F.when(key == after, key))
+    successors = F.slice(in_order, 2, F.array_size(listed))
+    repeats = F.zip_with(in_order, successors, lambda key, successor: F.when(key == successor, key))
 
     def items_with(status: str) -> Column:
         return F.array_size(F.filter("processed", lambda item: item.status == status))
@@ -125,7 +126,9 @@ def outages(log: DataFrame, least_failures: int = 2) -> DataFrame:
         "entity",
         F.col("opening.request_id").alias("first_request_id"),
         F.col("opening.sent_at").alias("started_at"),
-        *("ended_at", "failures", "keys_delayed"),
+        "ended_at",
+        "failures",
+        "keys_delayed",
         F.col("recovery.sent_at").alias("recovered_at"),
     )
 
@@ -143,6 +146,9 @@ def invoices_before_their_customer(customers: DataFrame, invoices: DataFrame, lo
     rows = lookup(rows, states, "customer_sage_id").where("was_synced IS NOT TRUE")
     rows = lookup(rows, first_accepted(CUSTOMERS, "customer_sage_id", "customer_accepted_at"), "customer_sage_id")
     return rows.where("customer_accepted_at IS NULL OR customer_accepted_at > invoice_accepted_at").select(
-        *("sage_id", "customer_sage_id", "invoice_accepted_at", "customer_accepted_at"),
+        "sage_id",
+        "customer_sage_id",
+        "invoice_accepted_at",
+        "customer_accepted_at",
         F.col("was_synced").isNotNull().alias("customer_staged"),
     )

@@ -67,7 +67,8 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 def customer_backlog(staging: Frames) -> DataFrame:
     """Each customer's pending invoices, the part of them that can be posted now, and the customer's own state."""
     pending_due_dates = staging[DUE_DATES].where(is_pending())
-    invoices = with_key_flag(staging[INVOICES].where(is_pending()), "ready", pending_due_dates, "sage_id", "invoice_sage_id")
+    invoices = staging[INVOICES].where(is_pending())
+    invoices = with_key_flag(invoices, "ready", pending_due_dates, "sage_id", "invoice_sage_id")
     waiting = invoices.groupBy("customer_sage_id").agg(
         F.count("*").alias("pending_invoices"),
         total("total_amount").alias("pending_amount"),

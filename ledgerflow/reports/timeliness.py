@@ -5,12 +5,12 @@ These reports take `changes` as made by `outbound_changes`, and `accepted` as ma
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import MICROS_PER_MILLI
 from ledgerflow.model.entities import POSTED_ENTITIES
-from ledgerflow.operators.frames import union_all
+from ledgerflow.operators.frames import listed_rows, union_all
 from ledgerflow.operators.keyed import lookup
 from ledgerflow.operators.temporal import join_during, with_next_event
 from ledgerflow.sources.scratch import materialize
@@ -21,7 +21,13 @@ _KEY = ("entity", "sage_id")
 def time_to_acceptance(changes: DataFrame, accepted: DataFrame) -> DataFrame:
     """For each change, the first request from then on that accepted its key, and the wait in milliseconds."""
     matched = with_next_event(
-        changes, materialize(accepted), _KEY, at="changed_at", row_id="change_seq", event_at="sent_at", event_id="request_id"
+        changes,
+        materialize(accepted),
+        _KEY,
+        at="changed_at",
+        row_id="change_seq",
+        event_at="sent_at",
+        event_id="request_id",
     )
     lag = F.expr("(sent_at - changed_at) DIV INTERVAL '0.001' SECOND")
     return matched.select("entity", "change_seq", "sage_id", "request_id", lag.alias("lag_ms"))
@@ -34,7 +40,8 @@ def changes_in_flight(changes: DataFrame, accepted: DataFrame) -> DataFrame:
     races = join_during(changes, accepted, _KEY, at="changed_at", start="sent_at", length=duration)
     last_acceptances = accepted.groupBy(*_KEY).agg(F.max("sent_at").alias("last_accepted_at"))
     repaired = F.col("last_accepted_at") >= F.col("changed_at")
-    return lookup(races, last_acceptances, _KEY).select("entity", "change_seq", "request_id", "sage_id", repaired.alias("repaired"))
+    races = lookup(races, last_acceptances, _KEY)
+    return races.select("entity", "change_seq", "request_id", "sage_id", repaired.alias("repaired"))
 
 
 def backlog_at_midnight(changes: DataFrame, accepted: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -47,9 +54,8 @@ def backlog_at_midnight(changes: DataFrame, accepted: DataFrame, first_day: date
         .where("first_night < cleared_on")
     )
     nights = stretches.withColumn("day", F.explode(F.sequence("first_night", F.col("cleared_on") - 1)))
-    calendar = changes.sparkSession.range(days, numPartitions=1).select(
-        F.col("id").cast("int").alias("day"), F.explode(F.lit([entity.name for entity in POSTED_ENTITIES])).alias("entity")
-    )
+    entities = listed_rows(changes.sparkSession, "entity", [entity.name for entity in POSTED_ENTITIES])
+    calendar = entities.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return (
         union_all([nights, calendar])
         .groupBy("entity", F.date_add(F.lit(first_day), "day").alias("backlog_day"))
@@ -69,10 +75,12 @@ def _overnight_waits(changes: DataFrame, accepted: DataFrame, first_day: date, d
     """
 
     def dated(rows: DataFrame, time: str) -> DataFrame:
-        day: Column = F.greatest(F.datediff(F.to_date(time), F.lit(first_day)), F.lit(-1))
+        day = F.greatest(F.datediff(F.to_date(time), F.lit(first_day)), F.lit(-1))
         return rows.withColumn("day", day).where(F.col("day") < days)
 
-    last_acceptances = materialize(dated(accepted, "sent_at").groupBy(*_KEY, "day").agg(F.max("sent_at").alias("sent_at")))
+    last_acceptances = materialize(
+        dated(accepted, "sent_at").groupBy(*_KEY, "day").agg(F.max("sent_at").alias("sent_at"))
+    )
     left_over = (
         lookup(dated(changes, "changed_at"), last_acceptances, [*_KEY, "day"])
         .where("sent_at IS NULL OR sent_at < changed_at")

@@ -24,7 +24,9 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     stored = Store(spark, data_dir).latest()
-    return stored.read(table) if stored.has(table) else spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    if stored.has(table):
+        return stored.read(table)
+    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

@@ -15,14 +15,21 @@ class Folder:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        return self.holds("")
+
     def holds(self, name: str) -> bool:
         files, path = self._resolve(name)
         return files.exists(path)
 
-    def full_path_if_exists(self) -> str | None:
+    def full_path(self) -> str:
         """The path with its scheme, which means the same from any working directory."""
         files, path = self._resolve("")
-        return files.makeQualified(path).toString() if files.exists(path) else None
+        return files.makeQualified(path).toString()
+
+    def matching(self, pattern: str) -> list[str]:
+        files, path = self._resolve(pattern)
+        return [status.getPath().toString() for status in files.globStatus(path) or []]
 
     def create(self) -> None:
         files, path = self._resolve("")

@@ -162,11 +162,21 @@ class Store:
         """Commit what the block writes as one version, unless it raises or another writer got there first."""
         base = self.latest()
         contents = deepcopy({"folders": base.folders, "patches": base.patches, "notes": base.notes})
-        tx = Transaction(self.spark, self.location, base.version + 1, **contents)
+        tx = Transaction(self.spark, Folder(self.spark, self.location).full_path(), base.version + 1, **contents)
         yield tx
         tx.compact_scattered_tables()
         self._versions.publish_text(_file(tx.version), json.dumps(contents, indent=1))
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders that were written before the last `keep_versions` versions and are in none of them."""
+        oldest = self.latest().version - max(keep_versions, 1) + 1
+        if oldest < 1:
+            return []
+        kept = self.at(oldest)
+        in_use = {path for paths in (*kept.folders.values(), *kept.patches.values()) for path in paths}
+        written = Folder(self.spark, self.location).matching("tables/*/*")
+        return [path for path in written if path not in in_use and path.rpartition("/")[2] < f"{oldest:010d}"]
+
     def _last_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing years of them."""
 

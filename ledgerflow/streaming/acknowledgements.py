@@ -49,7 +49,8 @@ def _mark_accepted(tx: Transaction, batch: Batch) -> None:
 
     def mark(entity: Entity) -> None:
         key = entity.posted_key
-        stamps = tallies.where(F.col("entity") == entity.posted_as).select(F.col("sage_id").alias(key), "last_accepted_at")
+        own = tallies.where(F.col("entity") == entity.posted_as)
+        stamps = own.select(F.col("sage_id").alias(key), "last_accepted_at")
         accepted = lookup(tx.read_matching(entity.staged, stamps, key), stamps, key, "inner")
         tx.upsert(entity.staged, as_synced(accepted, F.col("last_accepted_at")))
 

@@ -66,17 +66,19 @@ def _decide(tx: Transaction, batch: Batch, rules: Rules, patience_seconds: int)
         union_labelled("state", states).groupBy(*_CHANGE).agg(F.some(F.col("state") == "alerted").alias("alerted"))
     )
     times = tx.read(_ACCEPTANCE_TIMES).where(F.col("sent_at") >= earliest(changes, "changed_at"))
-    judged = with_event_flag(changes, "accepted", times, _KEY, at="changed_at", event_at="sent_at", seconds=patience_seconds)
+    checked = with_event_flag(
+        changes, "accepted", times, _KEY, at="changed_at", event_at="sent_at", seconds=patience_seconds
+    )
     expired = (micros("changed_at") + patience_seconds * MICROS_PER_SECOND < F.lit(clock)).eqNullSafe(True)
-    judged = materialize(judged.withColumn("expired", expired))
+    checked = materialize(checked.withColumn("expired", expired))
 
     def revise_alerts() -> None:
-        withdrawn = judged.where("alerted AND accepted")
+        withdrawn = checked.where("alerted AND accepted")
         if not withdrawn.isEmpty():
             tx.delete(ALERTS, withdrawn)
-        tx.upsert(ALERTS, judged.where("NOT alerted AND NOT accepted AND expired"))
+        tx.upsert(ALERTS, checked.where("NOT alerted AND NOT accepted AND expired"))
 
-    still_waiting = judged.where("NOT alerted AND NOT accepted AND NOT expired")
+    still_waiting = checked.where("NOT alerted AND NOT accepted AND NOT expired")
     side_by_side(tx.spark, revise_alerts, lambda: tx.replace(_WAITING, still_waiting))
 
 

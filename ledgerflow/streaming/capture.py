@@ -32,7 +32,10 @@ def sync_once(
     rules: Rules = DEFAULT_RULES,
     now: datetime | None = None,
 ) -> CycleReport:
-    """One turn of the service, for an outside scheduler: capture what has arrived, then deliver."""
+    """One turn of the service, for an outside scheduler: capture what has arrived, then deliver.
+
+    It may share a progress folder with `start_capture`, but not with `start_sync`, which is another query.
+    """
     start_capture(store, subscription.every(None), rules).awaitTermination()
     return run_cycle(store, delivery, now)
 

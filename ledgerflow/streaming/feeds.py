@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.jobs.settle import editing
 from ledgerflow.model.tables import Table
 from ledgerflow.operators.frames import union_labelled
-from ledgerflow.sources.folders import Folder
 from ledgerflow.sources.data_folder import table_path
+from ledgerflow.sources.folders import Folder
 from ledgerflow.sources.scratch import materialize, scratch_scope
 from ledgerflow.sources.store import Store, Transaction
 
@@ -65,7 +65,8 @@ def apply_batches(
     store: Store, subscription: Subscription, feeds: Sequence[Table], apply: Callable[[Transaction, Batch], None]
 ) -> StreamingQuery:
     """Start a query that calls `apply` once for each micro-batch of the feeds, in a transaction of its own."""
-    return subscription.start(subscription.read_together(store.spark, feeds), BatchWriter(store, subscription, feeds, apply))
+    stream = subscription.read_together(store.spark, feeds)
+    return subscription.start(stream, BatchWriter(store, subscription, feeds, apply))
 
 
 @dataclass(frozen=True)

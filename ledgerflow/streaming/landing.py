@@ -1,5 +1,7 @@
 """Landing a change feed in folders by day, each change exactly once."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,14 +21,19 @@ def start_landing(spark: SparkSession, subscription: Subscription, entity: Entit
     Only changes that are not there yet are appended. That takes care of rows delivered twice and of
     batches replayed after a stop alike. Copies share a day, so only the batch's days are searched.
     """
-    Folder(spark, archive_dir).create()
+    archive = Folder(spark, archive_dir)
+    archive.create()
 
     def land(rows: DataFrame, _batch_id: int) -> None:
         changes = materialize(rows.dropDuplicates(["change_seq"]).withColumn("change_day", F.to_date("changed_at")))
-        days = changes.agg(F.collect_set("change_day")).first()[0]
-        landed = read_landed(spark, entity, archive_dir).where(F.col("change_day").isin(days))
-        new = changes.join(landed, "change_seq", "left_anti")
-        new.hint("rebalance", "change_day").write.mode("append").partitionBy("change_day").parquet(archive_dir)
+        days = [f"change_day={day}" for day in changes.agg(F.collect_set("change_day")).first()[0]]
+        folders = [f"{archive_dir}/{day}" for day in days if archive.holds(day)]
+        if folders:
+            landed = spark.read.schema(entity.feed.ddl).parquet(*folders).join(changes, "change_seq", "left_semi")
+            changes = changes.join(landed, "change_seq", "left_anti")
+        writer = changes.hint("rebalance", "change_day").write.mode("append").partitionBy("change_day")
+        # Under a shared attempt number, this write would also commit the files that a crashed one left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(archive_dir)
 
     return subscription.start(subscription.read(spark, entity.feed), land)
 

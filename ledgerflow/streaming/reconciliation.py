@@ -62,7 +62,8 @@ def changed_invoices(snapshot: Snapshot) -> DataFrame:
 def _open_balances(tx: Transaction) -> None:
     unchanged = F.lit(None).cast("bigint")
     tx.replace(_INSTALMENTS, current_rows(tx.read(DUE_DATES.staged), DUE_DATES).withColumn("change_seq", unchanged))
-    totals = current_rows(tx.read(INVOICES.staged), INVOICES).select("sage_id", "total_amount", unchanged.alias("change_seq"))
+    invoices = current_rows(tx.read(INVOICES.staged), INVOICES)
+    totals = invoices.select("sage_id", "total_amount", unchanged.alias("change_seq"))
     tx.replace(INVOICE_VERDICTS, _balances(totals, _movements(tx.read(_INSTALMENTS), +1)))
 
 
@@ -99,7 +100,7 @@ def _movements(instalments: DataFrame, sign: int) -> DataFrame:
 
 
 def _balances(*parts: DataFrame) -> DataFrame:
-    """Add up old balances, invoice totals and movements by invoice, and judge the result."""
+    """Add up old balances, invoice totals and movements by invoice, and give each its verdict."""
     recency = F.when(F.col("total_amount").isNotNull(), F.coalesce("change_seq", F.lit(_BEFORE_ALL_CHANGES)))
     balances = (
         union_all(parts)
@@ -113,5 +114,6 @@ def _balances(*parts: DataFrame) -> DataFrame:
         )
     )
     changed = F.expr("total_amount IS NOT NULL AND (change_seq IS NOT NULL OR changed_due_count > 0)")
-    judged = F.when(F.col("due_count") == 0, "no_due_dates").otherwise(verdict(F.col("total_amount") - F.col("due_total")))
-    return balances.withColumn("verdict", F.when(changed, judged))
+    gap = F.col("total_amount") - F.col("due_total")
+    outcome = F.when(F.col("due_count") == 0, "no_due_dates").otherwise(verdict(gap))
+    return balances.withColumn("verdict", F.when(changed, outcome))

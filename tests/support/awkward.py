@@ -12,13 +12,15 @@ from ledgerflow.model import tables
 from ledgerflow.model.tables import Table
 
 LONG_NUMBER = "F" + "é" * 48 + "3"
-ACCOUNTS = ["411HOT", "411'A", "411a ", "411😀", "411￮", "411" + "x" * 47, "411" + "x" * 48, "401X", " 411", ""]
+# By code point this sorts before the emoji; by UTF-16 unit it would come after it.
+WIDE = "\N{FULLWIDTH LATIN CAPITAL LETTER A}"
+ACCOUNTS = ["411HOT", "411'A", "411a ", "411😀", "411" + WIDE, "411" + "x" * 47, "411" + "x" * 48, "401X", " 411", ""]
 ACCOUNTS += [f"411{number}" for number in range(90)]
-NUMBERS = ["FHOT", "f1", "F1 ", "F😀", "F￮", "", "4113", LONG_NUMBER, LONG_NUMBER + "x"]
+NUMBERS = ["FHOT", "f1", "F1 ", "F😀", "F" + WIDE, "", "4113", LONG_NUMBER, LONG_NUMBER + "x"]
 NUMBERS += [f"F{number}" for number in range(110)]
 ENTRY_NUMBERS = [7, -1, 0, 2**40, *range(100, 300)]
-TEXTS = ["", " ", "plain", 'a "quoted" \\ line\n\ttab', "\x01\x1f\x7f /😀"]
-AMOUNTS = ["-250.50", "-0.40", "0", "0.01", "0.02", "0.99", "1", "49.99", "50", "100", "100.01", "100.02", "101", "1234567.50"]
+TEXTS = ["", " ", "plain", 'a "quoted" \\ line\n\ttab', "\x01\x1f\x7f\N{LINE SEPARATOR}/😀"]
+AMOUNTS = "-250.50 -0.40 0 0.01 0.02 0.99 1 49.99 50 100 100.01 100.02 101 1234567.50".split()
 DAYS = [date(1900, 1, 1), date(2019, 12, 31), date(2020, 1, 1), date(2020, 1, 2), date(2020, 1, 31), date(2024, 2, 29)]
 DAYS += [date(2025, 9, 1) - timedelta(age) for age in (-1, 0, 1, 8, 9, 30, 31, 60, 61, 90, 91)] + [date(2099, 12, 31)]
 PAY_DAYS = [date(1753, 1, 1), date(1900, 1, 2), *DAYS]
@@ -89,7 +91,9 @@ class _Dice(random.Random):
         shared = self.randrange(60)
         return {"sage_id": self.key(ACCOUNTS[:80])} | self.with_nulls(
             company_name=self.choice(TEXTS),
-            email=self.choice([f"a{shared}@x.example", f" A{shared}@X.example ", f"É{shared}@x.example", "none@x.example", "no"]),
+            email=self.choice(
+                [f"a{shared}@x.example", f" A{shared}@X.example ", f"É{shared}@x.example", "none@x.example", "no"]
+            ),
             phone=self.choice([f"+99 (55) 00-{shared:02d}", f"995500{shared:02d}", "1234567", "00000000", "00000000"]),
             address=self.choice([" ", "plain "]),
             payment_delay=self.choice([0, 30]),
@@ -107,7 +111,7 @@ class _Dice(random.Random):
             "invoice_number": number,
             "customer_sage_id": self.key(ACCOUNTS),
             "invoice_date": self.choice(DAYS),
-            "total_amount": self.choice(AMOUNTS),
+            "total_amount": self.key(["100", *AMOUNTS]),
         }
         return required | self.with_nulls(reference=self.choice(TEXTS[:3]), notes=self.text(200), created_by="SAGE")
 
@@ -129,8 +133,10 @@ class _Dice(random.Random):
         listed = [key for key in sent if self.random() < 0.9] + self.choice([[], [], [None], [self.choice(keys)]])
         processed = [{"sage_id": key, "status": self.choice(STATUSES), "more": [1]} for key in listed]
         created = sum(item["status"] == "created" for item in processed)
-        data = self.with_nulls(imported=created, updated=self.randrange(2), processed=processed + self.choice([[], [], [{}], [None]]))
-        body = json.dumps(self.with_nulls(success=self.choice([True] * 12 + [False, "true"]), data=data), indent=self.choice([None, 1]))
+        processed += self.choice([[], [], [{}], [None]])
+        data = self.with_nulls(imported=created, updated=self.randrange(2), processed=processed)
+        answer = self.with_nulls(success=self.choice([True] * 12 + [False, "true"]), data=data)
+        body = json.dumps(answer, indent=self.choice([None, 1]))
         corrupted = ["", "<html>", body[:-1], body + "<br>", body + "]", f"[{body}]", body.replace('"', "'")]
         return {"entity": entity, "sent_at": self.time(), "sent_keys": sent} | self.with_nulls(
             duration_ms=self.choice([-5, 0, 1, 1000, 29_999, 30_000, 900_000, 2**31 - 1]),
@@ -151,7 +157,10 @@ class _Dice(random.Random):
 
     def staged(self, row, count: int) -> list[dict]:
         flags = [True, False, False, None]
-        rows = [{**values, "synced": self.choice(flags), "sync_date": self.choice([None, self.time()])} for values in self.source(row, count)]
+        rows = [
+            {**values, "synced": self.choice(flags), "sync_date": self.choice([None, self.time()])}
+            for values in self.source(row, count)
+        ]
         return self.numbered("id", rows)
 
 

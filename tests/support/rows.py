@@ -65,7 +65,8 @@ def account(number, **more) -> dict:
 
 
 def document(number, **more) -> dict:
-    return {"do_piece": number, "do_tiers": "411A", "do_type": 7, "do_date": date(2024, 3, 1), "do_totalttc": 100, **more}
+    usual = {"do_tiers": "411A", "do_type": 7, "do_date": date(2024, 3, 1), "do_totalttc": 100}
+    return {"do_piece": number, **usual, **more}
 
 
 def entry(number, invoice_number, **more) -> dict:
@@ -93,7 +94,8 @@ def due_date(row_id: int, invoice_key: str, **more) -> dict:
 
 def answer_body(statuses: Mapping[str, str]) -> str:
     processed = [{"sage_id": key, "status": status} for key, status in statuses.items()]
-    counts = {name: list(statuses.values()).count(status) for name, status in [("imported", "created"), ("updated", "updated")]}
+    given = list(statuses.values())
+    counts = {"imported": given.count("created"), "updated": given.count("updated")}
     return json.dumps({"success": True, "data": {**counts, "processed": processed}})
 
 

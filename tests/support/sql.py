@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from ledgerflow.model.tables import INPUT_TABLES
 
@@ -18,9 +17,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles must agree to twelve digits."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _rows(actual), _rows(expected)
     surplus, missing = actual_rows - expected_rows, expected_rows - actual_rows
