@@ -5,6 +5,7 @@ import os
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from http.client import HTTPSConnection
 from typing import NamedTuple, Protocol
 from urllib.parse import urlsplit
@@ -65,9 +66,14 @@ class HttpsReceiver:
         if url.scheme != "https" or not url.hostname:
             raise ValueError("The receiver's address must start with https://, since requests carry a secret key")
 
+    def __getstate__(self) -> dict:
+        """Each task opens a connection of its own."""
+        return {name: value for name, value in vars(self).items() if name != "_connection"}
+
     def probe(self) -> None:
         try:
             answer = self._request("GET", PING_ROUTE)
+            self._connection.close()
             ready = 200 <= answer.status < 300 and json.loads(answer.body)["success"] is True
         except Exception as error:
             raise ReceiverUnavailableError(f"{self.base_url} gave no usable answer: {error!r}") from error
@@ -77,16 +83,22 @@ class HttpsReceiver:
     def post(self, route: str, body: str) -> Answer:
         return self._request("POST", route, body.encode())
 
-    def _request(self, method: str, route: str, body: bytes | None = None) -> Answer:
+    @cached_property
+    def _connection(self) -> HTTPSConnection:
+        """Stays open between requests, and opens again by itself once it has been closed."""
         url = urlsplit(self.base_url)
+        return self.connect(url.hostname, url.port, timeout=self.timeout_seconds)
+
+    def _request(self, method: str, route: str, body: bytes | None = None) -> Answer:
         headers = {**JSON_HEADERS, API_KEY_HEADER: self.api_key()}
-        connection = self.connect(url.hostname, url.port, timeout=self.timeout_seconds)
         try:
-            connection.request(method, url.path.rstrip("/") + route, body, headers)
-            response = connection.getresponse()
+            self._connection.request(method, urlsplit(self.base_url).path.rstrip("/") + route, body, headers)
+            response = self._connection.getresponse()
             return Answer(response.status, response.read().decode("utf-8-sig", errors="replace"))
-        finally:
-            connection.close()
+        except Exception:
+            # The answer may still come, and must not be taken for that of the next request.
+            self._connection.close()
+            raise
 
 
 class RehearsalReceiver:

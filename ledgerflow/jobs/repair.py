@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.flags import as_pending, is_synced
 from ledgerflow.jobs.settle import editing
-from ledgerflow.jobs.state import applied_changes_table, keep_report, refused_changes_table
+from ledgerflow.jobs.state import keep_report
 from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, ENTITIES, INVOICES, Entity, Rules
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.keyed import having_key
@@ -61,8 +61,6 @@ def retire_stale(store: Store, entries: DataFrame, rules: Rules = DEFAULT_RULES)
 
 
 def compact(store: Store) -> None:
-    """Fold the patches of staging and its side tables in, which makes reading them a plain scan again."""
+    """Fold every table's patches in. This rewrites whole tables, so it is for a quiet hour, not for every cycle."""
     with editing(store) as tx:
-        for entity in ENTITIES:
-            tables = (entity.staged, applied_changes_table(entity), refused_changes_table(entity))
-            for_each(tx.spark, tx.compact, tables)
+        for_each(tx.spark, tx.compact, [stored.table for stored in tx.tables.values()])

@@ -59,7 +59,7 @@ def highest(snapshot: Snapshot, table: Table, column: str) -> int:
     """The highest number in a column, also of rows deleted since; 0 if there is none."""
     if not snapshot.has(table):
         return 0
-    return snapshot.read_with_superseded(table).agg(F.max(column)).first()[0] or 0
+    return snapshot.read_folders(table, *snapshot.paths(table)).agg(F.max(column)).first()[0] or 0
 
 
 def last_id(snapshot: Snapshot, entity: Entity) -> int:

@@ -1,6 +1,6 @@
 """The declared schema of every table that is read. No schema is ever inferred."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,9 @@ class Table:
 
     name: str
     columns: Mapping[str, str] = field(compare=False)
-    key: tuple[str, ...] = ()
+    key: Sequence[str] = field(default=(), compare=False)
+    # What the table is mostly filtered by. Sorted on that, its files can be skipped by their statistics.
+    sorted_by: Sequence[str] = field(default=(), compare=False)
 
     @classmethod
     def shaped_like(cls, name: str, rows: DataFrame) -> "Table":
@@ -30,6 +32,10 @@ class Table:
         """Keep this table's columns, in order and cast to their types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
+    def in_storage_order(self, rows: DataFrame) -> DataFrame:
+        order = [*self.sorted_by, *self.key]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
+
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return spark.range(1).selectExpr(*nulls).where("false")
@@ -90,7 +96,8 @@ BOOKKEEPING_COLUMNS = ("id", "synced", "sync_date")
 
 
 def _staging_table(name: str, business_columns: Mapping[str, str]) -> Table:
-    return Table(name, {"id": "bigint", **business_columns, "synced": "boolean", "sync_date": TIME}, key=("id",))
+    columns = {"id": "bigint", **business_columns, "synced": "boolean", "sync_date": TIME}
+    return Table(name, columns, key=("id",), sorted_by=("synced",))
 
 
 STAGED_CUSTOMERS = _staging_table(
@@ -180,4 +187,5 @@ REQUEST_LOG = Table(
         "flagged_keys": "array<string>",
         "logged_in_version": "bigint",
     },
+    sorted_by=("logged_in_version", "request_id"),
 )

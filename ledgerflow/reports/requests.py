@@ -15,7 +15,8 @@ from ledgerflow.delivery.answers import (
 )
 from ledgerflow.delivery.queues import BATCH_SIZE, backlog_schedule
 from ledgerflow.functions.flags import is_synced
-from ledgerflow.model.entities import CUSTOMERS, INVOICES, Entity, Frames
+from ledgerflow.model.entities import CUSTOMERS, INVOICES, Frames
+from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.keyed import lookup
 from ledgerflow.operators.ordered import running_count, running_min, scan
 from ledgerflow.sources.scratch import materialize
@@ -135,16 +136,20 @@ def outages(log: DataFrame, least_failures: int = 2) -> DataFrame:
 
 def invoices_before_their_customer(customers: DataFrame, invoices: DataFrame, log: DataFrame) -> DataFrame:
     """Invoices that the receiver accepted while, as far as flags and log show, it did not have their customer."""
-    first_acceptances = materialize(acceptances(log).groupBy("entity", "sage_id").agg(F.min("sent_at").alias("at")))
-
-    def first_accepted(entity: Entity, key: str, name: str) -> DataFrame:
-        return first_acceptances.where(F.col("entity") == entity.name).select("sage_id", "at").toDF(key, name)
-
-    states = customers.groupBy(F.col("sage_id").alias("customer_sage_id")).agg(F.some(is_synced()).alias("was_synced"))
-    rows = current_rows(invoices, INVOICES)
-    rows = lookup(rows, first_accepted(INVOICES, "sage_id", "invoice_accepted_at"), "sage_id", "inner")
-    rows = lookup(rows, states, "customer_sage_id").where("was_synced IS NOT TRUE")
-    rows = lookup(rows, first_accepted(CUSTOMERS, "customer_sage_id", "customer_accepted_at"), "customer_sage_id")
+    accepted = materialize(acceptances(log).select("entity", "sage_id", "sent_at"))
+    invoice_times = (
+        accepted.where(F.col("entity") == INVOICES.name)
+        .groupBy("sage_id")
+        .agg(F.min("sent_at").alias("invoice_accepted_at"))
+    )
+    flags = customers.select("sage_id", is_synced().alias("was_synced"))
+    customer_states = (
+        union_all([flags, accepted.where(F.col("entity") == CUSTOMERS.name)])
+        .groupBy(F.col("sage_id").alias("customer_sage_id"))
+        .agg(F.some("was_synced").alias("was_synced"), F.min("sent_at").alias("customer_accepted_at"))
+    )
+    rows = current_rows(invoices, INVOICES).join(invoice_times, "sage_id")
+    rows = lookup(rows, customer_states, "customer_sage_id").where("was_synced IS NOT TRUE")
     return rows.where("customer_accepted_at IS NULL OR customer_accepted_at > invoice_accepted_at").select(
         "sage_id",
         "customer_sage_id",

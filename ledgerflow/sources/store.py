@@ -4,9 +4,9 @@ Plain Parquet has no update and no commit that spans tables. So every write goes
 a numbered JSON file in `versions/` lists the folders that make up each table. Creating that file is
 the commit: a job that stops earlier leaves only folders that nobody reads.
 
-Changed and deleted rows are written as patches, which a read lays over the table by key. A small
-change therefore costs a small write, however large the table is. Nothing is ever overwritten or
-removed, and a store has one writer at a time.
+Changed and deleted rows are written as patches, which a read lays over the table with an anti join.
+A small change therefore costs a small write, however large the table is. Nothing is ever overwritten
+or removed, and a store has one writer at a time.
 """
 
 import json
@@ -15,7 +15,8 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,15 @@ from ledgerflow.model.tables import Table
 from ledgerflow.operators.keyed import Keys, having_key, latest_per_key
 from ledgerflow.sources.folders import Folder
 
-# A table that gets spread over more folders than this is rewritten in one piece.
-MAX_FOLDERS = 200
+# When a table has more folders or more patches than this, the newer half of them is merged into one.
+MAX_FOLDERS = 64
+
+
+@dataclass
+class StoredTable:
+    table: Table
+    folders: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -35,71 +43,62 @@ class Snapshot:
     spark: SparkSession
     location: str
     version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    patches: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, int | str] = field(default_factory=dict)
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    notes: dict[str, int | str | None] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
-        return bool(self.paths(table))
+        return table.name in self.tables
 
     def paths(self, table: Table) -> list[str]:
-        return self.folders.get(table.name, []) + self.patches.get(table.name, [])
-
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. A table that was never written is empty."""
-        return self._patched(table, lambda rows: rows)
+        stored = self.tables.get(table.name, StoredTable(table))
+        return stored.folders + stored.patches
+
+    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows. A table that was never written is empty.
+
+        `narrow` is a filter or an inner lookup. It is applied before the patches, which then need to
+        be joined only with the rows that it keeps.
+        """
+        stored = self.tables.get(table.name, StoredTable(table))
+        rows = narrow(self.read_folders(table, *stored.folders))
+        if not stored.patches:
+            return rows
+        untouched = rows.join(self.read_folders(table, *stored.patches), list(table.key), "left_anti")
+        changed = self._combined(table, stored.patches).where("NOT deleted").drop("patch_no", "deleted")
+        return narrow(changed).unionByName(untouched)
 
     def read_matching(self, table: Table, other: DataFrame, on: Keys, other_on: Keys | None = None) -> DataFrame:
-        """The rows whose columns `on` occur in `other`. Only these take part in the join with the patches."""
-        return self._patched(table, lambda rows: having_key(rows, other, on, other_on))
-
-    def read_with_superseded(self, table: Table) -> DataFrame:
-        """Every stored row, also those changed or deleted since. This needs no join."""
-        return self._scan(table, self.paths(table))
+        """The rows whose columns `on` occur in `other`."""
+        return self.read(table, lambda rows: having_key(rows, other, on, other_on))
 
-    def read_folder(self, table: Table, folder: str) -> DataFrame:
-        """The rows of one `append`."""
-        return self._scan(table, [folder])
-
-    def _patched(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = narrow(self._scan(table, self.folders.get(table.name, [])))
-        patches = self.patches.get(table.name, [])
-        if not patches:
-            return rows
-        patched = self.spark.read.schema(f"{table.ddl}, patch_no int, deleted boolean").parquet(*patches)
-        untouched = rows.join(patched.select(*table.key), list(table.key), "left_anti")
-        newest = latest_per_key(patched, table.key, "patch_no") if len(patches) > 1 else patched
-        return narrow(newest.where("NOT deleted").drop("patch_no", "deleted")).unionByName(untouched)
-
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+    def read_folders(self, table: Table, *paths: str) -> DataFrame:
+        """What some of a table's folders hold, whether or not it has been changed or deleted since."""
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
 
+    def _combined(self, table: Table, patches: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(f"{table.ddl}, patch_no int, deleted boolean").parquet(*patches)
+        return latest_per_key(rows, table.key, "patch_no") if len(patches) > 1 else rows
+
 
-@dataclass
 class Transaction(Snapshot):
     """The next version in the making. It reads its own writes.
 
     Threads may write side by side, as long as only one of them patches or replaces any one table.
     """
 
-    written: set[Table] = field(default_factory=set)
-
     def adopt(self, table: Table, path: str) -> None:
         """Add the rows of existing Parquet files, which are neither copied nor changed and must stay in place."""
-        self.folders.setdefault(table.name, []).append(path)
+        self._entry(table).folders.append(path)
 
     def branch(self, table: Table, origin: Snapshot) -> None:
         """Let the table start as it stands in another store, whose files are shared and not changed."""
-        self.folders[table.name] = list(origin.folders.get(table.name, []))
-        self.patches[table.name] = list(origin.patches.get(table.name, []))
+        self.tables[table.name] = deepcopy(origin.tables[table.name])
 
     def clear(self, table: Table) -> None:
-        self.folders[table.name], self.patches[table.name] = [], []
+        self.tables.pop(table.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        path = self._write(table, table.conform(rows))
-        self.clear(table)
-        self.adopt(table, path)
+        self.tables[table.name] = StoredTable(table, [self._write(table, table.conform(rows))])
 
     def append(self, table: Table, rows: DataFrame) -> str:
         """Add rows under keys that the table has never held, and return the folder they went to."""
@@ -116,25 +115,35 @@ class Transaction(Snapshot):
         self._patch(table, rows.select(*(F.col(name).cast(table.columns[name]) for name in table.key)), deleted=True)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, so that reading it is a plain scan again."""
+        """Rewrite the table as one sorted folder, so that reading it is a plain scan again."""
         if len(self.paths(table)) > 1:
-            self.replace(table, self.read(table))
-
-    def compact_scattered_tables(self) -> None:
-        for table in [table for table in self.written if len(self.paths(table)) > MAX_FOLDERS]:
-            self.compact(table)
+            self.replace(table, table.in_storage_order(self.read(table)))
+
+    def merge_recent_folders(self) -> None:
+        """Keep the lists of folders short under a steady stream of small writes, without touching the bulk."""
+        kept = MAX_FOLDERS // 2
+        for stored in self.tables.values():
+            table = stored.table
+            if len(stored.folders) > MAX_FOLDERS:
+                recent = self.read_folders(table, *stored.folders[kept:])
+                stored.folders[kept:] = [self._write(table, table.in_storage_order(recent))]
+            if len(stored.patches) > MAX_FOLDERS:
+                recent = self._combined(table, stored.patches[kept:])
+                stored.patches[kept:] = [self._write(table, recent.withColumn("patch_no", F.lit(kept)))]
+
+    def _entry(self, table: Table) -> StoredTable:
+        return self.tables.setdefault(table.name, StoredTable(table))
 
     def _patch(self, table: Table, rows: DataFrame, deleted: bool) -> None:
         if not table.key:
             raise ValueError(f"{table.name} has no key by which rows could be changed")
-        patches = self.patches.setdefault(table.name, [])
+        patches = self._entry(table).patches
         tagged = rows.withColumns({"patch_no": F.lit(len(patches)), "deleted": F.lit(deleted)})
         patches.append(self._write(table, tagged))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         path = f"{self.location}/tables/{table.name}/{self.version:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        self.written.add(table)
         return path
 
 
@@ -155,27 +164,31 @@ class Store:
         return self._newest
 
     def at(self, version: int) -> Snapshot:
-        return Snapshot(self.spark, self.location, version, **json.loads(self._versions.read_text(_file(version))))
+        listing = json.loads(self._versions.read_text(_file(version)))
+        stored = [StoredTable(Table(**item["table"]), item["folders"], item["patches"]) for item in listing["tables"]]
+        tables = {item.table.name: item for item in stored}
+        return Snapshot(self.spark, self.location, version, tables, listing["notes"])
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit what the block writes as one version, unless it raises or another writer got there first."""
-        base = self.latest()
-        contents = deepcopy({"folders": base.folders, "patches": base.patches, "notes": base.notes})
-        tx = Transaction(self.spark, Folder(self.spark, self.location).full_path(), base.version + 1, **contents)
+        base, location = self.latest(), Folder(self.spark, self.location).full_path()
+        tx = Transaction(self.spark, location, base.version + 1, deepcopy(base.tables), dict(base.notes))
         yield tx
-        tx.compact_scattered_tables()
-        self._versions.publish_text(_file(tx.version), json.dumps(contents, indent=1))
+        tx.merge_recent_folders()
+        listing = {"tables": [asdict(stored) for stored in tx.tables.values()], "notes": tx.notes}
+        self._versions.publish_text(_file(tx.version), json.dumps(listing, indent=1))
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The folders that were written before the last `keep_versions` versions and are in none of them."""
         oldest = self.latest().version - max(keep_versions, 1) + 1
         if oldest < 1:
             return []
+        # Folder names are unique and start with their version. Whole paths can be spelt in several ways.
         kept = self.at(oldest)
-        in_use = {path for paths in (*kept.folders.values(), *kept.patches.values()) for path in paths}
+        in_use = {basename(path) for stored in kept.tables.values() for path in kept.paths(stored.table)}
         written = Folder(self.spark, self.location).matching("tables/*/*")
-        return [path for path in written if path not in in_use and path.rpartition("/")[2] < f"{oldest:010d}"]
+        return [path for path in written if basename(path) not in in_use and basename(path) < f"{oldest:010d}"]
 
     def _last_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing years of them."""

@@ -51,7 +51,7 @@ def _mark_accepted(tx: Transaction, batch: Batch) -> None:
         key = entity.posted_key
         own = tallies.where(F.col("entity") == entity.posted_as)
         stamps = own.select(F.col("sage_id").alias(key), "last_accepted_at")
-        accepted = lookup(tx.read_matching(entity.staged, stamps, key), stamps, key, "inner")
+        accepted = tx.read(entity.staged, lambda rows: lookup(rows, stamps, key, "inner"))
         tx.upsert(entity.staged, as_synced(accepted, F.col("last_accepted_at")))
 
     side_by_side(tx.spark, lambda: for_each(tx.spark, mark, ENTITIES), lambda: tx.upsert(ACCEPTED_KEYS, tallies))

@@ -28,9 +28,11 @@ FEEDS = (*(entity.feed for entity in POSTED_ENTITIES), RESPONSES)
 PATIENCE_SECONDS = 3 * CYCLE_SECONDS
 
 _CHANGE = {"entity": "string", "change_seq": "bigint", "sage_id": "string", "changed_at": TIME}
-ALERTS = Table("undelivered_changes", _CHANGE, key=("entity", "change_seq"))
+ALERTS = Table("undelivered_changes", _CHANGE, key=("entity", "change_seq"), sorted_by=("changed_at",))
 _WAITING = Table("undecided_changes", _CHANGE)
-_ACCEPTANCE_TIMES = Table("acceptance_times", {"entity": "string", "sage_id": "string", "sent_at": TIME})
+_ACCEPTANCE_TIMES = Table(
+    "acceptance_times", {"entity": "string", "sage_id": "string", "sent_at": TIME}, sorted_by=("sent_at", "sage_id")
+)
 _KEY = ("entity", "sage_id")
 _CLOCK_NOTE = "latest request seen, in microseconds"
 
@@ -53,7 +55,7 @@ def _decide(tx: Transaction, batch: Batch, rules: Rules, patience_seconds: int)
     clock, newly_accepted = side_by_side(
         tx.spark,
         lambda: _advance_clock(tx, batch[RESPONSES]),
-        lambda: tx.read_folder(_ACCEPTANCE_TIMES, tx.append(_ACCEPTANCE_TIMES, acceptances(batch[RESPONSES]))),
+        lambda: tx.read_folders(_ACCEPTANCE_TIMES, tx.append(_ACCEPTANCE_TIMES, acceptances(batch[RESPONSES]))),
     )
     states = {
         "new": outbound_changes({entity: batch[entity.feed] for entity in POSTED_ENTITIES}, rules),

@@ -28,7 +28,9 @@ CHANGE_RATES = Table(
     key=("entity", "window_start"),
 )
 _WINDOWED_CHANGES = Table(
-    "windowed_changes", {"entity": "string", "window_start": TIME, "sage_id": "string", "change_seq": "bigint"}
+    "windowed_changes",
+    {"entity": "string", "window_start": TIME, "sage_id": "string", "change_seq": "bigint"},
+    sorted_by=("window_start", "change_seq"),
 )
 
 
@@ -48,7 +50,7 @@ def _recount_windows(tx: Transaction, batch: Batch, rules: Rules, window_seconds
     """Distinct counts cannot be added up, so each window that the batch touches is counted afresh."""
     changes = outbound_changes({entity: batch[entity.feed] for entity in POSTED_ENTITIES}, rules)
     windowed = changes.withColumn("window_start", F.window("changed_at", f"{window_seconds} seconds").start)
-    arrived = tx.read_folder(_WINDOWED_CHANGES, tx.append(_WINDOWED_CHANGES, windowed))
+    arrived = tx.read_folders(_WINDOWED_CHANGES, tx.append(_WINDOWED_CHANGES, windowed))
     recent = tx.read(_WINDOWED_CHANGES).where(F.col("window_start") >= earliest(arrived, "window_start"))
     rates = (
         having_key(recent, arrived, CHANGE_RATES.key)

@@ -1,8 +1,21 @@
 """Looking at how Spark runs a DataFrame."""
 
+import re
+
 from pyspark.sql import DataFrame
 
+_HAZARDS = {
+    "pairs all rows": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "Python by row or by group": r"BatchEvalPython|FlatMapGroups",
+    "window over a whole table": r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)",
+    "lookup that cannot be split": r"SortMergeJoin \[coalesce.*\n(?!.*- Sort .*\n.*- Exchange )",
+}
+
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text. After an action on `rows`, it shows what adaptive execution made of it."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def hazards(plan: str) -> list[str]:
+    return [name for name, pattern in _HAZARDS.items() if re.search(pattern, plan)]

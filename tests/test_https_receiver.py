@@ -13,9 +13,11 @@ class Wire:
     """Takes the place of the socket: keeps what is written, and replies with fixed bytes."""
 
     def __init__(self, status: int = 200, body: str = '{"success":true}'):
-        self.reply = f"HTTP/1.1 {status} Status\r\nLocation: https://elsewhere.example\r\n\r\n{body}".encode()
+        headers = f"Location: https://elsewhere.example\r\nContent-Length: {len(body.encode())}"
+        self.reply = f"HTTP/1.1 {status} Status\r\n{headers}\r\n\r\n{body}".encode()
         self.written = b""
         self.opened = []
+        self.closed = False
 
     def connect(self, host: str, port: int | None, timeout: float) -> HTTPSConnection:
         self.opened.append((host, port, timeout))
@@ -30,7 +32,7 @@ class Wire:
         return io.BytesIO(self.reply)
 
     def close(self) -> None:
-        pass
+        self.closed = True
 
 
 @pytest.fixture(autouse=True)
@@ -58,6 +60,21 @@ def test_redirect_or_error_is_returned_as_it_came(status):
     assert len(wire.opened) == 1
 
 
+def test_connection_is_kept_between_requests_and_dropped_after_a_timeout(monkeypatch):
+    wire = Wire()
+    receiver = HttpsReceiver("https://receiver.example", connect=wire.connect)
+    assert [receiver.post("/sync/customers", "[]").status for _ in range(3)] == [200] * 3
+    assert (len(wire.opened), wire.closed) == (1, False)
+
+    def time_out(_data: bytes):
+        raise TimeoutError
+
+    monkeypatch.setattr(wire, "sendall", time_out)
+    with pytest.raises(TimeoutError):
+        receiver.post("/sync/customers", "[]")
+    assert wire.closed
+
+
 def test_probe_asks_the_ping_route():
     wire = Wire()
     HttpsReceiver("https://receiver.example/api", connect=wire.connect).probe()

@@ -1,7 +1,6 @@
 """Every plan with an exact result against its SQL, on realistic, awkward and empty tables."""
 
 import importlib
-import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -9,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from ledgerflow.model.entities import CUSTOMERS, DUE_DATES, INVOICES
+from ledgerflow.operators.keyed import having_key, lacking_key
 from ledgerflow.plans import loading_sql
 from ledgerflow.plans.catalog import PLANS
 from tests.support.awkward import awkward_tables
-from tests.support.plans import physical_plan
+from tests.support.plans import hazards, physical_plan
 from tests.support.rows import write_folder
 from tests.support.sql import assert_same_rows, run_sql
 
@@ -97,11 +97,14 @@ def test_estimate_has_no_gaps_whatever_the_input(runs, name, dataset):
     assert result.select_dtypes("float").abs().lt(float("inf")).all(axis=None)
 
 
-def test_no_step_pairs_all_rows_or_runs_python_row_by_row(runs):
-    unscalable = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|FlatMapGroups")
-    assert [plan for plan in runs.physical_plans if unscalable.search(plan)] == []
+def test_no_step_of_any_plan_has_a_shape_that_fails_at_scale(runs):
+    assert {hazard: plan for plan in runs.physical_plans for hazard in hazards(plan)} == {}
 
 
-def test_no_step_has_a_window_over_a_whole_table(runs):
-    unpartitioned = re.compile(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)")
-    assert [plan for plan in runs.physical_plans if unpartitioned.search(plan)] == []
+def test_such_shapes_are_recognised(scattered):
+    rows = scattered.range(9).selectExpr("id", "id % 3 AS key")
+    assert hazards(physical_plan(rows.join(scattered.range(2)))) == ["pairs all rows"]
+    assert hazards(physical_plan(rows.selectExpr("row_number() OVER (ORDER BY id)"))) == ["window over a whole table"]
+    assert hazards(physical_plan(having_key(lacking_key(rows, rows.limit(1), "key"), rows, "key"))) == [
+        "lookup that cannot be split"
+    ]

@@ -77,17 +77,32 @@ def test_last_version_is_found_from_scratch(store):
         assert Store(store.spark, store.location).latest().notes == {"version": version}
 
 
-def test_scattered_table_is_compacted_and_its_old_folders_are_listed(store, monkeypatch):
+def test_many_small_writes_are_merged_without_rewriting_the_bulk(store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
-    for key in (1, 2, 3, 4):
+    with store.transaction() as tx:
+        bulk = tx.append(ITEMS, items(store, dict.fromkeys(range(5), "old")))
+    for key in (1, 2, 3):
         with store.transaction() as tx:
-            tx.upsert(ITEMS, items(store, {0: str(key), key: "new"}))
+            tx.append(ITEMS, items(store, {10 + key: "new"}))
+            tx.upsert(ITEMS, items(store, {0: str(key)}))
+            tx.delete(ITEMS, items(store, {key: None}))
     in_use = store.latest().paths(ITEMS)
-    assert len(in_use) == 2
-    assert contents(store.latest()) == [(0, "4"), (1, "new"), (2, "new"), (3, "new"), (4, "new")]
-    assert len(store.unused_folders(keep_versions=1)) == 3
-    assert not set(in_use) & set(store.unused_folders(keep_versions=1))
-    assert store.unused_folders(keep_versions=3) == []
+    assert (len(in_use), in_use[0]) == (4, bulk)
+    assert contents(store.latest()) == [(0, "3"), (4, "old"), (11, "new"), (12, "new"), (13, "new")]
+
+
+def test_folders_are_unused_once_no_kept_version_lists_them(store):
+    with store.transaction() as tx:
+        tx.append(OTHERS, items(store, {1: "red"}))
+        tx.append(ITEMS, items(store, {1: "red", 2: "red"}))
+        tx.upsert(ITEMS, items(store, {1: "blue"}))
+    with store.transaction() as tx:
+        tx.compact(ITEMS)
+    with store.transaction() as tx:
+        tx.append(ITEMS, items(store, {3: "grey"}))
+        assert sorted(store.unused_folders(keep_versions=1)) == sorted(store.at(1).paths(ITEMS))
+        assert store.unused_folders(keep_versions=2) == []
+    assert contents(store.latest()) == [(1, "blue"), (2, "red"), (3, "grey")]
 
 
 def test_table_without_a_key_cannot_be_patched(store):
