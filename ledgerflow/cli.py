@@ -8,7 +8,8 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from ledgerflow.delivery.queues import BATCH_SIZE, CYCLE_SECONDS
@@ -19,12 +20,12 @@ from ledgerflow.jobs.end_to_end import load_capture_deliver
 from ledgerflow.jobs.extract import RowCountError, extract
 from ledgerflow.jobs.state import adopt_staging, staging_of
 from ledgerflow.jobs.trace import deliver_to_service
-from ledgerflow.model.entities import DEFAULT_RULES, Rules
+from ledgerflow.model.entities import DEFAULT_RULES, ENTITIES, Rules
 from ledgerflow.plans.catalog import PLANS, summary
 from ledgerflow.reports.status import table_statistics
 from ledgerflow.session import build_session
 from ledgerflow.sources.data_folder import MissingColumnsError, read_feeds, read_sources
-from ledgerflow.sources.jdbc import Database
+from ledgerflow.sources.jdbc import DATABASE_TABLES, Database
 from ledgerflow.sources.store import Store
 from ledgerflow.streaming.capture import start_capture, start_sync, sync_once
 from ledgerflow.streaming.feeds import Subscription
@@ -67,7 +68,9 @@ def _run(args: argparse.Namespace) -> None:
 def _extract(args: argparse.Namespace) -> None:
     """Copy the accounting tables from the database into the data folder."""
     login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
-    extract(Database(build_session(), args.jdbc_url, login), args.data_dir, args.partitions).show()
+    staging = {entity.staged.name: name for entity, name in zip(ENTITIES, args.staging_tables, strict=False)}
+    database = Database(build_session(), args.jdbc_url, login, DATABASE_TABLES | staging)
+    extract(database, args.data_dir, args.partitions).show()
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -137,7 +140,8 @@ def _staged_store(args: argparse.Namespace) -> Store:
 
 
 def _rules(args: argparse.Namespace) -> Rules:
-    return Rules(args.account_prefix, args.cutoff, args.currency)
+    with _as_usage_error():
+        return Rules(args.account_prefix, args.cutoff, args.currency)
 
 
 def _subscription(args: argparse.Namespace, query: str) -> Subscription:
@@ -146,9 +150,21 @@ def _subscription(args: argparse.Namespace, query: str) -> Subscription:
 
 
 def _delivery(args: argparse.Namespace) -> Delivery:
+    with _as_usage_error():
+        return Delivery(
+            HttpsReceiver(args.url),
+            batch_size=args.batch_size,
+            whole_backlog=args.whole_backlog,
+            delete_after_sync=args.delete_after_sync,
+            connections=args.connections,
+            currency=args.currency,
+        )
+
+
+@contextmanager
+def _as_usage_error() -> Iterator[None]:
     try:
-        receiver = HttpsReceiver(args.url)
-        return Delivery(receiver, args.batch_size, args.whole_backlog, args.delete_after_sync, args.connections)
+        yield
     except ValueError as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
@@ -200,10 +216,18 @@ def _parser() -> argparse.ArgumentParser:
     extracting = add("extract", _extract, data)
     extracting.add_argument("--jdbc-url", required=True, help=f"login: {', '.join(LOGIN_VARIABLES.values())}")
     extracting.add_argument("--partitions", type=int, default=8, help="connections per table")
+    extracting.add_argument(
+        "--staging-tables",
+        nargs=3,
+        default=[],
+        metavar=("CUSTOMERS", "INVOICES", "DUE_DATES"),
+        help="also copy the staging tables that the database has kept so far",
+    )
     add("rebuild", _rebuild, data, store, rules)
     add("backfill", _backfill, data, store, rules)
     add("capture", _capture, data, store, rules, stream)
     delivering = add("deliver", _deliver, data, store, delivery)
+    delivering.add_argument("--currency", default=DEFAULT_RULES.currency)
     delivering.add_argument("--now", type=datetime.fromisoformat, help="stamp for accepted rows (default: UTC now)")
     syncing = add("sync", _sync, data, store, rules, stream, delivery)
     syncing.add_argument("--once", action="store_true", help="take one turn and stop")

@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from http.client import HTTPSConnection
+from http.client import HTTPException, HTTPSConnection
 from typing import NamedTuple, Protocol
 from urllib.parse import urlsplit
 
@@ -75,7 +75,7 @@ class HttpsReceiver:
             answer = self._request("GET", PING_ROUTE)
             self._connection.close()
             ready = 200 <= answer.status < 300 and json.loads(answer.body)["success"] is True
-        except Exception as error:
+        except (OSError, HTTPException, ValueError, KeyError, TypeError) as error:
             raise ReceiverUnavailableError(f"{self.base_url} gave no usable answer: {error!r}") from error
         if not ready:
             raise ReceiverUnavailableError(f"{self.base_url} is not ready (status {answer.status})")

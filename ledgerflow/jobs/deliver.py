@@ -23,7 +23,7 @@ from ledgerflow.delivery.receivers import Receiver
 from ledgerflow.functions.times import utc_now
 from ledgerflow.jobs.settle import record_requests, settle
 from ledgerflow.jobs.state import UNSETTLED_REQUESTS, highest, staging_of
-from ledgerflow.model.entities import POSTED_ENTITIES, Entity, Frames
+from ledgerflow.model.entities import DEFAULT_RULES, POSTED_ENTITIES, Entity, Frames
 from ledgerflow.model.tables import REQUEST_LOG
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.keyed import first_per_key
@@ -48,6 +48,8 @@ class Delivery:
     delete_after_sync: bool = False
     # The most requests under way at once. The default lets every core of a large cluster post.
     connections: int = 100_000
+    # Shown beside the pending amount in the statistics.
+    currency: str = DEFAULT_RULES.currency
 
     def __post_init__(self):
         if min(self.batch_size, self.connections) < 1:
@@ -86,10 +88,11 @@ def run_cycle(store: Store, delivery: Delivery, now: datetime | None = None) ->
 
     before, outcomes = side_by_side(
         store.spark,
-        lambda: _report_statistics("before", staging),
+        lambda: _report_statistics("before", staging, delivery.currency),
         lambda: _post_and_settle(store, delivery, now, [partial(messages, entity) for entity in POSTED_ENTITIES]),
     )
-    return CycleReport(before, outcomes, _report_statistics("after", staging_of(store.latest())))
+    after = _report_statistics("after", staging_of(store.latest()), delivery.currency)
+    return CycleReport(before, outcomes, after)
 
 
 def run_cycles(store: Store, delivery: Delivery, cycles: int, now: datetime | None = None) -> dict[str, Outcome]:
@@ -160,7 +163,7 @@ def _report_outcomes(requests: DataFrame) -> dict[str, Outcome]:
     return outcomes
 
 
-def _report_statistics(when: str, staging: Frames) -> Row:
-    statistics = sync_statistics(staging).first()
+def _report_statistics(when: str, staging: Frames, currency: str) -> Row:
+    statistics = sync_statistics(staging, currency).first()
     logger.info("Staging %s delivery: %s", when, statistics.asDict())
     return statistics

@@ -8,7 +8,7 @@ from ledgerflow.jobs.settle import editing
 from ledgerflow.jobs.state import keep_report
 from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, ENTITIES, INVOICES, Entity, Rules
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.keyed import having_key
+from ledgerflow.operators.keyed import having_key, lookup
 from ledgerflow.session import for_each
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store
@@ -16,7 +16,10 @@ from ledgerflow.staging.repairs import repeated_rows, stale_due_dates, stuck_fam
 
 
 def collapse_repeated_keys(store: Store) -> DataFrame:
-    """Keep only the last-staged row of each business key, pending unless every copy was delivered and agrees."""
+    """Keep only the last-staged row of each business key, pending unless every copy was delivered and agrees.
+
+    Returns each `dropped_id` with its key, and the id and the new flags of the row that was kept.
+    """
     with editing(store) as tx:
 
         def collapse(entity: Entity) -> DataFrame:
@@ -24,18 +27,17 @@ def collapse_repeated_keys(store: Store) -> DataFrame:
             kept, dropped = surviving_rows(repeated, entity), repeated.where("id <> kept_id")
             tx.upsert(entity.staged, kept)
             tx.delete(entity.staged, dropped)
-            dropped_ids = dropped.groupBy("kept_id").agg(F.sort_array(F.collect_list("id")).alias("dropped_ids"))
-            return kept.join(dropped_ids, "kept_id").select(
+            return lookup(dropped.select(F.col("id").alias("dropped_id"), "kept_id"), kept, "kept_id").select(
                 F.lit(entity.name).alias("entity"),
                 F.col(entity.staged_key).cast("string").alias("business_key"),
+                "dropped_id",
                 "kept_id",
-                "dropped_ids",
                 "conflicting",
                 "synced",
                 "sync_date",
             )
 
-        return keep_report(tx, "collapsed_keys", union_all(for_each(tx.spark, collapse, ENTITIES).values()))
+        return keep_report(tx, "dropped_copies", union_all(for_each(tx.spark, collapse, ENTITIES).values()))
 
 
 def requeue_stuck(store: Store) -> DataFrame:

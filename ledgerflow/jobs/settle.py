@@ -38,7 +38,8 @@ def apply_answers(tx: Transaction, log: DataFrame, now: datetime, delete_after_s
         else:
             tx.upsert(entity.staged, as_synced(rows, moment(now)))
 
-    for_each(tx.spark, settle_table, ENTITIES)
+    if not accepted.isEmpty():
+        for_each(tx.spark, settle_table, ENTITIES)
     return accepted
 
 

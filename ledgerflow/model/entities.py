@@ -32,6 +32,7 @@ MAX_DAYS_OVERDUE = 30
 DEFAULT_CREATOR = "SAGE"
 
 # The widths of staging's text columns, in characters.
+CURRENCY_WIDTH = 3
 KEY_WIDTH = 50
 LABEL_WIDTH = 100
 NAME_WIDTH = 255
@@ -45,6 +46,10 @@ class Rules:
     cutoff: date = date(2020, 1, 1)
     currency: str = "XOF"
 
+    def __post_init__(self):
+        if len(self.currency) > CURRENCY_WIDTH:
+            raise ValueError(f"A currency code has at most {CURRENCY_WIDTH} characters")
+
 
 DEFAULT_RULES = Rules()
 

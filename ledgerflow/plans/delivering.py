@@ -167,7 +167,7 @@ def end_to_end_sync(
     now: datetime = MONTH_END,
 ) -> DataFrame:
     """Build staging, catch up on the feeds and deliver the backlog. Returns staging's counts after each stage."""
-    delivery = Delivery(chosen_receiver(receiver, store_dir), whole_backlog=True)
+    delivery = Delivery(chosen_receiver(receiver, store_dir), whole_backlog=True, currency=rules.currency)
     store = open_store(spark, data_dir, store_dir, adopt=())
     sources, feeds = read_sources(spark, data_dir), read_feeds(spark, data_dir)
     return load_capture_deliver(store, sources, feeds, delivery, rules=rules, now=now)

@@ -73,7 +73,10 @@ def upsert_due_dates(
 
 def dedupe_staging(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Collapse keys that are staged more than once. Returns each such key with its kept and dropped ids."""
-    return repair.collapse_repeated_keys(open_store(spark, data_dir, store_dir))
+    dropped = repair.collapse_repeated_keys(open_store(spark, data_dir, store_dir))
+    key, outcome = ["entity", "business_key", "kept_id"], ["conflicting", "synced", "sync_date"]
+    listed = dropped.groupBy(*key, *outcome).agg(F.sort_array(F.collect_list("dropped_id")).alias("dropped_ids"))
+    return listed.select(*key, "dropped_ids", *outcome)
 
 
 def requeue_stuck_invoices(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def continuous_sync(
     """
     store = open_store(spark, data_dir, None)
     before = store.latest()
-    delivery = Delivery(RehearsalReceiver(), whole_backlog=True)
+    delivery = Delivery(RehearsalReceiver(), whole_backlog=True, currency=rules.currency)
     for subscription, now in zip(arriving_waves(spark, data_dir, capture.FEEDS, turns[:-1]), turns, strict=True):
         capture.sync_once(store, subscription, delivery, rules, now)
     return _with_old_ids(before, store.latest())

@@ -24,7 +24,7 @@ type Batch = Mapping[Table, DataFrame]
 class Subscription:
     """Where a streaming job finds new files, where it saves its progress, and how often it looks."""
 
-    # Holds one folder of Parquet files per feed, called `<feed>.parquet`.
+    # A data folder, to whose feeds another system adds complete Parquet files.
     feed_dir: str
     progress_dir: str
     # Without an interval, a job takes what has arrived and stops.
@@ -35,12 +35,14 @@ class Subscription:
         return replace(self, interval_seconds=interval_seconds)
 
     def read(self, spark: SparkSession, feed: Table) -> DataFrame:
-        path = table_path(self.feed_dir, feed)
-        Folder(spark, path).create()
-        reader = spark.readStream.schema(feed.ddl)
+        folder = Folder(spark, table_path(self.feed_dir, feed))
+        if not folder.exists():
+            folder.create()
+        reader = spark.readStream.schema(feed.ddl).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(path)
+        # A plain path would have to be a folder. Written as a pattern, it may be a single file too.
+        return reader.parquet(f"{self.feed_dir}/{{{feed.name}.parquet}}")
 
     def read_together(self, spark: SparkSession, feeds: Sequence[Table]) -> DataFrame:
         """Several feeds as one stream with a `feed` column, so that one query is the store's only writer."""

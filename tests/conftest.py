@@ -9,8 +9,9 @@ from ledgerflow.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
-# The tests run thousands of tiny Spark jobs, which gain nothing from the JVM's optimising compiler.
+# The tests run thousands of tiny Spark jobs, which gain nothing from large buffers or the optimising compiler.
 TEST_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -4,6 +4,7 @@ import time
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,7 +35,7 @@ from tests.support.rows import (
     response,
     values,
 )
-from tests.support.stores import stage, staged, stopping_at_commit
+from tests.support.stores import Stopped, stage, staged, stopping_at_commit
 
 
 @pytest.fixture
@@ -110,6 +111,30 @@ def test_service_retries_while_idle_and_posts_a_change_made_during_a_delivery(st
     assert staged(store, CUSTOMERS, "sage_id", "sync_date") == [("4110", None), ("411A", after(1))]
 
 
+@pytest.mark.parametrize("turns_before_the_stop", [0, 1])
+def test_service_carries_on_after_a_stop(store, subscription, tmp_path, turns_before_the_stop):
+    stage(store)
+    receiver = RecordingReceiver(tmp_path / "received")
+
+    def run_service(turns: int) -> None:
+        clock = Mock(side_effect=[*[NOON] * turns, Stopped])
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            start_sync(store, subscription.every(0.1), Delivery(receiver), clock=clock).awaitTermination(300)
+
+    add_file(subscription.feed_dir, ACCOUNT_CHANGES, change(1, account("411A")))
+    run_service(turns_before_the_stop)
+    add_file(subscription.feed_dir, ACCOUNT_CHANGES, change(2, account("411B")))
+    run_service(2)
+    assert [keys for _, keys in receiver.keys()] == [["411A"], ["411B"]]
+
+
+def test_feed_may_be_a_single_file(spark, tmp_path):
+    pq.write_table(arrow_table(ENTRY_CHANGES, [change(1, entry(1, "F1"))]), tmp_path / "entry_changes.parquet")
+    subscription, archive = Subscription(str(tmp_path), str(tmp_path / "progress")), str(tmp_path / "archive")
+    start_landing(spark, subscription, DUE_DATES, archive).awaitTermination()
+    assert values(read_landed(spark, DUE_DATES, archive), "change_seq") == [1]
+
+
 def test_landing_stores_each_change_once_under_its_own_day(spark, subscription, tmp_path):
     archive = tmp_path / "archive"
     first, late = change(2, entry(None, "F1")), change(1, entry(1, "F1"), at=NOON - timedelta(days=400), arrived=NOON)
