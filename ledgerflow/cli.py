@@ -15,11 +15,10 @@ from datetime import date, datetime
 from ledgerflow.delivery.queues import BATCH_SIZE, CYCLE_SECONDS
 from ledgerflow.delivery.receivers import API_KEY_VARIABLE, HttpsReceiver, ReceiverUnavailableError
 from ledgerflow.jobs import load, repair
-from ledgerflow.jobs.deliver import Delivery
+from ledgerflow.jobs.deliver import Delivery, probe_and_deliver
 from ledgerflow.jobs.end_to_end import load_capture_deliver
 from ledgerflow.jobs.extract import RowCountError, extract
 from ledgerflow.jobs.state import adopt_staging, staging_of
-from ledgerflow.jobs.trace import deliver_to_service
 from ledgerflow.model.entities import DEFAULT_RULES, ENTITIES, Rules
 from ledgerflow.plans.catalog import PLANS, summary
 from ledgerflow.reports.status import table_statistics
@@ -95,7 +94,7 @@ def _capture(args: argparse.Namespace) -> None:
 def _deliver(args: argparse.Namespace) -> None:
     """Run one delivery cycle."""
     delivery = _delivery(args)
-    deliver_to_service(_staged_store(args), delivery, args.now).show(truncate=60)
+    probe_and_deliver(_staged_store(args), delivery, args.now).show(truncate=60)
 
 
 def _sync(args: argparse.Namespace) -> None:

@@ -23,6 +23,7 @@ from ledgerflow.delivery.receivers import Receiver
 from ledgerflow.functions.times import utc_now
 from ledgerflow.jobs.settle import record_requests, settle
 from ledgerflow.jobs.state import UNSETTLED_REQUESTS, highest, staging_of
+from ledgerflow.jobs.trace import tracing
 from ledgerflow.model.entities import DEFAULT_RULES, POSTED_ENTITIES, Entity, Frames
 from ledgerflow.model.tables import REQUEST_LOG
 from ledgerflow.operators.frames import union_all
@@ -95,6 +96,12 @@ def run_cycle(store: Store, delivery: Delivery, now: datetime | None = None) ->
     return CycleReport(before, outcomes, after)
 
 
+def probe_and_deliver(store: Store, delivery: Delivery, now: datetime | None = None) -> DataFrame:
+    """Run one cycle if the receiver confirms that it is ready, and return what came of each request."""
+    delivery.receiver.probe()
+    return tracing(store, lambda: run_cycle(store, delivery, now)).outcomes()
+
+
 def run_cycles(store: Store, delivery: Delivery, cycles: int, now: datetime | None = None) -> dict[str, Outcome]:
     """Run one-batch cycles back to back, posting just what that many calls of `run_cycle` would.
 

@@ -33,7 +33,10 @@ class BackfillReport(NamedTuple):
 
 
 def rebuild(store: Store, sources: Frames, rules: Rules = DEFAULT_RULES) -> None:
-    """Replace staging by a fresh load. Until the load is complete, readers see the old tables."""
+    """Replace staging by a fresh load. Until the load is complete, readers see the old tables.
+
+    Changes that were captured before are not applied again, so `sources` should be a new extract.
+    """
     with editing(store) as tx:
         create_staging(tx)
         load_new_rows(tx, sources, rules)
@@ -70,14 +73,18 @@ def load_new_rows(tx: Transaction, sources: Frames, rules: Rules = DEFAULT_RULES
     screened = {entity: screen_backfill(sources[entity], tx.read(entity.staged), entity, rules) for entity in sources}
     added = dict.fromkeys(ENTITIES, 0)
 
-    def load(*entities: Entity) -> None:
-        for entity in filter(screened.__contains__, entities):
-            rows = screened[entity].admitted
-            if entity is DUE_DATES:
-                rows = loadable_due_dates(rows, tx.read(INVOICES.staged))
-            added[entity] = insert_rows(tx, entity, rows)
+    def load(entity: Entity) -> None:
+        if entity not in screened:
+            return
+        rows = screened[entity].admitted
+        if entity is DUE_DATES:
+            rows = loadable_due_dates(rows, tx.read(INVOICES.staged))
+        added[entity] = insert_rows(tx, entity, rows)
+
+    def load_invoices_then_their_due_dates() -> None:
+        load(INVOICES)
+        load(DUE_DATES)
 
     quarantines = [partial(tx.replace, refused_rows_table(entity), rows.refused) for entity, rows in screened.items()]
-    # Due dates wait for the invoices, since those of an invoice added in this run belong in it too.
-    side_by_side(tx.spark, partial(load, INVOICES, DUE_DATES), partial(load, CUSTOMERS), *quarantines)
+    side_by_side(tx.spark, load_invoices_then_their_due_dates, partial(load, CUSTOMERS), *quarantines)
     return added

@@ -2,14 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.delivery.answers import acceptances, accepted_keys, with_accepted_flag, with_answers
 from ledgerflow.functions.flags import is_pending
-from ledgerflow.jobs.deliver import Delivery, run_cycle
 from ledgerflow.jobs.settle import settle
 from ledgerflow.jobs.state import staging_of
 from ledgerflow.model.entities import DUE_DATES, ENTITIES
@@ -80,12 +78,6 @@ class DeliveryTrace:
         return self.with_accepted(posted.withColumn("posted_as", F.col("entity"))).drop("posted_as")
 
 
-def deliver_to_service(store: Store, delivery: Delivery, now: datetime | None = None) -> DataFrame:
-    """Probe the receiver, run one cycle if it is ready, and return what came of each request."""
-    delivery.receiver.probe()
-    return tracing(store, lambda: run_cycle(store, delivery, now)).outcomes()
-
-
 def tracing(store: Store, deliver: Callable[[], object]) -> DeliveryTrace:
     """Run `deliver` and trace what it did. Answers left over from an earlier run are applied beforehand."""
     settle(store)

@@ -1,13 +1,13 @@
 """Raising an alert for each change that the receiver has not accepted in time.
 
-A change waits until the request log has passed its deadline, and becomes an alert if no acceptance
-fell in its period. The log may be late too, so an alert is withdrawn if such an acceptance turns up.
+A change waits until a row of any feed arrives after its deadline, so alerts come even while the sender
+is down and logs nothing. It then becomes an alert if no acceptance fell in its period. The request log
+may be late too, so an alert is withdrawn if such an acceptance still turns up.
 """
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from ledgerflow.session import side_by_side
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store, Transaction
 from ledgerflow.staging.changes import outbound_changes
-from ledgerflow.streaming.feeds import Batch, Subscription, apply_batches
+from ledgerflow.streaming.feeds import Batch, Subscription, apply_batches, arrival_times
 
 FEEDS = (*(entity.feed for entity in POSTED_ENTITIES), RESPONSES)
 PATIENCE_SECONDS = 3 * CYCLE_SECONDS
@@ -34,7 +34,7 @@ _ACCEPTANCE_TIMES = Table(
     "acceptance_times", {"entity": "string", "sage_id": "string", "sent_at": TIME}, sorted_by=("sent_at", "sage_id")
 )
 _KEY = ("entity", "sage_id")
-_CLOCK_NOTE = "latest request seen, in microseconds"
+_CLOCK_NOTE = "latest arrival seen, in microseconds"
 
 
 def start_alerting(
@@ -54,7 +54,7 @@ def close_alerting(store: Store) -> None:
 def _decide(tx: Transaction, batch: Batch, rules: Rules, patience_seconds: int) -> None:
     clock, newly_accepted = side_by_side(
         tx.spark,
-        lambda: _advance_clock(tx, batch[RESPONSES]),
+        lambda: _advance_clock(tx, batch),
         lambda: tx.read_folders(_ACCEPTANCE_TIMES, tx.append(_ACCEPTANCE_TIMES, acceptances(batch[RESPONSES]))),
     )
     states = {
@@ -84,7 +84,7 @@ def _decide(tx: Transaction, batch: Batch, rules: Rules, patience_seconds: int)
     side_by_side(tx.spark, revise_alerts, lambda: tx.replace(_WAITING, still_waiting))
 
 
-def _advance_clock(tx: Transaction, requests: DataFrame) -> int | None:
-    seen = [tx.notes.get(_CLOCK_NOTE), requests.agg(F.max(micros("sent_at"))).first()[0]]
+def _advance_clock(tx: Transaction, batch: Batch) -> int | None:
+    seen = [tx.notes.get(_CLOCK_NOTE), arrival_times(batch).agg(F.max(micros("arrival"))).first()[0]]
     tx.notes[_CLOCK_NOTE] = max((time for time in seen if time is not None), default=None)
     return tx.notes[_CLOCK_NOTE]

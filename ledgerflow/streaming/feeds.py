@@ -4,13 +4,13 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.jobs.settle import editing
-from ledgerflow.model.tables import Table
-from ledgerflow.operators.frames import union_labelled
+from ledgerflow.model.tables import RESPONSES, Table
+from ledgerflow.operators.frames import union_all, union_labelled
 from ledgerflow.sources.data_folder import table_path
 from ledgerflow.sources.folders import Folder
 from ledgerflow.sources.scratch import materialize, scratch_scope
@@ -20,6 +20,14 @@ from ledgerflow.sources.store import Store, Transaction
 type Batch = Mapping[Table, DataFrame]
 
 
+def arrival(feed: Table) -> Column:
+    return F.col("sent_at" if feed == RESPONSES else "arrived_at")
+
+
+def arrival_times(batch: Batch) -> DataFrame:
+    return union_all(rows.select(arrival(feed).alias("arrival")) for feed, rows in batch.items())
+
+
 @dataclass(frozen=True)
 class Subscription:
     """Where a streaming job finds new files, where it saves its progress, and how often it looks."""

@@ -5,17 +5,16 @@ from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.times import moment
-from ledgerflow.model.tables import RESPONSES, Table
-from ledgerflow.operators.frames import union_all
+from ledgerflow.model.tables import Table
 from ledgerflow.session import for_each
 from ledgerflow.sources.data_folder import read_table, table_path
 from ledgerflow.sources.scratch import new_folder
-from ledgerflow.streaming.feeds import Subscription
+from ledgerflow.streaming.feeds import Subscription, arrival, arrival_times
 
 WAVES = 3
 
@@ -42,9 +41,9 @@ def arriving_waves(
     def land(start: datetime | None, end: datetime | None, feed: Table) -> None:
         rows = read_table(spark, archive_dir, feed)
         if start:
-            rows = rows.where(_arrival(feed) >= moment(start))
+            rows = rows.where(arrival(feed) >= moment(start))
         if end:
-            rows = rows.where(_arrival(feed) < moment(end))
+            rows = rows.where(arrival(feed) < moment(end))
         rows.write.mode("append").parquet(table_path(subscription.feed_dir, feed))
 
     for start, end in pairwise([None, *cuts, None]):
@@ -52,11 +51,7 @@ def arriving_waves(
         yield subscription
 
 
-def _arrival(feed: Table) -> Column:
-    return F.col("sent_at" if feed == RESPONSES else "arrived_at")
-
-
 def _even_cuts(spark: SparkSession, archive_dir: str, feeds: Sequence[Table], waves: int) -> list[datetime]:
-    arrivals = union_all(read_table(spark, archive_dir, feed).select(_arrival(feed).alias("at")) for feed in feeds)
-    first, last = arrivals.agg(F.min("at"), F.max("at")).first()
+    arrivals = arrival_times({feed: read_table(spark, archive_dir, feed) for feed in feeds})
+    first, last = arrivals.agg(F.min("arrival"), F.max("arrival")).first()
     return [] if first == last else [first + (last - first) * wave / waves for wave in range(1, waves)]

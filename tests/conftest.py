@@ -17,12 +17,13 @@ TEST_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.ui.explainMode": "simple",
+    "spark.stage.maxConsecutiveAttempts": "100",
 }
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session that retries a failed task once, as a cluster would."""
+    """A session that retries failed tasks and stages, as a cluster would."""
     session = build_session("local[*, 2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -206,3 +206,10 @@ def test_alert_waits_for_its_deadline_and_is_withdrawn_by_a_late_answer(store, s
     assert alerts_after(changes, [response(3, "customers", {"411A": "created"}, at=after(900))]) == [2]
     close_alerting(store)
     assert values(store.latest().read(ALERTS), "change_seq") == [2, 3]
+
+
+def test_alerts_come_while_no_request_is_logged_at_all(store, subscription):
+    changes = [change(1, account("411A")), change(2, account("411B"), at=after(901))]
+    add_file(subscription.feed_dir, ACCOUNT_CHANGES, *changes)
+    start_alerting(store, subscription).awaitTermination()
+    assert values(store.latest().read(ALERTS), "change_seq") == [1]
