@@ -18,10 +18,10 @@ CREATED = "created"
 UPDATED = "updated"
 PARTIALLY_UPDATED = "partially_updated"
 
-_ANSWER_FIELDS = """
-    success: boolean,
-    data: struct<imported: bigint, updated: bigint, processed: array<struct<sage_id: string, status: string>>>
-"""
+_ITEMS = "array<struct<sage_id: string, status: string>>"
+_ANSWER_FIELDS = f"success: boolean, data: struct<imported: bigint, updated: bigint, processed: {_ITEMS}>"
+# One item that is not an object voids the whole list in the fast parser. The slower one voids only that item.
+_PROCESSED = f"coalesce(answer.data.processed, try_variant_get(try_parse_json(body), '$.data.processed', '{_ITEMS}'))"
 
 
 def with_answers(log: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def with_answers(log: DataFrame) -> DataFrame:
         "answer.success IS TRUE AS succeeded",
         "coalesce(CASE WHEN answer.success THEN answer.data.imported END, 0) AS imported",
         "coalesce(CASE WHEN answer.success THEN answer.data.updated END, 0) AS updated",
-        "coalesce(CASE WHEN answer.success THEN answer.data.processed END, array()) AS processed",
+        f"coalesce(CASE WHEN answer.success THEN {_PROCESSED} END, array()) AS processed",
     )
 
 

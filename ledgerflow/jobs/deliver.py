@@ -6,13 +6,13 @@ posting is run again, so delivery is at least once.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.delivery.answers import acceptances, with_answers
@@ -31,11 +31,14 @@ from ledgerflow.operators.keyed import first_per_key
 from ledgerflow.operators.ordered import numbered
 from ledgerflow.reports.status import sync_statistics
 from ledgerflow.session import for_each, side_by_side
-from ledgerflow.sources.scratch import materialize
+from ledgerflow.sources.scratch import materialize, materialize_in_portions
 from ledgerflow.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+# How many files of encoded messages each connection works through between two commits of the log.
+_FILES_PER_SENDER = 4
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -47,15 +50,18 @@ class Delivery:
     whole_backlog: bool = False
     # Remove accepted rows from staging, rather than marking them as synced.
     delete_after_sync: bool = False
-    # The most requests under way at once. The default lets every core of a large cluster post.
-    connections: int = 100_000
+    # The most requests under way at once; by default one per executor core.
+    connections: int | None = None
     # Shown beside the pending amount in the statistics.
     currency: str = DEFAULT_RULES.currency
 
     def __post_init__(self):
-        if min(self.batch_size, self.connections) < 1:
+        if self.batch_size < 1 or (self.connections is not None and self.connections < 1):
             raise ValueError("batch_size and connections must be at least 1")
 
+    def senders(self, spark: SparkSession) -> int:
+        return self.connections or spark.sparkContext.defaultParallelism
+
 
 class Outcome(NamedTuple):
     """What came of one entity's requests. `imported` and `updated` are the receiver's own counts."""
@@ -83,14 +89,13 @@ def run_cycle(store: Store, delivery: Delivery, now: datetime | None = None) ->
     settle(store)
     staging = staging_of(store.latest())
 
-    def messages(entity: Entity) -> DataFrame:
-        rows = backlog(staging, entity) if delivery.whole_backlog else next_batch(staging, entity, delivery.batch_size)
-        return as_messages(rows, entity)
+    def deliver() -> dict[str, Outcome]:
+        portions = for_each(store.spark, partial(_portions, staging, delivery), POSTED_ENTITIES)
+        in_order = [messages for entity in POSTED_ENTITIES for messages in portions[entity]]
+        return _post_and_settle(store, delivery, now, in_order, len(in_order))
 
     before, outcomes = side_by_side(
-        store.spark,
-        lambda: _report_statistics("before", staging, delivery.currency),
-        lambda: _post_and_settle(store, delivery, now, [partial(messages, entity) for entity in POSTED_ENTITIES]),
+        store.spark, partial(_report_statistics, "before", staging, delivery.currency), deliver
     )
     after = _report_statistics("after", staging_of(store.latest()), delivery.currency)
     return CycleReport(before, outcomes, after)
@@ -126,20 +131,31 @@ def run_cycles(store: Store, delivery: Delivery, cycles: int, now: datetime | No
         waiting = reachable.join(accepted, ["entity", "sage_id"], "left_anti").coalesce(1)
         return first_per_key(waiting, "entity", ["place"], delivery.batch_size).sortWithinPartitions("entity", "place")
 
-    return _post_and_settle(store, delivery, now, [next_messages] * cycles)
+    return _post_and_settle(store, delivery, now, (next_messages() for _ in range(cycles)), cycles)
+
+
+def _portions(staging: Frames, delivery: Delivery, entity: Entity) -> list[DataFrame]:
+    """An entity's messages for this cycle, in the portions that are posted and logged one after another.
+
+    A backlog is encoded first, by the whole cluster, however few connections may post it. Portions limit
+    what is posted again after a lost task or a stop.
+    """
+    if not delivery.whole_backlog:
+        return [as_messages(next_batch(staging, entity, delivery.batch_size), entity)]
+    messages = as_messages(backlog(staging, entity), entity)
+    return materialize_in_portions(messages, files=_FILES_PER_SENDER * delivery.senders(messages.sparkSession))
 
 
 def _post_and_settle(
-    store: Store, delivery: Delivery, now: datetime | None, steps: Sequence[Callable[[], DataFrame]]
+    store: Store, delivery: Delivery, now: datetime | None, portions: Iterable[DataFrame], count: int
 ) -> dict[str, Outcome]:
-    """Post the messages of each step in turn, committing its requests to the log, and then apply the answers."""
+    """Post `count` portions of messages in turn, committing each one's requests to the log, then apply the answers."""
     last_request_id = highest(store.latest(), REQUEST_LOG, "request_id")
-    for number, messages_of_step in enumerate(steps, start=1):
-        requests = post_messages(messages_of_step(), delivery.receiver, delivery.batch_size, delivery.connections)
-        # The steps' ids interleave, so none has to know how many requests another makes.
-        request_id = F.col("request_id") * len(steps) + (last_request_id + number)
+    for number, messages in enumerate(portions, start=1):
+        requests = post_messages(messages, delivery.receiver, delivery.batch_size, delivery.senders(store.spark))
+        # The portions' ids interleave, so none has to know how many requests another makes.
+        log = requests.withColumn("request_id", F.col("request_id") * count + (last_request_id + number))
         with store.transaction() as tx:
-            log = requests.withColumn("request_id", request_id)
             record_requests(tx, log, now or utc_now(), delivery.delete_after_sync)
     posted = store.latest().read(UNSETTLED_REQUESTS)
     outcomes, _ = side_by_side(store.spark, lambda: _report_outcomes(posted), lambda: settle(store))

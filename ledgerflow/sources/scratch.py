@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_portions(rows: DataFrame, files: int) -> list[DataFrame]:
+    """Materialise `rows` and return them in portions of that many files, none of which reads another's."""
+    paths = sorted(unquote(uri) for uri in materialize(rows).inputFiles())
+    return [rows.sparkSession.read.schema(rows.schema).parquet(*portion) for portion in batched(paths, files)]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard what the block materialises when it ends, so that a long-running service does not fill the disk."""

@@ -133,7 +133,7 @@ class _Dice(random.Random):
         listed = [key for key in sent if self.random() < 0.9] + self.choice([[], [], [None], [self.choice(keys)]])
         processed = [{"sage_id": key, "status": self.choice(STATUSES), "more": [1]} for key in listed]
         created = sum(item["status"] == "created" for item in processed)
-        processed += self.choice([[], [], [{}], [None]])
+        processed += self.choice([[], [], [{}], [None], ["stray", 5]])
         data = self.with_nulls(imported=created, updated=self.randrange(2), processed=processed)
         answer = self.with_nulls(success=self.choice([True] * 12 + [False, "true"]), data=data)
         body = json.dumps(answer, indent=self.choice([None, 1]))

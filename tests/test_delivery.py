@@ -98,7 +98,7 @@ def test_failed_request_is_logged_and_its_rows_go_again(store, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("connections", [100, 1])
+@pytest.mark.parametrize("connections", [None, 1])
 def test_backlog_goes_once_in_small_requests_customers_first(scattered, tmp_path, receiver, connections):
     store, numbers = Store(scattered, str(tmp_path / "store")), range(40)
     stage(
@@ -116,6 +116,19 @@ def test_backlog_goes_once_in_small_requests_customers_first(scattered, tmp_path
     assert len(set(values(store.latest().read(REQUEST_LOG), "request_id"))) == len(batches)
 
 
+def test_backlog_stopped_half_way_repeats_only_the_portion_it_was_posting(spark, tmp_path, receiver):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    store, keys = Store(session, str(tmp_path / "store")), [f"411{letter}" for letter in "ABCDEFGHIJ"]
+    stage(store, [customer(number, key) for number, key in enumerate(keys)])
+    delivery = Delivery(receiver, whole_backlog=True, connections=1)
+    with stopping_at_commit(2):
+        run_cycle(store, delivery)
+    run_cycle(store, delivery)
+    logged, unlogged, *after_restart = (sorted(batch) for _, batch in receiver.keys())
+    assert (logged, unlogged, sorted(sum(after_restart, []))) == (keys[:4], keys[4:8], keys[4:])
+
+
 def test_lost_task_is_run_again(store, tmp_path):
     stage_one_of_each(store)
     receiver = DyingReceiver(tmp_path / "received")
