@@ -140,7 +140,7 @@ def captured(name: str, state: str, among: str = "true", applied_if: str = "true
 
 
 def delivered(name: str, state: str, stamp: str = "2025-10-01") -> str:
-    """`state` after its whole backlog went to the rehearsal receiver, with the column `posted`."""
+    """`state` after its whole backlog went to the rehearsal receiver, with the columns `posted` and `accepted`."""
     return f"""
 {name}_keys AS (
     SELECT *, count(DISTINCT entity) FILTER (synced IS NOT TRUE) OVER (PARTITION BY route, sage_id)
@@ -148,7 +148,7 @@ def delivered(name: str, state: str, stamp: str = "2025-10-01") -> str:
     FROM {state}
 ), {name} AS (
     SELECT entity, route, id, business_key, sage_id, amount, key_posted AND k.synced IS NOT TRUE AS posted,
-           if(key_posted AND {IS_ACCEPTABLE}, true, k.synced) AS synced,
-           if(key_posted AND {IS_ACCEPTABLE}, TIMESTAMP '{stamp}', k.sync_date) AS sync_date
+           key_posted AND {IS_ACCEPTABLE} AS accepted, if(accepted, true, k.synced) AS synced,
+           if(accepted, TIMESTAMP '{stamp}', k.sync_date) AS sync_date
     FROM {name}_keys k
 )"""

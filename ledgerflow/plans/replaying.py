@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.delivery.receivers import RehearsalReceiver
+from ledgerflow.delivery.queues import BATCH_SIZE
+from ledgerflow.delivery.receivers import Receiver
 from ledgerflow.jobs.deliver import Delivery
 from ledgerflow.jobs.state import last_id
 from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, ENTITIES, INVOICES, Rules
-from ledgerflow.plans.common import MID_MONTH, MONTH_END, open_store, staged_rows
+from ledgerflow.plans.common import MID_MONTH, MONTH_END, chosen_receiver, open_store, staged_rows
 from ledgerflow.session import for_each
 from ledgerflow.sources.scratch import new_folder
 from ledgerflow.sources.store import Snapshot
@@ -38,21 +39,34 @@ def continuous_sync(
     spark: SparkSession,
     data_dir: str,
     *,
+    store_dir: str | None = None,
+    receiver: Receiver | None = None,
+    batch_size: int = BATCH_SIZE,
+    delete_after_sync: bool = False,
     turns: Sequence[datetime] = (MID_MONTH, MONTH_END),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Rehearse the sync service: at each turn, restart it, capture what has arrived and deliver the backlog.
+    """Replay the sync service: at each turn, restart it, capture what has arrived and deliver the backlog.
 
     The last turn takes all that is left of the feeds. Returns the same columns as `capture_changes`.
+    On live feeds, `streaming.capture.start_sync` takes such turns at an interval.
     """
-    store = open_store(spark, data_dir, None)
+    receiver = chosen_receiver(receiver, store_dir)
+    delivery = Delivery(
+        receiver, batch_size, whole_backlog=True, delete_after_sync=delete_after_sync, currency=rules.currency
+    )
+    store = open_store(spark, data_dir, store_dir)
     before = store.latest()
-    delivery = Delivery(RehearsalReceiver(), whole_backlog=True, currency=rules.currency)
     for subscription, now in zip(arriving_waves(spark, data_dir, capture.FEEDS, turns[:-1]), turns, strict=True):
         capture.sync_once(store, subscription, delivery, rules, now)
     return _with_old_ids(before, store.latest())
 
 
+def continuous_sync_delete_mode(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replay the sync service in delete mode, where only a newer change may bring a delivered row back."""
+    return continuous_sync(spark, data_dir, delete_after_sync=True, rules=rules)
+
+
 def stream_ingest_changes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:

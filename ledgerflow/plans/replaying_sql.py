@@ -16,15 +16,23 @@ _FINAL_ROWS = "SELECT entity, business_key, id AS old_id, amount, synced, sync_d
 
 CAPTURE_CHANGES = f"""WITH {STAGED}, {COUNTED_CHANGES}, {captured("afterwards", "staged")} {_FINAL_ROWS}"""
 
-CONTINUOUS_SYNC = f"""
+
+def _two_turns(stays: str) -> str:
+    return f"""
 WITH {STAGED}, {COUNTED_CHANGES},
 {captured("first_wave", "staged", among="arrived_at < TIMESTAMP '2025-09-16'")},
 {delivered("first_delivery", "first_wave", "2025-09-16")},
-{captured("second_wave", "first_delivery", applied_if="arrived_at >= TIMESTAMP '2025-09-16'")},
-{delivered("afterwards", "second_wave", "2025-10-01")}
+in_between AS (FROM first_delivery WHERE {stays}),
+{captured("second_wave", "in_between", applied_if="arrived_at >= TIMESTAMP '2025-09-16'")},
+{delivered("second_delivery", "second_wave", "2025-10-01")},
+afterwards AS (FROM second_delivery WHERE {stays})
 {_FINAL_ROWS}
 """
 
+
+CONTINUOUS_SYNC = _two_turns(stays="true")
+CONTINUOUS_SYNC_DELETE_MODE = _two_turns(stays="NOT accepted")
+
 STREAM_INGEST_CHANGES = """
 SELECT changed_at::DATE AS change_day, count(*) AS changes, min(change_seq) AS first_seq, max(change_seq) AS last_seq,
        count(*) FILTER (arrived_at > changed_at + INTERVAL 300 SECOND) AS late_changes,

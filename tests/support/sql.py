@@ -1,6 +1,7 @@
 """Comparing a Spark result with a DuckDB statement over the same data folder."""
 
 from collections import Counter
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -10,11 +11,17 @@ from ledgerflow.model.tables import INPUT_TABLES
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
-        return database.sql(statement).to_arrow_table()
+    return _database(data_dir).cursor().sql(statement).to_arrow_table()
+
+
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for table in INPUT_TABLES:
+        path = Path(data_dir, f"{table.name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+    return database
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
