@@ -32,14 +32,18 @@ def apply_answers(tx: Transaction, log: DataFrame, now: datetime, delete_after_s
 
     def settle_table(entity: Entity) -> None:
         keys = accepted.where(F.col("entity") == entity.posted_as)
-        rows = tx.read_matching(entity.staged, keys, entity.posted_key, "sage_id")
+        lowest, highest = keys.agg(F.min("sage_id"), F.max("sage_id")).first()
+        if lowest is None:
+            return
+        # One batch's keys tend to lie close together, and their range lets the scan skip most files.
+        in_range = F.col(entity.posted_key).between(F.lit(lowest), F.lit(highest))
+        rows = tx.read_matching(entity.staged, keys, entity.posted_key, "sage_id").where(in_range)
         if delete_after_sync:
             tx.delete(entity.staged, rows)
         else:
             tx.upsert(entity.staged, as_synced(rows, moment(now)))
 
-    if not accepted.isEmpty():
-        for_each(tx.spark, settle_table, ENTITIES)
+    for_each(tx.spark, settle_table, ENTITIES)
     return accepted
 
 

@@ -95,14 +95,15 @@ ENTRY_CHANGES = Table("entry_changes", {**_CHANGE, **ENTRIES.columns})
 BOOKKEEPING_COLUMNS = ("id", "synced", "sync_date")
 
 
-def _staging_table(name: str, business_columns: Mapping[str, str]) -> Table:
+def _staging_table(name: str, looked_up_by: str, business_columns: Mapping[str, str]) -> Table:
     columns = {"id": "bigint", **business_columns, "synced": "boolean", "sync_date": TIME}
-    return Table(name, columns, key=("id",), sorted_by=("synced",))
+    return Table(name, columns, key=("id",), sorted_by=("synced", looked_up_by))
 
 
 STAGED_CUSTOMERS = _staging_table(
     "stg_customers",
-    {
+    looked_up_by="sage_id",
+    business_columns={
         "sage_id": "string",
         "code": "string",
         "company_name": "string",
@@ -121,7 +122,8 @@ STAGED_CUSTOMERS = _staging_table(
 )
 STAGED_INVOICES = _staging_table(
     "stg_invoices",
-    {
+    looked_up_by="sage_id",
+    business_columns={
         "sage_id": "string",
         "invoice_number": "string",
         "customer_sage_id": "string",
@@ -136,7 +138,8 @@ STAGED_INVOICES = _staging_table(
 )
 STAGED_DUE_DATES = _staging_table(
     "stg_due_dates",
-    {
+    looked_up_by="invoice_sage_id",
+    business_columns={
         "invoice_sage_id": "string",
         "customer_sage_id": "string",
         "sage_ecriture_id": "bigint",
