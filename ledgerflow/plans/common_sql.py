@@ -4,9 +4,12 @@ The SQL says what a plan returns in the most direct way, with no thought for sca
 business rules out again instead of importing them, so that a mistake in either place shows.
 """
 
-ANSWERS = """
+# DuckDB takes trailing commas, NaN and Infinity for valid JSON, so those are looked for outside strings.
+ANSWERS = r"""
 parsed AS (
-    SELECT *, CASE WHEN http_status BETWEEN 200 AND 299 AND json_valid(body) THEN body END AS doc FROM api_responses
+    SELECT *, regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf') AS lax,
+           CASE WHEN http_status BETWEEN 200 AND 299 AND json_valid(body) AND NOT lax THEN body END AS doc
+    FROM api_responses
 ), answers AS (
     SELECT *, coalesce(json_extract(doc, '$.success')::VARCHAR = 'true', false) AS succeeded,
            coalesce(TRY_CAST(json_extract_string(doc, '$.data.imported') AS BIGINT), 0) AS imported,

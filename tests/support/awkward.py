@@ -138,6 +138,7 @@ class _Dice(random.Random):
         answer = self.with_nulls(success=self.choice([True] * 12 + [False, "true"]), data=data)
         body = json.dumps(answer, indent=self.choice([None, 1]))
         corrupted = ["", "<html>", body[:-1], body + "<br>", body + "]", f"[{body}]", body.replace('"', "'")]
+        corrupted += [body[:-1] + ",}", body[:-1] + ',"more":NaN}']
         return {"entity": entity, "sent_at": self.time(), "sent_keys": sent} | self.with_nulls(
             duration_ms=self.choice([-5, 0, 1, 1000, 29_999, 30_000, 900_000, 2**31 - 1]),
             http_status=self.choice([200] * 12 + [199, 299, 300, 500]),
