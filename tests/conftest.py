@@ -17,7 +17,6 @@ TEST_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "20",
     "spark.stage.maxConsecutiveAttempts": "100",
 }
 
