@@ -43,13 +43,13 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. An existing file is never replaced."""
         files, draft = self._resolve(f"_draft-{uuid.uuid4().hex}")
         _, final = self._resolve(name)
         stream = files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if files.exists(final) or not files.rename(draft, final):

@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     when it decides whether a join may broadcast it.
     """
     spark = rows.sparkSession
-    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _application_folder(spark)
+    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or application_folder(spark)
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -65,7 +65,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """A shared folder of this application's own, which is removed when it ends."""
     root = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _application_folders:

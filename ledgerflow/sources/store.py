@@ -177,7 +177,7 @@ class Store:
         yield tx
         tx.merge_recent_folders()
         listing = {"tables": [asdict(stored) for stored in tx.tables.values()], "notes": tx.notes}
-        self._versions.publish_text(_file(tx.version), json.dumps(listing, indent=1))
+        self._versions.publish(_file(tx.version), json.dumps(listing, indent=1).encode())
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The folders that were written before the last `keep_versions` versions and are in none of them."""
