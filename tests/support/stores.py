@@ -36,13 +36,13 @@ def staged(store: Store, entity: Entity, *columns: str) -> list:
 @contextmanager
 def stopping_at_commit(number: int, raised: type[Exception] = Stopped) -> Iterator[None]:
     """Make the block fail just as it is about to commit for the `number`th time."""
-    commits, publish = count(1), Folder.publish_text
+    commits, publish = count(1), Folder.publish
 
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+    def publish_or_stop(folder: Folder, name: str, content: bytes) -> None:
         if next(commits) == number:
             raise Stopped
-        publish(folder, name, text)
+        publish(folder, name, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(raised):
-        patch.setattr(Folder, "publish_text", publish_or_stop)
+        patch.setattr(Folder, "publish", publish_or_stop)
         yield
