@@ -54,7 +54,7 @@ def word_batches(texts: pa.Array, separators: bytes = WHITESPACE, batch_bytes: i
         return separates[1:-1] & ~separates[:-2]
 
     for owners, pieces in piece_batches(texts, after_words, batch_bytes):
-        words = pc.ascii_ltrim(pieces, separators.decode())
+        words = pc.ascii_trim(pieces, separators.decode())
         filled = pc.binary_length(words).to_numpy() > 0
         yield owners[filled], words.filter(filled)
 
