@@ -1,4 +1,4 @@
-"""NumPy and Arrow helpers for rows of varying length and for bitmaps."""
+"""NumPy and Arrow helpers for rows of varying length, bitmaps and probabilities."""
 
 from collections.abc import Iterator
 
@@ -60,3 +60,8 @@ def full_adder(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray,
     """Add three bitmaps lane by lane, giving the sum bits and the carry bits."""
     odd = a ^ b
     return odd ^ c, (a & b) | (odd & c)
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(logits.astype(np.float64) / 2)

@@ -3,17 +3,35 @@
 The folder holds `documents`, `labels`, `pages` and `embeddings`, each as `<table>.parquet`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.classifiers.examples import in_fold
+from ledgerflow.llm.classifiers.quality import fit_quality, with_quality
+from ledgerflow.llm.classifiers.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from ledgerflow.llm.dedup.exact import find_exact_duplicates
 from ledgerflow.llm.dedup.simhash import find_near_duplicates
+from ledgerflow.llm.mixing import Recipe, plan_mix
+from ledgerflow.llm.search.top_k import build_index, quantise, search
+from ledgerflow.llm.secrets.scan import PATTERN_KINDS, with_secrets
 from ledgerflow.llm.tokens.bpe import with_round_trip
 from ledgerflow.llm.tokens.counting import with_token_counts
 from ledgerflow.llm.tokens.vocabulary import tokenizer_file
+from ledgerflow.llm.warc.normalising import normalise_archives
+from ledgerflow.llm.warc.reading import describe_pages, read_index, read_records
+from ledgerflow.llm.warc.writing import write_archives
+from ledgerflow.sources.scratch import application_folder
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
+RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_passes=2)
+# A classifier predicts label 1 from this score on.
+THRESHOLD = 0.3
+# The number of folds, and the fold whose labels a classifier never sees.
+TOXICITY_HOLD_OUT = (4, 2)
+QUALITY_HOLD_OUT = (5, 0)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -40,6 +58,16 @@ def token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context_length).alias("over_limit"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Each page as read back after archiving it and making the archives seekable.
+
+    The archives stay in `archive_dir`. Without one, they last as long as the application.
+    """
+    folder = archive_dir or f"{application_folder(spark)}/{uuid.uuid4().hex}"
+    normalise_archives(write_archives(read(spark, data_dir, "pages"), f"{folder}/whole"), f"{folder}/seekable")
+    return describe_pages(read_records(read_index(spark, f"{folder}/seekable")))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document encoded and decoded again, with digests of its ids and of the text that came back."""
     coded = with_round_trip(read(spark, data_dir, "documents"), tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
@@ -50,3 +78,55 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("round_trip.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of `documents` from the folder's labels, without those of the held-out fold."""
+    return fit_toxicity(documents, read(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLD_OUT)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with the terms and the labelled examples that suggest it."""
+    documents = read(spark, data_dir, "documents")
+    judged = with_toxicity(documents, toxicity_model(spark, documents, data_dir))
+    return judged.select(*_prediction("toxicity.score", TOXICITY_HOLD_OUT), "toxicity.terms", "toxicity.neighbours")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality."""
+    documents = read(spark, data_dir, "documents")
+    network = fit_quality(documents, read(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLD_OUT)))
+    return with_quality(documents, network).select(*_prediction("quality", QUALITY_HOLD_OUT))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that are found by pattern alone."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return with_secrets(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
+    """How many words the mix takes of each document, and its source's size and target."""
+    return plan_mix(read(spark, data_dir, "documents"), recipe).shares.drop("key")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """The `k` best matches among all vectors, for each vector whose id is divisible by `query_every`."""
+    vectors = quantise(read(spark, data_dir, "embeddings"), scale=64)
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def _prediction(score: str, hold_out: tuple[int, int]) -> list[Column]:
+    predicted = (F.col(score) >= THRESHOLD).cast("int")
+    return [F.col("doc_id"), in_fold(*hold_out).alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted")]
