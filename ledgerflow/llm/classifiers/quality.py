@@ -34,8 +34,11 @@ def with_quality(documents: DataFrame, network: Network) -> DataFrame:
 
     A null or empty text is scored as one chunk of padding. Every row is scored on its own; nothing is shuffled.
     """
-    score = map_texts(documents.sparkSession, lambda texts: pa.array(network.probabilities(*flat_bytes(texts))), "double")
-    return documents.withColumn("quality", score)
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(network.probabilities(*flat_bytes(texts)))
+
+    return documents.withColumn("quality", map_texts(documents.sparkSession, score, "double"))
 
 
 def _spread_chunks(texts: pa.Array, most: int) -> pa.Array:

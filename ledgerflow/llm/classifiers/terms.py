@@ -40,22 +40,25 @@ class Vectoriser:
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> Sparse:
-        """Rows of length 1 from the square root of each count times its IDF. A text without words has no cells."""
+        """Rows of length 1, from the square root of each count times its IDF.
+
+        The other words enter by the cube root, so that a long text does not drown a short passage.
+        """
         rows, columns, counts = term_counts(texts, self.vocabulary)
-        weights = np.sqrt(counts) * self.idf[columns]
+        weights = np.where(columns < len(self.vocabulary), np.sqrt(counts), np.cbrt(counts)) * self.idf[columns]
         return Sparse(rows, columns, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
 
 def all_terms(texts: pa.Array) -> pa.Array:
     """The distinct terms that occur in the texts."""
-    found = [terms for _, words in word_batches(texts, _SEPARATORS) for _, terms in _terms(pc.utf8_lower(words.unique()))]
-    return pa.chunked_array(found, pa.large_string()).unique()
+    batches = (pc.utf8_lower(words.unique()) for _, words in word_batches(texts, _SEPARATORS))
+    return pa.chunked_array([terms for words in batches for _, terms in _terms(words)], pa.large_string()).unique()
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> Sparse:
-    """How often each text holds each term. The column after the vocabulary counts the words with none."""
+    """How often each text holds each term. The column after the vocabulary counts the words with none, at least 1."""
     width = len(vocabulary) + 1
-    cells, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    cells, counts = [], []
     others = np.zeros(len(texts), np.int64)
     for owners, words in word_batches(texts, _SEPARATORS):
         encoded = words.dictionary_encode()
@@ -68,8 +71,8 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array) -> Sparse:
         distinct, repeats = np.unique(np.repeat(owners, lengths[word_ids]) * width + hits, return_counts=True)
         cells.append(distinct)
         counts.append(repeats)
-    cells.append(np.flatnonzero(others) * width + len(vocabulary))
-    counts.append(others[others > 0])
+    cells.append(np.arange(len(texts)) * width + len(vocabulary))
+    counts.append(np.maximum(others, 1))
     distinct, places = np.unique(np.concatenate(cells), return_inverse=True)
     return Sparse(*np.divmod(distinct, width), np.bincount(places, np.concatenate(counts)))
 

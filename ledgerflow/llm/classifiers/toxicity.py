@@ -20,11 +20,12 @@ from ledgerflow.llm.classifiers.terms import Sparse, Vectoriser, all_terms, term
 from ledgerflow.llm.workers import map_texts, ship_package, text_slices, whole_text
 from ledgerflow.sources.scratch import materialize
 
-_MIN_TOXIC_EXAMPLES = 3
+_MIN_TOXIC_EXAMPLES = 2
 _CANDIDATES_PER_TERM = 25
-# The G statistic that a term must reach; chance does so about once in 100,000 terms.
-_MIN_SIGNIFICANCE = 19.5
-# How many times more of the toxic examples than of the clean ones must hold a term.
+# Repeated use of a term is further evidence, but one text must not be able to make the case alone.
+_USES_PER_EXAMPLE = 4
+# The G statistic that a term must reach, and how many times more frequent it must be in toxic examples.
+_MIN_SIGNIFICANCE = 20.0
 _MIN_RATIO = 10.0
 _EVIDENCE = 3
 _VERDICT = "score double, terms array<string>, neighbours array<struct<doc_id: long, toxic: int, cosine: double>>"
@@ -67,12 +68,12 @@ def fit_toxicity(
     ship_package(documents.sparkSession)
     examples = materialize(labelled_examples(documents, labels, "toxic", max_examples))
     vocabulary = _telling_terms(examples, max_terms)
-    frequencies, total = _document_frequencies(documents, vocabulary)
+    frequencies, total = _count_uses(documents, vocabulary, at_most=1)
     vectoriser = Vectoriser(vocabulary, 1 + np.log((1 + total) / (1 + frequencies)))
     distinct = _distinct_vectors(examples, vectoriser)
     table = distinct.toArrow().sort_by([("main_term", "ascending"), ("content", "ascending")])
     terms, weights = (table[name].combine_chunks() for name in ("terms", "weights"))
-    vectors = Sparse(*(cells.to_numpy() for cells in (terms.value_parent_indices(), terms.flatten(), weights.flatten())))
+    vectors = Sparse(*map(np.asarray, (terms.value_parent_indices(), terms.flatten(), weights.flatten())))
     label_counts = np.stack([table[name].to_numpy() for name in ("clean", "toxic")], axis=1)
     voters = Voters(vectors, len(vocabulary) + 1, label_counts, neighbours)
     return ToxicityModel(vectoriser, voters, _calibrate(distinct, voters), table["witness"].combine_chunks())
@@ -81,8 +82,8 @@ def fit_toxicity(
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`: the `score` of the whole text, and as evidence its telling `terms` and nearest `neighbours`.
 
-    The score estimates the probability of label 1 from the text alone. A null or wordless text has no
-    neighbours and is scored by the prior. Every row is scored on its own; nothing is shuffled.
+    The score estimates the probability of label 1 from the text alone. A null or empty text is scored
+    like any other without telling terms. Every row is scored on its own; nothing is shuffled.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -99,7 +100,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms that toxic examples hold far more often than clean ones, by a G test (Dunning, 1993)."""
     toxic, clean = examples.where("label = 1"), examples.where("label = 0")
     candidates = _frequent_terms(toxic, _CANDIDATES_PER_TERM * max_terms)
-    (in_toxic, toxic_total), (in_clean, clean_total) = (_document_frequencies(rows, candidates) for rows in (toxic, clean))
+    (in_toxic, toxic_total), (in_clean, clean_total) = (
+        _count_uses(rows, candidates, _USES_PER_EXAMPLE) for rows in (toxic, clean)
+    )
     in_toxic, in_clean = in_toxic[:-1], in_clean[:-1]
     apart = _log_likelihood(in_toxic, toxic_total) + _log_likelihood(in_clean, clean_total)
     significance = 2 * (apart - _log_likelihood(in_toxic + in_clean, toxic_total + clean_total))
@@ -117,7 +120,7 @@ def _frequent_terms(examples: DataFrame, most: int) -> pa.Array:
         for batch in batches:
             for texts in text_slices(batch["text"]):
                 terms = all_terms(texts)
-                holders = np.bincount(term_counts(texts, terms).columns, minlength=len(terms))
+                holders = np.bincount(term_counts(texts, terms).columns)[:-1]
                 yield pa.record_batch({"term": terms.cast(pa.string()), "holders": holders})
 
     counted = examples.select("text").mapInArrow(count, "term string, holders long")
@@ -126,16 +129,17 @@ def _frequent_terms(examples: DataFrame, most: int) -> pa.Array:
     return frequent.toArrow()["term"].combine_chunks().cast(pa.large_string())
 
 
-def _document_frequencies(documents: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, int]:
-    """How many documents hold each term or any other word, and how many there are. Each task emits its totals."""
+def _count_uses(documents: DataFrame, vocabulary: pa.Array, at_most: int) -> tuple[np.ndarray, int]:
+    """The uses of each term and of other words, `at_most` per document, and the highest count that is possible."""
     columns = len(vocabulary) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(columns + 1, np.int64)
         for batch in batches:
-            totals[-1] += len(batch)
+            totals[-1] += at_most * len(batch)
             for texts in text_slices(batch["text"]):
-                totals[:-1] += np.bincount(term_counts(texts, vocabulary).columns, minlength=columns)
+                _, terms, uses = term_counts(texts, vocabulary)
+                np.add.at(totals, terms, np.minimum(uses, at_most).astype(np.int64))
         yield pa.record_batch({"place": np.flatnonzero(totals), "total": totals[totals > 0]})
 
     counted = documents.select(whole_text().alias("text")).mapInArrow(count, "place long, total long")
@@ -148,13 +152,15 @@ def _distinct_vectors(examples: DataFrame, vectoriser: Vectoriser) -> DataFrame:
     def vectorise(texts: pa.Array) -> pa.Array:
         rows, *cells = vectoriser.vectors(texts)
         offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, part) for part in cells], ["terms", "weights"])
+        lists = [pa.ListArray.from_arrays(offsets, part) for part in cells]
+        return pa.StructArray.from_arrays(lists, ["terms", "weights"])
 
     vector = map_texts(examples.sparkSession, vectorise, "terms array<long>, weights array<double>")
     label = F.col("label")
     usual_label = F.round(F.avg(label)).cast("int")
     first_ids = F.array(*(F.min(F.when(label == value, F.col("doc_id"))) for value in (0, 1)))
-    grouped = examples.withColumn("vector", vector).groupBy("vector.terms", "vector.weights").agg(
+    by_vector = examples.withColumn("vector", vector).groupBy("vector.terms", "vector.weights")
+    grouped = by_vector.agg(
         F.count_if(label == 0).alias("clean"),
         F.count_if(label == 1).alias("toxic"),
         F.struct(first_ids[usual_label].alias("doc_id"), usual_label.alias("toxic")).alias("witness"),

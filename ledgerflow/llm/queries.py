@@ -128,5 +128,5 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_ev
 
 
 def _prediction(score: str, hold_out: tuple[int, int]) -> list[Column]:
-    predicted = (F.col(score) >= THRESHOLD).cast("int")
-    return [F.col("doc_id"), in_fold(*hold_out).alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted")]
+    predicted = (F.col(score) >= THRESHOLD).cast("int").alias("predicted")
+    return [F.col("doc_id"), in_fold(*hold_out).alias("held_out"), F.col(score).alias("score"), predicted]
