@@ -65,8 +65,8 @@ def find_secrets(text: str) -> list[Span]:
 
 
 def _scan(texts: pa.Array) -> list[list[Span]]:
-    suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_CANDIDATE), texts, None)
-    return [find_secrets(text) if text else [] for text in suspects.to_pylist()]
+    suspects = pc.match_substring_regex(texts, _ANY_CANDIDATE).to_pylist()
+    return [find_secrets(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects, strict=True)]
 
 
 def _matches(pattern: str, text: str) -> Iterator[re.Match]:
