@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from ledgerflow.llm.arrays import flat_bytes
 from ledgerflow.llm.dedup.perfect_hash import PerfectHash
@@ -16,8 +17,17 @@ from ledgerflow.sources.scratch import materialize
 
 DIGEST_BYTES = 32
 DIGESTS_PER_SHARD = 8192
-_LOCATOR = "struct<doc_id: long, text_hash: long>"
-_SHARD = f"shard long, shards long, level_sizes array<long>, bits binary, digests binary, locators array<{_LOCATOR}>"
+_LOCATOR = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
+_SHARD = pa.schema(
+    {
+        "shard": pa.int64(),
+        "shards": pa.int64(),
+        "level_sizes": pa.list_(pa.int64()),
+        "bits": pa.binary(),
+        "digests": pa.binary(),
+        "locators": pa.list_(_LOCATOR),
+    }
+)
 
 
 def build_index(winners: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD) -> DataFrame:
@@ -38,11 +48,12 @@ def build_index(winners: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD)
                 "bits": [function.bits.tobytes()],
                 "digests": [digests[by_slot].tobytes()],
                 "locators": pa.ListArray.from_arrays([0, len(locators)], locators),
-            }
+            },
+            _SHARD,
         )
 
     dealt = winners.select("digest", "locator", _dealt(shards).alias("shard"))
-    return materialize(dealt.groupBy("shard").applyInArrow(build_shard, _SHARD))
+    return materialize(dealt.groupBy("shard").applyInArrow(build_shard, from_arrow_schema(_SHARD)))
 
 
 def with_locators(rows: DataFrame, index: DataFrame, digests_per_task: int = DIGESTS_PER_SHARD) -> DataFrame:
@@ -51,7 +62,7 @@ def with_locators(rows: DataFrame, index: DataFrame, digests_per_task: int = DIG
     Where the rows outnumber the index, each shard is copied and its rows are dealt over the copies.
     """
     ship_package(rows.sparkSession)
-    unmatched = rows.withColumn("locator", F.lit(None).cast(_LOCATOR))
+    unmatched = rows.withColumn("locator", F.lit(None).cast(from_arrow_type(_LOCATOR)))
     any_shard = index.select("shards").first()
     if any_shard is None:
         return unmatched

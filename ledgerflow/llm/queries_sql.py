@@ -9,3 +9,28 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
     row_number() OVER (PARTITION BY text ORDER BY doc_id DESC NULLS LAST) = 1 AS kept, sha256(text) AS text_sha256
 FROM lowered WINDOW copies AS (PARTITION BY text)
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload FROM pages
+), grouped AS (
+    SELECT *, min(page_id) OVER (PARTITION BY payload) AS original FROM payloads
+), decided AS (
+    SELECT *, strlen(payload) >= 100 AND page_id IS DISTINCT FROM original AS revisits FROM grouped
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+    if(revisits, 'revisit', 'response') AS record_type, if(revisits, original, NULL) AS refers_to
+FROM decided
+"""
+
+NEAREST_EMBEDDINGS = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id WHERE query.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
