@@ -15,10 +15,10 @@ from ledgerflow.forecasting.inputs import rated_due_dates
 from ledgerflow.functions.money import total
 from ledgerflow.functions.settlement import paid_amount
 from ledgerflow.operators.frames import listed_rows, union_all
-from ledgerflow.operators.keyed import having_key
+from ledgerflow.operators.keyed import lookup
 from ledgerflow.sources.scratch import materialize
 
-# The life table runs from this many weeks before the due date to this many after it.
+# The life table has a band for each week between these ages. The first and the last band are open-ended.
 _EARLIEST_AGE = -13
 _OLDEST_AGE = 156
 
@@ -31,16 +31,18 @@ def forecast_collections(
     def week_of(day: str) -> Column:
         return F.floor(F.datediff(day, F.lit(start)) / 7).cast("int")
 
-    billed = invoices.where(F.col("invoice_date") < start)
+    by_number = invoices.where(F.col("invoice_date") < start).groupBy(F.col("sage_id").alias("invoice_sage_id"))
+    billed = by_number.agg(F.min(week_of("invoice_date")).alias("billed_week"))
     cohorts = materialize(
-        having_key(rated_due_dates(customers, due_dates), billed, "invoice_sage_id", "sage_id")
-        .groupBy("risk_level", week_of("due_date").alias("due_week"), week_of("date_regle").alias("paid_week"))
+        lookup(rated_due_dates(customers, due_dates), billed, "invoice_sage_id", "inner")
+        .withColumns({"due_week": week_of("due_date"), "paid_week": week_of("date_regle")})
+        .groupBy("risk_level", "billed_week", "due_week", "paid_week")
         .agg(F.sum("amount").alias("amount"), F.sum(paid_amount()).alias("paid"))
     )
     # The model gets no more than could be known on the day: later payments are blanked out.
     is_past = F.col("paid_week") < 0
     known = (
-        cohorts.groupBy("risk_level", "due_week", F.when(is_past, F.col("paid_week")).alias("paid_week"))
+        cohorts.groupBy("risk_level", "billed_week", "due_week", F.when(is_past, F.col("paid_week")).alias("paid_week"))
         .agg(F.sum("amount").alias("amount"), F.sum(F.when(is_past, F.col("paid"))).alias("paid"))
         .where("amount > 0")
     )
@@ -63,26 +65,38 @@ def forecast_collections(
     )
 
 
+def _band(age: Column) -> Column:
+    return F.least(F.greatest(age, F.lit(_EARLIEST_AGE)), F.lit(_OLDEST_AGE))
+
+
 def _life_table(known: DataFrame) -> DataFrame:
-    """Per risk level and `age`: the share of the unpaid amounts that is `closed`, and that which is `collected`."""
-    last_age = F.greatest(F.coalesce("paid_week", F.lit(-1)) - F.col("due_week"), F.lit(_EARLIEST_AGE - 1))
-    exits = known.groupBy("risk_level", F.least(last_age, F.lit(_OLDEST_AGE + 1)).alias("last_age")).agg(
+    """Per risk level and `band`: the weekly share of the unpaid amounts that is `closed`, and that `collected`.
+
+    An amount is exposed from the week in which it was billed to that in which it was paid or last seen.
+    """
+    first_age, last_age, band = F.col("first_age"), F.col("last_age"), F.col("band")
+    last_week = F.coalesce("paid_week", F.lit(-1))
+    ages = {"first_age": F.least("billed_week", last_week), "last_age": last_week}
+    lives = known.groupBy("risk_level", *((week - F.col("due_week")).alias(name) for name, week in ages.items())).agg(
         F.sum("amount").cast("double").alias("exposed"),
         F.sum(F.when(F.col("paid_week").isNotNull(), F.col("amount"))).cast("double").alias("closed"),
         F.sum(F.greatest("paid", F.lit(0))).cast("double").alias("collected"),
     )
-    ages = F.sequence(F.lit(_EARLIEST_AGE), F.least("last_age", F.lit(_OLDEST_AGE)))
+    entered = F.when(band == _band(first_age), first_age).otherwise(band)
+    left = F.when(band == _band(last_age), last_age).otherwise(band)
+    exposure = F.sum(F.col("exposed") * (left - entered + 1))
 
     def share(name: str) -> Column:
-        return (F.sum(F.when(F.col("age") == F.col("last_age"), F.col(name))) / F.sum("exposed")).alias(name)
+        return (F.sum(F.when(band == _band(last_age), F.col(name))) / exposure).alias(name)
 
-    lived = exits.where(F.col("last_age") >= _EARLIEST_AGE).withColumn("age", F.explode(ages))
-    return lived.groupBy("risk_level", "age").agg(share("closed"), share("collected"))
+    lived = lives.withColumn("band", F.explode(F.sequence(_band(first_age), _band(last_age))))
+    return lived.groupBy("risk_level", "band").agg(share("closed"), share("collected"))
 
 
 def _expected_payments(unpaid: DataFrame, life_table: DataFrame, weeks: int) -> DataFrame:
+    unpaid = unpaid.groupBy("risk_level", "due_week").agg(F.sum("amount").alias("amount"))
     ahead = unpaid.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
-    rated = ahead.withColumn("age", F.col("week") - F.col("due_week")).join(life_table, ["risk_level", "age"])
+    rated = ahead.withColumn("band", _band(F.col("week") - F.col("due_week"))).join(life_table, ["risk_level", "band"])
     earlier = Window.partitionBy("risk_level", "due_week").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
     stays_open = F.greatest(1 - F.coalesce("closed", F.lit(0.0)), F.lit(0.0))
     still_unpaid = F.coalesce(F.product(stays_open).over(earlier), F.lit(1.0))

@@ -1,6 +1,6 @@
 """The models on held-out data, against simple baselines, and blind to the outcomes they are scored on."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -15,7 +15,7 @@ from ledgerflow.model.tables import STAGED_CUSTOMERS, STAGED_DUE_DATES, STAGED_I
 from ledgerflow.plans import collecting
 from ledgerflow.plans.common_sql import CURRENT_ROWS
 from ledgerflow.sources.data_folder import read_tables
-from tests.support.rows import due_date, frame, values
+from tests.support.rows import due_date, frame, invoice, values
 from tests.support.sql import run_sql
 
 NEW_YEAR = date(2025, 1, 1)
@@ -141,6 +141,19 @@ class TestBlindness:
         assert list(after.forecast) == pytest.approx(list(before.forecast))
 
 
+@pytest.mark.parametrize("age", [200, -30])
+def test_amount_of_any_age_gets_a_forecast_where_history_has_such_payments(spark, age):
+    def weeks_ago(weeks: int) -> date:
+        return FORECAST_DAY - timedelta(weeks=weeks)
+
+    invoices = [invoice(1, "F1", invoice_date=weeks_ago(290)), invoice(2, "F2", invoice_date=weeks_ago(age + 40))]
+    paid = due_date(1, "F1", due_date=weeks_ago(250), date_regle=weeks_ago(250 - age), montant_regle=100)
+    due_dates = frame(spark, STAGED_DUE_DATES, paid, due_date(2, "F2", due_date=weeks_ago(age)))
+    tables = frame(spark, STAGED_CUSTOMERS), frame(spark, STAGED_INVOICES, *invoices), due_dates
+    forecast = values(forecast_collections(*tables, start=FORECAST_DAY), "forecast")
+    assert min(forecast) > 0 and sum(forecast) < 100
+
+
 def test_lateness_copes_with_a_history_of_one_outcome(spark):
     due_dates = frame(spark, STAGED_DUE_DATES, due_date(1, "F1"), due_date(2, "F2", due_date=date(2025, 3, 1)))
     scored = score_lateness(frame(spark, STAGED_CUSTOMERS), due_dates, **PERIODS)
