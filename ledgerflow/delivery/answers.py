@@ -18,20 +18,27 @@ CREATED = "created"
 UPDATED = "updated"
 PARTIALLY_UPDATED = "partially_updated"
 
-_ITEMS = "array<struct<sage_id: string, status: string>>"
-_ANSWER_FIELDS = f"success: boolean, data: struct<imported: bigint, updated: bigint, processed: {_ITEMS}>"
-# One item that is not an object voids the whole list in the fast parser. The slower one voids only that item.
-_PROCESSED = f"coalesce(answer.data.processed, try_variant_get(try_parse_json(body), '$.data.processed', '{_ITEMS}'))"
+_ITEM = "struct<sage_id: string, status: string>"
+# The counts are read as text, since a receiver may write them as 1.0 or "1".
+_ANSWER_FIELDS = f"success: boolean, data: struct<imported: string, updated: string, processed: array<{_ITEM}>>"
+# One item that is not an object voids the whole list. The list is then read again, item by item.
+_ITEM_TEXTS = "from_json(body, 'data struct<processed: array<string>>').data.processed"
+_PROCESSED = f"coalesce(answer.data.processed, transform({_ITEM_TEXTS}, item -> from_json(item, '{_ITEM}')))"
 
 
 def with_answers(log: DataFrame) -> DataFrame:
     """Replace `body` by `succeeded`, `imported`, `updated` and `processed`; a failure has 0, 0 and no items."""
+
+    def count(name: str) -> str:
+        number = f"try_cast(try_cast(answer.data.{name} AS decimal(19)) AS bigint)"
+        return f"coalesce(CASE WHEN answer.success THEN {number} END, 0) AS {name}"
+
     answer = F.when(F.expr("http_status BETWEEN 200 AND 299"), parse_object(F.col("body"), _ANSWER_FIELDS))
     return with_computed_once(log, "answer", answer).selectExpr(
         "* EXCEPT (answer, body)",
         "answer.success IS TRUE AS succeeded",
-        "coalesce(CASE WHEN answer.success THEN answer.data.imported END, 0) AS imported",
-        "coalesce(CASE WHEN answer.success THEN answer.data.updated END, 0) AS updated",
+        count("imported"),
+        count("updated"),
         f"coalesce(CASE WHEN answer.success THEN {_PROCESSED} END, array()) AS processed",
     )
 

@@ -1,10 +1,13 @@
 """Writing and reading JSON the way a web service does."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "__end_of_text"
+# Drawn anew in each process, so that no text can imitate it.
+_END = f"end_{secrets.token_hex(8)}"
 
 
 def compact_json(value: Column) -> Column:

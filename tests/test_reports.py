@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.delivery.answers import acceptances
+from ledgerflow.delivery.answers import acceptances, acknowledgements, with_answers
 from ledgerflow.functions.money import french_amount_text, whole_amount_text
 from ledgerflow.model.entities import CUSTOMERS, DUE_DATES, INVOICES
 from ledgerflow.model.tables import RESPONSES, STAGED_CUSTOMERS, STAGED_DUE_DATES, STAGED_INVOICES
@@ -78,7 +78,7 @@ def test_only_a_whole_successful_answer_accepts_and_only_keys_that_were_sent(spa
     good = answer_body({"A": "created"})
     # The bodies are corrupted on purpose.
     corrupted = [None, "", good[:-1], good + "<br>", f"[{good}]"]
-    corrupted += [good.replace("true", '"true"'), good.replace('"', "'")]
+    corrupted += [good.replace("true", '"true"'), good.replace('"', "'"), good + ',{"__end_of_text":true}]<html>']
     log = [response(10 + n, "customers", {"A": "created"}, body=body) for n, body in enumerate(corrupted)]
     log += [
         response(1, "customers", {"A": "created", "B": "partially_updated", "C": "Created"}),
@@ -88,6 +88,19 @@ def test_only_a_whole_successful_answer_accepts_and_only_keys_that_were_sent(spa
     assert values(acceptances(frame(spark, RESPONSES, *log)), "request_id", "sage_id") == [(1, "A"), (2, "B"), (2, "é")]
 
 
+def test_counts_are_read_however_the_number_is_written(spark):
+    counts = ["1", "1.0", '"1"', "1e0", "null", '"many"', "[1]"]
+    bodies = [f'{{"success": true, "data": {{"imported": {count}, "updated": 2}}}}' for count in counts]
+    log = frame(spark, RESPONSES, *(response(n, "customers", {}, body=body) for n, body in enumerate(bodies)))
+    assert values(with_answers(log), "request_id", "imported", "updated") == [(n, n < 4, 2) for n in range(7)]
+
+
+def test_odd_element_and_repeated_member_lose_no_other_element(spark):
+    body = '{"success": true, "x": 1, "x": 2, "data": {"processed": [7, {"sage_id": "A", "status": "created"}]}}'
+    items = acknowledgements(frame(spark, RESPONSES, response(1, "customers", {"A": "created"}, body=body)))
+    assert values(items, "item_no", "sage_id", "accepted") == [(1, None, False), (2, "A", True)]
+
+
 def test_contact_of_more_than_twenty_customers_links_nobody(spark):
     twenty = [customer(n, f"A{n:02d}", email="a@x.example") for n in range(20)]
     twenty_one = [customer(100 + n, f"B{n:02d}", email="b@x.example") for n in range(21)]
