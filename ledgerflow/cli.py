@@ -14,24 +14,35 @@ from datetime import date, datetime
 
 from ledgerflow.delivery.queues import BATCH_SIZE, CYCLE_SECONDS
 from ledgerflow.delivery.receivers import API_KEY_VARIABLE, HttpsReceiver, ReceiverUnavailableError
-from ledgerflow.jobs import load, repair
+from ledgerflow.functions.times import utc_now
+from ledgerflow.jobs import housekeeping, load
 from ledgerflow.jobs.deliver import Delivery, probe_and_deliver
+from ledgerflow.jobs.differences import apply_differences, derive_feeds
 from ledgerflow.jobs.end_to_end import load_capture_deliver
-from ledgerflow.jobs.extract import RowCountError, extract
-from ledgerflow.jobs.state import adopt_staging, staging_of
-from ledgerflow.model.entities import DEFAULT_RULES, ENTITIES, Rules
+from ledgerflow.jobs.extract import Export, RowCountError, Source, extract, extract_and_backfill
+from ledgerflow.jobs.state import adopt_log, adopt_staging, staging_of
+from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, ENTITIES, Rules
 from ledgerflow.plans.catalog import PLANS, summary
 from ledgerflow.reports.status import table_statistics
 from ledgerflow.session import build_session
 from ledgerflow.sources.data_folder import MissingColumnsError, read_feeds, read_sources
 from ledgerflow.sources.jdbc import DATABASE_TABLES, Database
 from ledgerflow.sources.store import Store
+from ledgerflow.streaming import acknowledgements, alerts, change_rates, landing, reconciliation
 from ledgerflow.streaming.capture import start_capture, start_sync, sync_once
 from ledgerflow.streaming.feeds import Subscription
 
 LOGIN_VARIABLES = {"user": "LEDGERFLOW_DB_USER", "password": "LEDGERFLOW_DB_PASSWORD"}
 
-_OPTION_PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat, str | None: str}
+_OPTION_PARSERS = {
+    int: int,
+    float: float,
+    str | None: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+}
+_WATCHES = ("alerts", "change-rates", "reconciliation", "marking", "landing")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -65,11 +76,21 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _extract(args: argparse.Namespace) -> None:
-    """Copy the accounting tables from the database into the data folder."""
-    login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
-    staging = {entity.staged.name: name for entity, name in zip(ENTITIES, args.staging_tables, strict=False)}
-    database = Database(build_session(), args.jdbc_url, login, DATABASE_TABLES | staging)
-    extract(database, args.data_dir, args.partitions).show()
+    """Copy the accounting tables into the data folder, in the place of the last copy."""
+    if args.backfill:
+        extract_and_backfill(_source(args), args.data_dir, _staged_store(args), _rules(args)).summary.show()
+    else:
+        extract(_source(args), args.data_dir, args.partitions).show()
+
+
+def _compare(args: argparse.Namespace) -> None:
+    """Apply what changed since an earlier extract to staging, deletes included; with --feeds, write it as feeds."""
+    spark = build_session()
+    extracts = read_sources(spark, args.earlier), read_sources(spark, args.data_dir)
+    if args.feeds:
+        derive_feeds(spark, *extracts, args.feeds, utc_now()).groupBy("feed_name", "operation").count().show()
+    else:
+        apply_differences(_staged_store(args), *extracts, _rules(args)).groupBy("entity", "action").count().show()
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -94,7 +115,9 @@ def _capture(args: argparse.Namespace) -> None:
 def _deliver(args: argparse.Namespace) -> None:
     """Run one delivery cycle."""
     delivery = _delivery(args)
-    probe_and_deliver(_staged_store(args), delivery, args.now).show(truncate=60)
+    store = _staged_store(args)
+    adopt_log(store, args.data_dir)
+    probe_and_deliver(store, delivery, args.now).show(truncate=60)
 
 
 def _sync(args: argparse.Namespace) -> None:
@@ -108,24 +131,63 @@ def _sync(args: argparse.Namespace) -> None:
         start_sync(store, _subscription(args, "service"), delivery, _rules(args)).awaitTermination()
 
 
+def _watch(args: argparse.Namespace) -> None:
+    """Run a monitoring stream beside the service, on the live feeds and log; with --interval, keep it running."""
+    store, progress = Store(build_session(), args.output), args.progress or f"{args.output}/_progress"
+    subscription = Subscription(args.data_dir, progress, args.interval, args.max_files_per_batch, args.store)
+    if args.job in ("reconciliation", "marking"):
+        adopt_staging(store, args.store or args.data_dir)
+    match args.job:
+        case "alerts":
+            query = alerts.start_alerting(store, subscription, _rules(args))
+        case "change-rates":
+            query = change_rates.start_rate_watch(store, subscription, _rules(args))
+        case "reconciliation":
+            query = reconciliation.start_reconciliation(store, subscription, _rules(args))
+        case "marking":
+            query = acknowledgements.start_marking(store, subscription)
+        case _:
+            query = landing.start_landing(store.spark, subscription, DUE_DATES, args.output)
+    query.awaitTermination()
+
+
+def _show(args: argparse.Namespace) -> None:
+    """Print the first rows of one of a store's tables, or list its tables."""
+    latest = Store(build_session(), args.data_dir).latest()
+    tables = {table.name: table for table in latest.files}
+    if args.table in tables:
+        latest.read(tables[args.table]).show(truncate=40)
+    else:
+        print(*sorted(tables), sep="\n")
+
+
 def _bootstrap(args: argparse.Namespace) -> None:
     """Rebuild staging, catch up on the stored feeds and deliver. Run it again to continue after a stop."""
     delivery = _delivery(args)
     delivery.receiver.probe()
     store = _store(args)
+    adopt_log(store, args.data_dir)
     sources, feeds = read_sources(store.spark, args.data_dir), read_feeds(store.spark, args.data_dir)
     load_capture_deliver(store, sources, feeds, delivery, run_name=args.run_name, rules=_rules(args)).show()
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Fold the changes that have piled up in the store into its tables."""
-    repair.compact(_store(args))
+    """Rewrite the store's tables in key order, so that later changes touch fewer files."""
+    housekeeping.compact(_store(args))
 
 
 def _unused(args: argparse.Namespace) -> None:
-    """Print the store's folders that its recent versions no longer need. Removing them is left to you."""
-    for folder in _store(args).unused_folders(args.keep_versions):
-        print(folder)
+    """Print the store's files that its recent versions no longer need. Removing them is left to you."""
+    for path in housekeeping.unused_files(_store(args), args.keep_versions):
+        print(path)
+
+
+def _source(args: argparse.Namespace) -> Source:
+    if args.export:
+        return Export(build_session(), args.export)
+    login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+    staging = {entity.staged.name: name for entity, name in zip(ENTITIES, args.staging_tables, strict=False)}
+    return Database(build_session(), args.jdbc_url, login, DATABASE_TABLES | staging)
 
 
 def _store(args: argparse.Namespace) -> Store:
@@ -212,8 +274,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("list", _list)
     add("run", _run, plan, data, rules)
-    extracting = add("extract", _extract, data)
-    extracting.add_argument("--jdbc-url", required=True, help=f"login: {', '.join(LOGIN_VARIABLES.values())}")
+    extracting = add("extract", _extract, data, store, rules)
+    origin = extracting.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--jdbc-url", help=f"login: {', '.join(LOGIN_VARIABLES.values())}")
+    origin.add_argument("--export", help="folder into which the accounting system writes its tables")
+    extracting.add_argument("--backfill", action="store_true", help="then add the rows that are not staged yet")
     extracting.add_argument("--partitions", type=int, default=8, help="connections per table")
     extracting.add_argument(
         "--staging-tables",
@@ -222,6 +287,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("CUSTOMERS", "INVOICES", "DUE_DATES"),
         help="also copy the staging tables that the database has kept so far",
     )
+    comparing = add("compare", _compare, data, store, rules)
+    comparing.add_argument("--earlier", required=True, help="data folder that holds the extract before this one")
+    comparing.add_argument("--feeds", help="data folder whose change feeds are added to")
     add("rebuild", _rebuild, data, store, rules)
     add("backfill", _backfill, data, store, rules)
     add("capture", _capture, data, store, rules, stream)
@@ -232,6 +300,10 @@ def _parser() -> argparse.ArgumentParser:
     syncing.add_argument("--once", action="store_true", help="take one turn and stop")
     bootstrapping = add("bootstrap", _bootstrap, data, store, rules, delivery)
     bootstrapping.add_argument("--run-name", default="initial", help="give a new name to start over")
+    watching = add("watch", _watch, data, store, rules, stream)
+    watching.add_argument("--job", required=True, choices=_WATCHES)
+    watching.add_argument("--output", required=True, help="the job's own folder; a store has one writer at a time")
+    add("show", _show, data).add_argument("table", nargs="?")
     add("compact", _compact, data, store)
     add("unused", _unused, data, store).add_argument("--keep-versions", type=int, default=100)
     return parser

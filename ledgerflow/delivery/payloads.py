@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerflow.delivery.queues import BATCH_SIZE, backlog, in_batches, queue_order, with_due_dates
 from ledgerflow.functions.json_text import compact_json
 from ledgerflow.model.entities import INVOICES, Entity, Frames
+from ledgerflow.model.tables import WARNING
 from ledgerflow.operators.keyed import having_key
 
 # The receiver gets an invoice's date as a time, and a due date as a plain day.
@@ -23,10 +24,12 @@ def payload(entity: Entity) -> Column:
 
 def as_messages(outgoing: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
     """Outgoing rows, reduced to their `payload` and to what the request log records about them."""
-    if entity is not INVOICES:
-        outgoing = outgoing.withColumns({"due_date_ids": F.array().cast("array<bigint>"), "flagged": F.lit(False)})
-    labelled = outgoing.withColumns({"entity": F.lit(entity.name), "payload": payload(entity)})
-    return labelled.select("entity", "id", "sage_id", "due_date_ids", "flagged", "payload", *keep)
+    logged = {"due_date_ids": F.array().cast("array<bigint>"), "warning": F.lit(None).cast(WARNING)}
+    if entity is INVOICES:
+        amounts = F.struct("id", "sage_id", "total_amount", F.size("due_dates"), "due_total")
+        logged = {"warning": F.when(F.col("flagged"), amounts).cast(WARNING)}
+    labelled = outgoing.withColumns({"entity": F.lit(entity.name), "payload": payload(entity), **logged})
+    return labelled.select("entity", "id", "sage_id", "due_date_ids", "warning", "payload", *keep)
 
 
 def request_bodies(staging: Frames, entity: Entity, size: int = BATCH_SIZE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Posting messages from the executors. This is the only Python that runs there."""
+"""Posting messages from the executors. No other receivables job runs Python there."""
 
 import sys
 import time
@@ -28,7 +28,7 @@ def post_messages(messages: DataFrame, receiver: Receiver, batch_size: int, conn
     Returns a row per request, failed or not, with a `request_id` that is unique within this result.
     Every action on the result posts again, so write it once and work from what was written.
     """
-    schema = REQUEST_LOG.empty(messages.sparkSession).drop("logged_in_version").schema
+    schema = REQUEST_LOG.empty(messages.sparkSession).drop("stamp", "logged_in_version").schema
     post = partial(_post_partition, receiver, batch_size, connections, to_arrow_schema(schema))
     return messages.coalesce(connections).mapInArrow(post, schema)
 
@@ -65,5 +65,5 @@ def _post_request(receiver: Receiver, entity: str, messages: tuple[dict, ...]) -
         "error_text": error_text,
         "sent_ids": [message["id"] for message in messages],
         "due_date_ids": [due_date_id for message in messages for due_date_id in message["due_date_ids"]],
-        "flagged_keys": [message["sage_id"] for message in messages if message["flagged"]],
+        "warnings": [message["warning"] for message in messages if message["warning"]],
     }

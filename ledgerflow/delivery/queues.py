@@ -11,12 +11,15 @@ from ledgerflow.functions.flags import is_pending
 from ledgerflow.functions.money import misses_total
 from ledgerflow.model.entities import CUSTOMERS, DUE_DATES, INVOICES, POSTED_ENTITIES, Entity, Frames
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.keyed import Order, first_per_key, having_key
+from ledgerflow.operators.keyed import Order, first_per_key, having_key, lookup
 from ledgerflow.operators.ordered import numbered
 from ledgerflow.session import for_each
 
 BATCH_SIZE = 50
 CYCLE_SECONDS = 300
+# How long a change may take to be accepted before it counts as late.
+PATIENCE_SECONDS = 3 * CYCLE_SECONDS
+_SHARES = 64
 
 
 def queue_order(entity: Entity) -> Order:
@@ -45,26 +48,28 @@ def reachable_rows(staging: Frames, entity: Entity, cycles: int, size: int = BAT
 def with_due_dates(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
     """Nest `due_dates` and their `due_date_ids` under each invoice row, dropping invoices that have none.
 
-    `flagged` says that they miss the invoice's total. The receiver takes an invoice as one document,
-    so its due dates must meet in one array; those of any other invoice are dropped before that.
+    `flagged` says that their `due_total` misses the invoice's. The receiver takes an invoice as one
+    document, so its due dates must meet in one array. That is built once per wanted invoice number,
+    and copied to a few shares over which the rows that repeat the number are spread.
     """
-    headers = invoices.selectExpr("id", "sage_id", "struct(*) AS invoice")
+    shared = invoices.withColumn("share", F.pmod(F.hash("id"), F.lit(_SHARES)))
+    wanted = shared.groupBy("sage_id").agg(F.collect_set("share").alias("shares"))
     lines = due_dates.selectExpr("invoice_sage_id AS sage_id", "struct(due_date, sage_ecriture_id, id, amount) AS line")
-    nested = (
-        headers.join(lines, "sage_id")
-        .groupBy("id")
-        .agg(
-            F.any_value("invoice").alias("invoice"),
-            F.sort_array(F.collect_list("line")).alias("lines"),
-            F.sum("line.amount").alias("due_total"),
-        )
-    )
-    return nested.select(
-        "invoice.*",
-        F.expr("transform(lines, due -> struct(string(due.due_date) AS due_date, due.amount AS amount)) AS due_dates"),
-        F.col("lines.id").alias("due_date_ids"),
-        misses_total(F.col("invoice.total_amount") - F.col("due_total")).alias("flagged"),
+    by_number = lookup(lines, wanted, "sage_id", "inner").groupBy("sage_id")
+    nested = by_number.agg(
+        F.any_value("shares").alias("shares"),
+        F.sort_array(F.collect_list("line")).alias("lines"),
+        F.sum("line.amount").alias("due_total"),
+    ).selectExpr(
+        "sage_id",
+        "explode(shares) AS share",
+        "transform(lines, due -> struct(string(due.due_date) AS due_date, due.amount AS amount)) AS due_dates",
+        "lines.id AS due_date_ids",
+        "due_total",
     )
+    flagged = misses_total(F.col("total_amount") - F.col("due_total")).alias("flagged")
+    joined = shared.join(nested, ["sage_id", "share"])
+    return joined.select(*invoices.columns, "due_dates", "due_date_ids", "due_total", flagged)
 
 
 def as_outgoing(rows: DataFrame, staging: Frames, entity: Entity) -> DataFrame:

@@ -18,5 +18,7 @@ def as_pending(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"synced": F.lit(False), "sync_date": F.lit(None).cast(TIME)})
 
 
-def as_synced(rows: DataFrame, stamp: Column) -> DataFrame:
-    return rows.withColumns({"synced": F.lit(True), "sync_date": stamp})
+def synced_where(rows: DataFrame, accepted: Column, stamp: Column) -> DataFrame:
+    """Mark and stamp the `accepted` rows. The others keep their flags, null ones too."""
+    flags = {"synced": F.lit(True), "sync_date": stamp}
+    return rows.withColumns({name: F.when(accepted, value).otherwise(F.col(name)) for name, value in flags.items()})

@@ -20,19 +20,18 @@ from ledgerflow.delivery.payloads import as_messages
 from ledgerflow.delivery.posting import post_messages
 from ledgerflow.delivery.queues import BATCH_SIZE, as_outgoing, backlog, next_batch, queue_order, reachable_rows
 from ledgerflow.delivery.receivers import Receiver
-from ledgerflow.functions.times import utc_now
+from ledgerflow.functions.times import moment, utc_now
+from ledgerflow.jobs.housekeeping import merge_small_files
 from ledgerflow.jobs.settle import record_requests, settle
-from ledgerflow.jobs.state import UNSETTLED_REQUESTS, highest, staging_of
+from ledgerflow.jobs.state import UNSETTLED_REQUESTS, adopt_log, last_request_id, staging_of
 from ledgerflow.jobs.trace import tracing
-from ledgerflow.model.entities import DEFAULT_RULES, POSTED_ENTITIES, Entity, Frames
-from ledgerflow.model.tables import REQUEST_LOG
+from ledgerflow.model.entities import DEFAULT_RULES, ENTITIES, POSTED_ENTITIES, Entity, Frames
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.keyed import first_per_key
 from ledgerflow.operators.ordered import numbered
-from ledgerflow.reports.status import sync_statistics
+from ledgerflow.reports.status import STATISTICS, revised_statistics, sync_statistics
 from ledgerflow.session import for_each, side_by_side
 from ledgerflow.sources.scratch import materialize, materialize_in_portions
-from ledgerflow.sources.store import Store
+from ledgerflow.sources.store import Snapshot, Store
 
 logger = logging.getLogger(__name__)
 
@@ -85,19 +84,20 @@ def run_cycle(store: Store, delivery: Delivery, now: datetime | None = None) ->
     """Post pending customers, then pending invoices, and settle the accepted ones with the stamp `now`.
 
     Invoices go out even if the customers failed. Whatever is not accepted stays pending for the next cycle.
+    `now` is for replays: if given, it is logged as the time of each request too. By default the clock is read.
     """
-    settle(store)
-    staging = staging_of(store.latest())
-
-    def deliver() -> dict[str, Outcome]:
-        portions = for_each(store.spark, partial(_portions, staging, delivery), POSTED_ENTITIES)
-        in_order = [messages for entity in POSTED_ENTITIES for messages in portions[entity]]
-        return _post_and_settle(store, delivery, now, in_order, len(in_order))
-
-    before, outcomes = side_by_side(
-        store.spark, partial(_report_statistics, "before", staging, delivery.currency), deliver
-    )
-    after = _report_statistics("after", staging_of(store.latest()), delivery.currency)
+    start = _prepare(store)
+    staging = staging_of(start)
+    before = _logged("before", sync_statistics(staging, delivery.currency))
+    waiting = [entity for entity in POSTED_ENTITIES if before[STATISTICS[entity].pending]]
+    portions = for_each(store.spark, partial(_portions, staging, delivery), waiting)
+    in_order = [messages for entity in waiting for messages in portions[entity]]
+    outcomes = _post_and_settle(store, delivery, now, in_order, len(in_order))
+
+    end = store.latest()
+    replaced, written = _staged_only_in(start, end), _staged_only_in(end, start)
+    after = _logged("after", revised_statistics(before, replaced, written, delivery.currency))
+    merge_small_files(store)
     return CycleReport(before, outcomes, after)
 
 
@@ -115,8 +115,7 @@ def run_cycles(store: Store, delivery: Delivery, cycles: int, now: datetime | No
     """
     if delivery.whole_backlog:
         raise ValueError("Back-to-back cycles post one batch each; the whole backlog takes a single run_cycle")
-    settle(store)
-    staging = staging_of(store.latest())
+    staging = staging_of(_prepare(store))
 
     def reachable_messages(entity: Entity) -> DataFrame:
         outgoing = as_outgoing(reachable_rows(staging, entity, cycles, delivery.batch_size), staging, entity)
@@ -127,13 +126,30 @@ def run_cycles(store: Store, delivery: Delivery, cycles: int, now: datetime | No
 
     def next_messages() -> DataFrame:
         accepted = acceptances(store.latest().read(UNSETTLED_REQUESTS))
-        # The stretch is bounded, so one task can pick both batches and post the customers before the invoices.
-        waiting = reachable.join(accepted, ["entity", "sage_id"], "left_anti").coalesce(1)
-        return first_per_key(waiting, "entity", ["place"], delivery.batch_size).sortWithinPartitions("entity", "place")
+        waiting = reachable.join(accepted, ["entity", "sage_id"], "left_anti")
+        queues = (waiting.where(F.col("entity") == entity.name) for entity in POSTED_ENTITIES)
+        batches = union_all(queue.orderBy("place").limit(delivery.batch_size) for queue in queues)
+        # One task posts both batches, so that the customers go before the invoices.
+        return batches.coalesce(1).sortWithinPartitions("entity", "place")
 
     return _post_and_settle(store, delivery, now, (next_messages() for _ in range(cycles)), cycles)
 
 
+def _prepare(store: Store) -> Snapshot:
+    """Finish what an earlier run left, and continue a log that lies in the store's folder instead of hiding it."""
+    settle(store)
+    adopt_log(store, store.location)
+    return store.latest()
+
+
+def _staged_only_in(snapshot: Snapshot, other: Snapshot) -> Frames:
+    """The staged rows in the files that one version lists and the other does not."""
+    return {
+        entity: snapshot.read(entity.staged, set(snapshot.paths(entity.staged)) - set(other.paths(entity.staged)))
+        for entity in ENTITIES
+    }
+
+
 def _portions(staging: Frames, delivery: Delivery, entity: Entity) -> list[DataFrame]:
     """An entity's messages for this cycle, in the portions that are posted and logged one after another.
 
@@ -150,13 +166,15 @@ def _post_and_settle(
     store: Store, delivery: Delivery, now: datetime | None, portions: Iterable[DataFrame], count: int
 ) -> dict[str, Outcome]:
     """Post `count` portions of messages in turn, committing each one's requests to the log, then apply the answers."""
-    last_request_id = highest(store.latest(), REQUEST_LOG, "request_id")
+    last_id, stamp = last_request_id(store.latest()), now or utc_now()
     for number, messages in enumerate(portions, start=1):
         requests = post_messages(messages, delivery.receiver, delivery.batch_size, delivery.senders(store.spark))
         # The portions' ids interleave, so none has to know how many requests another makes.
-        log = requests.withColumn("request_id", F.col("request_id") * count + (last_request_id + number))
+        log = requests.withColumn("request_id", F.col("request_id") * count + (last_id + number))
+        if now:
+            log = log.withColumn("sent_at", moment(now))
         with store.transaction() as tx:
-            record_requests(tx, log, now or utc_now(), delivery.delete_after_sync)
+            record_requests(tx, log, stamp, delivery.delete_after_sync)
     posted = store.latest().read(UNSETTLED_REQUESTS)
     outcomes, _ = side_by_side(store.spark, lambda: _report_outcomes(posted), lambda: settle(store))
     return outcomes
@@ -171,7 +189,7 @@ def _report_outcomes(requests: DataFrame) -> dict[str, Outcome]:
             F.count_if(~F.col("succeeded")).alias("failed"),
             F.sum("imported").alias("imported"),
             F.sum("updated").alias("updated"),
-            F.sum(F.array_size("flagged_keys")).alias("flagged"),
+            F.sum(F.array_size("warnings")).alias("flagged"),
         )
     )
     outcomes = {entity.name: Outcome() for entity in POSTED_ENTITIES}
@@ -180,13 +198,13 @@ def _report_outcomes(requests: DataFrame) -> dict[str, Outcome]:
         logger.log(logging.WARNING if outcome.failed else logging.INFO, "Posted %s: %s", name, outcome)
         if outcome.flagged:
             logger.warning(
-                "%d invoices were sent with due dates that miss their total; see flagged_keys in the request log",
+                "%d invoices were sent with due dates that miss their total; the request log has the amounts",
                 outcome.flagged,
             )
     return outcomes
 
 
-def _report_statistics(when: str, staging: Frames, currency: str) -> Row:
-    statistics = sync_statistics(staging, currency).first()
-    logger.info("Staging %s delivery: %s", when, statistics.asDict())
-    return statistics
+def _logged(when: str, statistics: DataFrame) -> Row:
+    row = statistics.first()
+    logger.info("Staging %s delivery: %s", when, row.asDict())
+    return row

@@ -1,5 +1,6 @@
 """Loading staging from the accounting tables."""
 
+import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from ledgerflow.session import for_each, side_by_side
 from ledgerflow.sources.store import Store, Transaction
 from ledgerflow.staging.admission import loadable_due_dates, screen_backfill
 
+logger = logging.getLogger(__name__)
+
 
 class BackfillReport(NamedTuple):
     """What an operator looks at after a load."""
@@ -53,20 +56,18 @@ def backfill(store: Store, sources: Frames, rules: Rules = DEFAULT_RULES) -> Bac
             "payload_preview": preview_invoices(staging[INVOICES], staging[DUE_DATES]),
         }
         kept = for_each(tx.spark, lambda name: keep_report(tx, f"backfill_{name}", reports[name]), reports)
-        return BackfillReport(**kept)
+    logger.info("Backfill added %s", {entity.name: count for entity, count in added.items()})
+    return BackfillReport(**kept)
 
 
 def create_staging(tx: Transaction) -> None:
     """Replace the three staging tables by empty ones, and forget which changes the old ones had seen."""
-
-    def create(entity: Entity) -> None:
-        tx.replace(entity.staged, entity.staged.empty(tx.spark))
-        tx.clear(applied_changes_table(entity))
-        tx.clear(refused_changes_table(entity))
+    for entity in ENTITIES:
+        for table in (entity.staged, applied_changes_table(entity), refused_changes_table(entity)):
+            tx.clear(table)
+        tx.adopt(entity.staged, [])
         note_last_id(tx, entity, 0)
 
-    for_each(tx.spark, create, ENTITIES)
-
 
 def load_new_rows(tx: Transaction, sources: Frames, rules: Rules = DEFAULT_RULES) -> dict[Entity, int]:
     """Stage the unstaged rows of each given source, quarantine the refused ones, and count what was added."""

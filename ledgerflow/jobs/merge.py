@@ -3,16 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerflow.functions.flags import as_pending
 from ledgerflow.jobs.settle import editing
-from ledgerflow.jobs.state import applied_changes_table, insert_rows, refused_changes_table
+from ledgerflow.jobs.state import applied_changes_table, last_id, note_last_id, refused_changes_table
 from ledgerflow.model.entities import DEFAULT_RULES, Entity, Frames, Rules
-from ledgerflow.operators.keyed import lacking_key
+from ledgerflow.operators.frames import union_all, union_labelled
+from ledgerflow.operators.ordered import numbered
 from ledgerflow.session import side_by_side
-from ledgerflow.sources.scratch import materialize
+from ledgerflow.sources.folders import plain_path
 from ledgerflow.sources.store import Store, Transaction
-from ledgerflow.staging.admission import screen_changes
-from ledgerflow.staging.changes import updated_rows, winning_changes
+from ledgerflow.sources.updates import with_file
+from ledgerflow.staging.admission import is_refused, screen_changes
+from ledgerflow.staging.changes import winning_changes, with_new_images
 
 
 def merge(store: Store, feeds: Frames, rules: Rules = DEFAULT_RULES) -> None:
@@ -22,27 +26,52 @@ def merge(store: Store, feeds: Frames, rules: Rules = DEFAULT_RULES) -> None:
 
 
 def merge_changes(tx: Transaction, feeds: Frames, rules: Rules = DEFAULT_RULES) -> None:
-    """Overwrite or insert each changed key as pending, and quarantine the changes that staging would refuse."""
-    steps = []
+    """Overwrite or insert each changed key as pending, and quarantine the changes that staging would refuse.
+
+    A table for which the batch holds nothing is neither read nor written.
+    """
+    kinds = {
+        entity.name: changes.where(entity.in_capture_scope(rules)).select(is_refused(entity).alias("refused"))
+        for entity, changes in feeds.items()
+    }
+    present, steps = union_labelled("entity", kinds).distinct().collect(), []
     for entity, changes in feeds.items():
         admitted, refused = screen_changes(changes, entity, rules)
-        steps += [partial(_upsert, tx, entity, admitted), partial(tx.upsert, refused_changes_table(entity), refused)]
+        if (entity.name, False) in present:
+            steps.append(partial(_upsert, tx, entity, admitted))
+        if (entity.name, True) in present:
+            steps.append(partial(_quarantine, tx, entity, refused))
     side_by_side(tx.spark, *steps)
 
 
 def _upsert(tx: Transaction, entity: Entity, changes: DataFrame) -> None:
-    """Staging is scanned once, for the ids of the changed keys. All else is in proportion to the changes."""
-    key, applied = entity.staged_key, applied_changes_table(entity)
-    winners, matched = side_by_side(
-        tx.spark,
-        lambda: materialize(winning_changes(changes, tx.read_matching(applied, changes, key), key)),
-        lambda: materialize(tx.read_matching(entity.staged, changes, key).select("id", key)),
-    )
-    if winners.isEmpty():
+    """The changes are classified once, from a scan of staging's keys. Only the files that they touch are rewritten."""
+    key, staged, applied = entity.staged_key, entity.staged, applied_changes_table(entity)
+    classified = winning_changes(changes, with_file(tx, staged), with_file(tx, applied), key)
+    # Inserts come first, so their numbers are the next ids.
+    before = last_id(tx, entity)
+    winners, last_number = numbered(classified, "id", ["is_staged", "first_seq"], after=before)
+    if last_number == before:
         return
-    side_by_side(
-        tx.spark,
-        lambda: insert_rows(tx, entity, lacking_key(winners, matched, key), order=["first_seq"]),
-        lambda: tx.upsert(entity.staged, updated_rows(matched, winners, entity)),
-        lambda: tx.upsert(applied, winners),
+    inserts, staged_files, applied_files = (
+        winners.select("is_staged", "applied_file", F.explode_outer("staged_files").alias("staged_file"))
+        .agg(F.count_if(~F.col("is_staged")), F.collect_set("staged_file"), F.collect_set("applied_file"))
+        .first()
     )
+    note_last_id(tx, entity, before + inserts)
+
+    def write_rows() -> None:
+        paths = list(map(plain_path, staged_files))
+        updated = with_new_images(tx.read(staged, paths), winners.where("is_staged"), entity)
+        tx.rewrite(staged, paths, union_all([updated, as_pending(winners.where("NOT is_staged"))]))
+
+    def write_progress() -> None:
+        paths = list(map(plain_path, applied_files))
+        tx.rewrite(applied, paths, union_all([tx.read(applied, paths).join(winners, key, "left_anti"), winners]))
+
+    side_by_side(tx.spark, write_rows, write_progress)
+
+
+def _quarantine(tx: Transaction, entity: Entity, refused: DataFrame) -> None:
+    table = refused_changes_table(entity)
+    tx.append(table, refused.join(tx.read(table), "change_seq", "left_anti"))

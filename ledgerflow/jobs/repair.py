@@ -1,18 +1,22 @@
-"""Housekeeping of staging. Each job returns what it found, and a second run finds nothing."""
+"""Repairs of staging. Each job returns what it found, and a second run finds nothing."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.flags import as_pending, is_synced
 from ledgerflow.jobs.settle import editing
-from ledgerflow.jobs.state import keep_report
-from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, ENTITIES, INVOICES, Entity, Rules
+from ledgerflow.jobs.state import captured_since, keep_report, reserve_ids
+from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, ENTITIES, INVOICES, Entity, Frames, Rules
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.keyed import having_key, lookup
+from ledgerflow.operators.keyed import having_key, lacking_key, lookup
 from ledgerflow.session import for_each
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store
-from ledgerflow.staging.repairs import repeated_rows, stale_due_dates, stuck_families, surviving_rows
+from ledgerflow.sources.updates import delete, upsert
+from ledgerflow.staging.overview import all_rows
+from ledgerflow.staging.repairs import repeated_rows, resynced_rows, stale_due_dates, stuck_families, surviving_rows
 
 
 def collapse_repeated_keys(store: Store) -> DataFrame:
@@ -24,9 +28,8 @@ def collapse_repeated_keys(store: Store) -> DataFrame:
 
         def collapse(entity: Entity) -> DataFrame:
             repeated = materialize(repeated_rows(tx.read(entity.staged), entity))
-            kept, dropped = surviving_rows(repeated, entity), repeated.where("id <> kept_id")
-            tx.upsert(entity.staged, kept)
-            tx.delete(entity.staged, dropped)
+            kept, dropped = materialize(surviving_rows(repeated, entity)), repeated.where("id <> kept_id")
+            upsert(tx, entity.staged, kept, replacing=repeated)
             return lookup(dropped.select(F.col("id").alias("dropped_id"), "kept_id"), kept, "kept_id").select(
                 F.lit(entity.name).alias("entity"),
                 F.col(entity.staged_key).cast("string").alias("business_key"),
@@ -47,22 +50,45 @@ def requeue_stuck(store: Store) -> DataFrame:
         stuck = keep_report(tx, "requeued_invoices", families)
 
         def reset(entity: Entity) -> None:
-            synced = tx.read(entity.staged).where(is_synced())
-            tx.upsert(entity.staged, as_pending(having_key(synced, stuck, entity.posted_key, "sage_id")))
+            synced = having_key(tx.read(entity.staged).where(is_synced()), stuck, entity.posted_key, "sage_id")
+            upsert(tx, entity.staged, materialize(as_pending(synced)))
 
         for_each(tx.spark, reset, (INVOICES, DUE_DATES))
         return stuck
 
 
-def retire_stale(store: Store, entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Remove the staged due dates whose ledger entry is gone or has left the scope."""
+def retire_stale(
+    store: Store, entries: DataFrame, rules: Rules = DEFAULT_RULES, extracted_at: datetime | None = None
+) -> DataFrame:
+    """Remove the staged due dates whose ledger entry is gone or has left the scope.
+
+    Keys that were captured since `entries` was extracted stay. If that time is not known, all captured keys do.
+    """
     with editing(store) as tx:
-        retired = keep_report(tx, "retired_due_dates", stale_due_dates(tx.read(DUE_DATES.staged), entries, rules))
-        tx.delete(DUE_DATES.staged, retired)
+        stale = materialize(stale_due_dates(tx.read(DUE_DATES.staged), entries, rules))
+        uncaptured = lacking_key(stale, captured_since(tx, DUE_DATES, extracted_at), DUE_DATES.staged_key)
+        retired = keep_report(tx, "retired_due_dates", uncaptured)
+        reserve_ids(tx, DUE_DATES)
+        delete(tx, DUE_DATES.staged, retired)
         return retired
 
 
-def compact(store: Store) -> None:
-    """Fold every table's patches in. This rewrites whole tables, so it is for a quiet hour, not for every cycle."""
+def resync(
+    store: Store, sources: Frames, rules: Rules = DEFAULT_RULES, extracted_at: datetime | None = None
+) -> DataFrame:
+    """Refresh the staged rows that differ from an extract and remove those that it lacks. No row is added.
+
+    Keys that were captured since the extract stay as they are; if that time is not known, all captured
+    keys do. Returns every row with the `action` taken.
+    """
+
+    def repair(entity: Entity) -> DataFrame:
+        captured = captured_since(tx, entity, extracted_at)
+        rows = materialize(resynced_rows(tx.read(entity.staged), sources[entity], captured, entity, rules))
+        outdated = rows.where("action IN ('refreshed', 'removed')")
+        reserve_ids(tx, entity)
+        upsert(tx, entity.staged, rows.where("action = 'refreshed'"), replacing=outdated)
+        return rows
+
     with editing(store) as tx:
-        for_each(tx.spark, tx.compact, [stored.table for stored in tx.tables.values()])
+        return keep_report(tx, "resynced_rows", all_rows(for_each(tx.spark, repair, sources), keep=("action",)))

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.delivery.answers import acceptances
-from ledgerflow.functions.flags import as_synced
+from ledgerflow.functions.flags import synced_where
 from ledgerflow.functions.times import moment
-from ledgerflow.jobs.state import UNSETTLED_REQUESTS
+from ledgerflow.jobs.state import UNSETTLED_REQUESTS, note_last_request, reserve_ids
 from ledgerflow.model.entities import ENTITIES, Entity
 from ledgerflow.model.tables import REQUEST_LOG
 from ledgerflow.operators.frames import union_all
-from ledgerflow.session import for_each
+from ledgerflow.operators.keyed import having_key, lacking_key, with_key_flag
+from ledgerflow.session import for_each, side_by_side
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store, Transaction
+from ledgerflow.sources.updates import revise
 
 _STAMP_NOTE = "unsettled requests: stamp"
 _DELETE_NOTE = "unsettled requests: delete"
@@ -29,28 +31,31 @@ def apply_answers(tx: Transaction, log: DataFrame, now: datetime, delete_after_s
     Returns those keys as `entity` and `sage_id`.
     """
     accepted = materialize(acceptances(log).select("entity", "sage_id"))
+    ranges = dict(accepted.groupBy("entity").agg(F.array(F.min("sage_id"), F.max("sage_id"))).collect())
 
     def settle_table(entity: Entity) -> None:
         keys = accepted.where(F.col("entity") == entity.posted_as)
-        lowest, highest = keys.agg(F.min("sage_id"), F.max("sage_id")).first()
-        if lowest is None:
-            return
         # One batch's keys tend to lie close together, and their range lets the scan skip most files.
-        in_range = F.col(entity.posted_key).between(F.lit(lowest), F.lit(highest))
-        rows = tx.read_matching(entity.staged, keys, entity.posted_key, "sage_id").where(in_range)
+        in_range = F.col(entity.posted_key).between(*map(F.lit, ranges[entity.posted_as]))
+        match = {"other": keys, "on": entity.posted_key, "other_on": "sage_id"}
+
+        def settled(rows: DataFrame) -> DataFrame:
+            if delete_after_sync:
+                return lacking_key(rows, **match)
+            return synced_where(with_key_flag(rows, "accepted", **match), F.col("accepted"), moment(now))
+
         if delete_after_sync:
-            tx.delete(entity.staged, rows)
-        else:
-            tx.upsert(entity.staged, as_synced(rows, moment(now)))
+            reserve_ids(tx, entity)
+        revise(tx, entity.staged, lambda rows: having_key(rows.where(in_range), **match), settled)
 
-    for_each(tx.spark, settle_table, ENTITIES)
+    for_each(tx.spark, settle_table, [entity for entity in ENTITIES if entity.posted_as in ranges])
     return accepted
 
 
 def record_requests(tx: Transaction, log: DataFrame, now: datetime, delete_after_sync: bool) -> None:
     """Add requests to the log as unsettled, and note how they are to be settled."""
-    folder = tx.append(REQUEST_LOG, log.withColumn("logged_in_version", F.lit(tx.version)))
-    tx.adopt(UNSETTLED_REQUESTS, folder)
+    stamped = log.withColumns({"stamp": moment(now), "logged_in_version": F.lit(tx.version)})
+    tx.adopt(UNSETTLED_REQUESTS, tx.append(REQUEST_LOG, stamped))
     tx.notes.update({_STAMP_NOTE: now.isoformat(), _DELETE_NOTE: delete_after_sync})
 
 
@@ -78,7 +83,11 @@ def settle(store: Store) -> None:
         return
     with store.transaction() as tx:
         stamp = datetime.fromisoformat(tx.notes.pop(_STAMP_NOTE))
-        apply_answers(tx, tx.read(UNSETTLED_REQUESTS), stamp, tx.notes.pop(_DELETE_NOTE))
+        side_by_side(
+            tx.spark,
+            lambda: apply_answers(tx, tx.read(UNSETTLED_REQUESTS), stamp, tx.notes.pop(_DELETE_NOTE)),
+            lambda: note_last_request(tx, UNSETTLED_REQUESTS),
+        )
         tx.clear(UNSETTLED_REQUESTS)
 
 

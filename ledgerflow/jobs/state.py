@@ -1,20 +1,23 @@
 """What a store holds besides the three staging tables, and the steps that several jobs share."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.times import moment
 from ledgerflow.model.entities import ENTITIES, Entity, Frames
-from ledgerflow.model.tables import REQUEST_LOG, Table
+from ledgerflow.model.tables import REQUEST_LOG, RESPONSES, TIME, Table
 from ledgerflow.operators.keyed import Order
-from ledgerflow.sources.data_folder import table_path
-from ledgerflow.sources.folders import Folder
+from ledgerflow.sources.data_folder import has_table, read_table
+from ledgerflow.sources.folders import files_of
 from ledgerflow.sources.store import Snapshot, Store, Transaction
 from ledgerflow.staging.admission import PROBLEMS_TYPE, as_new_rows
 
 # The part of the request log whose answers have not been applied to staging yet.
 UNSETTLED_REQUESTS = Table("unsettled_requests", REQUEST_LOG.columns)
+_LAST_REQUEST_NOTE = "last request id"
 
 
 def refused_rows_table(entity: Entity) -> Table:
@@ -31,7 +34,14 @@ def refused_changes_table(entity: Entity) -> Table:
 def applied_changes_table(entity: Entity) -> Table:
     """The highest `change_seq` applied to each key. It outlives the row, so a late change cannot revive one."""
     key = entity.staged_key
-    return Table(f"applied_{entity.feed.name}", {key: entity.staged.columns[key], "change_seq": "bigint"}, key=(key,))
+    columns = {key: entity.staged.columns[key], "change_seq": "bigint", "arrived_at": TIME}
+    return Table(f"applied_{entity.feed.name}", columns, key=(key,))
+
+
+def captured_since(snapshot: Snapshot, entity: Entity, time: datetime | None) -> DataFrame:
+    """The keys whose applied change arrived at or after `time`. If that is not known, all changed keys."""
+    applied = snapshot.read(applied_changes_table(entity))
+    return applied.where(F.col("arrived_at") >= moment(time)) if time else applied
 
 
 def staging_of(snapshot: Snapshot, entities: Iterable[Entity] = ENTITIES) -> Frames:
@@ -40,38 +50,50 @@ def staging_of(snapshot: Snapshot, entities: Iterable[Entity] = ENTITIES) -> Fra
 
 def adopt_staging(store: Store, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> None:
     """Let a store start from the staging tables in a data folder, unless it has those tables already."""
-    latest, origin = store.latest(), Store(store.spark, data_dir).latest()
-    absent = [entity.staged for entity in entities if not latest.has(entity.staged)]
-    if not absent:
+    with store.transaction() as tx:
+        adopt_tables(tx, data_dir, [entity for entity in entities if not tx.has(entity.staged)])
+
+
+def adopt_tables(tx: Transaction, data_dir: str, entities: Iterable[Entity]) -> None:
+    for table in (entity.staged for entity in entities):
+        if not has_table(tx.spark, data_dir, table):
+            raise FileNotFoundError(f"{data_dir} holds no {table.name}; staging is set up by a rebuild")
+        tx.adopt(table, files_of(read_table(tx.spark, data_dir, table)))
+
+
+def adopt_log(store: Store, data_dir: str) -> None:
+    """Let a store without a request log continue that of a data folder. Its answers count as applied."""
+    if store.latest().has(REQUEST_LOG) or not has_table(store.spark, data_dir, RESPONSES):
         return
     with store.transaction() as tx:
-        for table in absent:
-            files = Folder(store.spark, table_path(data_dir, table))
-            if origin.has(table):
-                tx.branch(table, origin)
-            elif files.exists():
-                tx.adopt(table, files.full_path())
-            else:
-                raise FileNotFoundError(f"{data_dir} holds no {table.name}; staging is set up by a rebuild")
+        tx.adopt(REQUEST_LOG, files_of(read_table(tx.spark, data_dir, RESPONSES)))
+        note_last_request(tx, REQUEST_LOG)
 
 
-def highest(snapshot: Snapshot, table: Table, column: str) -> int:
-    """The highest number in a column, also of rows deleted since; 0 if there is none."""
-    if not snapshot.has(table):
-        return 0
-    return snapshot.read_folders(table, *snapshot.paths(table)).agg(F.max(column)).first()[0] or 0
+def last_request_id(snapshot: Snapshot) -> int:
+    """The highest id among the settled requests. It is noted as they are settled, so the log is not scanned."""
+    return snapshot.notes.get(_LAST_REQUEST_NOTE, 0)
+
+
+def note_last_request(tx: Transaction, requests: Table) -> None:
+    tx.notes[_LAST_REQUEST_NOTE] = max(last_request_id(tx), _highest(tx, requests, "request_id"))
 
 
 def last_id(snapshot: Snapshot, entity: Entity) -> int:
     """The last id given to a staged row. It is noted on every insert, so the table is scanned only once."""
     noted = snapshot.notes.get(f"last id of {entity.name}")
-    return highest(snapshot, entity.staged, "id") if noted is None else noted
+    return _highest(snapshot, entity.staged, "id") if noted is None else noted
 
 
 def note_last_id(tx: Transaction, entity: Entity, value: int) -> None:
     tx.notes[f"last id of {entity.name}"] = value
 
 
+def reserve_ids(tx: Transaction, entity: Entity) -> None:
+    """Call before deleting staged rows, so that their ids are never given out again."""
+    note_last_id(tx, entity, last_id(tx, entity))
+
+
 def insert_rows(tx: Transaction, entity: Entity, rows: DataFrame, order: Order = ()) -> int:
     """Stage mapped rows as pending, under ids that follow all earlier ones. Returns how many there were."""
     before = last_id(tx, entity)
@@ -87,3 +109,7 @@ def keep_report(tx: Transaction, name: str, report: DataFrame) -> DataFrame:
     table = Table.shaped_like(name, report)
     tx.replace(table, report)
     return tx.read(table)
+
+
+def _highest(snapshot: Snapshot, table: Table, column: str) -> int:
+    return snapshot.read(table).agg(F.max(column)).first()[0] or 0

@@ -19,6 +19,8 @@ class Table:
     key: Sequence[str] = field(default=(), compare=False)
     # What the table is mostly filtered by. Sorted on that, its files can be skipped by their statistics.
     sorted_by: Sequence[str] = field(default=(), compare=False)
+    # A condition for the rows that are about to change. They get files of their own, which are cheap to rewrite.
+    kept_apart: str | None = field(default=None, compare=False)
 
     @classmethod
     def shaped_like(cls, name: str, rows: DataFrame) -> "Table":
@@ -97,7 +99,7 @@ BOOKKEEPING_COLUMNS = ("id", "synced", "sync_date")
 
 def _staging_table(name: str, looked_up_by: str, business_columns: Mapping[str, str]) -> Table:
     columns = {"id": "bigint", **business_columns, "synced": "boolean", "sync_date": TIME}
-    return Table(name, columns, key=("id",), sorted_by=("synced", looked_up_by))
+    return Table(name, columns, key=("id",), sorted_by=("synced", looked_up_by), kept_apart="synced IS NOT TRUE")
 
 
 STAGED_CUSTOMERS = _staging_table(
@@ -179,15 +181,17 @@ INPUT_TABLES = (
     RESPONSES,
 )
 
+WARNING = f"struct<id: bigint, sage_id: string, total_amount: {MONEY}, due_count: bigint, due_total: {TOTAL}>"
 # A store's own log is that same table with further columns: the staging ids that went out, the invoices
-# whose amounts did not add up, and the version of the store that recorded the request.
+# whose amounts did not add up, the stamp of the delivery, and the version of the store that recorded the request.
 REQUEST_LOG = Table(
     RESPONSES.name,
     {
         **RESPONSES.columns,
         "sent_ids": "array<bigint>",
         "due_date_ids": "array<bigint>",
-        "flagged_keys": "array<string>",
+        "warnings": f"array<{WARNING}>",
+        "stamp": TIME,
         "logged_in_version": "bigint",
     },
     sorted_by=("logged_in_version", "request_id"),

@@ -2,13 +2,16 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.delivery.receivers import Receiver, RehearsalReceiver
-from ledgerflow.jobs.state import adopt_staging, staging_of
+from ledgerflow.jobs.state import adopt_staging, last_id, staging_of
 from ledgerflow.model.entities import ENTITIES, Entity
-from ledgerflow.sources.scratch import new_folder
+from ledgerflow.session import for_each
+from ledgerflow.sources.scratch import passing_folder
 from ledgerflow.sources.store import Snapshot, Store
 from ledgerflow.staging.overview import all_rows
 
@@ -20,8 +23,8 @@ MONTH_END = datetime(2025, 10, 1)
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None, adopt: Iterable[Entity] = ENTITIES) -> Store:
-    """The store at `store_dir`, or a new one. Staging tables that it lacks start from those in `data_dir`."""
-    store = Store(spark, store_dir or new_folder(spark, "store"))
+    """The store at `store_dir`, or one that ends with the application. Tables that it lacks start from `data_dir`."""
+    store = Store(spark, store_dir or passing_folder(spark))
     adopt_staging(store, data_dir, adopt)
     return store
 
@@ -33,6 +36,18 @@ def chosen_receiver(receiver: Receiver | None, store_dir: str | None) -> Receive
     return receiver or RehearsalReceiver()
 
 
+def chosen_time(now: datetime | None, store_dir: str | None) -> datetime | None:
+    """The given time. Without one, a lasting store goes by the clock, which is None, and a trial by `MONTH_END`."""
+    return now or (None if store_dir else MONTH_END)
+
+
+def old_id(before: Snapshot) -> Column:
+    """The column `old_id` for rows with an `entity` and an `id`: null for those inserted since the snapshot."""
+    last_ids = for_each(before.spark, partial(last_id, before), ENTITIES)
+    is_old = " OR ".join(f"entity = '{entity.name}' AND id <= {last}" for entity, last in last_ids.items())
+    return F.when(F.expr(is_old), F.col("id")).alias("old_id")
+
+
 def staged_rows(snapshot: Snapshot, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
     """The staged rows of one version of a store, in the shape of `all_rows`."""
     return all_rows(staging_of(snapshot, entities))

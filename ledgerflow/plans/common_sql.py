@@ -4,6 +4,8 @@ The SQL says what a plan returns in the most direct way, with no thought for sca
 business rules out again instead of importing them, so that a mistake in either place shows.
 """
 
+from typing import NamedTuple
+
 # DuckDB takes trailing commas, NaN and Infinity for valid JSON, so those are looked for outside strings.
 ANSWERS = r"""
 parsed AS (
@@ -59,6 +61,7 @@ staged AS (
     FROM stg_due_dates
 )"""
 
+IS_CUSTOMER = "ct_num LIKE '411%'"
 IS_SALES_INVOICE = "do_type = 7 AND do_tiers LIKE '411%'"
 IS_LOADED_INVOICE = f"{IS_SALES_INVOICE} AND do_date >= DATE '2020-01-01' AND do_totalttc > 0"
 IS_DUE_DATE = "n_reglement = 1 AND ct_num LIKE '411%' AND ec_echeance > DATE '2020-01-01' AND ec_montant > 0"
@@ -85,6 +88,27 @@ DUE_DATE_COLUMNS = """
     amount: ec_montant, status_regle: coalesce(ec_statusregle, 0), montant_regle: coalesce(ec_montantregle, 0),
     date_regle: if(ec_dateregle > DATE '1900-01-01', ec_dateregle, NULL), reference: ec_reference"""
 
+
+class Source(NamedTuple):
+    """An accounting table as change capture sees it, for statements that treat all three alike."""
+
+    entity: str
+    table: str
+    scope: str
+    fits: str
+    mapping: str
+    staged_key: str
+    staged_amount: str
+
+
+_WHOLE_DOCUMENT = f"{DOCUMENT_FITS} AND do_piece IS NOT NULL AND do_date IS NOT NULL AND do_totalttc IS NOT NULL"
+_WHOLE_ENTRY = f"{ENTRY_FITS} AND ec_no IS NOT NULL AND ec_piece IS NOT NULL"
+SOURCES = (
+    Source("customers", "src_accounts", IS_CUSTOMER, ACCOUNT_FITS, CUSTOMER_COLUMNS, "sage_id", "credit_limit"),
+    Source("invoices", "src_documents", IS_SALES_INVOICE, _WHOLE_DOCUMENT, INVOICE_COLUMNS, "sage_id", "total_amount"),
+    Source("due_dates", "src_entries", IS_DUE_DATE, _WHOLE_ENTRY, DUE_DATE_COLUMNS, "sage_ecriture_id", "amount"),
+)
+
 LOADABLE_ROWS = f"""
 loadable_customers AS (
     SELECT {CUSTOMER_COLUMNS} FROM src_accounts WHERE ct_num LIKE '411%' AND ct_intitule IS NOT NULL AND {ACCOUNT_FITS}

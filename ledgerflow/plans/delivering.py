@@ -1,7 +1,8 @@
 """What waits for the receiver, and getting it there.
 
 The plans that post take a `receiver`. Without one they are a rehearsal: answers come from an
-in-process stand-in, and the outcome goes to a scratch store.
+in-process stand-in, and the outcome goes to a scratch store. Unless `now` is given, a rehearsal
+stamps rows with a fixed date, so that it can be repeated, and a run on a `store_dir` reads the clock.
 """
 
 from datetime import datetime
@@ -14,14 +15,17 @@ from ledgerflow.delivery.answers import with_accepted_flag
 from ledgerflow.delivery.queues import BATCH_SIZE, CYCLE_SECONDS
 from ledgerflow.delivery.receivers import Receiver
 from ledgerflow.functions.flags import is_pending
+from ledgerflow.functions.times import utc_now
 from ledgerflow.jobs.deliver import Delivery, run_cycle, run_cycles
 from ledgerflow.jobs.end_to_end import load_capture_deliver
+from ledgerflow.jobs.monitor import sync_and_monitor
 from ledgerflow.jobs.settle import apply_answers, editing, import_requests
+from ledgerflow.jobs.state import adopt_log
 from ledgerflow.jobs.trace import DeliveryTrace, tracing
 from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, INVOICES, POSTED_ENTITIES, Rules
 from ledgerflow.model.tables import RESPONSES
-from ledgerflow.plans.common import MONTH_END, chosen_receiver, open_store, staged_rows
-from ledgerflow.sources.data_folder import read_checked, read_feeds, read_sources, read_staging
+from ledgerflow.plans.common import chosen_receiver, chosen_time, open_store, staged_rows
+from ledgerflow.sources.data_folder import read_feeds, read_input, read_sources, read_staging
 
 
 def next_customer_batch(spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -32,7 +36,7 @@ def next_customer_batch(spark: SparkSession, data_dir: str, *, batch_size: int =
 def next_invoice_batch(spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The invoices that the next cycle will post, with their pending due dates and whether those add up."""
     staging = read_staging(spark, data_dir, [INVOICES, DUE_DATES])
-    return queues.next_batch(staging, INVOICES, batch_size).drop("due_date_ids")
+    return queues.next_batch(staging, INVOICES, batch_size).drop("due_date_ids", "due_total")
 
 
 def chunk_backlog(
@@ -71,7 +75,7 @@ def sync_cycle(
     store_dir: str | None = None,
     receiver: Receiver | None = None,
     batch_size: int = BATCH_SIZE,
-    now: datetime = MONTH_END,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Post one batch of customers and one of invoices, and mark the accepted. Returns the rows posted or marked."""
     delivery = Delivery(chosen_receiver(receiver, store_dir), batch_size)
@@ -100,7 +104,7 @@ def deliver_backlog(
     store_dir: str | None = None,
     receiver: Receiver | None = None,
     batch_size: int = BATCH_SIZE,
-    now: datetime = MONTH_END,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Post everything that is pending and mark the accepted. Returns each staged row's flags afterwards."""
     delivery = Delivery(chosen_receiver(receiver, store_dir), batch_size, whole_backlog=True)
@@ -116,12 +120,13 @@ def repeated_cycles(
     receiver: Receiver | None = None,
     batch_size: int = BATCH_SIZE,
     cycles: int = 12,
-    now: datetime = MONTH_END,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Run an hour's cycles, in which refused rows keep their places. Returns each posted row's attempts."""
     delivery = Delivery(chosen_receiver(receiver, store_dir), batch_size)
     store = open_store(spark, data_dir, store_dir)
-    return tracing(store, lambda: run_cycles(store, delivery, cycles, now)).attempts()
+    adopt_log(store, data_dir)
+    return tracing(store, lambda: run_cycles(store, delivery, cycles, chosen_time(now, store_dir))).attempts()
 
 
 def delivery_resume(
@@ -131,7 +136,7 @@ def delivery_resume(
     store_dir: str | None = None,
     receiver: Receiver | None = None,
     batch_size: int = BATCH_SIZE,
-    now: datetime = MONTH_END,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Finish a sender that stopped before marking: apply its log, then post the rest.
 
@@ -140,10 +145,10 @@ def delivery_resume(
     """
     delivery = Delivery(chosen_receiver(receiver, store_dir), batch_size, whole_backlog=True)
     store = open_store(spark, data_dir, store_dir)
-    stopped_log = read_checked(spark, data_dir, RESPONSES)
+    stopped_log, now = read_input(spark, data_dir, RESPONSES), chosen_time(now, store_dir)
 
     def resume() -> None:
-        import_requests(store, stopped_log, origin=data_dir, now=now)
+        import_requests(store, stopped_log, origin=data_dir, now=now or utc_now())
         run_cycle(store, delivery, now)
 
     trace = tracing(store, resume)
@@ -164,22 +169,38 @@ def end_to_end_sync(
     store_dir: str | None = None,
     receiver: Receiver | None = None,
     rules: Rules = DEFAULT_RULES,
-    now: datetime = MONTH_END,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Build staging, catch up on the feeds and deliver the backlog. Returns staging's counts after each stage."""
     delivery = Delivery(chosen_receiver(receiver, store_dir), whole_backlog=True, currency=rules.currency)
     store = open_store(spark, data_dir, store_dir, adopt=())
     sources, feeds = read_sources(spark, data_dir), read_feeds(spark, data_dir)
-    return load_capture_deliver(store, sources, feeds, delivery, rules=rules, now=now)
+    adopt_log(store, data_dir)
+    return load_capture_deliver(store, sources, feeds, delivery, rules=rules, now=chosen_time(now, store_dir))
+
+
+def monitored_sync(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    receiver: Receiver | None = None,
+    rules: Rules = DEFAULT_RULES,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Merge the feeds and deliver the backlog on the earlier log. Returns what became of each change."""
+    delivery = Delivery(chosen_receiver(receiver, store_dir), whole_backlog=True, currency=rules.currency)
+    store = open_store(spark, data_dir, store_dir)
+    return sync_and_monitor(store, data_dir, delivery, rules, chosen_time(now, store_dir))
 
 
 def mark_synced(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = MONTH_END
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Mark the rows that the logged answers accepted. Returns each staged row's flags afterwards."""
-    store = open_store(spark, data_dir, store_dir)
+    store, stamp = open_store(spark, data_dir, store_dir), chosen_time(now, store_dir) or utc_now()
     with editing(store) as tx:
-        accepted = apply_answers(tx, read_checked(spark, data_dir, RESPONSES), now)
+        accepted = apply_answers(tx, read_input(spark, data_dir, RESPONSES), stamp)
     rows = with_accepted_flag(staged_rows(store.latest()), accepted)
     return rows.select("entity", "id", F.col("accepted").alias("marked"), "synced", "sync_date")
 
@@ -188,7 +209,7 @@ def purge_synced(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     """Delete the rows that the logged answers accepted. Returns the rows that remain."""
     store = open_store(spark, data_dir, store_dir)
     with editing(store) as tx:
-        apply_answers(tx, read_checked(spark, data_dir, RESPONSES), MONTH_END, delete_after_sync=True)
+        apply_answers(tx, read_input(spark, data_dir, RESPONSES), utc_now(), delete_after_sync=True)
     return staged_rows(store.latest()).select("entity", "id", "sage_id", "synced")
 
 
@@ -196,4 +217,5 @@ def _deliver(
     spark: SparkSession, data_dir: str, store_dir: str | None, delivery: Delivery, now: datetime | None
 ) -> DeliveryTrace:
     store = open_store(spark, data_dir, store_dir)
-    return tracing(store, lambda: run_cycle(store, delivery, now))
+    adopt_log(store, data_dir)
+    return tracing(store, lambda: run_cycle(store, delivery, chosen_time(now, store_dir)))

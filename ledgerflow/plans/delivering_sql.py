@@ -5,6 +5,7 @@ from ledgerflow.plans.common_sql import (
     COUNTED_CHANGES,
     IS_ACCEPTABLE,
     LOADABLE_ROWS,
+    OUTBOUND_CHANGES,
     STAGED,
     captured,
     delivered,
@@ -164,6 +165,23 @@ SELECT stage, entity, count(synced) AS total_rows, count(*) FILTER (synced) AS s
 FROM grid LEFT JOIN stages USING (stage, entity) GROUP BY stage, entity
 """
 
+MONITORED_SYNC = f"""
+WITH {STAGED}, {COUNTED_CHANGES}, {ANSWERS}, {OUTBOUND_CHANGES},
+{captured("merged", "staged")}, {delivered("afterwards", "merged")}, attempts AS (
+    SELECT entity, unnest(sent_keys) AS sage_id, sent_at, false AS accepted FROM api_responses
+    UNION ALL SELECT entity, sage_id, sent_at, true FROM acceptances
+    UNION ALL SELECT route, sage_id, TIMESTAMP '2025-10-01', accepted FROM afterwards WHERE posted
+)
+SELECT c.entity, change_seq, c.sage_id, min(sent_at) FILTER (accepted) AS accepted_at,
+       CASE WHEN accepted_at <= changed_at + INTERVAL 900 SECOND THEN 'on_time' WHEN accepted_at IS NOT NULL THEN 'late'
+            WHEN count(sent_at) > 0 THEN 'unaccepted' ELSE 'unsent' END AS outcome
+FROM (FROM changes SEMI JOIN counted USING (entity, change_seq)) c
+LEFT JOIN attempts a ON a.entity = c.entity AND a.sage_id = c.sage_id AND sent_at >= changed_at
+GROUP BY c.entity, change_seq, c.sage_id, changed_at
+UNION ALL
+SELECT entity, change_seq, sage_id, NULL, 'quarantined' FROM changes ANTI JOIN counted USING (entity, change_seq)
+"""
+
 MARK_SYNCED = f"""
 WITH {_LOG_APPLIED}
 SELECT entity, id, marked, if(marked, true, synced) AS synced,

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.jobs import repair
+from ledgerflow.jobs.extract import extracted_at
 from ledgerflow.jobs.load import backfill, load_new_rows, rebuild
 from ledgerflow.jobs.merge import merge
+from ledgerflow.jobs.restore import restore
 from ledgerflow.jobs.settle import editing
 from ledgerflow.jobs.state import last_id
 from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, INVOICES, Entity, Rules
-from ledgerflow.plans.common import open_store, staged_rows
-from ledgerflow.sources.data_folder import read_checked, read_feeds, read_sources
+from ledgerflow.model.tables import RESPONSES
+from ledgerflow.plans.common import old_id, open_store, staged_rows
+from ledgerflow.sources.data_folder import read_feeds, read_input, read_sources, read_table
 
 
 def rebuild_staging(
@@ -89,7 +92,30 @@ def retire_stale_due_dates(
 ) -> DataFrame:
     """Remove the due dates whose ledger entry was deleted or edited out of scope. Returns the removed rows."""
     store = open_store(spark, data_dir, store_dir, adopt=(DUE_DATES,))
-    return repair.retire_stale(store, read_checked(spark, data_dir, DUE_DATES.source), rules)
+    entries = read_input(spark, data_dir, DUE_DATES.source)
+    return repair.retire_stale(store, entries, rules, extracted_at(spark, data_dir))
+
+
+def resync_staging(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Catch up on the feeds, then refresh stale rows and remove vanished ones. Returns the action on each row."""
+    store = open_store(spark, data_dir, store_dir)
+    before = store.latest()
+    merge(store, read_feeds(spark, data_dir), rules)
+    rows = repair.resync(store, read_sources(spark, data_dir), rules, extracted_at(spark, data_dir))
+    return rows.select("entity", "business_key", old_id(before), "action", "amount", "synced", "sync_date")
+
+
+def restore_staging(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Recover lost staging from its snapshot, the feeds and the request log. Returns each row and its flags."""
+    store, snapshot = open_store(spark, data_dir, store_dir, adopt=()), open_store(spark, data_dir, None).latest()
+    rows = restore(store, data_dir, read_feeds(spark, data_dir), read_table(spark, data_dir, RESPONSES), rules)
+    return rows.select(
+        "entity", "business_key", old_id(snapshot), "amount", "change_seq", "synced", "sync_date", "outdated_ack"
+    )
 
 
 def _backfill_table(

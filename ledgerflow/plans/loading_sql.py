@@ -1,6 +1,15 @@
 """What the plans in `loading` return, as DuckDB SQL."""
 
-from ledgerflow.plans.common_sql import COUNTED_CHANGES, IS_DUE_DATE, LOADABLE_ROWS, STAGED
+from ledgerflow.plans.common_sql import (
+    ANSWERS,
+    COUNTED_CHANGES,
+    IS_DUE_DATE,
+    LOADABLE_ROWS,
+    SOURCES,
+    STAGED,
+    Source,
+    captured,
+)
 
 _ADDED_ROWS = f"""{LOADABLE_ROWS},
 added_customers AS (
@@ -103,3 +112,47 @@ SELECT id, sage_ecriture_id, invoice_sage_id, amount,
        synced IS TRUE AS delivered
 FROM stg_due_dates WHERE NOT EXISTS (FROM src_entries WHERE ec_no = sage_ecriture_id AND {IS_DUE_DATE})
 """
+
+
+def _resynced(source: Source) -> str:
+    entity, key = source.entity, source.staged_key
+    return f"""(
+WITH in_scope AS (
+    SELECT {source.mapping}, ({source.fits}) IS TRUE AS fits FROM {source.table} WHERE {source.scope}
+), images AS (
+    SELECT DISTINCT * EXCLUDE (fits) FROM in_scope WHERE fits
+), uncaptured AS (
+    SELECT s.id, s.{key}, s.{source.staged_amount} AS amount, s.synced, s.sync_date,
+           CASE WHEN NOT EXISTS (FROM in_scope i WHERE i.{key} = s.{key}) THEN 'removed'
+                WHEN s.image IN (SELECT to_json(images) FROM images) THEN 'current'
+                WHEN (SELECT count(*) FROM images i WHERE i.{key} = s.{key}) = 1 THEN 'refreshed'
+                ELSE 'unresolved' END AS action
+    FROM (SELECT *, to_json(struct_pack(*COLUMNS(* EXCLUDE (id, synced, sync_date)))) AS image FROM stg_{entity}) s
+    ANTI JOIN changed_{entity} USING ({key})
+)
+SELECT '{entity}', {key}::VARCHAR, id, action, amount, synced, sync_date FROM uncaptured WHERE action <> 'refreshed'
+UNION ALL
+SELECT '{entity}', {key}::VARCHAR, id, action, images.{source.staged_amount}, false, NULL
+FROM uncaptured JOIN images USING ({key}) WHERE action = 'refreshed'
+)"""
+
+
+RESYNC_STAGING = f"""
+WITH {STAGED}, {COUNTED_CHANGES}, {captured("merged", "staged")}
+SELECT entity, business_key, id AS old_id, 'captured' AS action, amount, synced, sync_date
+FROM merged SEMI JOIN counted USING (entity, business_key)
+UNION ALL {" UNION ALL ".join(map(_resynced, SOURCES))}
+"""
+
+RESTORE_STAGING = f"""
+WITH {STAGED}, {COUNTED_CHANGES}, {ANSWERS}, {captured("merged", "staged")}, matched AS (
+    SELECT m.entity, m.business_key, m.id, m.amount, w.change_seq, m.synced AS flag, m.sync_date AS stamp,
+           count(a.sent_at) AS requests,
+           max(a.sent_at) FILTER (w.arrived_at IS NULL OR a.sent_at >= w.arrived_at) AS covered_at
+    FROM merged m LEFT JOIN merged_winners w USING (entity, business_key)
+    LEFT JOIN acceptances a ON a.entity = m.route AND a.sage_id = m.sage_id GROUP BY ALL
+)
+SELECT entity, business_key, id AS old_id, amount, change_seq, if(covered_at IS NULL, flag, true) AS synced,
+       coalesce(covered_at, stamp) AS sync_date, requests > 0 AND covered_at IS NULL AS outdated_ack
+FROM matched
+"""

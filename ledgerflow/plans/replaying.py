@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.delivery.queues import BATCH_SIZE
-from ledgerflow.delivery.receivers import Receiver
+from ledgerflow.delivery.receivers import Receiver, RehearsalReceiver
+from ledgerflow.functions.times import utc_now
 from ledgerflow.jobs.deliver import Delivery
-from ledgerflow.jobs.state import last_id
-from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, ENTITIES, INVOICES, Rules
-from ledgerflow.plans.common import MID_MONTH, MONTH_END, chosen_receiver, open_store, staged_rows
-from ledgerflow.session import for_each
+from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, INVOICES, Rules
+from ledgerflow.model.tables import REQUEST_LOG
+from ledgerflow.plans.common import MID_MONTH, MONTH_END, chosen_receiver, old_id, open_store, staged_rows
+from ledgerflow.reports.requests import posted_warnings
 from ledgerflow.sources.scratch import new_folder
-from ledgerflow.sources.store import Snapshot
+from ledgerflow.sources.store import Snapshot, Store
 from ledgerflow.streaming import acknowledgements, alerts, capture, change_rates, landing, reconciliation
 from ledgerflow.streaming.replay import WAVES, arriving_waves, replay
 
+_TURNS = (MID_MONTH, MONTH_END)
+
 
 def capture_changes(
     spark: SparkSession,
@@ -43,23 +46,20 @@ def continuous_sync(
     receiver: Receiver | None = None,
     batch_size: int = BATCH_SIZE,
     delete_after_sync: bool = False,
-    turns: Sequence[datetime] = (MID_MONTH, MONTH_END),
+    turns: Sequence[datetime] | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Replay the sync service: at each turn, restart it, capture what has arrived and deliver the backlog.
 
     The last turn takes all that is left of the feeds. Returns the same columns as `capture_changes`.
+    A lasting store takes one turn, now, unless `turns` says otherwise.
     On live feeds, `streaming.capture.start_sync` takes such turns at an interval.
     """
-    receiver = chosen_receiver(receiver, store_dir)
+    receiver, turns = chosen_receiver(receiver, store_dir), turns or ([utc_now()] if store_dir else _TURNS)
     delivery = Delivery(
         receiver, batch_size, whole_backlog=True, delete_after_sync=delete_after_sync, currency=rules.currency
     )
-    store = open_store(spark, data_dir, store_dir)
-    before = store.latest()
-    for subscription, now in zip(arriving_waves(spark, data_dir, capture.FEEDS, turns[:-1]), turns, strict=True):
-        capture.sync_once(store, subscription, delivery, rules, now)
-    return _with_old_ids(before, store.latest())
+    return _with_old_ids(*_take_turns(open_store(spark, data_dir, store_dir), data_dir, delivery, turns, rules))
 
 
 def continuous_sync_delete_mode(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -67,6 +67,16 @@ def continuous_sync_delete_mode(spark: SparkSession, data_dir: str, *, rules: Ru
     return continuous_sync(spark, data_dir, delete_after_sync=True, rules=rules)
 
 
+def delivery_warnings(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replay the sync service, and return the invoices that it posted with due dates that miss their total."""
+    delivery = Delivery(RehearsalReceiver(), whole_backlog=True, currency=rules.currency)
+    before, after = _take_turns(open_store(spark, data_dir, None), data_dir, delivery, _TURNS, rules)
+    warnings = posted_warnings(after.read(REQUEST_LOG)).withColumn("entity", F.lit(INVOICES.name))
+    return warnings.select(
+        "warned_at", "sage_id", old_id(before), "total_amount", "due_count", "due_total", "gap", "accepted"
+    )
+
+
 def stream_ingest_changes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
@@ -113,12 +123,16 @@ def stream_undelivered_changes(
     return store.latest().read(alerts.ALERTS)
 
 
+def _take_turns(
+    store: Store, data_dir: str, delivery: Delivery, turns: Sequence[datetime], rules: Rules
+) -> tuple[Snapshot, Snapshot]:
+    """Returns the store as it was before and as it is afterwards."""
+    before, waves = store.latest(), arriving_waves(store.spark, data_dir, capture.FEEDS, turns[:-1])
+    for subscription, now in zip(waves, turns, strict=True):
+        capture.sync_once(store, subscription, delivery, rules, now)
+    return before, store.latest()
+
+
 def _with_old_ids(before: Snapshot, after: Snapshot) -> DataFrame:
     """The rows staged afterwards. `old_id` is null for those inserted in between."""
-    last_old_ids = for_each(before.spark, partial(last_id, before), ENTITIES)
-    old_ids = (
-        F.when((F.col("entity") == entity.name) & (F.col("id") <= last_old_id), F.col("id"))
-        for entity, last_old_id in last_old_ids.items()
-    )
-    old_id = F.coalesce(*old_ids).alias("old_id")
-    return staged_rows(after).select("entity", "business_key", old_id, "amount", "synced", "sync_date")
+    return staged_rows(after).select("entity", "business_key", old_id(before), "amount", "synced", "sync_date")

@@ -17,7 +17,7 @@ _FINAL_ROWS = "SELECT entity, business_key, id AS old_id, amount, synced, sync_d
 CAPTURE_CHANGES = f"""WITH {STAGED}, {COUNTED_CHANGES}, {captured("afterwards", "staged")} {_FINAL_ROWS}"""
 
 
-def _two_turns(stays: str) -> str:
+def _two_turns(stays: str, result: str = _FINAL_ROWS) -> str:
     return f"""
 WITH {STAGED}, {COUNTED_CHANGES},
 {captured("first_wave", "staged", among="arrived_at < TIMESTAMP '2025-09-16'")},
@@ -26,13 +26,27 @@ in_between AS (FROM first_delivery WHERE {stays}),
 {captured("second_wave", "in_between", applied_if="arrived_at >= TIMESTAMP '2025-09-16'")},
 {delivered("second_delivery", "second_wave", "2025-10-01")},
 afterwards AS (FROM second_delivery WHERE {stays})
-{_FINAL_ROWS}
+{result}
 """
 
 
 CONTINUOUS_SYNC = _two_turns(stays="true")
 CONTINUOUS_SYNC_DELETE_MODE = _two_turns(stays="NOT accepted")
 
+_WARNINGS = """, posted_rows AS (
+    SELECT TIMESTAMP '2025-09-16' AS warned_at, * FROM first_delivery WHERE posted
+    UNION ALL
+    SELECT TIMESTAMP '2025-10-01', * FROM second_delivery WHERE posted
+), nested AS (
+    SELECT warned_at, sage_id, count(*) AS due_count, sum(amount)::DECIMAL(25,2) AS due_total
+    FROM posted_rows WHERE entity = 'due_dates' GROUP BY ALL
+)
+SELECT warned_at, sage_id, id AS old_id, amount AS total_amount, due_count, due_total,
+       (amount - due_total)::DECIMAL(25,2) AS gap, accepted
+FROM posted_rows JOIN nested USING (warned_at, sage_id) WHERE entity = 'invoices' AND abs(gap) > 0.01
+"""
+DELIVERY_WARNINGS = _two_turns(stays="true", result=_WARNINGS)
+
 STREAM_INGEST_CHANGES = """
 SELECT changed_at::DATE AS change_day, count(*) AS changes, min(change_seq) AS first_seq, max(change_seq) AS last_seq,
        count(*) FILTER (arrived_at > changed_at + INTERVAL 300 SECOND) AS late_changes,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import moment
-from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, INVOICES, Entity, Frames, Rules
+from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, FEED_NAMES, INVOICES, Entity, Frames, Rules
 from ledgerflow.operators.frames import union_all, union_labelled
 from ledgerflow.operators.keyed import having_key, lacking_key, latest_per_key
 from ledgerflow.operators.ordered import following, previous, running_count, running_min, scan
@@ -14,7 +14,6 @@ from ledgerflow.operators.ordered import following, previous, running_count, run
 TRACKED_CUSTOMER_FIELDS = ("company_name", "credit_limit", "risk_level", "is_active")
 SENT_INVOICE_FIELDS = ("customer_sage_id", "invoice_date", "total_amount", "reference", "created_by")
 SENT_DUE_DATE_FIELDS = ("invoice_sage_id", "due_date", "amount")
-FEED_NAMES = {CUSTOMERS: "accounts", INVOICES: "documents", DUE_DATES: "entries"}
 
 
 def customer_versions(account_changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -16,8 +16,9 @@ from ledgerflow.delivery.answers import (
 from ledgerflow.delivery.queues import BATCH_SIZE, backlog_schedule
 from ledgerflow.functions.flags import is_synced
 from ledgerflow.model.entities import CUSTOMERS, INVOICES, Frames
+from ledgerflow.model.tables import TOTAL
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.keyed import lookup
+from ledgerflow.operators.keyed import lookup, with_key_flag
 from ledgerflow.operators.ordered import running_count, running_min, scan
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.staging.overview import current_rows
@@ -63,6 +64,18 @@ def anomalous_answers(log: DataFrame) -> DataFrame:
     return findings.where("counts_differ OR unanswered > 0 OR never_sent > 0 OR repeated > 0")
 
 
+def posted_warnings(log: DataFrame) -> DataFrame:
+    """From a store's log, each invoice row that went out with due dates that miss its total, as it was posted.
+
+    `warned_at` is the stamp of the delivery, and `accepted` says whether that delivery got the key accepted.
+    """
+    deliveries = log.where(F.col("entity") == INVOICES.name).withColumnRenamed("stamp", "warned_at")
+    warnings = deliveries.select("warned_at", F.inline("warnings"))
+    accepted = with_answers(deliveries).select("warned_at", F.explode(accepted_keys()).alias("sage_id"))
+    gap = (F.col("total_amount") - F.col("due_total")).cast(TOTAL)
+    return with_key_flag(warnings.withColumn("gap", gap), "accepted", accepted, ["warned_at", "sage_id"])
+
+
 def attempts_by_key(log: DataFrame, refusals_before_review: int = REFUSALS_BEFORE_REVIEW) -> DataFrame:
     """Each key's attempts and acceptances, and the refusals since its last acceptance.
 

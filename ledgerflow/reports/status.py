@@ -1,47 +1,73 @@
 """How much is staged, delivered and waiting."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.flags import is_pending, is_synced
 from ledgerflow.functions.money import french_amount_text, total, total_if, with_currency
 from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, ENTITIES, INVOICES, Entity, Frames
+from ledgerflow.model.tables import TOTAL
 from ledgerflow.operators.frames import union_labelled
 from ledgerflow.operators.keyed import lookup, with_key_flag
 from ledgerflow.staging.overview import current_rows
 
-# The one-row summaries are read in French: each entity's noun, and the ending that agrees with it.
-FRENCH_WORDS = {CUSTOMERS: ("clients", "es"), INVOICES: ("factures", "ees"), DUE_DATES: ("echeances", "ees")}
+
+class Labels(NamedTuple):
+    total: str
+    synced: str
+    pending: str
+    added: str
+    unsent: str
+
+
+# The one-row summaries are read in French.
+STATISTICS = {
+    CUSTOMERS: Labels(
+        "total_clients", "clients_synchronises", "clients_en_attente", "clients_ajoutes", "clients_a_synchroniser"
+    ),
+    INVOICES: Labels(
+        "total_factures",
+        "factures_synchronisees",
+        "factures_en_attente",
+        "factures_ajoutees",
+        "factures_a_synchroniser",
+    ),
+    DUE_DATES: Labels(
+        "total_echeances",
+        "echeances_synchronisees",
+        "echeances_en_attente",
+        "echeances_ajoutees",
+        "echeances_a_synchroniser",
+    ),
+}
+PENDING_AMOUNT = "montant_en_attente"
 SUMMARY_TITLE = "RÉSUMÉ SYNCHRONISATION"
 
 
 def sync_statistics(staging: Frames, currency: str = DEFAULT_RULES.currency) -> DataFrame:
     """One row: each table's total, synced and pending rows, and the amount of the pending invoices."""
-    counts = []
-    for entity, (noun, ending) in FRENCH_WORDS.items():
-        counts += [
-            _count(entity).alias(f"total_{noun}"),
-            _count(entity, is_synced()).alias(f"{noun}_synchronis{ending}"),
-            _count(entity, is_pending()).alias(f"{noun}_en_attente"),
-        ]
-    amount = F.col("montant_en_attente")
-    return (
-        _flags(staging)
-        .agg(*counts, F.sum(F.when(is_pending(), F.col("total_amount"))).alias("montant_en_attente"))
-        .withColumn("montant_affiche", F.when(amount != 0, with_currency(french_amount_text(amount), currency)))
-    )
+    figures = (figure.alias(name) for name, figure in _figures(F.lit(True)).items())
+    return _with_shown_amount(_flags(staging).agg(*figures), currency)
+
+
+def revised_statistics(earlier: Row, removed: Frames, added: Frames, currency: str) -> DataFrame:
+    """`sync_statistics` after some rows have been replaced by others, without reading the rest again."""
+    rows = union_labelled("change", {"removed": _flags(removed), "added": _flags(added)})
+    less, more = (_figures(F.col("change") == change) for change in ("removed", "added"))
+    figures = ((more[name] - less[name] + (earlier[name] or 0)).alias(name) for name in more)
+    return _with_shown_amount(rows.agg(*figures), currency)
 
 
 def backfill_summary(staging: Frames, added: Mapping[Entity, int]) -> DataFrame:
     """One row: each table's added, total and unsent rows. Here a null flag does not count as unsent."""
-    words = FRENCH_WORDS.items()
     return _flags(staging).agg(
         F.lit(SUMMARY_TITLE).alias("statistiques"),
-        *(F.lit(added[entity]).cast("bigint").alias(f"{noun}_ajout{ending}") for entity, (noun, ending) in words),
-        *(_count(entity).alias(f"total_{noun}") for entity, (noun, _) in words),
-        *(_count(entity, ~F.col("synced")).alias(f"{noun}_a_synchroniser") for entity, (noun, _) in words),
+        *(F.lit(added[entity]).cast("bigint").alias(labels.added) for entity, labels in STATISTICS.items()),
+        *(_count(entity).alias(labels.total) for entity, labels in STATISTICS.items()),
+        *(_count(entity, ~F.col("synced")).alias(labels.unsent) for entity, labels in STATISTICS.items()),
     )
 
 
@@ -91,6 +117,23 @@ def _flags(staging: Frames) -> DataFrame:
     return union_labelled("entity", {entity.name: staging[entity].select(*columns[entity]) for entity in ENTITIES})
 
 
+def _figures(counted: Column) -> dict[str, Column]:
+    """The aggregates of `sync_statistics` by name, over those rows of `_flags` that are `counted`."""
+    figures = {}
+    for entity, labels in STATISTICS.items():
+        figures[labels.total] = _count(entity, counted)
+        figures[labels.synced] = _count(entity, counted & is_synced())
+        figures[labels.pending] = _count(entity, counted & is_pending())
+    return figures | {PENDING_AMOUNT: total_if(counted & is_pending(), "total_amount")}
+
+
+def _with_shown_amount(figures: DataFrame, currency: str) -> DataFrame:
+    """Without a pending invoice there is no pending amount, and an amount of zero is not shown."""
+    amount = F.when(F.col(STATISTICS[INVOICES].pending) > 0, F.col(PENDING_AMOUNT).cast(TOTAL))
+    shown = F.when(amount != 0, with_currency(french_amount_text(amount), currency))
+    return figures.withColumns({PENDING_AMOUNT: amount, "montant_affiche": shown})
+
+
 def _count(entity: Entity, condition: Column | None = None) -> Column:
     of_entity = F.col("entity") == entity.name
     return F.count_if(of_entity if condition is None else of_entity & condition)

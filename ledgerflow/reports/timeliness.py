@@ -3,36 +3,58 @@
 These reports take `changes` as made by `outbound_changes`, and `accepted` as made by `acceptances`.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.delivery.answers import acceptances
+from ledgerflow.delivery.queues import PATIENCE_SECONDS
 from ledgerflow.functions.times import MICROS_PER_MILLI
-from ledgerflow.model.entities import POSTED_ENTITIES
+from ledgerflow.model.entities import DEFAULT_RULES, POSTED_ENTITIES, Frames, Rules
 from ledgerflow.operators.frames import listed_rows, union_all
 from ledgerflow.operators.keyed import lookup
 from ledgerflow.operators.temporal import join_during, with_next_event
 from ledgerflow.sources.scratch import materialize
+from ledgerflow.staging.admission import is_refused
+from ledgerflow.staging.changes import outbound_changes
 
 _KEY = ("entity", "sage_id")
 
 
 def time_to_acceptance(changes: DataFrame, accepted: DataFrame) -> DataFrame:
     """For each change, the first request from then on that accepted its key, and the wait in milliseconds."""
-    matched = with_next_event(
-        changes,
-        materialize(accepted),
-        _KEY,
-        at="changed_at",
-        row_id="change_seq",
-        event_at="sent_at",
-        event_id="request_id",
-    )
+    matched = _with_next_acceptance(changes, accepted)
     lag = F.expr("(sent_at - changed_at) DIV INTERVAL '0.001' SECOND")
     return matched.select("entity", "change_seq", "sage_id", "request_id", lag.alias("lag_ms"))
 
 
+def change_outcomes(
+    feeds: Frames, log: DataFrame, rules: Rules = DEFAULT_RULES, patience_seconds: int = PATIENCE_SECONDS
+) -> DataFrame:
+    """For each customer or invoice change, when its key was next accepted, and an `outcome` that accounts for it.
+
+    That is 'quarantined' if staging refused it, 'on_time' or 'late' if it was accepted, 'unaccepted' if
+    its key was sent since but to no avail, and otherwise 'unsent'.
+    """
+    refused = {entity: feeds[entity].where(is_refused(entity)) for entity in POSTED_ENTITIES}
+    admitted = {entity: feeds[entity].where(~is_refused(entity)) for entity in POSTED_ENTITIES}
+    attempts = log.select("entity", F.explode("sent_keys").alias("sage_id"), "sent_at")
+    last_attempts = attempts.groupBy(*_KEY).agg(F.max("sent_at").alias("last_sent_at"))
+    outcome = (
+        F.when(F.col("sent_at") - F.col("changed_at") <= timedelta(seconds=patience_seconds), "on_time")
+        .when(F.isnotnull("sent_at"), "late")
+        .when(F.col("last_sent_at") >= F.col("changed_at"), "unaccepted")
+        .otherwise("unsent")
+    )
+    matched = _with_next_acceptance(outbound_changes(admitted, rules), acceptances(log))
+    judged = lookup(matched, last_attempts, _KEY).withColumn("outcome", outcome)
+    quarantined = outbound_changes(refused, rules).withColumn("outcome", F.lit("quarantined"))
+    return union_all([judged, quarantined]).selectExpr(
+        "entity", "change_seq", "sage_id", "sent_at AS accepted_at", "outcome"
+    )
+
+
 def changes_in_flight(changes: DataFrame, accepted: DataFrame) -> DataFrame:
     """Changes made while an accepting request for their key was under way, and whether a later one `repaired` it."""
     accepted = materialize(accepted)
@@ -67,6 +89,13 @@ def backlog_at_midnight(changes: DataFrame, accepted: DataFrame, first_day: date
     )
 
 
+def _with_next_acceptance(changes: DataFrame, accepted: DataFrame) -> DataFrame:
+    events = materialize(accepted)
+    return with_next_event(
+        changes, events, _KEY, at="changed_at", row_id="change_seq", event_at="sent_at", event_id="request_id"
+    )
+
+
 def _overnight_waits(changes: DataFrame, accepted: DataFrame, first_day: date, days: int) -> DataFrame:
     """Per key and day, the changes left over at midnight and the day on which an acceptance cleared them.
 

@@ -1,7 +1,7 @@
 """Reading a data folder, in which each table is a Parquet file or folder called `<table>.parquet`.
 
-A data folder may hold a store as well. The tables that the store has are then read from its latest
-version, so reports see live staging and the live request log without an export.
+A data folder may hold a store and a published extract as well. The tables that those have are then
+read from their latest versions, so reports see live staging and the live request log without an export.
 """
 
 from collections.abc import Iterable
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.model.entities import ENTITIES, Entity, Frames
 from ledgerflow.model.tables import Table
-from ledgerflow.session import for_each
+from ledgerflow.sources.folders import Folder, files_of, parquet_columns
 from ledgerflow.sources.store import Store
 
 
@@ -22,22 +22,34 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def extract_store(spark: SparkSession, data_dir: str) -> Store:
+    """Where copies of the accounting tables are published. It is apart from staging, whose writer may be at work."""
+    return Store(spark, f"{data_dir}/extract")
+
+
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    stores = (Store(spark, data_dir), extract_store(spark, data_dir))
+    return Folder(spark, table_path(data_dir, table)).exists() or any(store.latest().has(table) for store in stores)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     stored = Store(spark, data_dir).latest()
-    if stored.has(table):
-        return stored.read(table)
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    return stored.read(table) if stored.has(table) else read_input(spark, data_dir, table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_checked(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read files that another system wrote. Fail on a missing column, which would otherwise read as nulls."""
-    path = table_path(data_dir, table)
-    require_columns(spark.read.parquet(path).columns, table, path)
-    return spark.read.schema(table.ddl).parquet(path)
+def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table as it came from another system. Fails on a missing column, which would otherwise read as nulls."""
+    extracted = extract_store(spark, data_dir).latest()
+    if extracted.has(table):
+        return extracted.read(table)
+    rows = spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    for path in files_of(rows)[:1]:
+        require_columns(parquet_columns(spark, path), table, path)
+    return rows
 
 
 def require_columns(found: Iterable[str], table: Table, origin: str) -> None:
@@ -48,11 +60,11 @@ def require_columns(found: Iterable[str], table: Table, origin: str) -> None:
 
 
 def read_sources(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> Frames:
-    return for_each(spark, lambda entity: read_checked(spark, data_dir, entity.source), entities)
+    return {entity: read_input(spark, data_dir, entity.source) for entity in entities}
 
 
 def read_feeds(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> Frames:
-    return for_each(spark, lambda entity: read_checked(spark, data_dir, entity.feed), entities)
+    return {entity: read_input(spark, data_dir, entity.feed) for entity in entities}
 
 
 def read_staging(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> Frames:

@@ -2,10 +2,28 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def plain_path(uri: str) -> str:
+    """A file's URI as Spark reports it, in the one spelling that its readers take and that the store lists."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    return sorted(map(plain_path, rows.inputFiles()))
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a file's footer names. Unlike schema inference, this starts no Spark job."""
+    parquet, location = spark._jvm.org.apache.parquet.hadoop, spark._jvm.org.apache.hadoop.fs.Path(path)
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
 
 
 @dataclass(frozen=True)

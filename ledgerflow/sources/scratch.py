@@ -5,11 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import batched
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.sources.folders import Folder
+from ledgerflow.sources.folders import Folder, files_of
 
 _SCOPE_PROPERTY = "ledgerflow.scratch"
 _application_folders: dict[tuple[str, str], str] = {}
@@ -32,6 +31,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def passing_folder(spark: SparkSession) -> str:
+    """An unused path for files that are removed when the application ends."""
+    return f"{application_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table that lasts as long as the application or the `scratch_scope`.
 
@@ -48,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_in_portions(rows: DataFrame, files: int) -> list[DataFrame]:
     """Materialise `rows` and return them in portions of that many files, none of which reads another's."""
-    paths = sorted(unquote(uri) for uri in materialize(rows).inputFiles())
+    paths = files_of(materialize(rows))
     return [rows.sparkSession.read.schema(rows.schema).parquet(*portion) for portion in batched(paths, files)]
 
 

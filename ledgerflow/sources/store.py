@@ -1,150 +1,82 @@
 """Parquet tables that change together or not at all.
 
-Plain Parquet has no update and no commit that spans tables. So every write goes to a new folder, and
-a numbered JSON file in `versions/` lists the folders that make up each table. Creating that file is
-the commit: a job that stops earlier leaves only folders that nobody reads.
-
-Changed and deleted rows are written as patches, which a read lays over the table with an anti join.
-A small change therefore costs a small write, however large the table is. Nothing is ever overwritten
-or removed, and a store has one writer at a time.
+Plain Parquet has no commit that spans tables. So every write goes to a new folder, and a numbered JSON
+file in `versions/` lists the files that make up each table. Creating that list is the commit: a job
+that stops earlier leaves only files that no version names. Reading a table is a plain scan of its
+files. Nothing is ever overwritten or removed, and a store has one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from copy import deepcopy
 from dataclasses import asdict, dataclass, field
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.model.tables import Table
-from ledgerflow.operators.keyed import Keys, having_key, latest_per_key
-from ledgerflow.sources.folders import Folder
+from ledgerflow.sources.folders import Folder, files_of
 
-# When a table has more folders or more patches than this, the newer half of them is merged into one.
-MAX_FOLDERS = 64
-
-
-@dataclass
-class StoredTable:
-    table: Table
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+# Ends the names of the folders that hold new rows, as opposed to rows that were written before.
+_ADDED = "added"
 
 
 @dataclass
 class Snapshot:
-    """The tables at one version, and the notes in which jobs record how far they have got."""
+    """The files of each table at one version, and the notes in which jobs record how far they have got."""
 
     spark: SparkSession
     location: str
     version: int = 0
-    tables: dict[str, StoredTable] = field(default_factory=dict)
+    files: dict[Table, list[str]] = field(default_factory=dict)
     notes: dict[str, int | str | None] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
-        return table.name in self.tables
+        return table in self.files
 
     def paths(self, table: Table) -> list[str]:
-        stored = self.tables.get(table.name, StoredTable(table))
-        return stored.folders + stored.patches
-
-    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows. A table that was never written is empty.
-
-        `narrow` is a filter or an inner lookup. It is applied before the patches, which then need to
-        be joined only with the rows that it keeps.
-        """
-        stored = self.tables.get(table.name, StoredTable(table))
-        rows = narrow(self.read_folders(table, *stored.folders))
-        if not stored.patches:
-            return rows
-        untouched = rows.join(self.read_folders(table, *stored.patches), list(table.key), "left_anti")
-        changed = self._combined(table, stored.patches).where("NOT deleted").drop("patch_no", "deleted")
-        return narrow(changed).unionByName(untouched)
-
-    def read_matching(self, table: Table, other: DataFrame, on: Keys, other_on: Keys | None = None) -> DataFrame:
-        """The rows whose columns `on` occur in `other`."""
-        return self.read(table, lambda rows: having_key(rows, other, on, other_on))
-
-    def read_folders(self, table: Table, *paths: str) -> DataFrame:
-        """What some of a table's folders hold, whether or not it has been changed or deleted since."""
-        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
+        return self.files.get(table, [])
 
-    def _combined(self, table: Table, patches: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(f"{table.ddl}, patch_no int, deleted boolean").parquet(*patches)
-        return latest_per_key(rows, table.key, "patch_no") if len(patches) > 1 else rows
+    def read(self, table: Table, paths: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its files. A table that was never written is empty."""
+        paths = self.paths(table) if paths is None else paths
+        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
 
 
 class Transaction(Snapshot):
-    """The next version in the making. It reads its own writes.
+    """The next version in the making. It reads its own writes. Threads may write different tables side by side."""
+
+    def adopt(self, table: Table, paths: Collection[str]) -> None:
+        """Add existing Parquet files, which are neither copied nor changed and must stay in place."""
+        self.files[table] = [*self.paths(table), *paths]
 
-    Threads may write side by side, as long as only one of them patches or replaces any one table.
-    """
+    def append(self, table: Table, rows: DataFrame) -> list[str]:
+        """Add rows, and return the files that they went to."""
+        paths = self._write(table, rows, _ADDED)
+        self.adopt(table, paths)
+        return paths
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Add the rows of existing Parquet files, which are neither copied nor changed and must stay in place."""
-        self._entry(table).folders.append(path)
+    def rewrite(self, table: Table, paths: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of some of the table's files."""
+        outdated, written = set(paths), self._write(table, rows, "rewritten")
+        self.files[table] = [path for path in self.paths(table) if path not in outdated] + written
 
-    def branch(self, table: Table, origin: Snapshot) -> None:
-        """Let the table start as it stands in another store, whose files are shared and not changed."""
-        self.tables[table.name] = deepcopy(origin.tables[table.name])
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        self.rewrite(table, self.paths(table), rows)
 
     def clear(self, table: Table) -> None:
-        self.tables.pop(table.name, None)
+        self.files.pop(table, None)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self.tables[table.name] = StoredTable(table, [self._write(table, table.conform(rows))])
-
-    def append(self, table: Table, rows: DataFrame) -> str:
-        """Add rows under keys that the table has never held, and return the folder they went to."""
-        path = self._write(table, table.conform(rows))
-        self.adopt(table, path)
-        return path
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or overwrite rows, at most one per key."""
-        self._patch(table, table.conform(rows), deleted=False)
-
-    def delete(self, table: Table, rows: DataFrame) -> None:
-        """Remove the rows that have the keys of `rows`."""
-        self._patch(table, rows.select(*(F.col(name).cast(table.columns[name]) for name in table.key)), deleted=True)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one sorted folder, so that reading it is a plain scan again."""
-        if len(self.paths(table)) > 1:
-            self.replace(table, table.in_storage_order(self.read(table)))
-
-    def merge_recent_folders(self) -> None:
-        """Keep the lists of folders short under a steady stream of small writes, without touching the bulk."""
-        kept = MAX_FOLDERS // 2
-        for stored in self.tables.values():
-            table = stored.table
-            if len(stored.folders) > MAX_FOLDERS:
-                recent = self.read_folders(table, *stored.folders[kept:])
-                stored.folders[kept:] = [self._write(table, table.in_storage_order(recent))]
-            if len(stored.patches) > MAX_FOLDERS:
-                recent = self._combined(table, stored.patches[kept:])
-                stored.patches[kept:] = [self._write(table, recent.withColumn("patch_no", F.lit(kept)))]
-
-    def _entry(self, table: Table) -> StoredTable:
-        return self.tables.setdefault(table.name, StoredTable(table))
-
-    def _patch(self, table: Table, rows: DataFrame, deleted: bool) -> None:
-        if not table.key:
-            raise ValueError(f"{table.name} has no key by which rows could be changed")
-        patches = self._entry(table).patches
-        tagged = rows.withColumns({"patch_no": F.lit(len(patches)), "deleted": F.lit(deleted)})
-        patches.append(self._write(table, tagged))
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        path = f"{self.location}/tables/{table.name}/{self.version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return path
+    def _write(self, table: Table, rows: DataFrame, label: str) -> list[str]:
+        folder = f"{self.location}/tables/{table.name}/{self.version:010d}-{uuid.uuid4().hex}-{label}"
+        rows = table.conform(rows)
+        if table.kept_apart:
+            rows.withColumn("apart", F.expr(table.kept_apart)).write.partitionBy("apart").parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        return files_of(self.read(table, [folder]))
 
 
 class Store:
@@ -165,30 +97,22 @@ class Store:
 
     def at(self, version: int) -> Snapshot:
         listing = json.loads(self._versions.read_text(_file(version)))
-        stored = [StoredTable(Table(**item["table"]), item["folders"], item["patches"]) for item in listing["tables"]]
-        tables = {item.table.name: item for item in stored}
-        return Snapshot(self.spark, self.location, version, tables, listing["notes"])
+        files = {Table(**item["table"]): item["files"] for item in listing["tables"]}
+        return Snapshot(self.spark, self.location, version, files, listing["notes"])
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit what the block writes as one version, unless it raises or another writer got there first."""
         base, location = self.latest(), Folder(self.spark, self.location).full_path()
-        tx = Transaction(self.spark, location, base.version + 1, deepcopy(base.tables), dict(base.notes))
+        tx = Transaction(self.spark, location, base.version + 1, dict(base.files), dict(base.notes))
         yield tx
-        tx.merge_recent_folders()
-        listing = {"tables": [asdict(stored) for stored in tx.tables.values()], "notes": tx.notes}
-        self._versions.publish(_file(tx.version), json.dumps(listing, indent=1).encode())
-
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The folders that were written before the last `keep_versions` versions and are in none of them."""
-        oldest = self.latest().version - max(keep_versions, 1) + 1
-        if oldest < 1:
-            return []
-        # Folder names are unique and start with their version. Whole paths can be spelt in several ways.
-        kept = self.at(oldest)
-        in_use = {basename(path) for stored in kept.tables.values() for path in kept.paths(stored.table)}
-        written = Folder(self.spark, self.location).matching("tables/*/*")
-        return [path for path in written if basename(path) not in in_use and basename(path) < f"{oldest:010d}"]
+        if (tx.files, tx.notes) != (base.files, base.notes):
+            tables = [{"table": asdict(table), "files": paths} for table, paths in tx.files.items()]
+            self._versions.publish(_file(tx.version), json.dumps({"tables": tables, "notes": tx.notes}).encode())
+
+    def additions(self, table: Table) -> str:
+        """A path pattern for everything that has been or will be appended to the table, for a stream to follow."""
+        return f"{self.location}/tables/{table.name}/*-{_ADDED}"
 
     def _last_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing years of them."""

@@ -22,10 +22,14 @@ class Screened(NamedTuple):
     refused: DataFrame
 
 
+def is_refused(entity: Entity) -> Column:
+    """Whether an accounting row breaks one of staging's not-null or width limits. Never null."""
+    return reduce(or_, (broken for _, _, broken in _faults(entity)))
+
+
 def screen(rows: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> Screened:
     """Check rows against staging's not-null and width limits. One bad row does not hold up the others."""
-    faults = _faults(entity)
-    faulty = reduce(or_, (broken for _, _, broken in faults))
+    faults, faulty = _faults(entity), is_refused(entity)
     problems = F.array_compact(F.array(*(F.when(broken, _problem(name, word)) for name, word, broken in faults)))
     return Screened(
         admitted=entity.to_staged(rows.where(~faulty), rules, keep),
@@ -44,8 +48,9 @@ def screen_backfill(source: DataFrame, staged: DataFrame, entity: Entity, rules:
 
 
 def screen_changes(changes: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> Screened:
-    """Screen in-scope changes. Admitted ones keep their `change_seq`; a refused one is listed once."""
-    admitted, refused = screen(changes.where(entity.in_capture_scope(rules)), entity, rules, keep=("change_seq",))
+    """Screen in-scope changes. Admitted ones keep `change_seq` and `arrived_at`; a refused one is listed once."""
+    in_scope = changes.where(entity.in_capture_scope(rules))
+    admitted, refused = screen(in_scope, entity, rules, keep=("change_seq", "arrived_at"))
     return Screened(admitted, refused.dropDuplicates(["change_seq"]))
 
 

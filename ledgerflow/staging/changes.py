@@ -5,23 +5,39 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.flags import as_pending
 from ledgerflow.model.entities import DEFAULT_RULES, POSTED_ENTITIES, Entity, Frames, Rules
-from ledgerflow.operators.frames import union_labelled
-from ledgerflow.operators.keyed import latest_with, lookup
+from ledgerflow.operators.frames import union_all, union_labelled
+from ledgerflow.operators.keyed import having_key, lookup
 
 
-def winning_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+def winning_changes(changes: DataFrame, staged: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """Each key's highest `change_seq`, unless the key's row in `applied` has got that far already.
 
-    `first_seq` is the key's lowest `change_seq` here, which decides its place among new rows.
+    `first_seq` is the key's lowest `change_seq` here, which decides its place among new rows. `is_staged`,
+    `staged_files` and `applied_file` say whether the key is known, and in which `file` of the two tables.
     """
-    latest = latest_with(changes, key, "change_seq", first_seq=F.min("change_seq"))
-    reached = applied.withColumnRenamed("change_seq", "applied_seq")
-    return lookup(latest, reached, key).where("applied_seq IS NULL OR change_seq > applied_seq").drop("applied_seq")
-
-
-def updated_rows(staged: DataFrame, winners: DataFrame, entity: Entity) -> DataFrame:
-    """The new image of every staged row of a changed key: same id, pending even if no value differs."""
-    return as_pending(lookup(staged.select("id", entity.staged_key), winners, entity.staged_key, "inner"))
+    mentions = [
+        changes.select(key, "change_seq", F.struct("*").alias("change")),
+        having_key(staged, changes, key).selectExpr(key, "file AS staged_file"),
+        having_key(applied, changes, key).selectExpr(key, "file AS applied_file", "change_seq AS applied_seq"),
+    ]
+    by_key = union_all(mentions).groupBy(key)
+    keys = by_key.agg(
+        F.max_by("change", "change_seq").alias("change"),
+        F.min("change_seq").alias("first_seq"),
+        F.collect_set("staged_file").alias("staged_files"),
+        F.max("applied_file").alias("applied_file"),
+        F.max("applied_seq").alias("applied_seq"),
+    )
+    return keys.where("applied_seq IS NULL OR change.change_seq > applied_seq").selectExpr(
+        "change.*", "first_seq", "size(staged_files) > 0 AS is_staged", "staged_files", "applied_file"
+    )
+
+
+def with_new_images(staged: DataFrame, images: DataFrame, entity: Entity) -> DataFrame:
+    """Overwrite every staged row whose key has one of the `images`: same id, pending even if no value differs."""
+    key, columns = entity.staged_key, [name for name in entity.staged.columns if name != "id"]
+    rows = lookup(staged, as_pending(images).select(key, F.struct(*columns).alias("image")), key)
+    return rows.selectExpr("id", *(f"if(image IS NULL, {name}, image.{name}) AS {name}" for name in columns))
 
 
 def outbound_changes(feeds: Frames, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,7 +12,7 @@ def current_rows(staged: DataFrame, entity: Entity) -> DataFrame:
     return latest_per_key(staged, entity.staged_key, "id")
 
 
-def all_rows(staging: Frames) -> DataFrame:
+def all_rows(staging: Frames, keep: tuple[str, ...] = ()) -> DataFrame:
     """The rows of several staging tables in one shape. `posted_as` and `sage_id` are what answers call a row."""
     return union_all(
         rows.selectExpr(
@@ -25,6 +25,7 @@ def all_rows(staging: Frames) -> DataFrame:
             f"{entity.staged_amount} AS amount",
             "synced",
             "sync_date",
+            *keep,
         )
         for entity, rows in staging.items()
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.flags import is_pending, is_synced
 from ledgerflow.functions.money import total_if
 from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, Entity, Rules
-from ledgerflow.operators.frames import union_labelled
-from ledgerflow.operators.keyed import latest_with, lookup
+from ledgerflow.operators.frames import union_all, union_labelled
+from ledgerflow.operators.keyed import latest_with, lookup, with_key_flag
+from ledgerflow.staging.admission import is_refused
 
 
 def repeated_rows(staged: DataFrame, entity: Entity) -> DataFrame:
@@ -76,3 +77,34 @@ def stale_due_dates(due_dates: DataFrame, entries: DataFrame, rules: Rules = DEF
         F.when(F.col("in_scope").isNull(), "deleted").otherwise("out_of_scope").alias("reason"),
         is_synced().alias("delivered"),
     )
+
+
+def resynced_rows(
+    staged: DataFrame, source: DataFrame, captured: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Every staged row as a repair against an extract leaves it, with the first `action` that applies.
+
+    'captured': its key is among those `captured` since the extract. 'removed': the key has no source row
+    in scope. 'current': it equals one that staging would take. 'refreshed': the key has just one such
+    image, which overwrites it as pending. 'unresolved': it has none or several.
+    """
+    key, columns = entity.staged_key, entity.business_columns
+    in_scope = source.where(entity.in_capture_scope(rules)).withColumn("refused", is_refused(entity))
+    images = entity.to_staged(in_scope, rules, keep=("refused",))
+    images = images.select(key, F.when(~F.col("refused"), F.struct(*columns)).alias("image"))
+    by_key = union_all([images, captured.select(key, F.lit(True).alias("captured"))]).groupBy(key)
+    facts = by_key.agg(
+        (F.count("captured") > 0).alias("captured"),
+        F.when(F.min("image") == F.max("image"), F.min("image")).alias("only_image"),
+    )
+    rows = with_key_flag(staged.withColumn("image", F.struct(*columns)), "is_current", images, "image")
+    action = (
+        F.when(F.col("captured"), "captured")
+        .when(F.isnull("captured"), "removed")
+        .when(F.col("is_current"), "current")
+        .when(F.isnotnull("only_image"), "refreshed")
+        .otherwise("unresolved")
+    )
+    refreshed = {name: f"only_image.{name}" for name in columns} | {"synced": "false", "sync_date": "NULL"}
+    afterwards = (f"if(action = 'refreshed', {value}, {name}) AS {name}" for name, value in refreshed.items())
+    return lookup(rows, facts, key).withColumn("action", action).selectExpr("id", *afterwards, "action")

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.delivery.answers import acceptances
-from ledgerflow.functions.flags import as_synced
+from ledgerflow.functions.flags import synced_where
 from ledgerflow.jobs.state import staging_of
 from ledgerflow.model.entities import ENTITIES, Entity
 from ledgerflow.model.tables import RESPONSES, TIME, Table
-from ledgerflow.operators.keyed import lookup
+from ledgerflow.operators.keyed import having_key, lookup
 from ledgerflow.session import for_each, side_by_side
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Snapshot, Store, Transaction
+from ledgerflow.sources.updates import revise, upsert
 from ledgerflow.staging.overview import all_rows
 from ledgerflow.streaming.feeds import Batch, Subscription, apply_batches
 
@@ -42,7 +43,7 @@ def _mark_accepted(tx: Transaction, batch: Batch) -> None:
         acceptances(batch[RESPONSES]).selectExpr("entity", "sage_id", "sent_at AS last_accepted_at", "1 AS acceptances")
     )
     tallies = materialize(
-        arrived.unionByName(tx.read_matching(ACCEPTED_KEYS, arrived, ACCEPTED_KEYS.key))
+        arrived.unionByName(having_key(tx.read(ACCEPTED_KEYS), arrived, ACCEPTED_KEYS.key))
         .groupBy(*ACCEPTED_KEYS.key)
         .agg(F.max("last_accepted_at").alias("last_accepted_at"), F.sum("acceptances").alias("acceptances"))
     )
@@ -51,7 +52,12 @@ def _mark_accepted(tx: Transaction, batch: Batch) -> None:
         key = entity.posted_key
         own = tallies.where(F.col("entity") == entity.posted_as)
         stamps = own.select(F.col("sage_id").alias(key), "last_accepted_at")
-        accepted = tx.read(entity.staged, lambda rows: lookup(rows, stamps, key, "inner"))
-        tx.upsert(entity.staged, as_synced(accepted, F.col("last_accepted_at")))
-
-    side_by_side(tx.spark, lambda: for_each(tx.spark, mark, ENTITIES), lambda: tx.upsert(ACCEPTED_KEYS, tallies))
+        stamp = F.col("last_accepted_at")
+        revise(
+            tx,
+            entity.staged,
+            lambda rows: lookup(rows, stamps, key, "left_semi"),
+            lambda rows: synced_where(lookup(rows, stamps, key), stamp.isNotNull(), stamp),
+        )
+
+    side_by_side(tx.spark, lambda: for_each(tx.spark, mark, ENTITIES), lambda: upsert(tx, ACCEPTED_KEYS, tallies))

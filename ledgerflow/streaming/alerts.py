@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.delivery.answers import acceptances
-from ledgerflow.delivery.queues import CYCLE_SECONDS
+from ledgerflow.delivery.queues import PATIENCE_SECONDS
 from ledgerflow.functions.times import MICROS_PER_SECOND, micros
 from ledgerflow.model.entities import DEFAULT_RULES, POSTED_ENTITIES, Rules
 from ledgerflow.model.tables import RESPONSES, TIME, Table
 from ledgerflow.operators.frames import union_labelled
+from ledgerflow.operators.keyed import having_key
 from ledgerflow.operators.temporal import earliest, with_event_flag
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store, Transaction
+from ledgerflow.sources.updates import upsert
 from ledgerflow.staging.changes import outbound_changes
 from ledgerflow.streaming.feeds import Batch, Subscription, apply_batches, arrival_times
 
 FEEDS = (*(entity.feed for entity in POSTED_ENTITIES), RESPONSES)
-PATIENCE_SECONDS = 3 * CYCLE_SECONDS
 
 _CHANGE = {"entity": "string", "change_seq": "bigint", "sage_id": "string", "changed_at": TIME}
 ALERTS = Table("undelivered_changes", _CHANGE, key=("entity", "change_seq"), sorted_by=("changed_at",))
@@ -47,7 +48,7 @@ def start_alerting(
 def close_alerting(store: Store) -> None:
     """Declare the log complete: every change that still waits becomes an alert."""
     with store.transaction() as tx:
-        tx.upsert(ALERTS, tx.read(_WAITING))
+        upsert(tx, ALERTS, tx.read(_WAITING))
         tx.clear(_WAITING)
 
 
@@ -55,12 +56,12 @@ def _decide(tx: Transaction, batch: Batch, rules: Rules, patience_seconds: int)
     clock, newly_accepted = side_by_side(
         tx.spark,
         lambda: _advance_clock(tx, batch),
-        lambda: tx.read_folders(_ACCEPTANCE_TIMES, tx.append(_ACCEPTANCE_TIMES, acceptances(batch[RESPONSES]))),
+        lambda: tx.read(_ACCEPTANCE_TIMES, tx.append(_ACCEPTANCE_TIMES, acceptances(batch[RESPONSES]))),
     )
     states = {
         "new": outbound_changes({entity: batch[entity.feed] for entity in POSTED_ENTITIES}, rules),
         "waiting": tx.read(_WAITING),
-        "alerted": tx.read_matching(ALERTS, newly_accepted, _KEY).where(
+        "alerted": having_key(tx.read(ALERTS), newly_accepted, _KEY).where(
             F.col("changed_at") >= earliest(newly_accepted, "sent_at") - timedelta(seconds=patience_seconds)
         ),
     }
@@ -73,15 +74,13 @@ def _decide(tx: Transaction, batch: Batch, rules: Rules, patience_seconds: int)
     )
     expired = (micros("changed_at") + patience_seconds * MICROS_PER_SECOND < F.lit(clock)).eqNullSafe(True)
     checked = materialize(checked.withColumn("expired", expired))
-
-    def revise_alerts() -> None:
-        withdrawn = checked.where("alerted AND accepted")
-        if not withdrawn.isEmpty():
-            tx.delete(ALERTS, withdrawn)
-        tx.upsert(ALERTS, checked.where("NOT alerted AND NOT accepted AND expired"))
-
-    still_waiting = checked.where("NOT alerted AND NOT accepted AND NOT expired")
-    side_by_side(tx.spark, revise_alerts, lambda: tx.replace(_WAITING, still_waiting))
+    raised = checked.where("NOT alerted AND NOT accepted AND expired")
+    withdrawn = checked.where("alerted AND accepted")
+    side_by_side(
+        tx.spark,
+        lambda: upsert(tx, ALERTS, raised, replacing=raised.union(withdrawn)),
+        lambda: tx.replace(_WAITING, checked.where("NOT alerted AND NOT accepted AND NOT expired")),
+    )
 
 
 def _advance_clock(tx: Transaction, batch: Batch) -> int | None:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.delivery.queues import CYCLE_SECONDS
-from ledgerflow.functions.times import utc_now
 from ledgerflow.jobs.deliver import CycleReport, Delivery, run_cycle
 from ledgerflow.jobs.merge import merge_changes
+from ledgerflow.jobs.state import adopt_log
 from ledgerflow.model.entities import DEFAULT_RULES, ENTITIES, Rules
 from ledgerflow.operators.frames import union_all
 from ledgerflow.sources.store import Store, Transaction
@@ -36,6 +36,7 @@ def sync_once(
 
     It may share a progress folder with `start_capture`, but not with `start_sync`, which is another query.
     """
+    adopt_log(store, subscription.feed_dir)
     start_capture(store, subscription.every(None), rules).awaitTermination()
     return run_cycle(store, delivery, now)
 
@@ -45,23 +46,24 @@ def start_sync(
     subscription: Subscription,
     delivery: Delivery,
     rules: Rules = DEFAULT_RULES,
-    clock: Callable[[], datetime] = utc_now,
+    clock: Callable[[], datetime] | None = None,
 ) -> StreamingQuery:
     """Run the service: capture, then deliver, at the subscription's interval or else every 300 seconds.
 
     Both happen in the same micro-batch, one after the other. A change that arrives during a delivery
     therefore waits in its feed and cannot be marked as delivered by mistake.
     """
+    adopt_log(store, subscription.feed_dir)
     subscription = subscription.every(subscription.interval_seconds or CYCLE_SECONDS)
     capture = BatchWriter(store, subscription, FEEDS, partial(_merge_batch, rules=rules))
 
     def turn(rows: DataFrame, batch_id: int) -> None:
         capture(rows, batch_id)
-        run_cycle(store, delivery, clock())
+        run_cycle(store, delivery, clock() if clock else None)
 
     # File streams run no batch while no file arrives. One tick per trigger keeps refused rows being retried.
     ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    stream = union_all([subscription.read_together(store.spark, FEEDS), ticks.select(F.lit("tick").alias("feed"))])
+    stream = union_all([subscription.read(store.spark, FEEDS), ticks.select(F.lit("tick").alias("feed"))])
     return subscription.start(stream, turn)
 
 

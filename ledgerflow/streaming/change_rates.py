@@ -10,7 +10,9 @@ from ledgerflow.model.entities import DEFAULT_RULES, POSTED_ENTITIES, Rules
 from ledgerflow.model.tables import TIME, Table
 from ledgerflow.operators.keyed import having_key
 from ledgerflow.operators.temporal import earliest
+from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store, Transaction
+from ledgerflow.sources.updates import upsert
 from ledgerflow.staging.changes import outbound_changes
 from ledgerflow.streaming.feeds import Batch, Subscription, apply_batches
 
@@ -50,7 +52,7 @@ def _recount_windows(tx: Transaction, batch: Batch, rules: Rules, window_seconds
     """Distinct counts cannot be added up, so each window that the batch touches is counted afresh."""
     changes = outbound_changes({entity: batch[entity.feed] for entity in POSTED_ENTITIES}, rules)
     windowed = changes.withColumn("window_start", F.window("changed_at", f"{window_seconds} seconds").start)
-    arrived = tx.read_folders(_WINDOWED_CHANGES, tx.append(_WINDOWED_CHANGES, windowed))
+    arrived = tx.read(_WINDOWED_CHANGES, tx.append(_WINDOWED_CHANGES, windowed))
     recent = tx.read(_WINDOWED_CHANGES).where(F.col("window_start") >= earliest(arrived, "window_start"))
     rates = (
         having_key(recent, arrived, CHANGE_RATES.key)
@@ -58,4 +60,4 @@ def _recount_windows(tx: Transaction, batch: Batch, rules: Rules, window_seconds
         .groupBy(*CHANGE_RATES.key)
         .agg(F.count("*").alias("changes"), F.count_distinct("sage_id").alias("changed_keys"))
     )
-    tx.upsert(CHANGE_RATES, rates.withColumn("over_capacity", F.col("changed_keys") > capacity))
+    upsert(tx, CHANGE_RATES, materialize(rates.withColumn("over_capacity", F.col("changed_keys") > capacity)))

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.jobs.housekeeping import merge_small_files
 from ledgerflow.jobs.settle import editing
 from ledgerflow.model.tables import RESPONSES, Table
 from ledgerflow.operators.frames import union_all, union_labelled
-from ledgerflow.sources.data_folder import table_path
-from ledgerflow.sources.folders import Folder
+from ledgerflow.sources.data_folder import require_columns, table_path
+from ledgerflow.sources.folders import Folder, parquet_columns, plain_path
 from ledgerflow.sources.scratch import materialize, scratch_scope
 from ledgerflow.sources.store import Store, Transaction
 
@@ -38,23 +39,15 @@ class Subscription:
     # Without an interval, a job takes what has arrived and stops.
     interval_seconds: float | None = None
     max_files_per_batch: int | None = None
+    # The store of the sender, whose requests continue the data folder's log. By default it is in that folder.
+    sender_store_dir: str | None = None
 
     def every(self, interval_seconds: float | None) -> "Subscription":
         return replace(self, interval_seconds=interval_seconds)
 
-    def read(self, spark: SparkSession, feed: Table) -> DataFrame:
-        folder = Folder(spark, table_path(self.feed_dir, feed))
-        if not folder.exists():
-            folder.create()
-        reader = spark.readStream.schema(feed.ddl).option("recursiveFileLookup", True)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        # A plain path would have to be a folder. Written as a pattern, it may be a single file too.
-        return reader.parquet(f"{self.feed_dir}/{{{feed.name}.parquet}}")
-
-    def read_together(self, spark: SparkSession, feeds: Sequence[Table]) -> DataFrame:
-        """Several feeds as one stream with a `feed` column, so that one query is the store's only writer."""
-        return union_labelled("feed", {feed.name: self.read(spark, feed) for feed in feeds})
+    def read(self, spark: SparkSession, feeds: Sequence[Table]) -> DataFrame:
+        """The feeds as one stream with the columns `feed` and `file`, so that one query is the store's only writer."""
+        return union_labelled("feed", {feed.name: self._read_feed(spark, feed) for feed in feeds})
 
     def start(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
         def in_scratch_scope(rows: DataFrame, batch_id: int) -> None:
@@ -70,12 +63,34 @@ class Subscription:
         """The id under which batches are numbered. It lasts as long as the progress folder does."""
         return json.loads(Folder(spark, self.progress_dir).read_text("metadata"))["id"]
 
+    def _read_feed(self, spark: SparkSession, feed: Table) -> DataFrame:
+        folder = Folder(spark, table_path(self.feed_dir, feed))
+        if not folder.exists():
+            folder.create()
+        reader = spark.readStream.schema(feed.ddl).option("recursiveFileLookup", True)
+        if self.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        # A plain path would have to be a folder. Written as a pattern, it may be a single file too.
+        patterns = [f"{self.feed_dir}/{{{feed.name}.parquet}}"]
+        if feed == RESPONSES:
+            patterns.append(Store(spark, self.sender_store_dir or self.feed_dir).additions(feed))
+        return union_all(reader.parquet(path).withColumn("file", F.col("_metadata.file_path")) for path in patterns)
+
+
+def checked_batch(rows: DataFrame, feeds: Sequence[Table]) -> Batch | None:
+    """A micro-batch by feed, or None if it is empty. Fails on a file that lacks a column, which reads as nulls."""
+    rows, by_name = materialize(rows), {feed.name: feed for feed in feeds}
+    files = rows.select("feed", "file").dropna().distinct().collect()
+    for name, file in files:
+        require_columns(parquet_columns(rows.sparkSession, plain_path(file)), by_name[name], file)
+    return {feed: rows.where(F.col("feed") == feed.name).select(*feed.columns) for feed in feeds} if files else None
+
 
 def apply_batches(
     store: Store, subscription: Subscription, feeds: Sequence[Table], apply: Callable[[Transaction, Batch], None]
 ) -> StreamingQuery:
     """Start a query that calls `apply` once for each micro-batch of the feeds, in a transaction of its own."""
-    stream = subscription.read_together(store.spark, feeds)
+    stream = subscription.read(store.spark, feeds)
     return subscription.start(stream, BatchWriter(store, subscription, feeds, apply))
 
 
@@ -92,8 +107,8 @@ class BatchWriter:
         note = f"last batch of query {self.subscription.query_id(self.store.spark)}"
         if batch_id <= self.store.latest().notes.get(note, -1):
             return
-        rows = materialize(rows)
-        batch = {feed: rows.where(F.col("feed") == feed.name).select(*feed.columns) for feed in self.feeds}
-        with editing(self.store) as tx:
-            self.apply(tx, batch)
-            tx.notes[note] = batch_id
+        if batch := checked_batch(rows, self.feeds):
+            with editing(self.store) as tx:
+                self.apply(tx, batch)
+                tx.notes[note] = batch_id
+            merge_small_files(self.store)

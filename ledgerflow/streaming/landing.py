@@ -11,8 +11,7 @@ from ledgerflow.functions.money import total
 from ledgerflow.functions.times import MICROS_PER_SECOND, micros
 from ledgerflow.model.entities import Entity
 from ledgerflow.sources.folders import Folder
-from ledgerflow.sources.scratch import materialize
-from ledgerflow.streaming.feeds import Subscription
+from ledgerflow.streaming.feeds import Subscription, checked_batch
 
 
 def start_landing(spark: SparkSession, subscription: Subscription, entity: Entity, archive_dir: str) -> StreamingQuery:
@@ -25,17 +24,20 @@ def start_landing(spark: SparkSession, subscription: Subscription, entity: Entit
     archive.create()
 
     def land(rows: DataFrame, _batch_id: int) -> None:
-        changes = materialize(rows.dropDuplicates(["change_seq"]).withColumn("change_day", F.to_date("changed_at")))
+        if not (batch := checked_batch(rows, [entity.feed])):
+            return
+        changes = batch[entity.feed].withColumn("change_day", F.to_date("changed_at"))
         days = [f"change_day={day}" for day in changes.agg(F.collect_set("change_day")).first()[0]]
         folders = [f"{archive_dir}/{day}" for day in days if archive.holds(day)]
         if folders:
             landed = spark.read.schema(entity.feed.ddl).parquet(*folders).join(changes, "change_seq", "left_semi")
             changes = changes.join(landed, "change_seq", "left_anti")
+        changes = changes.dropDuplicates(["change_seq"])
         writer = changes.hint("rebalance", "change_day").write.mode("append").partitionBy("change_day")
         # Under a shared attempt number, this write would also commit the files that a crashed one left behind.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(archive_dir)
 
-    return subscription.start(subscription.read(spark, entity.feed), land)
+    return subscription.start(subscription.read(spark, [entity.feed]), land)
 
 
 def read_landed(spark: SparkSession, entity: Entity, archive_dir: str) -> DataFrame:

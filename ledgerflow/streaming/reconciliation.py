@@ -14,10 +14,11 @@ from ledgerflow.functions.money import total, verdict
 from ledgerflow.model.entities import DEFAULT_RULES, DUE_DATES, INVOICES, Entity, Rules
 from ledgerflow.model.tables import MONEY, TOTAL, Table
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.keyed import latest_per_key, lookup
+from ledgerflow.operators.keyed import having_key, latest_per_key, lookup
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Snapshot, Store, Transaction
+from ledgerflow.sources.updates import upsert
 from ledgerflow.staging.overview import current_rows
 from ledgerflow.streaming.feeds import Batch, Subscription, apply_batches
 
@@ -70,7 +71,7 @@ def _open_balances(tx: Transaction) -> None:
 def _post_changes(tx: Transaction, batch: Batch, rules: Rules) -> None:
     totals = _usable_changes(batch, INVOICES, ["sage_id", "total_amount"], rules)
     changes = _usable_changes(batch, DUE_DATES, ["sage_ecriture_id", "invoice_sage_id", "amount"], rules)
-    known = tx.read_matching(_INSTALMENTS, changes, "sage_ecriture_id").select(
+    known = having_key(tx.read(_INSTALMENTS), changes, "sage_ecriture_id").select(
         "sage_ecriture_id", F.struct("invoice_sage_id", "amount", "change_seq").alias("replaced")
     )
     newer = materialize(
@@ -80,8 +81,8 @@ def _post_changes(tx: Transaction, batch: Batch, rules: Rules) -> None:
     )
     replaced = newer.where("replaced IS NOT NULL").select("replaced.*")
     postings = union_all([totals, _movements(newer, +1), _movements(replaced, -1)])
-    balances = _balances(tx.read_matching(INVOICE_VERDICTS, postings, "sage_id"), postings)
-    side_by_side(tx.spark, lambda: tx.upsert(INVOICE_VERDICTS, balances), lambda: tx.upsert(_INSTALMENTS, newer))
+    balances = materialize(_balances(having_key(tx.read(INVOICE_VERDICTS), postings, "sage_id"), postings))
+    side_by_side(tx.spark, lambda: upsert(tx, INVOICE_VERDICTS, balances), lambda: upsert(tx, _INSTALMENTS, newer))
 
 
 def _usable_changes(batch: Batch, entity: Entity, columns: list[str], rules: Rules) -> DataFrame:

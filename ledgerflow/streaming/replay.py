@@ -13,7 +13,8 @@ from ledgerflow.functions.times import moment
 from ledgerflow.model.tables import Table
 from ledgerflow.session import for_each
 from ledgerflow.sources.data_folder import read_table, table_path
-from ledgerflow.sources.scratch import new_folder
+from ledgerflow.sources.folders import Folder
+from ledgerflow.sources.scratch import shared_folder
 from ledgerflow.streaming.feeds import Subscription, arrival, arrival_times
 
 WAVES = 3
@@ -34,9 +35,7 @@ def replay(
 def arriving_waves(
     spark: SparkSession, archive_dir: str, feeds: Sequence[Table], cuts: Sequence[datetime]
 ) -> Iterator[Subscription]:
-    """Copy the archive into a new feed folder, pausing at each cut and at the end to yield its subscription."""
-    folder = new_folder(spark, "replay")
-    subscription = Subscription(f"{folder}/feeds", f"{folder}/progress")
+    """Copy the archive into a passing feed folder, pausing at each cut and at the end to yield its subscription."""
 
     def land(start: datetime | None, end: datetime | None, feed: Table) -> None:
         rows = read_table(spark, archive_dir, feed)
@@ -46,9 +45,11 @@ def arriving_waves(
             rows = rows.where(arrival(feed) < moment(end))
         rows.write.mode("append").parquet(table_path(subscription.feed_dir, feed))
 
-    for start, end in pairwise([None, *cuts, None]):
-        for_each(spark, partial(land, start, end), feeds)
-        yield subscription
+    with Folder(spark, shared_folder(spark)).temporary_child() as folder:
+        subscription = Subscription(f"{folder}/feeds", f"{folder}/progress")
+        for start, end in pairwise([None, *cuts, None]):
+            for_each(spark, partial(land, start, end), feeds)
+            yield subscription
 
 
 def _even_cuts(spark: SparkSession, archive_dir: str, feeds: Sequence[Table], waves: int) -> list[datetime]:

@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerflow.jobs.state import adopt_tables
 from ledgerflow.model.entities import CUSTOMERS, DUE_DATES, INVOICES, Entity, Frames
 from ledgerflow.sources.folders import Folder
 from ledgerflow.sources.store import Store
@@ -21,7 +22,7 @@ def stage(store: Store, customers: Sequence[dict] = (), invoices: Sequence[dict]
     with store.transaction() as tx:
         for entity, rows in {CUSTOMERS: customers, INVOICES: invoices, DUE_DATES: due_dates}.items():
             add_file(f"{store.location}-start", entity.staged, *rows)
-            tx.adopt(entity.staged, f"{store.location}-start/{entity.staged.name}.parquet")
+            adopt_tables(tx, f"{store.location}-start", [entity])
 
 
 def sources(spark: SparkSession, accounts: Sequence = (), documents: Sequence = (), entries: Sequence = ()) -> Frames:

@@ -41,6 +41,17 @@ def test_a_day_in_the_life(spark, data_dir, tmp_path, monkeypatch):
     assert values(spark.read.parquet(str(tmp_path / "ageing")), "customer_sage_id", "days_1_30") == [("411A", 100)]
 
 
+def test_extracts_are_compared_and_the_derived_feed_is_watched(data_dir, tmp_path, capsys):
+    earlier, rates = str(tmp_path / "earlier"), str(tmp_path / "rates")
+    cli.main(["extract", earlier, "--export", data_dir])
+    add_file(data_dir, ACCOUNTS, account("411B"))
+    cli.main(["compare", data_dir, "--earlier", earlier, "--feeds", data_dir])
+    cli.main(["watch", data_dir, "--job", "change-rates", "--output", rates])
+    capsys.readouterr()
+    cli.main(["show", rates, "change_rates"])
+    assert "|customers|" in capsys.readouterr().out
+
+
 def test_list_describes_every_plan(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(PLANS)

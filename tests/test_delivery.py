@@ -2,17 +2,21 @@
 
 import json
 import logging
+import re
 from datetime import date, datetime
 
 import pytest
 
+from ledgerflow.delivery.queues import with_due_dates
+from ledgerflow.functions.times import utc_now
 from ledgerflow.jobs.deliver import Delivery, Outcome, run_cycle, run_cycles
 from ledgerflow.jobs.end_to_end import load_capture_deliver
 from ledgerflow.jobs.merge import merge
 from ledgerflow.model.entities import CUSTOMERS, DUE_DATES, ENTITIES, INVOICES
 from ledgerflow.model.tables import REQUEST_LOG, RESPONSES, STAGED_CUSTOMERS
-from ledgerflow.plans import auditing, delivering
+from ledgerflow.plans import auditing, checking, delivering
 from ledgerflow.sources.store import Store
+from tests.support.plans import physical_plan
 from tests.support.receivers import DyingReceiver, RecordingReceiver
 from tests.support.rows import (
     NOON,
@@ -71,7 +75,11 @@ def test_cycle_sends_these_bodies_and_reports_on_them(store, receiver, caplog):
     assert (report.before.montant_affiche, report.after.factures_en_attente) == ("100 XOF", 0)
     assert "1 invoices were sent with due dates that miss their total" in caplog.text
     log = store.latest().read(REQUEST_LOG)
-    assert values(log, "sent_keys", "due_date_ids", "flagged_keys") == [(["411'A"], [], []), (["FA"], [2], ["FA"])]
+    assert values(log, "sent_keys", "due_date_ids", "warnings") == [
+        (["411'A"], [], []),
+        (["FA"], [2], [(1, "FA", 100, 1, 40)]),
+    ]
+    assert report.after == checking.sync_stats(store.spark, store.location).first()
     acknowledged = auditing.parse_acks(store.spark, store.location)
     assert values(acknowledged, "sage_id", "accepted") == [("411'A", True), ("FA", True)]
 
@@ -83,6 +91,38 @@ def test_nothing_is_sent_while_nothing_is_ready(store, receiver):
     assert receiver.bodies() == []
 
 
+def test_cycle_leaves_delivered_rows_in_their_files_and_an_idle_one_writes_nothing(store, receiver):
+    stage(store, [customer(1, "411A"), customer(2, "411B"), customer(3, "411C", synced=True)])
+    delivery = Delivery(receiver, batch_size=1)
+    run_cycle(store, delivery)
+    first = store.latest()
+    run_cycle(store, delivery)
+    second = store.latest()
+    untouched = set(first.paths(STAGED_CUSTOMERS)) & set(second.paths(STAGED_CUSTOMERS))
+    assert values(second.read(STAGED_CUSTOMERS, untouched), "id") == [1, 3]
+    run_cycle(store, delivery)
+    assert store.latest().version == second.version
+
+
+def test_due_dates_of_a_repeated_number_are_collected_once(scattered):
+    invoices = scattered.range(2000).selectExpr("id", "id DIV 2000 AS sage_id", "4000 AS total_amount")
+    due_dates = scattered.range(4000).selectExpr(
+        "id", "id DIV 4000 AS invoice_sage_id", "id AS sage_ecriture_id", "current_date AS due_date", "1 AS amount"
+    )
+    nested = with_due_dates(invoices, due_dates)
+    assert set(re.findall(r"Aggregate\(keys=\[(\w+)#\d+L?\].*collect_list", physical_plan(nested))) == {"sage_id"}
+    assert nested.where("size(due_dates) = 4000 AND NOT flagged").count() == 2000
+
+
+def test_lasting_store_continues_the_earlier_log_and_reads_the_clock(spark, tmp_path, receiver):
+    earlier = [response(7, "customers", {"411A": "created"})]
+    data_dir = write_folder(tmp_path / "data", {STAGED_CUSTOMERS: [customer(1, "411A")], RESPONSES: earlier})
+    started = utc_now()
+    (stamp,) = values(delivering.sync_cycle(spark, data_dir, store_dir=data_dir, receiver=receiver), "sync_date")
+    assert started <= stamp <= utc_now()
+    assert values(auditing.parse_acks(spark, data_dir), "request_id", "sage_id") == [(7, "411A"), (8, "411A")]
+
+
 def test_failed_request_is_logged_and_its_rows_go_again(store, tmp_path):
     stage_one_of_each(store)
     run_cycle(store, Delivery(RecordingReceiver(tmp_path / "first", broken_route="/sync/customers")))

@@ -1,15 +1,17 @@
 """Loads, merges and repairs: what they write, and what happens when they are repeated or stopped."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from ledgerflow.jobs import repair
+from ledgerflow.jobs.housekeeping import compact
 from ledgerflow.jobs.load import backfill, rebuild
 from ledgerflow.jobs.merge import merge
+from ledgerflow.jobs.restore import restore
 from ledgerflow.jobs.state import refused_changes_table, refused_rows_table
 from ledgerflow.model.entities import CUSTOMERS, DUE_DATES, ENTITIES, INVOICES, Rules
-from ledgerflow.model.tables import ACCOUNTS, DOCUMENTS, ENTRIES, Table
+from ledgerflow.model.tables import ACCOUNTS, DOCUMENTS, ENTRIES, RESPONSES, STAGED_CUSTOMERS, Table
 from ledgerflow.plans import checking, loading
 from ledgerflow.sources.data_folder import MissingColumnsError
 from tests.support.rows import (
@@ -23,6 +25,7 @@ from tests.support.rows import (
     entry,
     frame,
     invoice,
+    response,
     values,
     write_folder,
 )
@@ -108,8 +111,27 @@ class TestLoad:
         with pytest.raises(MissingColumnsError, match="src_accounts .* lacks the declared columns: ct_intitule, "):
             checking.validate_sources(spark, str(tmp_path))
 
+    def test_staging_without_a_declared_column_is_not_adopted(self, spark, tmp_path):
+        add_file(tmp_path, Table(STAGED_CUSTOMERS.name, {"id": "bigint", "sage_id": "string"}))
+        with pytest.raises(MissingColumnsError, match="stg_customers .* synced, sync_date"):
+            loading.upsert_customers(spark, str(tmp_path))
+
 
 class TestMerge:
+    def test_batch_with_nothing_in_scope_commits_nothing(self, store):
+        stage(store, [customer(1, "411A")])
+        merge_rows(store, CUSTOMERS, change(1, account("401X")))
+        assert store.latest().version == 1
+
+    def test_capture_carries_on_from_restored_staging(self, spark, store, tmp_path):
+        edit, log = change(1, account("411A")), frame(spark, RESPONSES, response(1, "customers", {"411A": "created"}))
+        arguments = write_folder(tmp_path / "snapshot", {}), {CUSTOMERS: frame(spark, CUSTOMERS.feed, edit)}, log
+        restore(store, *arguments)
+        merge_rows(store, CUSTOMERS, edit, change(2, account("411B")))
+        assert staged(store, CUSTOMERS, "id", "sage_id", "synced") == [(1, "411A", True), (2, "411B", False)]
+        with pytest.raises(ValueError, match="holds staging already"):
+            restore(store, *arguments)
+
     def test_change_overwrites_every_copy_with_nulls_too_and_keeps_ids(self, store):
         delivered = {"email": "old@x.example", "synced": True, "sync_date": NOON}
         stage(store, [customer(1, "411A", **delivered), customer(4, "411A"), customer(2, "411B", **delivered)])
@@ -180,9 +202,26 @@ class TestRepair:
         ledger = frame(spark, ENTRIES, entry(1, "F1"), entry(1, "F1", n_reglement=0), entry(2, "F1", ec_montant=None))
         assert values(repair.retire_stale(store, ledger), "id", "reason") == [(2, "out_of_scope"), (3, "deleted")]
         assert repair.retire_stale(store, ledger).isEmpty()
-        repair.compact(store)
+        compact(store)
         assert (staged(store, DUE_DATES, "id"), len(store.latest().paths(DUE_DATES.staged))) == ([1], 1)
 
+    def test_due_date_captured_since_the_extract_is_not_retired(self, spark, store):
+        stage(store, due_dates=[due_date(1, "F1")])
+        merge_rows(store, DUE_DATES, change(1, entry(2, "F1")))
+        for extracted_at, retired in ((None, [1]), (NOON, []), (NOON + timedelta(seconds=1), [2])):
+            report = repair.retire_stale(store, frame(spark, ENTRIES), extracted_at=extracted_at)
+            assert values(report, "sage_ecriture_id") == retired
+
+    def test_resync_takes_each_action_and_a_second_one_changes_nothing(self, spark, store):
+        stage(store, [customer(n, f"411{letter}", synced=True, sync_date=NOON) for n, letter in enumerate("ABCD")])
+        merge_rows(store, CUSTOMERS, change(1, account("411A")))
+        extract = {CUSTOMERS: frame(spark, ACCOUNTS, account("411B"), account("411C"), account("411C", ct_encours=1))}
+        actions = [action for _, action in values(repair.resync(store, extract), "id", "action")]
+        assert actions == ["captured", "refreshed", "unresolved", "removed"]
+        repaired = [(0, "Atelier Exemple", None), (1, "Atelier Exemple", None), (2, None, NOON)]
+        assert staged(store, CUSTOMERS, "id", "company_name", "sync_date") == repaired
+        assert values(repair.resync(store, extract), "action") == ["captured", "current", "unresolved"]
+
     def test_plan_without_a_store_dir_leaves_a_live_store_untouched(self, spark, store):
         stage(store, invoices=[invoice(1, "F1", synced=True)], due_dates=[due_date(1, "F1", synced=True)])
         merge_rows(store, INVOICES, change(1, document("F1")))

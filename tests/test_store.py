@@ -6,12 +6,14 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from ledgerflow.jobs.housekeeping import compact, merge_small_files, unused_files
 from ledgerflow.model.tables import Table
 from ledgerflow.session import side_by_side
-from ledgerflow.sources import store as store_module
 from ledgerflow.sources.data_folder import read_table
 from ledgerflow.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerflow.sources.store import Store
+from ledgerflow.sources.updates import delete, upsert
+from tests.support.plans import physical_plan
 from tests.support.rows import frame, values
 from tests.support.stores import Stopped
 
@@ -31,30 +33,34 @@ def test_new_store_has_empty_tables(store):
     assert (store.latest().version, contents(store.latest())) == (0, [])
 
 
-def test_later_patches_win_and_earlier_versions_stay_readable(store):
+def test_later_changes_win_and_earlier_versions_stay_readable(store):
     with store.transaction() as tx:
         tx.replace(ITEMS, items(store, {1: "red", 2: "red", 3: "red"}))
     with store.transaction() as tx:
-        tx.upsert(ITEMS, items(store, {1: "blue", 4: "blue"}))
-        tx.delete(ITEMS, items(store, {2: None, 4: None}))
-        tx.upsert(ITEMS, items(store, {1: None, 4: "green"}))
+        upsert(tx, ITEMS, items(store, {1: "blue", 4: "blue"}))
+        delete(tx, ITEMS, items(store, {2: None, 4: None}))
+        upsert(tx, ITEMS, items(store, {1: None, 4: "green"}))
         tx.append(ITEMS, items(store, {5: "grey"}))
     assert contents(Store(store.spark, store.location).latest()) == [(1, None), (3, "red"), (4, "green"), (5, "grey")]
     assert contents(store.at(1)) == [(1, "red"), (2, "red"), (3, "red")]
 
 
-def test_matching_goes_by_current_values(store):
+def test_change_rewrites_only_the_files_it_touches_and_reading_stays_a_plain_scan(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "a store 100%"))
     with store.transaction() as tx:
-        tx.replace(ITEMS, items(store, {1: "red", 2: "blue", 3: "red"}))
-        tx.upsert(ITEMS, items(store, {1: "blue", 2: "red"}))
-    assert values(store.latest().read_matching(ITEMS, items(store, {9: "red"}), "colour"), "id") == [2, 3]
+        touched, untouched = (tx.append(ITEMS, items(store, {n: "red", n + 1: "red"}).coalesce(1)) for n in (1, 3))
+        upsert(tx, ITEMS, items(store, {1: "blue"}))
+    latest = store.latest()
+    assert contents(latest) == [(1, "blue"), (2, "red"), (3, "red"), (4, "red")]
+    assert set(latest.paths(ITEMS)) & {*touched, *untouched} == set(untouched)
+    assert not any(step in physical_plan(latest.read(ITEMS)) for step in ("Join", "Window", "Exchange", "Union"))
 
 
 def test_failed_transaction_changes_no_table_and_no_note(store):
     with store.transaction() as tx:
         tx.replace(ITEMS, items(store, {1: "red"}))
     with pytest.raises(Stopped), store.transaction() as tx:
-        tx.upsert(ITEMS, items(store, {1: "blue"}))
+        upsert(tx, ITEMS, items(store, {1: "blue"}))
         tx.append(OTHERS, items(store, {1: "blue"}))
         tx.notes["done"] = 1
         raise Stopped
@@ -77,43 +83,42 @@ def test_last_version_is_found_from_scratch(store):
         assert Store(store.spark, store.location).latest().notes == {"version": version}
 
 
-def test_many_small_writes_are_merged_without_rewriting_the_bulk(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
-    with store.transaction() as tx:
-        bulk = tx.append(ITEMS, items(store, dict.fromkeys(range(5), "old")))
-    for key in (1, 2, 3):
+def test_merging_small_files_does_not_rewrite_history_again_and_again(store):
+    rewritten = []
+    for key in range(16):
         with store.transaction() as tx:
-            tx.append(ITEMS, items(store, {10 + key: "new"}))
-            tx.upsert(ITEMS, items(store, {0: str(key)}))
-            tx.delete(ITEMS, items(store, {key: None}))
-    in_use = store.latest().paths(ITEMS)
-    assert (len(in_use), in_use[0]) == (4, bulk)
-    assert contents(store.latest()) == [(0, "3"), (4, "old"), (11, "new"), (12, "new"), (13, "new")]
+            tx.append(ITEMS, items(store, {key: "red"}))
+        before = set(store.latest().paths(ITEMS))
+        merge_small_files(store, every=1)
+        rewritten.append(store.latest().read(ITEMS, set(store.latest().paths(ITEMS)) - before).count())
+        assert len(store.latest().paths(ITEMS)) <= 4
+    # No row is written more often than its file can double. Merging all files each time would write 135 rows.
+    assert sum(rewritten) <= 16 * 4
+    assert contents(store.latest()) == [(key, "red") for key in range(16)]
 
 
-def test_folders_are_unused_once_no_kept_version_lists_them(store):
+def test_files_are_unused_once_no_kept_version_lists_them(store):
     with store.transaction() as tx:
         tx.append(OTHERS, items(store, {1: "red"}))
-        tx.append(ITEMS, items(store, {1: "red", 2: "red"}))
-        tx.upsert(ITEMS, items(store, {1: "blue"}))
-    with store.transaction() as tx:
-        tx.compact(ITEMS)
+        tx.append(ITEMS, items(store, {1: "blue"}))
+        tx.append(ITEMS, items(store, {2: "red"}))
+    compact(store)
     with store.transaction() as tx:
         tx.append(ITEMS, items(store, {3: "grey"}))
-        assert sorted(store.unused_folders(keep_versions=1)) == sorted(store.at(1).paths(ITEMS))
-        assert store.unused_folders(keep_versions=2) == []
+        assert sorted(unused_files(store, keep_versions=1)) == sorted(store.at(1).paths(ITEMS))
+        assert unused_files(store, keep_versions=2) == []
     assert contents(store.latest()) == [(1, "blue"), (2, "red"), (3, "grey")]
 
 
-def test_table_without_a_key_cannot_be_patched(store):
+def test_table_without_a_key_cannot_be_changed_by_key(store):
     with pytest.raises(ValueError, match="no key"), store.transaction() as tx:
-        tx.upsert(OTHERS, items(store, {1: "red"}))
+        upsert(tx, OTHERS, items(store, {1: "red"}))
 
 
 def test_store_can_be_read_as_a_data_folder(store):
     with store.transaction() as tx:
         tx.replace(ITEMS, items(store, {1: "red"}))
-        tx.upsert(ITEMS, items(store, {1: "blue"}))
+        upsert(tx, ITEMS, items(store, {1: "blue"}))
     assert values(read_table(store.spark, store.location, ITEMS), "colour") == ["blue"]
 
 

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerflow.jobs.deliver import Delivery
 from ledgerflow.model.entities import CUSTOMERS, DUE_DATES, ENTITIES
-from ledgerflow.model.tables import ACCOUNT_CHANGES, DOCUMENT_CHANGES, ENTRY_CHANGES, RESPONSES
+from ledgerflow.model.tables import ACCOUNT_CHANGES, DOCUMENT_CHANGES, ENTRY_CHANGES, RESPONSES, Table
+from ledgerflow.sources.store import Store
 from ledgerflow.streaming.acknowledgements import marked_rows, start_marking
 from ledgerflow.streaming.alerts import ALERTS, close_alerting, start_alerting
 from ledgerflow.streaming.capture import start_capture, start_sync, sync_once
@@ -213,3 +214,26 @@ def test_alerts_come_while_no_request_is_logged_at_all(store, subscription):
     add_file(subscription.feed_dir, ACCOUNT_CHANGES, *changes)
     start_alerting(store, subscription).awaitTermination()
     assert values(store.latest().read(ALERTS), "change_seq") == [1]
+
+
+def test_change_that_the_service_delivered_raises_no_alert(spark, subscription, tmp_path):
+    service, watcher = Store(spark, subscription.feed_dir), Store(spark, str(tmp_path / "watcher"))
+    watching = replace(subscription, progress_dir=str(tmp_path / "watching"))
+    stage(service)
+    add_file(subscription.feed_dir, ACCOUNT_CHANGES, change(1, account("411A")), change(2, account("4110")))
+    start_alerting(watcher, watching).awaitTermination()
+    sync_once(service, subscription, Delivery(RecordingReceiver(tmp_path / "received")), now=after(5))
+    start_alerting(watcher, watching).awaitTermination()
+    close_alerting(watcher)
+    assert values(watcher.latest().read(ALERTS), "sage_id") == ["4110"]
+
+
+def test_empty_file_commits_nothing_and_one_without_a_column_stops_the_stream(store, subscription):
+    stage(store, [customer(1, "411A", email="a@x.example")])
+    add_file(subscription.feed_dir, ACCOUNT_CHANGES)
+    start_capture(store, subscription).awaitTermination()
+    columns = {name: kind for name, kind in ACCOUNT_CHANGES.columns.items() if name != "ct_email"}
+    add_file(subscription.feed_dir, Table(ACCOUNT_CHANGES.name, columns), change(1, account("411A")))
+    with pytest.raises(StreamingQueryException, match="lacks the declared columns: ct_email"):
+        start_capture(store, subscription).awaitTermination()
+    assert store.latest().version == 1
