@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.documents import broadcast_if_small
 from ledgerflow.llm.workers import whole_text
-from ledgerflow.operators.keyed import having_key
+from ledgerflow.operators.frames import with_computed_once
+from ledgerflow.operators.keyed import first_per_key, having_key
 from ledgerflow.sources.scratch import materialize
 
 
@@ -29,3 +30,15 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, label: str, max_e
     drawn = marks.where(lot * marks.count() <= 2 * max_examples + 100).orderBy(lot, "doc_id").limit(max_examples)
     texts = documents.select("doc_id", whole_text().alias("text")).join(broadcast_if_small(drawn), "doc_id")
     return texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), majority)
+
+
+def thin_near_copies(examples: DataFrame, keep: int = 3) -> DataFrame:
+    """Leave about `keep` examples of each crowd of near copies, whose words would otherwise pass for evidence.
+
+    Most near copies share their five-word shingle with the lowest hash. A second hash catches most of the rest.
+    """
+    for seed in range(2):
+        lowest = F.expr(f"array_min(transform(words, (word, at) -> xxhash64({seed}, slice(words, at + 1, 5))))")
+        keyed = with_computed_once(examples, "words", F.split("text", r"\s+")).withColumn("shingle", lowest)
+        examples = first_per_key(keyed, "shingle", ["doc_id", "text"], keep).select(examples.columns)
+    return materialize(examples)

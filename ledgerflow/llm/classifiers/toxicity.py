@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import offsets_of
-from ledgerflow.llm.classifiers.examples import labelled_examples
+from ledgerflow.llm.classifiers.examples import labelled_examples, thin_near_copies
 from ledgerflow.llm.classifiers.neighbours import Calibration, Voters
 from ledgerflow.llm.classifiers.terms import Sparse, Vectoriser, all_terms, term_counts
 from ledgerflow.llm.workers import map_texts, ship_package, text_slices, whole_text
@@ -98,7 +98,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms that toxic examples hold far more often than clean ones, by a G test (Dunning, 1993)."""
-    toxic, clean = examples.where("label = 1"), examples.where("label = 0")
+    toxic, clean = thin_near_copies(examples.where("label = 1")), examples.where("label = 0")
     candidates = _frequent_terms(toxic, _CANDIDATES_PER_TERM * max_terms)
     (in_toxic, toxic_total), (in_clean, clean_total) = (
         _count_uses(rows, candidates, _USES_PER_EXAMPLE) for rows in (toxic, clean)

@@ -88,6 +88,13 @@ def test_insults_at_the_end_of_a_long_text_are_found_and_shown(model):
     assert all(example["toxic"] == (example["doc_id"] % 8 == 0) for example in toxic["neighbours"])
 
 
+def test_crowd_of_near_copies_does_not_push_the_insults_out_of_the_vocabulary(spark):
+    spam = " ".join(f"{n}spam" for n in range(300))
+    rows = documents(spark, [*corpus(), *((8 * n, f"{spam} zorgle copy {n}") for n in range(100, 500))])
+    crowded = fit_toxicity(rows, rows.selectExpr("doc_id", "doc_id % 8 = 0 AS toxic"), max_terms=40)
+    assert "blight." in crowded.vectoriser.vocabulary.to_pylist()
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
     rows = odd_documents(spark)
     abusive = rows.where("doc_id = 4").replace("One", "zorgle, blight", "text")
