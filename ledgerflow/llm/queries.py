@@ -3,8 +3,6 @@
 The folder holds `documents`, `labels`, `pages` and `embeddings`, each as `<table>.parquet`.
 """
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from ledgerflow.llm.tokens.vocabulary import tokenizer_file
 from ledgerflow.llm.warc.normalising import normalise_archives
 from ledgerflow.llm.warc.reading import describe_pages, read_index, read_records
 from ledgerflow.llm.warc.writing import write_archives
-from ledgerflow.sources.scratch import application_folder
+from ledgerflow.sources.scratch import passing_folder
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
@@ -63,9 +61,9 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
     The archives stay in `archive_dir`. Without one, they last as long as the application.
     """
-    folder = archive_dir or f"{application_folder(spark)}/{uuid.uuid4().hex}"
+    folder = archive_dir or passing_folder(spark)
     normalise_archives(write_archives(read(spark, data_dir, "pages"), f"{folder}/whole"), f"{folder}/seekable")
-    return describe_pages(read_records(read_index(spark, f"{folder}/seekable")))
+    return describe_pages(read_records(read_index(spark, f"{folder}/seekable"))).drop("url")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

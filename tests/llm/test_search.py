@@ -27,7 +27,7 @@ ODD_VECTORS = [
 ]
 
 
-@pytest.mark.parametrize(("rows", "attributes", "bits"), [(1, 1, 1), (64, 2, 1), (130, 7, 3), (500, 64, 7), (70, 5, 25)])
+@pytest.mark.parametrize(("rows", "attributes", "bits"), [(1, 1, 1), (64, 2, 1), (99, 7, 3), (500, 64, 7), (70, 5, 25)])
 def test_sums_and_selection_equal_plain_arithmetic(rows, attributes, bits):
     random = np.random.default_rng(rows)
     table, weights = random.integers(0, 2**bits, (attributes, rows)), random.integers(0, 2**bits, (6, attributes))

@@ -107,7 +107,8 @@ def test_enciphered_block_needs_whole_cipher_blocks():
 
 def test_token_needs_a_header_whose_algorithm_fits_its_signature():
     good = token({"typ": "JWT", "alg": "HS256"}, 32)
-    bad = [token({"alg": "HS256"}, 33), token({"alg": "none"}, 32), token({"alg": [1]}, 32), f"ey{'x' * 20}..{'y' * 43}"]
+    bad = [token({"alg": "HS256"}, 33), token({"alg": "none"}, 32), token({"alg": [1]}, 32)]
+    bad.append(f"ey{'x' * 20}..{'y' * 43}")
     assert confirmed(" ".join([*bad, f"Bearer {good}."])) == [("signed_token", good, "HS256")]
 
 

@@ -106,5 +106,5 @@ def test_one_record_is_fetched_by_the_index_and_files_of_lost_tasks_are_ignored(
 @pytest.mark.parametrize("rows", [None, ODD_PAGES, []], ids=["realistic", "odd", "empty"])
 def test_round_trip_returns_what_its_sql_does(scattered, data_root, tmp_path, rows):
     folder = str(data_root / "sf0.01") if rows is None else write_rows(tmp_path, "pages", rows, PAGE)
-    found = queries.archived_pages(scattered, folder).drop("url")
+    found = queries.archived_pages(scattered, folder)
     assert_same_rows(found.toArrow(), run_sql(folder, queries_sql.ARCHIVED_PAGES))
