@@ -1,3 +1,3 @@
 """Load, synchronise and reconcile accounts-receivable data with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from ledgerflow.model.tables import INPUT_TABLES
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     return _database(data_dir).cursor().sql(statement).to_arrow_table()
@@ -17,10 +15,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(data_dir, f"{table.name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database
 
 
