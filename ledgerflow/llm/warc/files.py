@@ -1,9 +1,11 @@
 """Streaming files from and to shared storage inside a task."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from posixpath import dirname
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,5 +29,7 @@ def create_file(uri: str) -> Iterator[BinaryIO]:
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    path = uri.removeprefix("file:")
-    return (fs.LocalFileSystem(), f"/{path.lstrip('/')}") if path.startswith("/") else fs.FileSystem.from_uri(uri)
+    """Hadoop's paths are not percent-encoded, and it has a name of its own for S3."""
+    if (path := uri.removeprefix("file:")).startswith("/"):
+        return fs.LocalFileSystem(), f"/{path.lstrip('/')}"
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))

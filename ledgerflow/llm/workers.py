@@ -19,6 +19,8 @@ from ledgerflow.sources.scratch import application_folder
 
 # Working memory is a small multiple of this, whatever number of rows Spark puts into a batch.
 BATCH_BYTES = 2 << 20
+# What a row counts for besides its text, so that a slice of tiny texts has a bounded number of rows too.
+_ROW_BYTES = 256
 
 _supplied_applications: set[str] = set()
 _shipping = Lock()
@@ -58,4 +60,4 @@ def map_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], resu
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of about `BATCH_BYTES`. A longer text comes alone."""
-    return balanced_slices(texts, pc.binary_length(texts).to_numpy(), BATCH_BYTES)
+    return balanced_slices(texts, pc.binary_length(texts).to_numpy() + np.int64(_ROW_BYTES), BATCH_BYTES)

@@ -4,7 +4,6 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import strategies as st
@@ -61,13 +60,6 @@ def read_rows(folder: Path, table: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(folder / f"{table}.parquet").select(columns).to_pylist()]
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(path)).create_view(path.stem)
-        return database.sql(statement).to_arrow_table()
-
-
 def prose(rng: random.Random, words: int) -> str:
     syllables = "ba de fi go ku la me ni po ru sa te".split()
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(words)).capitalize() + "."

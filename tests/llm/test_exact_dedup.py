@@ -10,9 +10,9 @@ from ledgerflow.llm import queries, queries_sql
 from ledgerflow.llm.dedup.digest_index import build_index, with_locators
 from ledgerflow.llm.dedup.exact import History, drop_exact_duplicates, find_exact_duplicates, index_documents
 from ledgerflow.llm.dedup.perfect_hash import PerfectHash
-from tests.llm.support import ODD_ROWS, documents, odd_documents, run_sql, write_rows
+from tests.llm.support import ODD_ROWS, documents, odd_documents, write_rows
 from tests.support.rows import values
-from tests.support.sql import assert_same_rows
+from tests.support.sql import assert_same_rows, run_sql
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 

@@ -10,9 +10,9 @@ from ledgerflow.llm import queries, queries_sql
 from ledgerflow.llm.arrays import bit_planes, bitmap
 from ledgerflow.llm.search.bit_slices import top_lanes, values_at, weighted_sum
 from ledgerflow.llm.search.top_k import build_index, quantise, search
-from tests.llm.support import run_sql, write_rows
+from tests.llm.support import write_rows
 from tests.support.plans import hazards, physical_plan
-from tests.support.sql import assert_same_rows
+from tests.support.sql import assert_same_rows, run_sql
 
 EMBEDDING = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "block": pa.string()})
 ODD_VECTORS = [

@@ -15,9 +15,9 @@ from ledgerflow.llm.warc.normalising import INDEX_SUFFIX, normalise_archives, no
 from ledgerflow.llm.warc.reading import read_index, read_records
 from ledgerflow.llm.warc.records import format_record
 from ledgerflow.llm.warc.writing import write_archives
-from tests.llm.support import LONG_TEXT, run_sql, write_rows
+from tests.llm.support import LONG_TEXT, write_rows
 from tests.support.rows import values
-from tests.support.sql import assert_same_rows
+from tests.support.sql import assert_same_rows, run_sql
 
 PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "digest": pa.string()})
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
