@@ -36,6 +36,12 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for work that costs much per byte. A table too small to be split over all cores is dealt out."""
+    documents, cores = read(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of its copies, ignoring the case of A-Z."""
     found = find_exact_duplicates(read(spark, data_dir, "documents"))
@@ -44,7 +50,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its SimHash fingerprint and the smallest id in its group of near copies."""
-    found = find_near_duplicates(read(spark, data_dir, "documents"))
+    found = find_near_duplicates(read_documents(spark, data_dir))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -52,7 +58,7 @@ def token_counts(
     spark: SparkSession, data_dir: str, context_length: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a model's context."""
-    counted = with_token_counts(read(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+    counted = with_token_counts(read_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context_length).alias("over_limit"))
 
 
@@ -68,7 +74,7 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document encoded and decoded again, with digests of its ids and of the text that came back."""
-    coded = with_round_trip(read(spark, data_dir, "documents"), tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
+    coded = with_round_trip(read_documents(spark, data_dir), tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
     ids = F.col("round_trip.token_ids")
     return coded.select(
         "doc_id",
@@ -85,14 +91,14 @@ def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with the terms and the labelled examples that suggest it."""
-    documents = read(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     judged = with_toxicity(documents, toxicity_model(spark, documents, data_dir))
     return judged.select(*_prediction("toxicity.score", TOXICITY_HOLD_OUT), "toxicity.terms", "toxicity.neighbours")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality."""
-    documents = read(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     network = fit_quality(documents, read(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLD_OUT)))
     return with_quality(documents, network).select(*_prediction("quality", QUALITY_HOLD_OUT))
 
