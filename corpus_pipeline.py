@@ -13,7 +13,7 @@ from ledgerflow.llm.classifiers.toxicity import drop_toxic
 from ledgerflow.llm.dedup.exact import drop_exact_duplicates
 from ledgerflow.llm.dedup.simhash import drop_near_duplicates
 from ledgerflow.llm.mixing import mix_documents
-from ledgerflow.llm.queries import RECIPE, THRESHOLD, TRAINING_TOKENIZER, read, toxicity_model
+from ledgerflow.llm.queries import RECIPE, THRESHOLD, TRAINING_TOKENIZER, read_documents, toxicity_model
 from ledgerflow.llm.tokens.bpe import with_round_trip
 from ledgerflow.llm.tokens.vocabulary import tokenizer_file
 from ledgerflow.llm.workers import whole_text
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each one's result is written as Parquet and read by the next."""
-    docs = read(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
