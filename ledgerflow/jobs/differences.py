@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.flags import is_synced
+from ledgerflow.functions.flags import as_pending, is_synced
 from ledgerflow.functions.times import moment
 from ledgerflow.jobs.settle import editing
 from ledgerflow.jobs.state import insert_rows, keep_report, refused_rows_table
@@ -19,9 +19,8 @@ from ledgerflow.session import for_each
 from ledgerflow.sources.data_folder import has_table, read_input, table_path
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store, Transaction
-from ledgerflow.sources.updates import revise
+from ledgerflow.sources.updates import upsert
 from ledgerflow.staging.admission import screen
-from ledgerflow.staging.changes import with_new_images
 from ledgerflow.staging.differences import deciding_rows, describe_differences, differing_rows
 
 
@@ -79,7 +78,7 @@ def _apply(tx: Transaction, earlier: Frames, later: Frames, rules: Rules, entity
     rows = differing_rows(earlier[entity], later[entity], entity)
     deciding = materialize(deciding_rows(rows, entity, rules))
     images = entity.to_staged(deciding.where("fate <> 'quarantined'"), rules, keep=("fate",))
-    staying, leaving = images.where("fate = 'staged'"), images.where("fate <> 'staged'")
+    staying = images.where("fate = 'staged'")
     matched = materialize(having_key(tx.read(entity.staged), images, key))
     inserts = lacking_key(staying, matched, key)
     report = _report(matched, images, inserts, entity)
@@ -90,12 +89,8 @@ def _apply(tx: Transaction, earlier: Frames, later: Frames, rules: Rules, entity
     tx.notes[note] = checksum
     tx.replace(refused_rows_table(entity), screen(deciding.where("fate = 'quarantined'"), entity, rules).refused)
     insert_rows(tx, entity, inserts, order=[key])
-    revise(
-        tx,
-        entity.staged,
-        lambda staged: staged.join(matched, "id", "left_semi"),
-        lambda staged: with_new_images(lacking_key(staged, leaving, key), staying, entity),
-    )
+    updated = as_pending(lookup(matched.select("id", key), staying, key, "inner"))
+    upsert(tx, entity.staged, updated, replacing=matched)
     return report
 
 

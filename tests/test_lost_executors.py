@@ -1,10 +1,7 @@
 """Plans that number rows or post them give the same result when shuffle output keeps getting lost."""
 
-import uuid
-from concurrent.futures import ThreadPoolExecutor, wait
-
 from ledgerflow.plans import collecting, collecting_sql, delivering, delivering_sql, loading, loading_sql
-from tests.support.sql import assert_same_rows, run_sql
+from tests.support.losses import assert_right_despite_losses
 
 PLANS = {
     loading.upsert_invoices: loading_sql.UPSERT_INVOICES,
@@ -12,27 +9,7 @@ PLANS = {
     delivering.deliver_backlog: delivering_sql.DELIVER_BACKLOG,
     collecting.customer_statement: collecting_sql.CUSTOMER_STATEMENT,
 }
-MOST_LOSSES = 90
 
 
 def test_results_survive_the_loss_of_shuffle_output(scattered, data_root):
-    data_dir, context, group = str(data_root / "sf0.01"), scattered.sparkContext, uuid.uuid4().hex
-    shuffle_outputs = context._jsc.sc().env().mapOutputTracker()
-    executor = context._jsc.sc().env().executorId()
-
-    def run(plan):
-        context.setJobGroup(group, plan.__name__)
-        return plan(scattered, data_dir).toArrow()
-
-    with ThreadPoolExecutor(len(PLANS)) as pool:
-        results = {pool.submit(run, plan): statement for plan, statement in PLANS.items()}
-        for _ in range(MOST_LOSSES):
-            if not wait(results, timeout=0.5).not_done:
-                break
-            shuffle_outputs.removeOutputsOnExecutor(executor)
-
-    for result, statement in results.items():
-        assert_same_rows(result.result(), run_sql(data_dir, statement))
-    status = context.statusTracker()
-    stages = [stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds]
-    assert any(info and info.currentAttemptId > 0 for info in map(status.getStageInfo, stages))
+    assert_right_despite_losses(scattered, str(data_root / "sf0.01"), PLANS)
