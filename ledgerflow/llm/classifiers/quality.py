@@ -16,7 +16,7 @@ from ledgerflow.llm.workers import map_texts
 def fit_quality(
     documents: DataFrame, labels: DataFrame, max_examples: int = 6000, chunks_per_example: int = 12, steps: int = 500
 ) -> Network:
-    """Fit a network to `labels.quality`, on the driver and on a bounded sample.
+    """Fit a network to `labels.quality`, in the calling process and on a bounded sample.
 
     The sample is at most `max_examples` documents, each with at most `chunks_per_example` chunks that
     are spread evenly from its start to its end: 18 MB by default. Unless both labels occur, the network

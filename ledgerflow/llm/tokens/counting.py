@@ -5,6 +5,7 @@ therefore needs no more memory than many short ones, and a piece that recurs is
 """
 
 import json
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -33,7 +34,7 @@ type Lengths = Callable[[list[str]], list[int]]
 def with_token_counts(documents: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     """Add `n_bytes` and `n_tokens` of each whole text, without special tokens, truncation or padding.
 
-    The file is read on the driver, and its suffix picks the library: `.json`, `.model` or `.tiktoken`.
+    The file is read once and broadcast, and its suffix picks the library: `.json`, `.model` or `.tiktoken`.
     Null and empty texts count 0. Every row is counted on its own, whatever its `doc_id`; nothing is shuffled.
     """
     spark = documents.sparkSession
@@ -82,6 +83,8 @@ class TokenCounter:
 def _load_tokenizers(content: bytes) -> _Library:
     from tokenizers import Tokenizer
 
+    # A task has one core, and the library would start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
