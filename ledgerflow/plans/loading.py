@@ -108,11 +108,18 @@ def resync_staging(
 
 
 def restore_staging(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    log_dir: str | None = None,
+    store_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Recover lost staging from its snapshot, the feeds and the request log. Returns each row and its flags."""
     store, snapshot = open_store(spark, data_dir, store_dir, adopt=()), open_store(spark, data_dir, None).latest()
-    rows = restore(store, data_dir, read_feeds(spark, data_dir), read_table(spark, data_dir, RESPONSES), rules)
+    feeds, log = read_feeds(spark, feed_dir or data_dir), read_table(spark, log_dir or data_dir, RESPONSES)
+    rows = restore(store, data_dir, feeds, log, rules)
     return rows.select(
         "entity", "business_key", old_id(snapshot), "amount", "change_seq", "synced", "sync_date", "outdated_ack"
     )
