@@ -75,13 +75,13 @@ def top_lanes(number: Number, eligible: np.ndarray, k: int) -> tuple[np.ndarray,
     return np.append(certain_queries, tied_queries[placed]), np.append(certain_lanes, tied_lanes[placed])
 
 
-def values_at(number: Number, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Read some lanes back as ordinary integers, modulo 2 ** 64."""
+def values_at(number: Number, queries: np.ndarray, rows: np.ndarray, integer: type = np.int64) -> np.ndarray:
+    """Read some lanes back as ordinary integers."""
     words, places = np.divmod(rows.astype(np.uint64), LANES)
-    values = np.zeros(len(rows), np.uint64)
+    values = np.zeros(len(rows), integer)
     for plane in reversed(number):
-        values = values << 1 | plane[queries, words] >> places & 1
-    return values.view(np.int64)
+        values = 2 * values + (plane[queries, words] >> places & 1).astype(integer)
+    return values
 
 
 def _lane_counts(bitmaps: np.ndarray) -> np.ndarray:

@@ -5,23 +5,23 @@ block of queries meets each block of the index in one task, where scores are add
 without leaving the bitmaps. Only k rows per query and block come out, and the best of those are the answer.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerflow.llm.arrays import bit_planes, bitmap
 from ledgerflow.llm.search.bit_slices import top_lanes, values_at, weighted_sum
 from ledgerflow.llm.workers import ship_package
-from ledgerflow.operators.frames import with_computed_once
 from ledgerflow.operators.ordered import numbered
 from ledgerflow.sources.scratch import materialize
 
-# With no squared length above this, no inner product can overflow a long.
-_MAX_SQUARED_LENGTH = 2.0**62
+# Up to this size, the distance between two components fits a long.
+_MAX_COMPONENT = 2.0**60
+_LONG = np.iinfo(np.int64)
 # Queries are scored together as long as one slice of their sums has about this many words, and so stays in cache.
 _WORDS_AT_ONCE = 2048
 _BLOCK = "block long, ids array<long>, floors array<long>, width long, slices binary"
@@ -30,15 +30,17 @@ _BLOCK = "block long, ids array<long>, floors array<long>, width long, slices bi
 def quantise(embeddings: DataFrame, scale: float) -> DataFrame:
     """Turn rows of `vec_id` and `embedding` into `vec_id` and `vector`, whose components are `floor(scale * x)`.
 
-    Left out are rows without an id, null vectors, vectors with a null or non-finite component, and those
-    longer than 2 ** 31 after scaling, whose scores would not fit a long.
+    Left out are rows without an id, null vectors, and vectors with a null or non-finite component.
+    Components stop at 2 ** 60 in either direction.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    rows = with_computed_once(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "scaled", scaled)
+
+    def quantised(x: Column) -> Column:
+        return F.floor(F.greatest(F.least(x.cast("double") * scale, F.lit(_MAX_COMPONENT)), F.lit(-_MAX_COMPONENT)))
+
     # A null component makes this null, and NaN is greater than any number.
-    squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.isnotnull("vec_id") & (squared_length <= _MAX_SQUARED_LENGTH))
-    return usable.select("vec_id", F.transform("scaled", lambda x: F.floor(x)).alias("vector"))
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.isnotnull("vec_id") & finite)
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", quantised).alias("vector"))
 
 
 def build_index(vectors: DataFrame, block_rows: int = 16_384) -> DataFrame:
@@ -52,7 +54,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = 51
 
     Ties go to the smaller `vec_id`. Rows with the query's own id are no candidates. Repeated rows are
     separate candidates, but a repeated query id is answered once, for its greatest vector. A shorter
-    vector counts as padded with zeros.
+    vector counts as padded with zeros, and a score that does not fit a long as the nearest one that does.
     """
     ship_package(index.sparkSession)
     dealt, query_blocks = _in_blocks(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")), block_queries)
@@ -116,7 +118,11 @@ def _search_tile(tile: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
         positive, negative = np.maximum(weights, 0), np.minimum(weights, 0)
         sums = weighted_sum(attributes, np.hstack([positive, -negative]))
         query, lane = top_lanes(sums, bitmap(ids != query_ids[:, None]), k)
-        scores = values_at(sums, query, lane) + (positive @ floors + negative @ ceilings)[query]
+        reach = np.abs(weights).sum(axis=1, dtype=float).max() * np.abs([floors, ceilings]).max(initial=0)
+        integer = np.int64 if reach < _MAX_COMPONENT else object
+        lowest_scores = positive.astype(integer) @ floors + negative.astype(integer) @ ceilings
+        scores = values_at(sums, query, lane, integer) + lowest_scores[query]
+        scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
         yield pa.record_batch({"query_id": query_ids[query], "vec_id": ids[lane], "score": scores})
 
 

@@ -46,7 +46,7 @@ def test_many_blocks_uneven_lengths_and_repeated_rows(scattered):
     random = np.random.default_rng(0)
     rows = [(vec_id, random.integers(-3, 3, vec_id % 6).astype(float).tolist()) for vec_id in range(150)]
     rows += [rows[5], rows[5]]
-    frame = scattered.createDataFrame([*rows, (None, [1.0]), (200, [1e30])], "vec_id long, embedding array<double>")
+    frame = scattered.createDataFrame([*rows, (None, [1.0])], "vec_id long, embedding array<double>")
     vectors = quantise(frame, scale=1)
     found = search(build_index(vectors, block_rows=40), vectors.where("vec_id < 12"), k=4, block_queries=5)
 
@@ -58,6 +58,13 @@ def test_many_blocks_uneven_lengths_and_repeated_rows(scattered):
     assert sorted(found.collect()) == expected
 
 
+def test_huge_components_give_exact_scores_as_far_as_a_long_reaches(spark):
+    rows = [(0, [1e12, 1.0]), (1, [1000.0, 7.0]), (2, [-1e300, 0.0]), (3, [0.0, 1e300])]
+    vectors = quantise(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scale=1)
+    found = search(build_index(vectors), vectors.where("vec_id = 0"), k=3)
+    assert sorted(found.collect()) == [(0, 1, 3, 2**60), (0, 2, 1, 10**15 + 7), (0, 3, 2, -(2**63))]
+
+
 @pytest.mark.parametrize(
     "rows", [None, ODD_VECTORS, ODD_VECTORS[:3], ODD_VECTORS[:1], []], ids=["realistic", "odd", "few", "one", "empty"]
 )
