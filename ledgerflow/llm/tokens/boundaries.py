@@ -19,13 +19,12 @@ PUNCTUATION = string.punctuation.encode().translate(None, b"'_")
 def between_words(data: bytes, punctuation: bytes = PUNCTUATION) -> np.ndarray:
     """For tokenizers that first split into runs of letters, digits or symbols, each with one space before it.
 
-    Cuts before the space that leads a run, before white space that follows one, and before punctuation
-    that follows a letter or digit. All these characters are ASCII, which never composes with what precedes it.
+    Cuts before the first and the last character of a stretch of white space, and before punctuation that
+    follows a letter or digit. All these characters are ASCII, which never composes with what precedes it.
     """
-    leading_space = among(data, b" ")[1:-1] & ~among(data, _MAY_START_SPACE)[2:]
-    trailing_space = among(data, _VISIBLE)[:-2] & among(data, WHITESPACE)[1:-1]
+    at_either_end = among(data, _VISIBLE)[:-2] | ~among(data, _MAY_START_SPACE)[2:]
     trailing_mark = among(data, _ALPHANUMERIC)[:-2] & among(data, punctuation)[1:-1]
-    return leading_space | trailing_space | trailing_mark
+    return (among(data, WHITESPACE)[1:-1] & at_either_end) | trailing_mark
 
 
 def before_single_spaces(data: bytes) -> np.ndarray:

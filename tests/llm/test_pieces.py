@@ -23,7 +23,7 @@ def test_words_are_those_of_a_regular_expression(texts, batch_bytes):
 
 
 def test_batches_have_equal_bytes_whatever_the_lengths_of_the_texts():
-    texts = ["short one"] * 30_000 + [LONG_TEXT]
+    texts = ["short one"] * 30_000 + [LONG_TEXT, "漢字。\n" * 50_000]
     batches = ["".join(pieces.to_pylist()) for _, pieces in piece_batches(pa.array(texts), between_words, 100_000)]
     assert "".join(batches) == "".join(texts)
     assert all(abs(len(batch.encode()) - 100_000) < 20 for batch in batches[:-1])
