@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whichever file system Spark is set up to reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -8,6 +9,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+_TOP_LEVEL_FIELD = re.compile(r"^  (?:optional|required|repeated) \S+ ([^\s;]+)", re.MULTILINE)
+
 
 def plain_path(uri: str) -> str:
     """A file's URI as Spark reports it, in the one spelling that its readers take and that the store lists."""
@@ -20,10 +24,10 @@ def files_of(rows: DataFrame) -> list[str]:
 
 def parquet_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns that a file's footer names. Unlike schema inference, this starts no Spark job."""
-    parquet, location = spark._jvm.org.apache.parquet.hadoop, spark._jvm.org.apache.hadoop.fs.Path(path)
-    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
-        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+    inputs = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file = inputs.fromPath(_java_class(spark, _PATH)(path), spark._jsc.hadoopConfiguration())
+    with closing(_java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        return _TOP_LEVEL_FIELD.findall(reader.getFileMetaData().getSchema().toString())
 
 
 @dataclass(frozen=True)
@@ -93,5 +97,10 @@ class Folder:
             files.delete(path, True)
 
     def _resolve(self, name: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        path = _java_class(self.spark, _PATH)(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def _java_class(spark: SparkSession, name: str):
+    """By its whole name, which takes one call to the JVM instead of one for each package."""
+    return getattr(spark._jvm, name)

@@ -36,9 +36,10 @@ def arriving_waves(
     spark: SparkSession, archive_dir: str, feeds: Sequence[Table], cuts: Sequence[datetime]
 ) -> Iterator[Subscription]:
     """Copy the archive into a passing feed folder, pausing at each cut and at the end to yield its subscription."""
+    archive = {feed: read_table(spark, archive_dir, feed) for feed in feeds}
 
     def land(start: datetime | None, end: datetime | None, feed: Table) -> None:
-        rows = read_table(spark, archive_dir, feed)
+        rows = archive[feed]
         if start:
             rows = rows.where(arrival(feed) >= moment(start))
         if end:
