@@ -17,7 +17,7 @@ from ledgerflow.llm.arrays import offsets_of
 from ledgerflow.llm.classifiers.examples import labelled_examples, thin_near_copies
 from ledgerflow.llm.classifiers.neighbours import Calibration, Voters
 from ledgerflow.llm.classifiers.terms import Sparse, Vectoriser, all_terms, term_counts
-from ledgerflow.llm.workers import map_texts, ship_package, text_slices, whole_text
+from ledgerflow.llm.workers import map_texts, prepare_workers, text_slices, whole_text
 from ledgerflow.sources.scratch import materialize
 
 _MIN_TOXIC_EXAMPLES = 2
@@ -65,7 +65,7 @@ def fit_toxicity(
     Those choose the vocabulary, become the voters, and calibrate the votes by leaving one out at a
     time. IDF is counted over all of `documents`. Without toxic examples, every text gets a low score.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     examples = materialize(labelled_examples(documents, labels, "toxic", max_examples))
     vocabulary = _telling_terms(examples, max_terms)
     frequencies, total = _count_uses(documents, vocabulary, at_most=1)

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from ledgerflow.llm.arrays import flat_bytes
 from ledgerflow.llm.dedup.perfect_hash import PerfectHash
-from ledgerflow.llm.workers import ship_package
+from ledgerflow.llm.workers import prepare_workers
 from ledgerflow.sources.scratch import materialize
 
 DIGEST_BYTES = 32
@@ -32,7 +32,7 @@ _SHARD = pa.schema(
 
 def build_index(winners: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD) -> DataFrame:
     """Index `winners`, which holds one `locator` per `digest` and is read twice."""
-    ship_package(winners.sparkSession)
+    prepare_workers(winners.sparkSession)
     shards = winners.count() // digests_per_shard + 1
 
     def build_shard(rows: pa.Table) -> pa.Table:
@@ -61,7 +61,7 @@ def with_locators(rows: DataFrame, index: DataFrame, digests_per_task: int = DIG
 
     Where the rows outnumber the index, each shard is copied and its rows are dealt over the copies.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     unmatched = rows.withColumn("locator", F.lit(None).cast(from_arrow_type(_LOCATOR)))
     any_shard = index.select("shards").first()
     if any_shard is None:

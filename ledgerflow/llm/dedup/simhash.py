@@ -17,7 +17,7 @@ from ledgerflow.llm.arrays import balanced_slices
 from ledgerflow.llm.dedup.fingerprints import BITS, fingerprints
 from ledgerflow.llm.dedup.hamming import close_pairs, lowest_reachable
 from ledgerflow.llm.documents import document_key, keep_once
-from ledgerflow.llm.workers import map_texts, ship_package
+from ledgerflow.llm.workers import map_texts, prepare_workers
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.operators.keyed import lookup
@@ -64,7 +64,7 @@ def fingerprint_links(rows: DataFrame, radius: int = RADIUS, max_bucket: int = M
     """
     if not 0 <= radius < max_bucket.bit_length():
         raise ValueError("The radius must not be negative, and a bucket must be able to hold 2 ** radius members")
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in (batch["members"] for batch in batches):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import bit_planes, bitmap
 from ledgerflow.llm.search.bit_slices import top_lanes, values_at, weighted_sum
-from ledgerflow.llm.workers import ship_package
+from ledgerflow.llm.workers import prepare_workers
 from ledgerflow.operators.ordered import numbered
 from ledgerflow.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def quantise(embeddings: DataFrame, scale: float) -> DataFrame:
 
 def build_index(vectors: DataFrame, block_rows: int = 16_384) -> DataFrame:
     """The bit-sliced index of quantised vectors, one row per block. Store it as Parquet to search it again."""
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     return materialize(_in_blocks(vectors, block_rows)[0].groupBy("block").applyInArrow(_slice_block, _BLOCK))
 
 
@@ -56,7 +56,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = 51
     separate candidates, but a repeated query id is answered once, for its greatest vector. A shorter
     vector counts as padded with zeros, and a score that does not fit a long as the nearest one that does.
     """
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     dealt, query_blocks = _in_blocks(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")), block_queries)
     packed = dealt.groupBy("block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
     index_blocks = max(index.count(), 1)

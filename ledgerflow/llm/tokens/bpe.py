@@ -17,7 +17,7 @@ from ledgerflow.llm.tokens.boundaries import between_words, nowhere
 from ledgerflow.llm.tokens.transducer import MergeTransducer
 from ledgerflow.llm.tokens.utf8 import Utf8Stream
 from ledgerflow.llm.tokens.vocabulary import SPLIT_PATTERN, parse_ranks
-from ledgerflow.llm.workers import BATCH_BYTES, map_texts, ship_package
+from ledgerflow.llm.workers import BATCH_BYTES, map_texts, prepare_workers
 
 _ID_BYTES = 4
 _IDS_PER_CHUNK = 1 << 16
@@ -39,7 +39,7 @@ def with_decoded_text(rows: DataFrame, ranks_path: str | Path) -> DataFrame:
 
     A null array gives an empty text. Null or unknown ids and bytes that are not UTF-8 give U+FFFD.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     codec = rows.sparkSession.sparkContext.broadcast(BytePairCodec(ranks_path))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from ledgerflow.llm.warc.files import create_file, open_file
 from ledgerflow.llm.warc.records import RECORD_END, DamagedArchiveError, Header, block_chunks, read_header
 from ledgerflow.llm.warc.writing import MANIFEST
-from ledgerflow.llm.workers import ship_package
+from ledgerflow.llm.workers import prepare_workers
 from ledgerflow.operators.ordered import numbered
 from ledgerflow.sources.data_folder import write_table
 from ledgerflow.sources.folders import Folder
@@ -43,7 +43,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
     the damage are indexed and `damage` says what is wrong. Failures of the storage fail the task instead.
     """
     spark = archives.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = Folder(spark, folder).full_path()
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from ledgerflow.llm.warc.files import open_file
 from ledgerflow.llm.warc.normalising import GZIP_FORMAT, INDEX_SCHEMA, INDEX_SUFFIX
 from ledgerflow.llm.warc.records import payload_of, read_header
 from ledgerflow.llm.warc.writing import MANIFEST, PAGE_ID_FIELD
-from ledgerflow.llm.workers import BATCH_BYTES, ship_package
+from ledgerflow.llm.workers import BATCH_BYTES, prepare_workers
 from ledgerflow.operators.keyed import lookup
 from ledgerflow.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def read_records(index: DataFrame, stretch_bytes: int = 8 << 20) -> DataFrame:
     Archives are dealt to the tasks in stretches of `stretch_bytes`, each of which is read front to back.
     """
     spark = index.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     # Index rows are tiny beside their records, so adaptive execution must not merge these partitions.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (

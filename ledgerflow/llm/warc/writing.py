@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.documents import broadcast_if_small
 from ledgerflow.llm.warc.files import create_file
 from ledgerflow.llm.warc.records import format_record
-from ledgerflow.llm.workers import ship_package
+from ledgerflow.llm.workers import prepare_workers
 from ledgerflow.sources.data_folder import write_table
 from ledgerflow.sources.folders import Folder
 
@@ -44,7 +44,7 @@ def write_archives(
     left files that it does not name.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = Folder(spark, folder).full_path()
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 

@@ -22,25 +22,21 @@ from ledgerflow.sources.scratch import application_folder
 BATCH_BYTES = 2 << 20
 # What a row counts for besides its text, so that a slice of tiny texts has a bounded number of rows too.
 _ROW_BYTES = 256
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_applications: set[str] = set()
 _shipping = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the package importable on the executors. One that came as a zip through `--py-files` already is."""
-    context, package = spark.sparkContext, Path(ledgerflow.__file__).parent
-    with _shipping:
-        if context.applicationId in _supplied_applications or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder, name = Folder(spark, application_folder(spark)), f"ledgerflow-{uuid.uuid4().hex}.zip"
-        folder.publish(name, content.getvalue())
-        context.addPyFile(f"{folder.full_path()}/{name}")
-        _supplied_applications.add(context.applicationId)
+def prepare_workers(spark: SparkSession) -> None:
+    """Call before any of this package's code is to run in a task.
+
+    Unless the session has a limit of its own, this lowers the size of Arrow batches. Each one is buffered
+    several times outside the heap, in the JVM and in Python, and texts fill Spark's default of 64 MB.
+    """
+    _ship_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, 4 * BATCH_BYTES)
 
 
 def whole_text() -> Column:
@@ -50,7 +46,7 @@ def whole_text() -> Column:
 
 def map_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that `compute` derives from arrays of whole texts. No other column leaves the JVM."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def by_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -62,3 +58,19 @@ def map_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], resu
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of about `BATCH_BYTES`. A longer text comes alone."""
     return balanced_slices(texts, pc.binary_length(texts).to_numpy() + np.int64(_ROW_BYTES), BATCH_BYTES)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Make the package importable on the executors. One that came as a zip through `--py-files` already is."""
+    context, package = spark.sparkContext, Path(ledgerflow.__file__).parent
+    with _shipping:
+        if context.applicationId in _supplied_applications or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder, name = Folder(spark, application_folder(spark)), f"ledgerflow-{uuid.uuid4().hex}.zip"
+        folder.publish(name, content.getvalue())
+        context.addPyFile(f"{folder.full_path()}/{name}")
+        _supplied_applications.add(context.applicationId)
