@@ -7,13 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import balanced_slices, flat_bytes, offsets_of
 from ledgerflow.llm.pieces import PieceCache, piece_batches
 from ledgerflow.llm.tokens.boundaries import between_words, nowhere
+from ledgerflow.llm.tokens.splitting import Splitter
 from ledgerflow.llm.tokens.transducer import MergeTransducer
 from ledgerflow.llm.tokens.utf8 import Utf8Stream
 from ledgerflow.llm.tokens.vocabulary import SPLIT_PATTERN, parse_ranks
@@ -66,12 +66,12 @@ class BytePairCodec:
 
     def __init__(self, ranks_path: str | Path, pattern: str = SPLIT_PATTERN):
         self._content = Path(ranks_path).read_bytes()
-        self._pattern = pattern
+        self._split = Splitter(pattern)
+        self._boundaries = between_words if pattern == SPLIT_PATTERN else nowhere
 
     def encode(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> pa.Array:
-        boundaries = between_words if self._pattern == SPLIT_PATTERN else nowhere
         ids, counts = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
-        for owners, pieces in piece_batches(texts, boundaries, batch_bytes):
+        for owners, pieces in piece_batches(texts, self._boundaries, batch_bytes):
             packed, offsets = flat_bytes(self._packed_ids(pieces))
             ids.append(packed.view(np.int32))
             np.add.at(counts, owners, np.diff(offsets))
@@ -97,10 +97,10 @@ class BytePairCodec:
 
     @cached_property
     def _packed_ids(self) -> PieceCache:
-        transducer, split = MergeTransducer(parse_ranks(self._content)), regex.compile(self._pattern).finditer
+        transducer = MergeTransducer(parse_ranks(self._content))
 
         def encode(pieces: list[str]) -> list[bytes]:
-            return [b"".join([transducer.encode(match[0].encode()) for match in split(piece)]) for piece in pieces]
+            return [b"".join(map(transducer.encode, self._split(piece))) for piece in pieces]
 
         return PieceCache(encode, pa.large_binary())
 
