@@ -82,7 +82,7 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(texts, batch_bytes)
 
 def test_character_classes_are_those_of_the_library():
     codes = [*range(0x3100), *range(0x3100, sys.maxunicode, 97)]
-    characters = [chr(code) for code in codes if unicodedata.category(chr(code)) not in ("Cs", "Cn")]
+    characters = [chr(code) for code in codes if unicodedata.category(chr(code)) != "Cs"]
     text = "".join(f"{character}'s  {character}" for character in characters)
     assert codec().encode(pa.array([text]))[0].as_py() == library(TRAINING_TOKENIZER)(text)
 
