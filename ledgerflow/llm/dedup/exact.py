@@ -18,7 +18,7 @@ from ledgerflow.llm.dedup.digest_index import build_index, with_locators
 from ledgerflow.llm.documents import broadcast_if_small, document_key, keep_once
 from ledgerflow.llm.workers import map_texts
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.keyed import lookup
+from ledgerflow.operators.keyed import having_key, lookup
 from ledgerflow.sources.scratch import materialize
 
 # From the bytes of a text to 32 bytes.
@@ -93,15 +93,20 @@ def _index_upper_half(distinct: DataFrame) -> DataFrame:
 
 
 def _checked_by_bytes(claims: DataFrame, sources: list[DataFrame]) -> DataFrame:
-    """Regroup, by their own text, the rows whose winner has other bytes or is no longer among the `sources`."""
-    repeats = claims.where("key <> winner").select("key", "winner").distinct()
-    involved = broadcast_if_small(repeats.select(F.explode(F.array("key", "winner")).alias("key")).distinct())
-    fetched = union_all(source.select(document_key(), "text") for source in sources).join(involved, "key", "left_semi")
+    """Regroup, by their own text, the rows whose winner has other bytes or is no longer among the `sources`.
+
+    Grouping by the text compares its bytes. Copies collapse before that shuffle, so a text leaves each
+    partition once however many copies it has, and no task receives a whole group.
+    """
+    repeats = claims.where("key <> winner")
+    involved = repeats.select(F.explode(F.array("key", "winner")).alias("key"), "winner").distinct()
+    keyed = union_all(source.select(document_key(), "text") for source in sources)
     lowered = map_texts(claims.sparkSession, pc.ascii_lower, "string")
-    texts = materialize(fetched.dropDuplicates(["key"]).withColumn("text", lowered))
-    compared = repeats.join(texts, "key").join(texts.toDF("winner", "winning_text"), "winner", "left")
-    refuted = materialize(compared.where("text IS DISTINCT FROM winning_text").select("key", "text"))
-    if refuted.isEmpty():
+    texts = keyed.join(broadcast_if_small(involved), "key").withColumn("text", lowered)
+    variants = texts.groupBy("winner", "text").agg(F.bool_or(F.col("key") == F.col("winner")).alias("confirmed"))
+    unconfirmed = materialize(variants.where("NOT confirmed").drop("confirmed"))
+    if unconfirmed.isEmpty():
         return claims
+    refuted = materialize(having_key(texts, unconfirmed, ["winner", "text"]).select("key", "text").distinct())
     regrouped = lookup(refuted, refuted.groupBy("text").agg(F.max("key").alias("own_winner")), "text").drop("text")
     return lookup(claims, regrouped, "key").withColumn("winner", F.coalesce("own_winner", "winner"))

@@ -62,6 +62,18 @@ def test_texts_whose_digests_collide_are_told_apart_by_their_bytes(spark):
     assert values(found, *VERDICT) == [(0, 2, 2, 0), (1, 3, 2, 0), (2, 2, 2, 1), (3, 3, 2, 1), (4, 4, 1, 1)]
 
 
+def test_impostors_are_found_in_a_large_group_spread_over_partitions(scattered):
+    texts = "CASE WHEN id % 1000 = 0 THEN 'fake' WHEN id % 2 = 0 THEN 'copy' ELSE 'COPY' END AS text"
+    rows = scattered.range(3000, numPartitions=7).selectExpr("id AS doc_id", texts)
+    found = find_exact_duplicates(rows, digest=lambda text: bytes(32))
+    assert Counter(row[1:] for row in values(found, *VERDICT)) == {
+        (2999, 2997, False): 2996,
+        (2999, 2997, True): 1,
+        (2000, 3, False): 2,
+        (2000, 3, True): 1,
+    }
+
+
 @pytest.mark.parametrize("rows", [None, ODD_ROWS, []], ids=["realistic", "odd", "empty"])
 def test_query_returns_what_its_sql_does(scattered, data_root, tmp_path, rows):
     folder = str(data_root / "sf0.01") if rows is None else write_rows(tmp_path, "documents", rows)
