@@ -21,8 +21,9 @@ from ledgerflow.model.entities import CUSTOMERS, DEFAULT_RULES, DUE_DATES, ENTIT
 from ledgerflow.reports.reconciliation import newest_reconciled
 from ledgerflow.reports.status import backfill_summary
 from ledgerflow.session import for_each, side_by_side
+from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.store import Store, Transaction
-from ledgerflow.staging.admission import loadable_due_dates, screen_backfill
+from ledgerflow.staging.admission import Screened, loadable_due_dates, screen, unstaged_rows
 
 logger = logging.getLogger(__name__)
 
@@ -71,7 +72,7 @@ def create_staging(tx: Transaction) -> None:
 
 def load_new_rows(tx: Transaction, sources: Frames, rules: Rules = DEFAULT_RULES) -> dict[Entity, int]:
     """Stage the unstaged rows of each given source, quarantine the refused ones, and count what was added."""
-    screened = {entity: screen_backfill(sources[entity], tx.read(entity.staged), entity, rules) for entity in sources}
+    screened = for_each(tx.spark, lambda entity: _screen_unstaged(tx, sources[entity], entity, rules), sources)
     added = dict.fromkeys(ENTITIES, 0)
 
     def load(entity: Entity) -> None:
@@ -89,3 +90,9 @@ def load_new_rows(tx: Transaction, sources: Frames, rules: Rules = DEFAULT_RULES
     quarantines = [partial(tx.replace, refused_rows_table(entity), rows.refused) for entity, rows in screened.items()]
     side_by_side(tx.spark, load_invoices_then_their_due_dates, partial(load, CUSTOMERS), *quarantines)
     return added
+
+
+def _screen_unstaged(tx: Transaction, source: DataFrame, entity: Entity, rules: Rules) -> Screened:
+    """Admitted and refused rows share one scan and anti-join. A first load has no join to save, so it makes no copy."""
+    rows = unstaged_rows(source, tx.read(entity.staged), entity, rules)
+    return screen(materialize(rows) if tx.paths(entity.staged) else rows, entity, rules)

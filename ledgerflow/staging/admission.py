@@ -37,14 +37,15 @@ def screen(rows: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES, keep:
     )
 
 
-def screen_backfill(source: DataFrame, staged: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> Screened:
-    """Screen the in-scope source rows whose key is not staged yet. A backfill never refreshes a row."""
+def unstaged_rows(source: DataFrame, staged: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The in-scope source rows whose key is not staged yet. A backfill never refreshes a row."""
     in_scope = source.where(entity.in_backfill_scope(rules) & F.col(entity.source_key).isNotNull())
-    admitted, refused = screen(in_scope, entity, rules)
-    return Screened(
-        admitted=lacking_key(admitted, staged, entity.staged_key),
-        refused=lacking_key(refused, staged, entity.source_key, entity.staged_key),
-    )
+    return lacking_key(in_scope, staged, entity.source_key, entity.staged_key)
+
+
+def screen_backfill(source: DataFrame, staged: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> Screened:
+    """What a backfill would admit and refuse, for reports that look at one of the two."""
+    return screen(unstaged_rows(source, staged, entity, rules), entity, rules)
 
 
 def screen_changes(changes: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> Screened:

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerflow.jobs import repair
 from ledgerflow.jobs.housekeeping import compact
@@ -14,6 +15,7 @@ from ledgerflow.model.entities import CUSTOMERS, DUE_DATES, ENTITIES, INVOICES,
 from ledgerflow.model.tables import ACCOUNTS, DOCUMENTS, ENTRIES, RESPONSES, STAGED_CUSTOMERS, Table
 from ledgerflow.plans import checking, loading
 from ledgerflow.sources.data_folder import MissingColumnsError
+from tests.support.plans import physical_plan
 from tests.support.rows import (
     NOON,
     account,
@@ -69,6 +71,20 @@ class TestLoad:
         refused = store.latest().read(refused_rows_table(CUSTOMERS))
         assert values(refused, "ct_num", "problems") == [("411C", [("ct_telephone", "too_long", 51)])]
 
+    def test_admitted_and_refused_rows_share_one_anti_join(self, store, accounting, monkeypatch):
+        stage(store, customers=[customer(7, "411A")])
+        plans, write = [], DataFrameWriter.parquet
+
+        def note_and_write(writer: DataFrameWriter, path: str) -> None:
+            plans.append(physical_plan(writer._df))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+        backfill(store, {CUSTOMERS: accounting[CUSTOMERS]})
+        assert "".join(plans).count("LeftAnti") == 1
+        assert staged(store, CUSTOMERS, "sage_id") == ["411A", "411B"]
+        assert values(store.latest().read(refused_rows_table(CUSTOMERS)), "ct_num") == ["411C"]
+
     def test_stopped_backfill_shows_nothing_and_a_restart_completes_it(self, store, accounting):
         stage(store)
         with stopping_at_commit(1):
